@@ -1,0 +1,118 @@
+"""Each streaming job run from its beginning over the stored input tables; see ``replay``.
+
+To run one on live files, build it with its folder and call ``start`` with ``job.read_stream``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factmill.functions.values import label_list
+from factmill.plans.inputs import Inputs
+from factmill.settings import RunSettings
+from factmill.sources.schemas import SECTIONS
+from factmill.sources.storage import output_root
+from factmill.streaming.evaluation import CallHealth, RunAccuracy, TruthTable
+from factmill.streaming.filings import (
+    FilingChunks,
+    FilingRegister,
+    LatestFigures,
+    RequestFulfilment,
+)
+from factmill.streaming.replay import replay
+from factmill.streaming.search import QuestionAnswers, SearchAlerts, TermStatistics
+
+
+def stream_chunk_filings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = RunSettings(),
+) -> DataFrame:
+    """Assemble and chunk filings as they land, appending each chunk exactly once."""
+    job = FilingChunks(spark, f"{output_root(spark, output_dir)}/filing_chunks", settings.chunking)
+    return replay(job, Inputs(spark, data_dir).filings())
+
+
+def stream_first_filings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the register of first filings current while copies and amendments land."""
+    job = FilingRegister(spark, f"{output_root(spark, output_dir)}/filing_register")
+    return replay(job, Inputs(spark, data_dir).table("filings").drop(*SECTIONS))
+
+
+def stream_extract_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Pull year series out of filings as they land, and keep each company's latest figures."""
+    inputs, path = Inputs(spark, data_dir), f"{output_root(spark, output_dir)}/latest_figures"
+    return replay(LatestFigures(spark, path, inputs.table("variable_specs")), inputs.filings())
+
+
+def stream_fulfil_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Match run requests to filings as both arrive; a request waits for up to seven days."""
+    inputs = Inputs(spark, data_dir)
+    job = RequestFulfilment(spark, f"{output_root(spark, output_dir)}/request_fulfilment")
+    return replay(job, inputs.table("run_requests"), inputs.table("filings").drop(*SECTIONS))
+
+
+def stream_term_statistics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the index's term statistics current as passages arrive."""
+    job = TermStatistics(spark, f"{output_root(spark, output_dir)}/term_statistics")
+    return replay(job, Inputs(spark, data_dir).passages())
+
+
+def stream_answer_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer questions about documents as they arrive, from an index that is built once."""
+    inputs, path = Inputs(spark, data_dir), f"{output_root(spark, output_dir)}/question_answers"
+    return replay(QuestionAnswers(spark, path, inputs.passages()), inputs.table("doc_questions"))
+
+
+def stream_search_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_baseline_year: int = 2006,
+) -> DataFrame:
+    """Raise an alert for each arriving passage that matches a saved search well."""
+    inputs, path = Inputs(spark, data_dir), f"{output_root(spark, output_dir)}/search_alerts"
+    baseline = inputs.passages().where(F.col("year") <= last_baseline_year)
+    job = SearchAlerts(spark, path, baseline, inputs.table("saved_searches"))
+    return replay(job, inputs.passages())
+
+
+def stream_run_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = RunSettings(),
+) -> DataFrame:
+    """Keep each run's accuracy current while replies, retries and repeats stream in."""
+    inputs, path = Inputs(spark, data_dir), f"{output_root(spark, output_dir)}/run_accuracy"
+    job = RunAccuracy(spark, path, inputs.truth(), inputs.variables(), settings.bounds)
+    return replay(job, inputs.replies())
+
+
+def stream_call_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Watch model calls hour by hour for rate limiting, errors and slow answers."""
+    job = CallHealth(spark, f"{output_root(spark, output_dir)}/call_health")
+    return replay(job, Inputs(spark, data_dir).table("model_replies").drop("content"))
+
+
+def stream_truth_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the flat truth table current as labellers save new and corrected files."""
+    job = TruthTable(spark, f"{output_root(spark, output_dir)}/truth_table")
+    current = replay(job, Inputs(spark, data_dir).annotations())
+    return current.withColumn("value_labels", label_list("value_labels")).drop("source_chunk_ids")

@@ -1,0 +1,40 @@
+"""Feeding stored tables to a streaming job, to backfill it or to check it against a batch job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from factmill.sources.storage import Folder, scratch_dir
+from factmill.streaming.job import StreamJob
+
+DELIVERIES = 3
+
+
+def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Run a new ``job`` over ``tables``, one for each of its streams, and return its result.
+
+    The rows are dealt, unchanged, into deliveries that land one after another. The job is started
+    for each delivery and stops when it has caught up, as it would under a scheduler, so every
+    batch after the first resumes from the checkpoint.
+    """
+    spark = job.spark
+    if Folder(spark, f"{job.path}/checkpoint").exists():
+        raise FileExistsError(f"{job.path} has been fed before; a replay would count rows twice")
+
+    roots = [scratch_dir(spark, "replay") for _ in tables]
+    streams = []
+    for rows, root in zip(tables, roots):
+        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        dealt.write.partitionBy("delivery").parquet(f"{root}/waiting")
+        Folder(spark, f"{root}/landed").create()
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        streams.append(reader.parquet(f"{root}/landed"))
+
+    for number in range(deliveries):
+        for root in roots:
+            delivery = Folder(spark, f"{root}/waiting/delivery={number}")
+            if delivery.exists():
+                delivery.move_to(f"{root}/landed/{number}")
+        job.start(*streams).awaitTermination()
+    return job.result()
