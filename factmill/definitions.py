@@ -1,25 +1,28 @@
 """The results of the jobs stated in plain SQL, in DuckDB's dialect.
 
-The statements lie in the ``sql`` folders beside the jobs. They are written to be obviously right,
-not fast, share no code with the jobs, and are what the tests compare the jobs with. A statement
-may read others as tables by naming them in a line ``-- uses: first, second``.
+The statements lie in the ``sql`` folders beside the jobs. They are written to be plainly right
+rather than fast, share no code with the jobs, and are what the tests compare the jobs with.
+
+A statement reads others as tables by naming them in a line ``-- uses: first, second``. Writing
+``first as name`` makes it stand in for ``name`` in all that follows. In a pattern, ``<space>``
+stands for any Unicode white space.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from functools import cache
 from importlib.resources import files
 
 _PACKAGES = ("factmill.plans", "factmill.streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 
 
 @cache
 def _statements() -> dict[str, str]:
     return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").replace("<space>", _SPACE)
         for package in _PACKAGES
         for file in (files(package) / "sql").iterdir()
         if file.name.endswith(".sql")
@@ -33,13 +36,16 @@ def has(name: str) -> bool:
 
 def sql(name: str) -> str:
     """One self-contained query for ``name``, over views named like the input tables."""
-    statements = _statements()
-    tables = [f"{used} AS MATERIALIZED (\n{statements[used]})" for used in dict.fromkeys(_needed(name))]
-    return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
-
-
-def _needed(name: str) -> Iterator[str]:
-    for line in _USES.findall(_statements()[name]):
-        for used in line.split(", "):
-            yield from _needed(used)
-    yield name
+    tables: dict[str, str] = {}
+
+    def define(use: str) -> None:
+        source, _, alias = use.partition(" as ")
+        if (alias or source) not in tables:
+            for line in _USES.findall(_statements()[source]):
+                for inner in line.split(", "):
+                    define(inner)
+            tables[alias or source] = _statements()[source]
+
+    define(name)
+    clauses = (f"{table} AS MATERIALIZED (\n{statement})" for table, statement in tables.items())
+    return "WITH " + ",\n".join(clauses) + f"\nSELECT * FROM {name}"

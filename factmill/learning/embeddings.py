@@ -83,11 +83,11 @@ class Embeddings:
         asked = sorted(configuration_rows(queries.select("variable", tokens("query_text"))))
         variables, starts = np.unique([variable for variable, _ in asked], return_index=True)
         query_vectors = self.encode(pa.array([words for _, words in asked], pa.list_(pa.string())))
-        shared = texts.sparkSession.sparkContext.broadcast(self)
+        shared = texts.sparkSession.sparkContext.broadcast((self.terms, self.vectors))
 
         @F.arrow_udf("array<float>")
         def nearness(token_lists: pa.Array) -> pa.Array:
-            scores = shared.value.encode(token_lists) @ query_vectors.T
+            scores = Embeddings(*shared.value).encode(token_lists) @ query_vectors.T
             return pa.array(list(np.maximum.reduceat(scores, starts, axis=1)), pa.list_(pa.float32()))
 
         best = (

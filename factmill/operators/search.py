@@ -146,7 +146,7 @@ def feedback_search(
             *search, *PASSAGE, pull.alias("pull")
         )
         best = broadcast_if_small(best, wanted.count * feedback_passages * ROW_BYTES)
-        feedback = index.postings.join(best, PASSAGE).select(
+        feedback = index.postings.drop("year").join(best, PASSAGE).select(
             *search, "term", (unit_weight * F.col("pull")).alias("weight")
         )
         summed = (

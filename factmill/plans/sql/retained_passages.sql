@@ -1,0 +1 @@
+SELECT * FROM main.passages WHERE year >= 2003
