@@ -13,7 +13,7 @@ from factmill.functions.filings import filled_sections
 from factmill.operators import chunking, documents, requests
 from factmill.plans.inputs import Inputs
 from factmill.settings import Chunking, RunSettings
-from factmill.sources.json_files import read_filing_lines
+from factmill.sources.json_files import read_filing_lines, read_truth_files
 from factmill.sources.schemas import COMPANY_YEAR, PASSAGE
 from factmill.sources.storage import output_root, write_table
 
@@ -48,6 +48,14 @@ def ingest_filings(
     )
 
 
+def ingest_truth_files(
+    spark: SparkSession, truth_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Gather ground-truth JSON files, named by report id, into ``doc_annotations.parquet``."""
+    path = f"{output_root(spark, output_dir)}/doc_annotations.parquet"
+    return write_table(read_truth_files(spark, truth_dir), path)
+
+
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise every filing's company id and year, and join its sections into one text."""
     assembled = documents.assemble(Inputs(spark, data_dir).filings())
