@@ -31,8 +31,12 @@ _STRIPE_TERMS = 1024
 
 
 def passage_sentences(passages: DataFrame) -> DataFrame:
-    """One row per sentence of each passage, as its ``text``."""
-    return passages.select(*PASSAGE, F.explode(sentences("text")).alias("text"))
+    """One row per sentence of each passage, as its ``text`` without numbers.
+
+    Numbers are rare and so weigh much, yet say nothing about what a sentence is about.
+    """
+    worded = F.regexp_replace("text", "[0-9]+", "")
+    return passages.select(*PASSAGE, F.explode(sentences(worded)).alias("text"))
 
 
 @dataclass(frozen=True)
@@ -79,16 +83,20 @@ class Embeddings:
         return _unit_rows(np.concatenate([self.vectors[:0], *parts]))
 
     def retrieve(self, texts: DataFrame, queries: DataFrame, k: int = 2) -> DataFrame:
-        """Each document's ``k`` best passages per variable, by their sentence nearest to a query."""
+        """Each document's ``k`` best passages per variable, each scored by its best sentence.
+
+        A variable stands at the centre of its queries' vectors.
+        """
         asked = sorted(configuration_rows(queries.select("variable", tokens("query_text"))))
         variables, starts = np.unique([variable for variable, _ in asked], return_index=True)
         query_vectors = self.encode(pa.array([words for _, words in asked], pa.list_(pa.string())))
+        centres = _unit_rows(np.add.reduceat(query_vectors, starts))
         shared = texts.sparkSession.sparkContext.broadcast((self.terms, self.vectors))
 
         @F.arrow_udf("array<float>")
         def nearness(token_lists: pa.Array) -> pa.Array:
-            scores = Embeddings(*shared.value).encode(token_lists) @ query_vectors.T
-            return pa.array(list(np.maximum.reduceat(scores, starts, axis=1)), pa.list_(pa.float32()))
+            scores = Embeddings(*shared.value).encode(token_lists) @ centres.T
+            return pa.array(list(scores), pa.list_(pa.float32()))
 
         best = (
             texts.select(*PASSAGE, F.posexplode(nearness(tokens("text"))).alias("nth", "score"))

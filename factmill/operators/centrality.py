@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from factmill.functions.measures import SCORE_DECIMALS
 from factmill.functions.vectors import cosines
 from factmill.operators.similarity import long_documents
-from factmill.operators.sizing import broadcast_if_small, measure, partition_by
+from factmill.operators.sizing import broadcast_if_small, measure, partition_by, union
 from factmill.operators.terms import TermModel
 from factmill.operators.tiles import Side, compare_in_tiles
 from factmill.sources.schemas import PASSAGE
@@ -45,8 +45,9 @@ def passage_centrality(
     if long is None:
         return _walk_in_memory(nodes, walk)
     nodes = materialize(nodes, "vectors")
-    return _walk_in_memory(nodes.join(long, "doc_id", "left_anti"), walk).unionByName(
-        _walk_with_joins(nodes.join(long, "doc_id", "left_semi"), walk, block_rows)
+    return union(
+        _walk_in_memory(nodes.join(long, "doc_id", "left_anti"), walk),
+        _walk_with_joins(nodes.join(long, "doc_id", "left_semi"), walk, block_rows),
     )
 
 

@@ -19,10 +19,10 @@ _OPENING = 8
 # A name is a run of capitalised words, which "&" or "of" may join.
 _WORD = r"\p{Lu}[\p{L}\p{N}'\x{2019}-]*+"
 _NAME = rf"{_WORD}(?:(?: &| of)? {_WORD})*+"
-_NAME_SEPARATOR = r"(?:[,;] and |[,;] | and )"
+_NAME_SEPARATOR = r"(?i:[,;] and |[,;] | and )"
 # Words that introduce a list of names.
 _LIST = (
-    r"(?:\b(?:are|is|were|namely|includes?|including|comprises?|consists? of)|:) (?:both )?"
+    r"(?i:\b(?:are|is|were|namely|includes?|including|comprises?|consists? of)|:) (?i:both )?"
     rf"({_NAME}(?:{_NAME_SEPARATOR}{_NAME})*+)"
 )
 # A sentence with these words names something below the top level, or denies what it names.
@@ -118,7 +118,8 @@ def open_label_lists(contexts: DataFrame) -> DataFrame:
             & ~sentence.rlike(_NOT_TOP_LEVEL)
         )
 
-    listings = F.transform(F.filter(sentences("context"), is_about_subject), listing)
+    excerpts = F.regexp_replace("context", r"(?m)^Part [0-9]+: ", "")
+    listings = F.transform(F.filter(sentences(excerpts), is_about_subject), listing)
     evidence = F.get(F.filter(listings, lambda found: found["names"] != ""), 0)
     return contexts.withColumn("evidence", evidence).select(
         *contexts.columns,

@@ -67,6 +67,16 @@ def partition_by(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def union(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Unite two tables that may be partitioned alike.
+
+    Spark 4.1 plans on such a union keeping its partitioning, but can lose it when an exchange
+    below is reused, and then aggregates wrongly without any error. So that shortcut is turned off.
+    """
+    first.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return first.unionByName(second)
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed into the expressions that make ``rows``.
 

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from factmill.functions.measures import idf
 from factmill.functions.text import tokens
-from factmill.operators.sizing import ROW_BYTES, broadcast_if_small, broadcast_limit, partition_by
+from factmill.operators.sizing import (
+    ROW_BYTES,
+    broadcast_if_small,
+    broadcast_limit,
+    partition_by,
+    union,
+)
 from factmill.sources.storage import scratch_dir, write_table
 
 
@@ -129,7 +135,7 @@ class TermModel:
 
         A vocabulary that fits is broadcast. Of a larger one only the common terms are, which
         cover most rows and are the ones that would skew a join. Only the rows of rare terms are
-        shuffled, and they return to the partitioning by ``key`` that the others never left.
+        shuffled. If ``rows`` are partitioned by the ``key`` of their text, they stay so.
         """
         frequencies = self.vocabulary.select("term", "df")
         limit = broadcast_limit(rows.sparkSession)
@@ -140,12 +146,19 @@ class TermModel:
         # Fewer than n terms can each have more than an nth of all postings.
         is_common = F.col("df") > self.n_postings / max(1, limit // (2 * ROW_BYTES))
         common = broadcast_if_small(frequencies.where(is_common))
-        rare = (
-            rows.join(common, "term", "left_anti")
-            .join(frequencies.where(~is_common), "term", "left")
-            .fillna({"df": 0})
+        uncommon, rare = rows.join(common, "term", "left_anti"), frequencies.where(~is_common)
+        if not key:
+            found = union(rows.join(common, "term"), uncommon.join(rare, "term", "left"))
+            return found.fillna({"df": 0})
+
+        looked_up = (
+            partition_by(uncommon.select(*key, "term").join(rare, "term"), *key)
+            .groupBy(*key)
+            .agg(F.map_from_entries(F.collect_list(F.struct("term", "df"))).alias("rare_dfs"))
         )
-        return rows.join(common, "term").unionByName(partition_by(rare, *key) if key else rare)
+        df = F.coalesce("df", F.try_element_at("rare_dfs", F.col("term")), F.lit(0))
+        found = rows.join(common, "term", "left").join(looked_up, list(key), "left")
+        return found.withColumn("df", df).drop("rare_dfs")
 
     def weigh(self, counts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``df``, ``weight`` and the ``norm`` of each text to its ``(term, tf)`` rows.

@@ -104,7 +104,8 @@ def test_section_classifier_is_accurate_and_can_be_reloaded(spark, sample_dir, t
 def test_section_classifier_without_training_examples(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"filings": [row | {"split": "test"} for row in FILINGS]})
     predicted = learning.learn_section_classifier(spark, data_dir)
-    assert tuples(predicted) == [(2, "section_1", None, None), (2, "section_7", None, None)]
+    examples = [(1, "section_1"), (2, "section_1"), (2, "section_7")]
+    assert tuples(predicted) == [(*example, None, None) for example in examples]
 
 
 def squared_distances(points: np.ndarray, members: np.ndarray) -> np.ndarray:
