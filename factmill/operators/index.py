@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factmill.functions.text import tokens
 from factmill.operators.sizing import ROW_BYTES, broadcast_if_small
-from factmill.operators.terms import TermModel, postings
+from factmill.operators.terms import TermModel, postings, with_norm
 from factmill.sources.schemas import PASSAGE
 from factmill.sources.storage import read_manifest, write_manifest, write_table
 
@@ -70,19 +70,27 @@ class PassageIndex:
 
     def scores(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """Every positive cosine of a ``query_text`` and a passage; see ``cosine_join``."""
-        return cosine_join(
-            self._postings_for(queries), self.vectorize(queries, key), postings_size(queries)
-        )
-
-    def _postings_for(self, queries: DataFrame) -> DataFrame:
-        if not self.is_stored:
-            return self.postings
+        size = postings_size(queries)
         asked = postings(queries.select("query_text"), "query_text", self.buckets).select("term")
-        terms = [row.term for row in asked.limit(_MAX_PUSHED_TERMS + 1).collect()]
+        relevant = self._stored_postings(asked) if self.is_stored else self._fresh_postings(asked, size)
+        return cosine_join(relevant, self.vectorize(queries, key), size)
+
+    def _stored_postings(self, asked: DataFrame) -> DataFrame:
+        terms = [row.term for row in asked.take(_MAX_PUSHED_TERMS + 1)]
         if len(terms) > _MAX_PUSHED_TERMS:
             return self.postings
         return self.postings.where(F.col("term").isin(sorted(set(terms))))
 
+    def _fresh_postings(self, asked: DataFrame, size: int) -> DataFrame:
+        """Terms that nobody asks for matter only to the norm, so a passage's become one row."""
+        marks = broadcast_if_small(asked.distinct().withColumn("asked", F.col("term")), size)
+        folded = (
+            self.postings.join(marks, "term", "left")
+            .groupBy(*PASSAGE, "year", F.col("asked").alias("term"))
+            .agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("weight"))
+        )
+        return with_norm(folded, PASSAGE)
+
 
 def postings_size(queries: DataFrame) -> int:
     """An upper bound, in bytes, for a table with one row per word of each ``query_text``."""

@@ -81,10 +81,10 @@ def extract_by_model(
     n_commits = math.ceil(pending.count() / policy.tasks_per_commit)
     if model.task_data is not None:
         pending = pending.join(model.task_data, TASK, "left")
-    for work in _instalments(pending, contexts, n_commits):
+    for sides in zip(_instalments(contexts, n_commits), _instalments(pending, n_commits)):
         # A context is shuffled once, and becomes its several prompts only where they are sent.
-        work = work.repartition(policy.max_in_flight, *TOPIC)
-        asked = work.select(*TOPIC, "ids", "context", F.inline("open_tasks"))
+        texts, open_tasks = (side.repartition(policy.max_in_flight, *TOPIC) for side in sides)
+        asked = texts.drop("cik", "doc_year").join(open_tasks.hint("merge"), TOPIC)
         calls.commit(call_model(with_prompts(asked, variables), model.connect, policy))
 
     status = F.col("status")
@@ -97,16 +97,13 @@ def extract_by_model(
     )
 
 
-def _instalments(pending: DataFrame, contexts: DataFrame, count: int) -> Iterator[DataFrame]:
-    """The contexts that have ``open_tasks``, in ``count`` parts of about equal size."""
-    open_tasks = F.collect_list(F.struct(*pending.drop(*TOPIC).columns)).alias("open_tasks")
-    work = contexts.join(pending.groupBy(*TOPIC).agg(open_tasks), TOPIC)
-    if count == 1:
-        yield work
-    elif count > 1:
-        work = work.withColumn("instalment", F.pmod(F.xxhash64(*TOPIC), F.lit(count)))
-        work = materialize(work, "open-tasks", partition_by=["instalment"])
-        yield from (work.where(F.col("instalment") == number) for number in range(count))
+def _instalments(rows: DataFrame, count: int) -> list[DataFrame]:
+    """``rows`` in ``count`` parts of about equal size, each of which is read without the rest."""
+    if count <= 1:
+        return [rows] * count
+    numbered = rows.withColumn("instalment", F.pmod(F.xxhash64(*TOPIC), F.lit(count)))
+    stored = materialize(numbered.hint("rebalance", "instalment"), "instalments", ["instalment"])
+    return [stored.where(F.col("instalment") == n).drop("instalment") for n in range(count)]
 
 
 def call_model(prompts: DataFrame, connect: Callable[[], Client], policy: CallPolicy) -> DataFrame:

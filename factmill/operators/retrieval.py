@@ -11,6 +11,7 @@ from factmill.operators.index import PassageIndex
 from factmill.operators.ranking import by_score, top_k
 from factmill.operators.similarity import search_within_documents
 from factmill.operators.sizing import for_each, partition_by
+from factmill.operators.terms import count_terms
 from factmill.settings import HASH_BUCKETS, Retrieval
 from factmill.sources.schemas import PASSAGE, VARIABLE_QUERY
 
@@ -33,8 +34,8 @@ def query_hits_per_document(
     buckets: int | None = HASH_BUCKETS,
 ) -> DataFrame:
     """Like ``query_hits``, but each document is its own corpus and no other affects its hits."""
-    documents = partition_by(passages.select("doc_id").distinct(), "doc_id")
-    asked = for_each(documents, queries).withColumn("top_k", F.lit(retrieval.top_k))
+    counted = count_terms(queries, "query_text", buckets).withColumn("top_k", F.lit(retrieval.top_k))
+    asked = for_each(passages.select("doc_id").distinct(), counted)
     return search_within_documents(passages, asked, VARIABLE_QUERY, buckets).drop("top_k")
 
 
@@ -50,7 +51,7 @@ def with_merged_rank(hits: DataFrame) -> DataFrame:
     )
     # A topic has at most top_k hits per query, so one shuffle serves both windows without skew.
     return (
-        hits.repartition(*TOPIC)
+        partition_by(hits, *TOPIC)
         .withColumn("is_first", F.col("query_ord") == first_query)
         .withColumn("merged_rank", F.when(F.col("is_first"), F.row_number().over(merged_order)))
         .drop("is_first")

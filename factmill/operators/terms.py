@@ -61,7 +61,25 @@ def explode_terms(rows: DataFrame) -> DataFrame:
 
 def postings(rows: DataFrame, text: str = "text", buckets: int | None = None) -> DataFrame:
     """Replace the column ``text`` by one row per distinct ``term`` with its count ``tf``."""
-    return explode_terms(count_terms(rows, text, buckets))
+    if buckets is not None:
+        return explode_terms(count_terms(rows, text, buckets))
+
+    # This is the hottest loop of every search, so it avoids the lambdas of ``count_terms``, which
+    # Spark interprets. It keeps the last word of each run and looks back for the run's length.
+    at, term = F.col("at"), F.col("term")
+
+    def differs(offset: int) -> Column:
+        return ~F.get("tokens", at + offset).eqNullSafe(term)
+
+    long_run = (at + 2 - F.array_position("tokens", term)).cast("int")
+    tf = F.when(differs(-1), 1).when(differs(-2), 2).when(differs(-3), 3).otherwise(long_run)
+    others = [name for name in rows.columns if name != text]
+    return (
+        rows.select(*others, F.sort_array(tokens(text)).alias("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("at", "term"))
+        .where(differs(1))
+        .select(*others, "term", tf.alias("tf"))
+    )
 
 
 def held_terms(text: Column | str) -> Column:

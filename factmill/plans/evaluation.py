@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factmill.concurrency import together
 from factmill.functions.arrays import comma_list
 from factmill.functions.values import label_list
 from factmill.operators import agreement, diagnosis, replies, scoring, truth
@@ -27,8 +28,12 @@ def _flat(rows: DataFrame, *names: str) -> DataFrame:
 def store_ground_truth(annotations: DataFrame, root: str) -> DataFrame:
     """Write ``ground_truth`` and ``rejected_truth_files`` below ``root``; return the former."""
     files = materialize(truth.parse_files(annotations), "truth-files")
-    write_table(truth.unusable_files(files), f"{root}/rejected_truth_files")
-    return write_table(truth.current_truth(files), f"{root}/ground_truth")
+    stored, _ = together(
+        annotations.sparkSession,
+        lambda: write_table(truth.current_truth(files), f"{root}/ground_truth"),
+        lambda: write_table(truth.unusable_files(files), f"{root}/rejected_truth_files"),
+    )
+    return stored
 
 
 def load_ground_truth(

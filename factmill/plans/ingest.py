@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factmill.concurrency import together
 from factmill.functions.arrays import sum_of
 from factmill.functions.filings import filled_sections
 from factmill.operators import chunking, documents, requests
@@ -39,8 +40,11 @@ def ingest_filings(
     root = output_root(spark, output_dir)
     lines = read_filing_lines(spark, splits)
     is_broken = F.col("broken_line").isNotNull()
-    write_table(lines.where(is_broken), f"{root}/broken_lines")
-    filings = write_table(lines.where(~is_broken).drop("broken_line"), f"{root}/filings.parquet")
+    filings, _ = together(
+        spark,
+        lambda: write_table(lines.where(~is_broken).drop("broken_line"), f"{root}/filings.parquet"),
+        lambda: write_table(lines.where(is_broken), f"{root}/broken_lines"),
+    )
     return filings.select(
         *["doc_id", "split", "split_ord", "cik", "year", "company", "file_name"],
         F.size(filled_sections()).alias("n_sections"),
@@ -98,11 +102,15 @@ def build_chunk_table(
     """
     root = output_root(spark, output_dir)
     filings = Inputs(spark, data_dir).filings()
-    write_table(documents.unusable_filings(filings), f"{root}/rejected_filings")
     texts = documents.first_documents(filings).select("doc_id", *COMPANY_YEAR, "text")
     chunks = chunking.chunk(texts, settings.chunking)
     chunks = chunks.select(*PASSAGE, *COMPANY_YEAR, "text", "char_start")
-    return write_table(chunks, f"{root}/chunks", partition_by=["doc_year"])
+    stored, _ = together(
+        spark,
+        lambda: write_table(chunks, f"{root}/chunks", partition_by=["doc_year"]),
+        lambda: write_table(documents.unusable_filings(filings), f"{root}/rejected_filings"),
+    )
+    return stored
 
 
 def chunk_documents(

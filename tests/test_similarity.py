@@ -11,7 +11,7 @@ from factmill.operators import similarity
 from factmill.operators.centrality import passage_centrality
 from factmill.operators.document_vectors import similar_documents
 from factmill.operators.grounding import ground_quotes
-from factmill.operators.terms import TermModel
+from factmill.operators.terms import TermModel, count_terms
 from factmill.operators.tiles import Side, compare_in_tiles
 from factmill.plans.inputs import Inputs
 from factmill.plans.search import approx_similar_documents, rank_central_passages
@@ -51,9 +51,8 @@ def test_block_cosines_over_a_wide_vocabulary():
 def test_questions_on_documents_of_many_tiles(cramped_spark, odd_dir):
     inputs = Inputs(cramped_spark, odd_dir)
     passages, questions = inputs.passages(), inputs.table("doc_questions").distinct()
-    hits = similarity.search_within_documents(
-        passages, questions.fillna({"top_k": 5}), ["question_id"], block_rows=2
-    )
+    counted = count_terms(questions.fillna({"top_k": 5}), "query_text")
+    hits = similarity.search_within_documents(passages, counted, ["question_id"], block_rows=2)
     expected = stated(odd_dir, "answer_doc_questions")
     assert_same_rows(hits.select(expected.column_names), expected)
 
