@@ -35,6 +35,6 @@ def fits(value: Column, truth: Column, tolerance: Column | float) -> Column:
     return F.when(truth == 0, value == 0).otherwise(relative_error(value, truth) <= tolerance)
 
 
-def jaccard(left: Column, right: Column) -> Column:
+def jaccard(left: Column | str, right: Column | str) -> Column:
     """Intersection over union of two sets; 0 if both are empty."""
     return share(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right)))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from factmill.functions.arrays import let
 from factmill.functions.text import SPACE
 
-_NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
+NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
 # "$355 million" or "$(1.82) billion".
-_AMOUNT = rf"\$(?:{_NUMBER}|\({_NUMBER}\)){SPACE}++(?i:million|billion)"
+_AMOUNT = rf"\$(?:{NUMBER}|\({NUMBER}\)){SPACE}++(?i:million|billion)"
 _YEAR = r"(?<!\w)((?:19|20)[0-9]{2})(?!\w)"
 
 

@@ -40,7 +40,8 @@ def fitted_cosines(queries: pa.Table, corpus: pa.Table) -> np.ndarray:
 
 def _blocks(left: pa.Table, right: pa.Table, value: str) -> tuple[_Block, _Block, int]:
     """Both tables over one numbering of their terms, and the number of those terms."""
-    lists = pa.concat_arrays([*left["terms"].chunks, *right["terms"].cast(left["terms"].type).chunks])
+    right_lists = right["terms"].cast(left["terms"].type)
+    lists = pa.concat_arrays([*left["terms"].chunks, *right_lists.chunks])
     entries = lists.flatten()
     numbered = entries.field("term").dictionary_encode()
     rows = pc.list_parent_indices(lists).to_numpy()

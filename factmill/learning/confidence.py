@@ -14,7 +14,6 @@ from factmill.functions.arrays import let
 from factmill.functions.measures import fits
 from factmill.functions.money import year_series
 from factmill.functions.text import normalize
-from factmill.functions.values import label_set
 from factmill.operators.sizing import broadcast_if_small
 from factmill.settings import MatchBounds
 from factmill.sources.schemas import RUN_TASK, TASK
@@ -38,7 +37,7 @@ def answer_signals(judged: DataFrame, bounds: MatchBounds = MatchBounds()) -> Da
             *RUN_TASK,
             "kind",
             "model",
-            F.xxhash64("value_num", label_set("value_labels")).alias("claim"),
+            F.xxhash64("value_num", "value_set").alias("claim"),
             _quote_support(bounds).alias("quote"),
             F.when(F.col("error").isNull(), F.col("is_match")).alias("label"),
         ),
@@ -77,7 +76,7 @@ def _quote_support(bounds: MatchBounds) -> Column:
     )
     names = let(
         normalize("source_text"),
-        lambda quote: F.transform(label_set("value_labels"), lambda label: quote.contains(label)),
+        lambda quote: F.transform("value_set", lambda label: quote.contains(label)),
     )
     by_kind = F.when(F.col("kind") == "numeric", let(figures, verdict)).otherwise(
         let(names, lambda quoted: F.when(F.array_max(quoted), verdict(quoted)))
@@ -124,7 +123,7 @@ def predict_confidence(signals: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def confidence_quality(predicted: DataFrame) -> DataFrame:
-    """One row on the labelled predictions: their number, calibration and area under the ROC curve."""
+    """One row on the labelled predictions: their number, calibration and ROC area."""
     label = F.col("label")
     bins = (
         predicted.dropna(subset="label")

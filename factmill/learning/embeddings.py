@@ -41,7 +41,7 @@ def passage_sentences(passages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Embeddings:
-    """Row n of ``vectors`` is the vector of the nth of ``terms``; a text's is the sum of its terms'."""
+    """Row n of ``vectors`` belongs to the nth of ``terms``. A text is the sum of its terms."""
 
     terms: pa.Array
     vectors: np.ndarray
@@ -61,7 +61,9 @@ class Embeddings:
         vocabulary = widespread.select("term", model.idf().cast("float").alias("idf")).toArrow()
         terms, idf = vocabulary["term"].combine_chunks(), vocabulary["idf"].to_numpy()
 
-        tokenized = texts.select(tokens("text").alias("tokens"))
+        # Every partition sends one matrix to be summed, so there should be few of them.
+        n_partitions = 4 * texts.sparkSession.sparkContext.defaultParallelism
+        tokenized = texts.select(tokens("text").alias("tokens")).coalesce(n_partitions)
         shape = (len(terms), min(dimensions, len(terms)))
         basis = np.random.default_rng(seed).standard_normal(shape, dtype=np.float32)
         for _ in range(passes if len(terms) else 0):
@@ -69,17 +71,19 @@ class Embeddings:
         return cls(terms, basis * idf[:, None])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        table = pa.table({"term": self.terms, "vector": pa.array(list(self.vectors), pa.list_(pa.float32()))})
+        table = pa.table({"term": self.terms, "vector": _as_lists(self.vectors)})
         write_table(spark.createDataFrame(table), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Embeddings:
         table = spark.read.parquet(path).toArrow()
-        return cls(table["term"].combine_chunks(), np.array(table["vector"].to_pylist(), np.float32, ndmin=2))
+        vectors = np.array(table["vector"].to_pylist(), np.float32, ndmin=2)
+        return cls(table["term"].combine_chunks(), vectors)
 
     def encode(self, token_lists: pa.Array) -> np.ndarray:
         """One unit vector per list of tokens; zero for a list without a known term."""
-        parts = [counts @ self.vectors[used] for counts, used in _count_matrices(token_lists, self.terms)]
+        matrices = _count_matrices(token_lists, self.terms)
+        parts = [counts @ self.vectors[used] for counts, used in matrices]
         return _unit_rows(np.concatenate([self.vectors[:0], *parts]))
 
     def retrieve(self, texts: DataFrame, queries: DataFrame, k: int = 2) -> DataFrame:
@@ -95,8 +99,7 @@ class Embeddings:
 
         @F.arrow_udf("array<float>")
         def nearness(token_lists: pa.Array) -> pa.Array:
-            scores = Embeddings(*shared.value).encode(token_lists) @ centres.T
-            return pa.array(list(scores), pa.list_(pa.float32()))
+            return _as_lists(Embeddings(*shared.value).encode(token_lists) @ centres.T)
 
         best = (
             texts.select(*PASSAGE, F.posexplode(nearness(tokens("text"))).alias("nth", "score"))
@@ -105,10 +108,18 @@ class Embeddings:
             .agg(F.max("score").cast("double").alias("score"))
             .withColumn("variable", F.get(F.lit(variables.tolist()).cast("array<string>"), "nth"))
         )
-        return top_k(best, TOPIC, by_score("chunk_id"), k).select(*TOPIC, "rank", "chunk_id", "score")
+        ranked = top_k(best, TOPIC, by_score("chunk_id"), k)
+        return ranked.select(*TOPIC, "rank", "chunk_id", "score")
 
 
-def _count_matrices(token_lists: pa.Array, terms: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _count_matrices(
+    token_lists: pa.Array, terms: pa.Array
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each slice of the lists: dense counts of the known terms it uses, and their numbers."""
     numbers = pc.index_in(token_lists.flatten(), terms)
     rows = pc.list_parent_indices(token_lists).filter(numbers.is_valid()).to_numpy()
@@ -126,7 +137,9 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=lengths > 0)
 
 
-def _gram_times(tokenized: DataFrame, terms: pa.Array, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _gram_times(
+    tokenized: DataFrame, terms: pa.Array, idf: np.ndarray, basis: np.ndarray
+) -> np.ndarray:
     """X'X times ``basis``, where X has one unit TF-IDF row per text."""
     shared = tokenized.sparkSession.sparkContext.broadcast(basis)
 
@@ -144,7 +157,7 @@ def _gram_times(tokenized: DataFrame, terms: pa.Array, idf: np.ndarray, basis: n
         total = 0
         for batch in batches:
             start = batch["start"][0]
-            total += sum(np.frombuffer(stripe, np.float32) for stripe in batch["stripe"].to_pylist())
+            total += sum(np.frombuffer(part, np.float32) for part in batch["stripe"].to_pylist())
         yield pa.record_batch({"start": [start], "stripe": [total.tobytes()]})
 
     schema = "start long, stripe binary"

@@ -16,7 +16,7 @@ from factmill.sources.storage import materialize
 
 
 def evidence_examples(passages: DataFrame, cited: DataFrame) -> DataFrame:
-    """For every document and variable with a citation: each passage's ``terms`` and ``is_cited``."""
+    """Per document and variable with a citation: each passage's ``terms`` and ``is_cited``."""
     # A document's citations come from a single file, which bounds this list.
     cases = cited.groupBy(*TOPIC).agg(F.collect_set("chunk_id").alias("cited_ids"))
     per_document = cases.groupBy("doc_id").agg(
@@ -40,7 +40,9 @@ def telling_terms(examples: DataFrame, k: int) -> DataFrame:
     counts = materialize(
         examples.select("variable", "is_cited", F.explode_outer("terms").alias("term"))
         .groupBy("variable", "term")
-        .agg(F.count_if("is_cited").alias("n_cited"), F.count_if(~F.col("is_cited")).alias("n_other")),
+        .agg(
+            F.count_if("is_cited").alias("n_cited"), F.count_if(~F.col("is_cited")).alias("n_other")
+        ),
         "evidence-terms",
     )
     totals = counts.where(F.col("term").isNull()).drop("term").toDF("variable", "cited", "others")
@@ -54,7 +56,9 @@ def telling_terms(examples: DataFrame, k: int) -> DataFrame:
     return best.select("variable", "rank", "term", "n_cited", "n_other", "score")
 
 
-def fit_ranker(passages: DataFrame, cited: DataFrame, queries: DataFrame, n_terms: int = 30) -> DataFrame:
+def fit_ranker(
+    passages: DataFrame, cited: DataFrame, queries: DataFrame, n_terms: int = 30
+) -> DataFrame:
     """A linear ranker: one ``weight`` per variable with citations and ``term``.
 
     A variable's hand-written queries count as further cited passages, which steadies a variable
@@ -70,7 +74,7 @@ def fit_ranker(passages: DataFrame, cited: DataFrame, queries: DataFrame, n_term
 
 
 def rank_passages(passages: DataFrame, ranker: DataFrame, k: int = 2) -> DataFrame:
-    """The ``k`` passages of each document whose terms weigh most for each of the ranker's variables."""
+    """Each document's ``k`` passages whose terms weigh most, per variable of the ranker."""
     held = F.explode(F.array_append(F.array_distinct(tokens("text")), "")).alias("term")
     scores = (
         passages.select(*PASSAGE, held)
@@ -82,10 +86,11 @@ def rank_passages(passages: DataFrame, ranker: DataFrame, k: int = 2) -> DataFra
 
 
 def hit_rate(ranked: DataFrame, cited: DataFrame) -> DataFrame:
-    """One row: ``n_cases`` with a citation, and the ``hit_rate`` of a cited passage being ranked."""
+    """One row: ``n_cases`` with a citation, and how often a cited passage is ranked."""
     cases = (
         cited.join(ranked, [*TOPIC, "chunk_id"], "left")
         .groupBy(*TOPIC)
         .agg((F.count("rank") > 0).alias("is_hit"))
     )
-    return cases.agg(F.count("*").alias("n_cases"), F.avg(F.col("is_hit").cast("int")).alias("hit_rate"))
+    rate = F.avg(F.col("is_hit").cast("int"))
+    return cases.agg(F.count("*").alias("n_cases"), rate.alias("hit_rate"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.functions.text import tokens
 from factmill.operators.documents import sections
 from factmill.operators.sizing import computed_once
-from factmill.sources.storage import read_manifest, write_manifest
+from factmill.sources.storage import materialize, read_manifest, write_manifest
 
 # A section with fewer term occurrences than this says too little to learn from or to judge.
 MIN_TERMS = 20
@@ -29,7 +30,8 @@ def section_examples(filings: DataFrame) -> DataFrame:
     """The ``features`` of every long enough ``section`` without its first line, the heading."""
     text = F.col("text")
     body = F.substr(text, F.instr(text, "\n") + 1)
-    bodies = sections(filings, "doc_id", "split").where(text.contains("\n")).withColumn("text", body)
+    headed = sections(filings, "doc_id", "split").where(text.contains("\n"))
+    bodies = headed.withColumn("text", body)
     return featurize(bodies).where(F.col("n_terms") >= MIN_TERMS).drop("n_terms")
 
 
@@ -42,11 +44,16 @@ class SectionClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> SectionClassifier:
-        names = sorted(examples.agg(F.collect_set("section")).first()[0])
+        # Naive Bayes needs only each class's sums, so the examples are read just once.
+        sums = examples.groupBy("section").agg(
+            Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("n_examples")
+        )
+        sums = materialize(sums, "section-sums")
+        names = sorted(sums.agg(F.collect_list("section")).first()[0])
         if not names:
             return cls(None, names)
-        label = F.array_position(F.lit(names), F.col("section")) - 1
-        return cls(NaiveBayes(smoothing=0.02).fit(examples.withColumn("label", label)), names)
+        labelled = sums.withColumn("label", F.array_position(F.lit(names), F.col("section")) - 1)
+        return cls(NaiveBayes(smoothing=0.02, weightCol="n_examples").fit(labelled), names)
 
     def save(self, spark: SparkSession, path: str) -> None:
         if self._bayes is not None:

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factmill.functions.measures import fits, share
-from factmill.functions.values import label_set, needed_type
+from factmill.functions.values import needed_type
 from factmill.operators.ranking import top_k
+from factmill.operators.rules import anchor_sentences, year_pairs
 from factmill.operators.scoring import accuracy_columns, is_compared
 from factmill.operators.sizing import partition_by
 from factmill.settings import MatchBounds
-from factmill.sources.schemas import RUN_TASK, TASK
+from factmill.sources.schemas import PASSAGE, RUN_TASK, TASK
 from factmill.sources.storage import materialize
 
 # Factors between dollars, thousands, millions and billions.
@@ -47,32 +48,62 @@ def miss_causes(
     return (
         judged.where(is_compared("numeric") & ~F.col("is_match"))
         .join(series, ["doc_id", "variable"])
-        .select(*RUN_TASK, answer.alias("extracted"), expected.alias("expected"), cause.alias("cause"))
+        .withColumns({"extracted": answer, "expected": expected, "cause": cause})
+        .select(*RUN_TASK, "extracted", "expected", "cause")
+    )
+
+
+def rule_miss_causes(
+    judged: DataFrame, passages: DataFrame, specs: DataFrame, bounds: MatchBounds = MatchBounds()
+) -> DataFrame:
+    """Why the rules missed each labelled number, and a ``chunk_id`` that holds it, if one does.
+
+    The ``cause`` is 'shadowed' if a qualifying sentence of the context has the figure but an
+    earlier one won, 'not_retrieved' if such a sentence lies outside the context, 'other_wording'
+    if only a series that does not qualify has it, and else 'not_in_text'.
+    """
+    misses = judged.where(
+        (F.col("kind") == "numeric") & F.col("expected_num").isNotNull() & ~F.col("is_match")
+    ).select(
+        *TASK, F.col("value_num").alias("extracted"), F.col("expected_num").alias("expected"), "ids"
+    )
+    misses = materialize(misses, "misses")
+
+    sentence = [*PASSAGE, "sentence_no", "variable"]
+    qualifying = anchor_sentences(passages.select(*PASSAGE, "text"), specs)
+    was_read = F.find_in_set(F.col("chunk_id").cast("string"), "ids") > 0
+    cause_no = F.when(F.col("qualifies") & was_read, 0).when(F.col("qualifies"), 1).otherwise(2)
+    sightings = (
+        year_pairs(passages)
+        .join(misses, ["doc_id", "obs_year"])
+        .where(fits(F.col("millions"), F.col("expected"), bounds.tolerance))
+        .join(qualifying.select(*sentence, F.lit(True).alias("qualifies")), sentence, "left")
+        .groupBy(*TASK)
+        .agg(F.min(F.struct(cause_no.alias("cause_no"), "chunk_id")).alias("best"))
+    )
+    cause = F.get(F.lit(["shadowed", "not_retrieved", "other_wording"]), "best.cause_no")
+    return misses.join(sightings, TASK, "left").select(
+        *misses.drop("ids").columns,
+        F.coalesce(cause, F.lit("not_in_text")).alias("cause"),
+        "best.chunk_id",
     )
 
 
 def label_overlap(judged: DataFrame) -> DataFrame:
     """The sorted ``common``, ``missing`` and ``extra`` labels of each compared list."""
-    answered, expected = F.col("answered"), F.col("expected")
-    return (
-        judged.where(is_compared("categorical"))
-        .withColumn("answered", label_set("value_labels"))
-        .withColumn("expected", label_set("expected_labels"))
-        .select(
-            *RUN_TASK,
-            F.array_intersect(answered, expected).alias("common"),
-            F.array_except(expected, answered).alias("missing"),
-            F.array_except(answered, expected).alias("extra"),
-        )
+    return judged.where(is_compared("categorical")).select(
+        *RUN_TASK,
+        F.array_intersect("value_set", "expected_set").alias("common"),
+        F.array_except("expected_set", "value_set").alias("missing"),
+        F.array_except("value_set", "expected_set").alias("extra"),
     )
 
 
 def label_precision_recall(judged: DataFrame) -> DataFrame:
     """Per variable and label: how often it is found, made up and missed."""
-    sides = label_overlap(judged).unpivot("variable", ["common", "extra", "missing"], "side", "labels")
-    both, extra, missed = (
-        F.count_if(F.col("side") == side) for side in ("common", "extra", "missing")
-    )
+    names = ["common", "extra", "missing"]
+    sides = label_overlap(judged).unpivot("variable", names, "side", "labels")
+    both, extra, missed = (F.count_if(F.col("side") == name) for name in names)
     return (
         sides.withColumn("label", F.explode("labels"))
         .groupBy("variable", "label")
@@ -179,4 +210,5 @@ def stratified_sample(judged: DataFrame, per_group: int = 20, seed: int = 0) ->
     drawn = top_k(tasks, group, [F.xxhash64(F.lit(seed), *RUN_TASK), *RUN_TASK], per_group)
     sizes = tasks.groupBy(*group).agg(F.count("*").alias("group_size"))
     weight = F.col("group_size") / F.least("group_size", F.lit(per_group))
-    return drawn.join(sizes, group).select(*RUN_TASK, "outcome", "group_size", weight.alias("weight"))
+    weighted = drawn.join(sizes, group).withColumn("weight", weight)
+    return weighted.select(*RUN_TASK, "outcome", "group_size", "weight")

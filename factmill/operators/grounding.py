@@ -48,6 +48,7 @@ def ground_quotes(
         _count_places,
         StructType.fromDDL("doc_id long, quote string, n_places long"),
     )
+    totals = places.groupBy(*_QUOTE).agg(F.sum("n_places").alias("n_places"))
     verdict = (
         F.when(F.col("quote").isNull(), "no_quote")
         .when(F.col("is_known").isNull(), "no_document")
@@ -55,7 +56,7 @@ def ground_quotes(
         .otherwise("not_found")
     )
     return (
-        quoted.join(places.groupBy(*_QUOTE).agg(F.sum("n_places").alias("n_places")), _QUOTE, "left")
+        quoted.join(totals, _QUOTE, "left")
         .join(documents.distinct().withColumn("is_known", F.lit(True)), "doc_id", "left")
         .fillna({"n_places": 0})
         .select(*RUN_TASK, "n_places", verdict.alias("verdict"))

@@ -27,7 +27,9 @@ _FIGURE = ["cik", "variable", "obs_year"]
 class FactTable:
     """One current figure per company, variable and year. The newest report wins."""
 
-    _SCHEMA = "cik string, variable string, obs_year int, value_num double, doc_id long, doc_year int"
+    _SCHEMA = (
+        "cik string, variable string, obs_year int, value_num double, doc_id long, doc_year int"
+    )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path, self._SCHEMA, _FIGURE)
@@ -78,7 +80,8 @@ def label_changes(passages: DataFrame, vocabulary: DataFrame) -> DataFrame:
         consecutive_reports(passages)
         .withColumn("named_in", both_reports)
         .join(named, "named_in")
-        .groupBy("cik", F.col("doc_year").alias("year"), "variable", "label", "doc_id", "prior_doc_id")
+        .withColumnRenamed("doc_year", "year")
+        .groupBy("cik", "year", "variable", "label", "doc_id", "prior_doc_id")
         .agg(F.count("*").alias("n_reports"), F.max("named_in").alias("named_in"))
         .where(F.col("n_reports") == 1)
         .withColumn("direction", direction)

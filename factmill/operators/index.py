@@ -72,16 +72,17 @@ class PassageIndex:
         """Every positive cosine of a ``query_text`` and a passage; see ``cosine_join``."""
         size = postings_size(queries)
         asked = postings(queries.select("query_text"), "query_text", self.buckets).select("term")
-        relevant = self._stored_postings(asked) if self.is_stored else self._fresh_postings(asked, size)
+        relevant = self._narrowed(asked) if self.is_stored else self._folded(asked, size)
         return cosine_join(relevant, self.vectorize(queries, key), size)
 
-    def _stored_postings(self, asked: DataFrame) -> DataFrame:
+    def _narrowed(self, asked: DataFrame) -> DataFrame:
+        """The stored postings, with a filter on the asked terms if the scan can take it."""
         terms = [row.term for row in asked.take(_MAX_PUSHED_TERMS + 1)]
         if len(terms) > _MAX_PUSHED_TERMS:
             return self.postings
         return self.postings.where(F.col("term").isin(sorted(set(terms))))
 
-    def _fresh_postings(self, asked: DataFrame, size: int) -> DataFrame:
+    def _folded(self, asked: DataFrame, size: int) -> DataFrame:
         """Terms that nobody asks for matter only to the norm, so a passage's become one row."""
         marks = broadcast_if_small(asked.distinct().withColumn("asked", F.col("term")), size)
         folded = (

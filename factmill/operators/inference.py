@@ -68,14 +68,18 @@ def extract_by_model(
     path: str,
     policy: CallPolicy = CallPolicy(),
     years: Collection[int] | None = None,
+    skip: DataFrame | None = None,
 ) -> DataFrame:
     """One row per task: ``attempts``, the parsed answer, ``tag``, context ``ids`` and ``error``.
 
     Replies are kept at ``path``. A task whose attempts all fail gets an error and stops nothing.
+    The tasks in ``skip`` are left out.
     """
     calls = VersionedTable(contexts.sparkSession, path, _CALLS)
     contexts = materialize(contexts.select(*TOPIC, "cik", "doc_year", "ids", "context"), "contexts")
     tasks = for_each_year(contexts.drop("ids", "context"), years)
+    if skip is not None:
+        tasks = tasks.join(skip, TASK, "left_anti")
 
     pending = tasks.select(*TASK).join(calls.rows(), TASK, "left_anti")
     n_commits = math.ceil(pending.count() / policy.tasks_per_commit)
@@ -93,7 +97,8 @@ def extract_by_model(
         replies.parse(calls.rows())
         .join(tasks, TASK)
         .join(variables.select("variable", "tag"), "variable")
-        .select(*TASK, "cik", "doc_year", "attempts", *replies.ANSWER, "tag", "ids", error.alias("error"))
+        .withColumn("error", error)
+        .select(*TASK, "cik", "doc_year", "attempts", *replies.ANSWER, "tag", "ids", "error")
     )
 
 

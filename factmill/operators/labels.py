@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factmill.functions.text import SPACE, sentences, strip, tokens
+from factmill.functions.values import label_set
 from factmill.operators.sizing import as_constant
 from factmill.sources.schemas import PASSAGE
 
@@ -133,3 +134,13 @@ def with_phrases(variables: DataFrame, queries: DataFrame) -> DataFrame:
     phrase = F.nullif(F.array_join(tokens("query_text"), " "), F.lit(""))
     phrases = queries.groupBy("variable").agg(F.collect_set(phrase).alias("phrases"))
     return variables.join(phrases, "variable")
+
+
+def unknown_labels(lists: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The labels of open lists that the vocabulary lacks, with how many documents name each."""
+    return (
+        lists.select("doc_id", "variable", F.explode(label_set("labels")).alias("label"))
+        .groupBy("variable", "label")
+        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("example_doc_id"))
+        .join(clean_vocabulary(vocabulary), ["variable", "label"], "left_anti")
+    )

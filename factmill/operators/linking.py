@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, root = F.col("node"), F.col("root")
     while True:
-        edges = materialize(edges.mapInArrow(_shortcut, "node string, root string").distinct(), "edges")
+        edges = edges.mapInArrow(_shortcut, "node string, root string")
+        edges = materialize(edges.distinct(), "edges")
         if _are_stars(edges):
             return edges
         # Large star: the greater neighbours of each node move to its smallest neighbour.

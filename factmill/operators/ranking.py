@@ -21,23 +21,24 @@ def top_k(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
-    k: int,
+    k: int | None,
     wanted: Column | None = None,
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group, numbered from 1 in ``rank``.
 
-    ``wanted`` gives a group its own limit, of at most ``k``. Spark cuts every partition to ``k``
-    rows per group before the shuffle, so a group never meets whole in one task. For a ``k`` too
-    large for that, salted parts of each group are cut first.
+    ``wanted`` gives each group its own limit; ``k`` is then the greatest of these, or None if
+    that is unknown. Spark cuts every partition to ``k`` rows per group before the shuffle, so a
+    group never meets whole in one task. Where it cannot, salted parts of each group are cut first.
     """
-    keep = F.col("rank") <= k
-    if wanted is not None:
-        keep &= F.col("rank") <= wanted
 
     def cut(candidates: DataFrame, *salt: Column) -> DataFrame:
         window = Window.partitionBy(*group, *salt).orderBy(*order)
-        return candidates.withColumn("rank", F.row_number().over(window)).where(keep)
+        ranked = candidates.withColumn("rank", F.row_number().over(window))
+        for limit in (k, wanted):
+            ranked = ranked if limit is None else ranked.where(F.col("rank") <= limit)
+        return ranked
 
-    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    pushed_down_up_to = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    if k is None or k > int(pushed_down_up_to):
         rows = cut(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
     return cut(rows)

@@ -52,24 +52,38 @@ def resolve(replies: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     repeated row, so the log needs no pass to remove them. Works on streams, where ``n_calls``,
     the one column that needs all of a task's ids, is left out.
     """
-    order = F.struct("attempt", "reply_id")
+    order = ["attempt", "reply_id"]
 
-    def deciding(name: str) -> Column:
-        return F.min_by(name, F.when(F.col("status") != "failed", order))
+    def deciding(*names: str) -> Column:
+        """The least of these structs is the deciding reply, or a failed one if there is none."""
+        return F.min(F.struct((F.col("status") == "failed").alias("failed"), *order, *names))
 
-    gave_up = F.max("attempt") >= policy.max_attempts
-    undecided = F.when(gave_up, RETRIES_EXHAUSTED).otherwise("unfinished")
-    counts = [] if replies.isStreaming else [F.count_distinct("reply_id").alias("n_calls")]
+    is_decided = ~F.col("reply.failed")
+    outcome = (
+        F.when(is_decided, F.col("reply.status"))
+        .when(F.col("last_attempt") >= policy.max_attempts, RETRIES_EXHAUSTED)
+        .otherwise("unfinished")
+    )
+    counts = {} if replies.isStreaming else {"n_calls": F.count_distinct("reply_id")}
     return (
         parse(replies)
         .groupBy(*RUN_TASK)
         .agg(
-            F.min_by("model", order).alias("model"),
-            F.coalesce(deciding("status"), undecided).alias("outcome"),
+            deciding("status", *values.VALUE).alias("reply"),
+            # Kept apart, so that the many jobs that need no quote neither read nor shuffle it.
+            deciding("source_text").alias("quoted"),
+            F.min(F.struct(*order, "model")).alias("first"),
+            F.max("attempt").alias("last_attempt"),
+            *(count.alias(name) for name, count in counts.items()),
+        )
+        .select(
+            *RUN_TASK,
+            "first.model",
+            outcome.alias("outcome"),
             *counts,
-            deciding("reply_id").alias("reply_id"),
-            F.coalesce(deciding("value_type"), F.lit("none")).alias("value_type"),
-            *(deciding(name).alias(name) for name in ANSWER if name != "value_type"),
+            F.when(is_decided, F.col("reply.reply_id")).alias("reply_id"),
+            *(f"reply.{name}" for name in values.VALUE),
+            "quoted.source_text",
         )
     )
 
@@ -126,7 +140,8 @@ def retry_statistics(replies: DataFrame, policy: CallPolicy = CallPolicy()) -> D
     whole = Window.partitionBy(*group)
     histogram = (
         calls.groupBy(*group, "latency_ms")
-        .agg(*(value.alias(name) for name, value in counters.items()), F.count("latency_ms").alias("n"))
+        .agg(*(value.alias(name) for name, value in counters.items()))
+        .withColumn("n", F.when(F.col("latency_ms").isNotNull(), F.col("n_calls")))
         .withColumn("n_so_far", F.sum("n").over(whole.orderBy("latency_ms")))
         .withColumn("n_timed", F.sum("n").over(whole))
     )

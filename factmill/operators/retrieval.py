@@ -34,7 +34,8 @@ def query_hits_per_document(
     buckets: int | None = HASH_BUCKETS,
 ) -> DataFrame:
     """Like ``query_hits``, but each document is its own corpus and no other affects its hits."""
-    counted = count_terms(queries, "query_text", buckets).withColumn("top_k", F.lit(retrieval.top_k))
+    wanted = queries.withColumn("top_k", F.lit(retrieval.top_k))
+    counted = count_terms(wanted, "query_text", buckets)
     asked = for_each(passages.select("doc_id").distinct(), counted)
     return search_within_documents(passages, asked, VARIABLE_QUERY, buckets).drop("top_k")
 

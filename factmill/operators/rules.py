@@ -35,12 +35,9 @@ def _has_anchors(lowered: Column, rule: Column) -> Column:
     return F.forall(rule["anchors"], lambda phrase: lowered.contains(phrase))
 
 
-def _qualifies(sentence: Column, rule: Column) -> Column:
-    def test(lowered: Column) -> Column:
-        is_excluded = F.exists(rule["excludes"], lambda phrase: lowered.contains(phrase))
-        return _has_anchors(lowered, rule) & ~is_excluded
-
-    return let(F.lower(sentence), test)
+def _qualifies(lowered: Column, rule: Column) -> Column:
+    is_excluded = F.exists(rule["excludes"], lambda phrase: lowered.contains(phrase))
+    return _has_anchors(lowered, rule) & ~is_excluded
 
 
 def anchor_sentences(texts: DataFrame, specs: DataFrame) -> DataFrame:
@@ -53,10 +50,11 @@ def anchor_sentences(texts: DataFrame, specs: DataFrame) -> DataFrame:
     rules = configuration(anchor_rules(specs))
     possible = let(F.lower("text"), lambda text: F.filter(rules, lambda r: _has_anchors(text, r)))
     cut = F.when(F.size("rules") > 0, sentences("text"))
-    matching = F.filter("rules", lambda rule: _qualifies(F.col("sentence"), rule))["variable"]
+    matching = F.filter("rules", lambda rule: _qualifies(F.col("lowered"), rule))["variable"]
     return (
         texts.withColumn("rules", possible)
         .select(*others, "rules", F.posexplode(cut).alias("sentence_no", "sentence"))
+        .withColumn("lowered", F.lower("sentence"))
         .select(*others, "sentence_no", F.explode(matching).alias("variable"), "sentence")
     )
 
@@ -71,7 +69,8 @@ def pair_years(rows: DataFrame) -> DataFrame:
     """Replace ``sentence`` by one row per pair of its series: ``obs_year`` and ``millions``."""
     others = rows.drop("sentence").columns
     pairs = F.posexplode(year_series(F.col("sentence"))).alias("pair_no", "pair")
-    return rows.select(*others, pairs).select(*others, "pair_no", "pair.*")
+    candidates = rows.where(mentions_series("sentence"))
+    return candidates.select(*others, pairs).select(*others, "pair_no", "pair.*")
 
 
 def year_pairs(passages: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def _series_in(text: Column, rule: Column) -> Column:
     """The sentences of a text that qualify under ``rule``, each with its ``pairs``."""
     cut = F.when(let(F.lower(text), lambda lowered: _has_anchors(lowered, rule)), sentences(text))
     series = F.transform(
-        F.filter(cut, lambda sentence: _qualifies(sentence, rule)),
+        F.filter(cut, lambda sentence: _qualifies(F.lower(sentence), rule)),
         lambda sentence: F.struct(sentence.alias("sentence"), year_series(sentence).alias("pairs")),
     )
     return F.coalesce(series, F.array())

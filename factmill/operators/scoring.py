@@ -28,14 +28,16 @@ def judge(
     """Compare each answer for one of ``variables`` with the truth of its task.
 
     Adds ``kind``, the expected value (``expected_type``, ``expected_num``, ``expected_labels``),
-    ``relative_error`` or ``jaccard``, ``is_match``, and an ``error`` if the two could not be
-    compared, which counts as a miss. The answer's own error becomes ``extraction_error``.
+    both sides' labels as they are compared (``value_set``, ``expected_set``), ``relative_error``
+    or ``jaccard``, ``is_match``, and an ``error`` if the two could not be compared, which counts
+    as a miss. The answer's own error becomes ``extraction_error``.
     """
     expected = truth.select(
         *TASK,
         F.col("value_type").alias("expected_type"),
         F.col("value_num").alias("expected_num"),
         F.col("value_labels").alias("expected_labels"),
+        label_set("value_labels").alias("expected_set"),
     )
     needed = needed_type(F.col("kind"))
     error = (
@@ -48,15 +50,13 @@ def judge(
         "relative_error": F.when(
             is_compared("numeric"), relative_error(F.col("value_num"), F.col("expected_num"))
         ),
-        "jaccard": F.when(
-            is_compared("categorical"),
-            jaccard(label_set("value_labels"), label_set("expected_labels")),
-        ),
+        "jaccard": F.when(is_compared("categorical"), jaccard("value_set", "expected_set")),
     }
     return (
         answers.withColumnRenamed("error", "extraction_error")
         .join(variables.select("variable", "kind"), "variable")
         .join(expected, TASK, "left")
+        .withColumn("value_set", label_set("value_labels"))
         .withColumn("error", error)
         .withColumns(measures)
         .withColumn("is_match", _matches(bounds.tolerance, bounds.threshold))
@@ -77,7 +77,7 @@ def _matches(tolerance: Column | float, threshold: Column | float) -> Column:
 
 
 def accuracy_columns(is_match: Column | str = "is_match") -> list[Column]:
-    """Aggregates: ``total``, ``matches`` and ``accuracy``. Rows with an error count in the total."""
+    """Aggregates: ``total``, ``matches`` and ``accuracy``. Errors count in the total."""
     total, matches = F.count("*"), F.count_if(is_match)
     return [total.alias("total"), matches.alias("matches"), share(matches, total).alias("accuracy")]
 

@@ -15,14 +15,17 @@ from factmill.functions.measures import rounded
 from factmill.functions.text import tokens
 from factmill.operators.index import PassageIndex, cosine_join, match_terms, postings_size
 from factmill.operators.ranking import by_score, top_k
-from factmill.operators.sizing import ROW_BYTES, broadcast_if_small
-from factmill.operators.terms import TermModel, postings, with_norm
+from factmill.operators.similarity import nearest
+from factmill.operators.sizing import ROW_BYTES, broadcast_if_small, partition_by
+from factmill.operators.terms import TermModel, postings, vectors, with_norm
+from factmill.operators.tiles import Side
 from factmill.settings import DEFAULT_TOP_K
 from factmill.sources.schemas import PASSAGE
 from factmill.sources.storage import materialize
 
 _SEARCH = ["search_id"]
 _HIT = ["search_id", "rank", *PASSAGE, "score"]
+_LONG_QUERY_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,26 @@ def cosine_search(index: PassageIndex, searches: DataFrame) -> DataFrame:
     return wanted.best(index.scores(wanted.rows, _SEARCH))
 
 
+def long_query_search(index: PassageIndex, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most similar passages for queries that are as long as passages themselves.
+
+    Such a query shares common words with nearly every passage, so a join on the term would emit
+    and add up several rows for every passage. Blocks of the two are multiplied instead, and only
+    the best ``k`` of each block leave their task.
+    """
+    texts = partition_by(queries.select("search_id", "query_text"), "search_id")
+    asked = vectors(index.vectorize(texts, _SEARCH), _SEARCH)
+    corpus = vectors(index.postings, PASSAGE)
+    census = queries.sparkSession.range(index.model.n_passages)
+    hits = nearest(
+        Side(asked.withColumn("top_k", F.lit(k)), _SEARCH, _LONG_QUERY_BLOCK, census=queries),
+        Side(corpus, PASSAGE, _LONG_QUERY_BLOCK, census),
+        group=[],
+        max_k=k,
+    )
+    return hits.select(*_HIT)
+
+
 def bm25_search(
     passages: DataFrame, searches: DataFrame, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:

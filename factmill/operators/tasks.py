@@ -7,6 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factmill.functions.money import NUMBER, amounts, millions
+from factmill.functions.values import label_set
+from factmill.operators.sizing import broadcast_if_small
 from factmill.settings import OBSERVATION_YEARS
 
 DEFAULT_SYSTEM_MESSAGE = "Return raw JSON only."
@@ -20,7 +23,7 @@ def active_variables(specs: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def for_each_year(topics: DataFrame, years: Collection[int] | None = None) -> DataFrame:
-    """Repeat each row for every ``obs_year`` that its ``doc_year`` covers, or those in ``years``."""
+    """Repeat each row for every ``obs_year`` that its ``doc_year`` covers, within ``years``."""
     covered = F.sequence(F.col("doc_year") - (OBSERVATION_YEARS - 1), "doc_year")
     tasks = topics.withColumn("obs_year", F.explode(covered))
     return tasks if years is None else tasks.where(F.col("obs_year").isin(list(years)))
@@ -47,3 +50,39 @@ def with_prompts(tasks: DataFrame, specs: DataFrame) -> DataFrame:
         F.coalesce("system_msg", F.lit(DEFAULT_SYSTEM_MESSAGE)).alias("system_msg"),
         prompt.alias("prompt"),
     )
+
+
+def prompt_volume(prompts: DataFrame) -> DataFrame:
+    """Per variable: the calls that a run would make, and the characters that it would send."""
+    n_chars = F.length("system_msg").cast("long") + F.length("prompt")
+    return prompts.groupBy("variable").agg(
+        F.count("*").alias("n_tasks"),
+        F.count_if(F.col("ids") == "").alias("n_without_context"),
+        F.sum(n_chars).alias("total_chars"),
+        F.max(n_chars).alias("max_chars"),
+    )
+
+
+def leaked_answers(truth: DataFrame, variables: DataFrame, queries: DataFrame) -> DataFrame:
+    """Per variable and ``place`` of its wording: the labelled tasks whose answer stands there.
+
+    A prompt or a query that holds an expected value makes accuracy look better than it is. A
+    number counts, whatever its sign, if it stands there as a numeral or as a money amount; 0 does
+    not, as templates use it for an example. A list counts if any of its labels stands there.
+    """
+    places = ["system_msg", "template", "hint_early", "hint_late", "queries"]
+    joined = queries.groupBy("variable").agg(F.listagg("query_text", "\n").alias("queries"))
+    wording = variables.join(joined, "variable").unpivot("variable", places, "place", "text")
+    numerals = F.regexp_extract_all("text", F.lit(NUMBER), 0)
+    figures = F.transform(F.concat(numerals, amounts("text")), lambda text: F.abs(millions(text)))
+    wording = wording.dropna().withColumns({"figures": figures, "text": F.lower("text")})
+
+    number, text = F.col("value_num"), F.col("text")
+    has_number = (number != 0) & F.array_contains("figures", F.abs(number))
+    has_label = F.exists(F.array_remove(label_set("value_labels"), ""), lambda x: text.contains(x))
+    return (
+        truth.where(F.col("value_type").isin("number", "labels"))
+        .join(broadcast_if_small(wording), "variable")
+        .groupBy("variable", "place")
+        .agg(F.count("*").alias("n_labelled"), F.count_if(has_number | has_label).alias("n_leaked"))
+    )

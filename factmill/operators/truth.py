@@ -25,7 +25,8 @@ ENTRIES_TYPE = (
 def _fact(variable: Column, labelled: Column) -> Column:
     value = values.member(labelled, "value")
     listed = F.coalesce(values.member(labelled, "source_chunk_ids", "array<variant>"), F.array())
-    cited = F.sort_array(F.array_distinct(F.array_compact(F.transform(listed, values.json_integer))))
+    ids = F.array_compact(F.transform(listed, values.json_integer))
+    cited = F.sort_array(F.array_distinct(ids))
 
     def read(shape: Column) -> Column:
         number, labels = values.json_number(value, shape), values.json_labels(value, shape)
@@ -60,7 +61,8 @@ def parse_files(annotations: DataFrame) -> DataFrame:
         .when(F.col("json").isNull(), "not_json")
         .when(F.col("entries").isNull(), "no_ground_truth_list")
     )
-    parsed = with_json(annotations, F.col("body")).withColumn("entries", F.transform(listed, _entry))
+    entries = F.transform(listed, _entry)
+    parsed = with_json(annotations, F.col("body")).withColumn("entries", entries)
     return computed_once(
         parsed.select("file_id", "doc_id", "saved_at", "entries", problem.alias("problem"))
     )

@@ -43,7 +43,8 @@ def detect_restatements(
 ) -> DataFrame:
     """Find figures that a company's later report states differently from its earlier one."""
     inputs = Inputs(spark, data_dir, settings)
-    return history.restatements(inputs.rule_extractions(), inputs.table("passages"), settings.bounds)
+    passages = inputs.table("passages")
+    return history.restatements(inputs.rule_extractions(), passages, settings.bounds)
 
 
 def label_changes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def label_changes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_prior_year_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each passage to the closest one of the company's previous report, to show what is new."""
+    """Match each passage to the closest of the company's previous report, to show what is new."""
     return align_with_prior_year(Inputs(spark, data_dir).passages())
 
 

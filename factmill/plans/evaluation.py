@@ -12,6 +12,7 @@ from factmill.functions.arrays import comma_list
 from factmill.functions.values import label_list
 from factmill.operators import agreement, diagnosis, replies, scoring, truth
 from factmill.operators.grounding import ground_quotes
+from factmill.operators.tasks import leaked_answers
 from factmill.plans.inputs import Inputs
 from factmill.settings import RunSettings
 from factmill.sources import reports
@@ -48,8 +49,15 @@ def load_ground_truth(
 def audit_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every truth file and count its faults, before it is used for scoring."""
     inputs = Inputs(spark, data_dir)
-    known = inputs.table("filings").select("doc_id").union(inputs.table("passages").select("doc_id"))
-    return truth.audit(truth.parse_files(inputs.annotations()), inputs.table("variable_specs"), known)
+    filed, delivered = (inputs.table(name).select("doc_id") for name in ("filings", "passages"))
+    files = truth.parse_files(inputs.annotations())
+    return truth.audit(files, inputs.table("variable_specs"), filed.union(delivered))
+
+
+def detect_answer_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count expected values that stand in a variable's own prompt wording or queries."""
+    inputs = Inputs(spark, data_dir)
+    return leaked_answers(inputs.truth(), inputs.variables(), inputs.queries())
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +163,17 @@ def compare_rules_with_models(
 ) -> DataFrame:
     """Compare the rules with each model on labelled tasks, to see where a model is worth it."""
     inputs = Inputs(spark, data_dir, settings)
-    extracted = inputs.rule_extractions()
-    by_rule = scoring.judge(extracted, inputs.truth(), inputs.variables(), settings.bounds)
-    return diagnosis.rules_against_models(inputs.judged_runs(), by_rule)
+    return diagnosis.rules_against_models(inputs.judged_runs(), inputs.judged_rules())
+
+
+def explain_rule_misses(
+    spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Say for each number that the rules miss whether queries, anchors or the label need work."""
+    inputs = Inputs(spark, data_dir, settings)
+    return diagnosis.rule_miss_causes(
+        inputs.judged_rules(), inputs.passages(), inputs.variables(), settings.bounds
+    )
 
 
 def bootstrap_accuracy(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -66,6 +66,11 @@ def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembled.select("doc_id", *COMPANY_YEAR, "company", "file_name", "text", "problem")
 
 
+def first_filing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the filing that counts for each company and year, and say how many there are."""
+    return documents.filing_register(Inputs(spark, data_dir).table("filings"))
+
+
 def split_on_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every filing's text at its item headings, which are kept as pieces of their own."""
     return documents.split_on_headings(assemble_documents(spark, data_dir))

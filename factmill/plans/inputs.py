@@ -58,18 +58,24 @@ class Inputs:
         """The logged answers, compared with the truth."""
         return judge(self.answers(), self.truth(), self.variables(), self.settings.bounds)
 
-    def hits(self) -> DataFrame:
-        """Every variable query's best passages in every document."""
-        index = PassageIndex.fit(self.passages())
-        return query_hits(index, self.queries(), self.settings.retrieval)
-
-    def rule_extractions(self) -> DataFrame:
+    def hits(self, variables: DataFrame | None = None) -> DataFrame:
+        """Each query's best passages in every document, for all variables or the given ones."""
+        queries = self.queries()
+        if variables is not None:
+            queries = queries.join(variables, "variable", "left_semi")
+        return query_hits(PassageIndex.fit(self.passages()), queries, self.settings.retrieval)
+
+    def rule_extractions(self, hits: DataFrame | None = None) -> DataFrame:
         """What the rules extract from the passages."""
         return extract_by_rule(
-            self.hits(),
+            self.hits() if hits is None else hits,
             self.table("passages"),
             self.variables(),
             self.table("label_vocab"),
             self.settings.retrieval,
             self.settings.years,
         )
+
+    def judged_rules(self) -> DataFrame:
+        """What the rules extract, compared with the truth."""
+        return judge(self.rule_extractions(), self.truth(), self.variables(), self.settings.bounds)

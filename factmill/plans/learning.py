@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.learning import confidence, evidence
+from factmill.learning.clusters import DocumentClusters
 from factmill.learning.embeddings import Embeddings, passage_sentences
 from factmill.learning.sections import SectionClassifier, section_examples
-from factmill.operators.document_vectors import DocumentClusters
 from factmill.operators.documents import reports
 from factmill.operators.scoring import accuracy_columns
 from factmill.operators.truth import cited_passages
@@ -93,7 +93,7 @@ def learn_section_classifier(
 def cluster_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Group reports into ten ``clusters`` by vocabulary, which tends to mean by line of business."""
+    """Group reports into ten ``clusters`` by vocabulary, and so by line of business."""
     path = f"{output_root(spark, output_dir)}/clusters"
     _, members = DocumentClusters.fit(Inputs(spark, data_dir).passages(), path, seed=seed)
     return members
@@ -102,9 +102,9 @@ def cluster_documents(
 def search_learned_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Learn and store ``embeddings``, and use them to pick two passages per document and variable."""
+    """Learn and store ``embeddings``, and pick two passages per document and variable by them."""
     inputs = Inputs(spark, data_dir)
-    sentences = passage_sentences(inputs.passages())
+    sentences = materialize(passage_sentences(inputs.passages()), "sentences")
     embeddings = Embeddings.fit(sentences, seed=seed)
     embeddings.save(spark, f"{output_root(spark, output_dir)}/embeddings")
     return embeddings.retrieve(sentences, inputs.queries())

@@ -9,6 +9,15 @@ from factmill.operators.truth import cited_passages
 from factmill.plans.inputs import Inputs
 from factmill.plans.search import cosine_scores
 from factmill.settings import RunSettings
+from factmill.sources.schemas import VARIABLE_QUERY
+
+
+def top_k_per_query(
+    spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """List each query's own best passages in every document, before a variable's are merged."""
+    hits = Inputs(spark, data_dir, settings).hits()
+    return hits.select("doc_id", *VARIABLE_QUERY, "rank", "chunk_id", "score")
 
 
 def retrieve_variable_hits(

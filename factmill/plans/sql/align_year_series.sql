@@ -10,4 +10,5 @@ WITH lists AS (
     FROM lists WHERE len(years) = len(amounts)
 )
 SELECT * EXCLUDE (amount_text)
-FROM pairs JOIN (SELECT DISTINCT amount_text, millions FROM extract_money_amounts) USING (amount_text)
+FROM pairs
+JOIN (SELECT DISTINCT amount_text, millions FROM extract_money_amounts) USING (amount_text)

@@ -1,3 +1,3 @@
 -- uses: first_documents as texts, text_chunks
 SELECT doc_id, chunk_id, entity, doc_year, text, char_start
-FROM text_chunks JOIN first_filings USING (doc_id)
+FROM text_chunks JOIN first_filing USING (doc_id)

@@ -2,7 +2,7 @@
 WITH merits AS (
     SELECT doc_id, variable, chunk_id, max(round(score, 6)) AS best_score,
            round(sum(1 / (60 + rank)), 9) AS fused_score
-    FROM query_hits GROUP BY ALL
+    FROM top_k_per_query GROUP BY ALL
 ), lists AS (
     SELECT doc_id, variable,
            list(chunk_id ORDER BY merged_rank NULLS LAST)[:2] AS by_first,

@@ -1,2 +1,2 @@
--- uses: assemble_documents, first_filings
-SELECT * FROM assemble_documents JOIN first_filings USING (doc_id, entity, doc_year)
+-- uses: assemble_documents, first_filing
+SELECT * FROM assemble_documents JOIN first_filing USING (doc_id, entity, doc_year)

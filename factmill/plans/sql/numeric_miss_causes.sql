@@ -4,7 +4,8 @@ WITH misses AS (
 ), readings AS (
     SELECT *, 1 AS place, 'sign' AS reading, -value_num AS x, expected_num AS target FROM misses
     UNION ALL
-    SELECT *, 2, 'scale', unnest([value_num * 1e3, value_num / 1e3, value_num * 1e6, value_num / 1e6]),
+    SELECT *, 2, 'scale',
+           unnest([value_num * 1e3, value_num / 1e3, value_num * 1e6, value_num / 1e6]),
            expected_num
     FROM misses
     UNION ALL

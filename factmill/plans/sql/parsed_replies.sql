@@ -15,7 +15,8 @@ WITH unfenced AS (
 )
 SELECT * EXCLUDE (text, reply, value),
        CASE WHEN reply IS NULL THEN 'failed'
-            WHEN json_type(reply) IN ('ARRAY', 'OBJECT') THEN 'ok' ELSE 'invalid_reply' END AS status,
+            WHEN json_type(reply) IN ('ARRAY', 'OBJECT') THEN 'ok'
+            ELSE 'invalid_reply' END AS status,
        CASE WHEN value IS NULL OR json_type(value) = 'NULL' THEN 'none'
             WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
               OR regexp_full_match(value, '"[+-]?[0-9]+(\.[0-9]+)?"') THEN 'number'

@@ -8,7 +8,8 @@ WITH numbers AS (
     WHERE merged_rank <= 2
     ORDER BY merged_rank, sentence_no, pair_no
 ), names AS (
-    SELECT doc_id, variable, list(label ORDER BY instr(lower(context), label), length(label)) AS labels
+    SELECT doc_id, variable,
+           list(label ORDER BY instr(lower(context), label), length(label)) AS labels
     FROM assemble_contexts JOIN known_labels USING (variable) JOIN variable_specs USING (variable)
     WHERE kind = 'categorical' AND contains(lower(context), label) GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 WITH phrases AS (
     SELECT search_id, year, len(words) AS n, unnest(words) AS term, unnest(range(len(words))) AS i
-    FROM (SELECT *, regexp_extract_all(lower(query_text), '[a-z0-9_]+') AS words FROM saved_searches)
+    FROM (SELECT *, regexp_extract_all(lower(query_text), '[a-z0-9_]+') AS words
+          FROM saved_searches)
 ), positions AS (
     SELECT doc_id, chunk_id, year, unnest(words) AS term, unnest(range(len(words))) AS i
     FROM (SELECT *, regexp_extract_all(lower(text), '[a-z0-9_]+') AS words FROM passages)

@@ -1,8 +1,9 @@
--- uses: first_filings, filing_sections
+-- uses: first_filing, filing_sections
 WITH counts AS (
     SELECT entity, doc_year, section, term, count(*) AS tf
-    FROM (SELECT *, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term FROM filing_sections)
-    JOIN first_filings USING (doc_id) WHERE entity <> '' GROUP BY ALL
+    FROM (SELECT *, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term
+          FROM filing_sections)
+    JOIN first_filing USING (doc_id) WHERE entity <> '' GROUP BY ALL
 )
 SELECT entity, doc_year, section,
        coalesce(sum(a.tf * b.tf), 0) / sqrt(sum(a.tf ^ 2) * sum(b.tf ^ 2)) AS similarity,

@@ -8,7 +8,8 @@ WITH RECURSIVE steps (doc_id, chunk_size, overlap, step, pieces, buffer, emitted
     SELECT doc_id, chunk_size, overlap, step + 1,
            if(is_overfull, pieces, pieces[2:]),
            CASE WHEN is_overfull THEN substr(buffer, cut - overlap + 1)
-                WHEN must_flush AND length(buffer) > overlap THEN right(buffer, overlap) || pieces[1]
+                WHEN must_flush AND length(buffer) > overlap
+                    THEN right(buffer, overlap) || pieces[1]
                 WHEN must_flush THEN pieces[1]
                 ELSE buffer || pieces[1] END,
            CASE WHEN is_overfull THEN left(buffer, cut)

@@ -14,5 +14,5 @@ SELECT file_id, entry_no, variable, (member -> '$.value') AS value,
        CASE value_type WHEN 'number' THEN (value ->> '$')::DOUBLE END AS value_num,
        CASE value_type WHEN 'labels' THEN value ->> '$[*]' END AS labels,
        list_sort(list_distinct(list_transform(json_extract(member, '$.source_chunk_ids[*]'),
-           lambda id: CASE WHEN json_type(id) IN ('BIGINT', 'UBIGINT') THEN id::BIGINT END))) AS cited
+           lambda id: if(json_type(id) IN ('BIGINT', 'UBIGINT'), id::BIGINT, NULL)))) AS cited
 FROM members

@@ -4,6 +4,9 @@ A commit writes only the rows that changed, to ``version=<n>/attempt=<m>``, and
 has marked that folder as complete. Of several attempts at one version the first complete one
 counts, so a half-written or repeated commit changes nothing and no file is ever replaced.
 A table has one writer at a time.
+
+A table with a key also leaves a snapshot of its current rows now and then. Reading it costs one
+snapshot and the commits since, however long its history.
 """
 
 from __future__ import annotations
@@ -18,10 +21,11 @@ from pyspark.sql.types import StructType
 from factmill.sources.storage import Folder
 
 _COMPLETE = re.compile(r"(.*/version=(\d+)/attempt=\d+)/_SUCCESS")
+_VERSIONS_PER_SNAPSHOT = 50
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest by ``precedence``; hot keys shrink before the shuffle."""
+    """Each key's row that is greatest by ``precedence``. Hot keys shrink before the shuffle."""
     others = [name for name in rows.columns if name not in key]
     winner = F.max_by(F.struct(*others), F.struct(*precedence)).alias("winner")
     return rows.groupBy(*key).agg(winner).select(*key, "winner.*").select(*rows.columns)
@@ -37,6 +41,7 @@ class VersionedTable:
         schema: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        versions_per_snapshot: int = _VERSIONS_PER_SNAPSHOT,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -44,6 +49,8 @@ class VersionedTable:
         self.columns = StructType.fromDDL(schema).names
         self._schema = f"{schema}, version long"
         self._partition_by = list(partition_by)
+        self._versions_per_snapshot = versions_per_snapshot
+        self._snapshots = VersionedTable(spark, f"{path}_snapshots", schema) if key else None
 
     def versions(self) -> list[int]:
         """The committed versions, ascending."""
@@ -56,12 +63,14 @@ class VersionedTable:
         attempt = len(Folder(self.spark, self.path).glob(f"version={version}/attempt=*"))
         target = f"{self.path}/version={version}/attempt={attempt:06d}"
         rows.select(*self.columns).write.partitionBy(*self._partition_by).parquet(target)
+        if self._snapshots and version > 0 and version % self._versions_per_snapshot == 0:
+            self._snapshots.commit(self.current(), max(self.versions()))
 
     def merge(self, rows: DataFrame, precedence: Sequence[str], version: int | None = None) -> None:
         """Insert rows with a new key, and replace stored rows that are less by ``precedence``."""
         offered = greatest_per_key(rows.select(*self.columns), self.key, precedence)
         if self.versions():
-            stored = self.rows().alias("stored")
+            stored = self._since_snapshot().alias("stored")
             same_key = [F.col(f"stored.{name}") == F.col(f"offered.{name}") for name in self.key]
             stored_rank, offered_rank = (
                 F.struct(*(f"{side}.{name}" for name in precedence))
@@ -90,11 +99,18 @@ class VersionedTable:
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
         """The row committed last for each key, or for the keys that match a row of ``among``."""
-        history = self.history()
+        history = self._since_snapshot()
         if among is not None:
             history = history.join(among, among.columns, "left_semi").select(*history.columns)
         return greatest_per_key(history, self.key, ["version"]).drop("version")
 
+    def _since_snapshot(self) -> DataFrame:
+        taken = self._snapshots.versions()
+        if not taken:
+            return self.history()
+        later = [version for version in self.versions() if version > taken[-1]]
+        return self._snapshots.history(taken[-1:]).union(self.history(later))
+
     def _folders(self) -> dict[int, str]:
         markers = Folder(self.spark, self.path).glob("version=*/attempt=*/_SUCCESS")
         folders: dict[int, str] = {}

@@ -112,7 +112,8 @@ class TruthTable(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._files = self._table("files", f"{self._FILE}, entries {truth.ENTRIES_TYPE}", ["doc_id"])
+        parsed_file = f"{self._FILE}, entries {truth.ENTRIES_TYPE}"
+        self._files = self._table("files", parsed_file, ["doc_id"])
         self.rejected = self._table("rejected_files", f"{self._FILE}, problem string")
 
     def transform(self, stream: DataFrame) -> DataFrame:

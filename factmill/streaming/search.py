@@ -43,9 +43,9 @@ class TermStatistics(StreamJob):
 
     def result(self) -> DataFrame:
         """Every passage changes every ``idf``, so it is derived here and not stored."""
-        is_total = F.col("term").isNull()
-        n_passages = self._terms.rows().where(is_total).agg(F.max("df")).scalar()
-        return self._terms.current().where(~is_total).withColumn("idf", idf(F.col("df"), n_passages))
+        current, is_total = self._terms.current(), F.col("term").isNull()
+        n_passages = current.where(is_total).agg(F.max("df")).scalar()
+        return current.where(~is_total).withColumn("idf", idf(F.col("df"), n_passages))
 
 
 class QuestionAnswers(StreamJob):

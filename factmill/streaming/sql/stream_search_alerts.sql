@@ -4,7 +4,8 @@ baseline AS (SELECT count(*) AS n FROM passages WHERE year <= 2006),
 weighted AS (
     SELECT *, tf * ln((n + 1) / (coalesce(df, 0) + 1)) AS weight,
            sqrt(sum(weight ^ 2) OVER (PARTITION BY query, doc_id, chunk_id)) AS norm
-    FROM (FROM passage_words UNION ALL BY NAME FROM query_words) LEFT JOIN model USING (term), baseline
+    FROM (FROM passage_words UNION ALL BY NAME FROM query_words)
+    LEFT JOIN model USING (term), baseline
 )
 SELECT q.query AS search_id, p.doc_id, p.chunk_id,
        sum(q.weight * p.weight / (q.norm * p.norm)) AS score

@@ -39,11 +39,6 @@ def cramped_spark(spark) -> SparkSession:
     return session
 
 
-@pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -59,9 +59,9 @@ VARIABLE_SPECS = [
         hint_early="old",
         hint_late="new",
     ),
-    dict(variable="unanchored", kind="numeric", display_name="U", tag="u", anchors=[""], template=""),
-    dict(variable="closing", kind="date", display_name="C", tag="c", anchors=["the"], template="c"),
-    dict(variable="unasked", kind="numeric", display_name="N", tag="n", anchors=["had"], template=""),
+    ("unanchored", "numeric", "Unanchored", "plain", [""], None, None, ""),
+    ("closing", "date", "Closing Date", "dates", ["the"], None, None, "When?"),
+    ("unasked", "numeric", "Without Queries", "plain", ["had"], None, None, ""),
 ]
 
 VARIABLE_QUERIES = [
@@ -77,7 +77,8 @@ VARIABLE_QUERIES = [
 
 LABEL_VOCAB = [
     *(("divisions", label) for label in ["Marine Freight", "Marine Freight Leasing", "AIR CARGO"]),
-    *(("divisions", label) for label in [f" air cargo{NBSP}", "CAFÉ Concessions", "Unused", "", None]),
+    *(("divisions", label) for label in [f" air cargo{NBSP}", "CAFÉ Concessions", "Unused"]),
+    *(("divisions", label) for label in ["", None]),
     ("divisions", "part 3"),
     ("reserve", "warranty"),
     ("regions", "Harbor"),
@@ -102,7 +103,9 @@ FILINGS = [
         section_1=f"Item 1. Business\r\n{PROSE * 50}{DIVISIONS}",
         section_1a="",
         section_2=f" {WIDE_SPACE}\n",
-        section_7=f"ITEM{NBSP}7.\nResults {CHART}\n{PRO_FORMA} {RESERVE}\nitem 7 of it\n{'tide, ' * 700}",
+        section_7=(
+            f"ITEM{NBSP}7.\nResults {CHART}\n{PRO_FORMA} {RESERVE}\nitem 7 of it\n{'tide, ' * 700}"
+        ),
         section_15=f"{CHART * 2500}{' ' * 4500}end{NBSP}\n",
     ),
     _filing(3, "train", "007", "2007", 3, company="Acme", section_1=PROSE, section_7=RESTATED),
@@ -121,7 +124,7 @@ FILINGS = [
 
 PASSAGES = [
     (100, 0, "7", 2006, f"{PROSE}{PRO_FORMA} {RESERVE} {PROSE}"),
-    (100, 1, "7", 2006, f"{DIVISIONS}\nA minor subsidiary, Tiny Unit, is no division. {{year}} {{hint}}"),
+    (100, 1, "7", 2006, f"A subsidiary division is Tiny Unit.\n{DIVISIONS} {{year}} {{hint}}"),
     (100, 3, None, 2006, f"Divisions of the cargo. {UNEVEN}"),
     (100, 4, "7", 2006, ""),
     (100, 70000, "7", 2009, f"— ? {CHART}"),
@@ -145,11 +148,11 @@ def _truth(*entries: object) -> str:
 
 def _entry(year: object, **values: object) -> dict:
     cited = [3, 0, 3, 99, "1", None]
-    variables = {name: {"value": value, "source_chunk_ids": cited} for name, value in values.items()}
+    variables = {name: {"value": values[name], "source_chunk_ids": cited} for name in values}
     return {"year": year, "filing_date": None, "variables": variables}
 
 
-_LABELS = ["Marine Freight Leasing", f"{NBSP}AIR CARGO ", "air cargo", 'Tugs, "Big"\nand Small', " "]
+_LABELS = ["Marine Freight Leasing", f"{NBSP}AIR CARGO ", "air cargo", 'Tugs, "Big"\nand Not', " "]
 
 DOC_ANNOTATIONS = [
     (1, 100, at(1), _truth(_entry(2006, reserve=1))),
@@ -181,7 +184,12 @@ DOC_ANNOTATIONS = [
     (8, 102, at(1), None),
     (9, 102, at(1), '{"ground_truth": {"year": 2006}}'),
     (10, 102, at(1), "[1]"),
-    (11, 2, at(1), _truth(_entry(2006, reserve=1200, divisions=_LABELS[:3]), _entry(2004, reserve=0))),
+    (
+        11,
+        2,
+        at(1),
+        _truth(_entry(2006, reserve=1200, divisions=_LABELS[:3]), _entry(2004, reserve=0)),
+    ),
     (12, 999, at(1), _truth(_entry(2006, reserve=1e3))),
     (13, 106, at(1), _truth(_entry(2008, reserve=1, unregistered=2))),
 ]

@@ -2,10 +2,14 @@ import pytest
 
 from factmill import definitions
 from factmill.operators.labels import label_lists, open_label_lists
-from factmill.plans.extraction import extract_open_label_lists, extract_variables_by_rule
+from factmill.plans.extraction import (
+    extract_open_label_lists,
+    extract_variables_by_rule,
+    suggest_new_labels,
+)
 from factmill.settings import Retrieval, RunSettings
-from tests.odd_tables import LABEL_VOCAB, PASSAGES, RESERVE
-from tests.support import assert_same_rows, duck, frame, tuples
+from tests.odd_tables import LABEL_VOCAB, ODD_TABLES, PASSAGES, RESERVE
+from tests.support import assert_same_rows, duck, frame, tuples, write_tables
 
 
 def test_rules_pass_over_competing_and_uneven_sentences(spark, odd_dir, tmp_path):
@@ -28,7 +32,8 @@ def test_a_large_vocabulary_finds_the_same_labels(spark):
 
 def test_open_lists_need_no_vocabulary(spark):
     cases = {
-        "Our segments are Wind & Tidal, Île Stores and Mail.": ["Wind & Tidal", "Île Stores", "Mail"],
+        "Our segments are Wind & Sun, Île Shops and Mail.": ["Wind & Sun", "Île Shops", "Mail"],
+        "Our segments are MAIL AND RAIL.": ["MAIL", "RAIL"],
         "A subsidiary of the segment is Tiny. We report these segments: Big.": ["Big"],
         "The lines we run are Ports; Ships, and Bank of Quenland.": [
             "Ports",
@@ -64,3 +69,12 @@ def test_open_lists_leave_out_subsidiaries(request, spark, tables, expected):
     listed = extract_open_label_lists(spark, request.getfixturevalue(tables)).where("n_labels > 0")
     names = "Marine Freight Leasing|Café Concessions|Air Cargo"
     assert tuples(listed, "doc_id", "labels") == [(doc_id, names) for doc_id in expected]
+
+
+def test_suggested_labels_are_those_that_the_vocabulary_lacks(spark, tmp_path):
+    known = [("divisions", " AIR cargo"), ("regions", "Café Concessions"), ("divisions", None)]
+    data_dir = write_tables(tmp_path, ODD_TABLES | {"label_vocab": known})
+    assert tuples(suggest_new_labels(spark, data_dir)) == [
+        ("divisions", "café concessions", 2, 100),
+        ("divisions", "marine freight leasing", 2, 100),
+    ]

@@ -14,8 +14,9 @@ from tests.support import assert_close, assert_same_rows, frame, tuples
 def test_scores_of_a_worked_example(spark):
     texts = ["x a a b", "x b c", "x c"]
     passages = frame(spark, "passages", [(1, n, None, 2006, text) for n, text in enumerate(texts)])
-    queries = frame(spark, "name string, query_text string", [(q, q) for q in ["b", "c", "b z", "x"]])
-    scores = tuples(PassageIndex.fit(passages).scores(queries, ["name"]), "name", "chunk_id", "score")
+    asked = [(text, text) for text in ["b", "c", "b z", "x"]]
+    queries = frame(spark, "name string, query_text string", asked)
+    scores = tuples(PassageIndex.fit(passages).scores(queries, ["name"]).drop("doc_id", "n_shared"))
     assert [(name, chunk_id, round(score, 6)) for name, chunk_id, score in scores] == [
         ("b", 0, 0.203190),
         ("b", 1, 0.707107),

@@ -30,7 +30,8 @@ REQUEST = {"system_msg": "Be brief.", "prompt": "How much?"}
 
 def extract(spark, model, path, n_documents=2, **policy):
     schema = "doc_id long, variable string, cik string, doc_year int, ids string, context string"
-    contexts = frame(spark, schema, [(n, "reserve", "7", 2006, "4", "x") for n in range(n_documents)])
+    rows = [(doc_id, "reserve", "7", 2006, "4", "text") for doc_id in range(n_documents)]
+    contexts = frame(spark, schema, rows)
     specs = frame(spark, "variable_specs", VARIABLE_SPECS)
     return extract_by_model(contexts, specs, model, str(path), CallPolicy(wait_seconds=0, **policy))
 

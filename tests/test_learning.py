@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 
 from factmill import definitions
+from factmill.learning.clusters import DocumentClusters
 from factmill.learning.embeddings import Embeddings
 from factmill.learning.sections import SectionClassifier, section_examples
-from factmill.operators.document_vectors import DocumentClusters
 from factmill.plans import learning
 from factmill.sources.schemas import SECTIONS, TABLES
 from factmill.sources.tables import read_table

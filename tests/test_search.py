@@ -53,9 +53,9 @@ def test_approximate_search_returns_true_scores_and_misses_little(request, spark
     n_good = n_exact = 0
     for search in searcher.searches:
         hits = searcher.hits(searcher.corpus.vector(search["query_text"]), search["year"])
-        exact, rows, true_scores = hits[: search["top_k"]], returned[search["search_id"]], dict(hits)
+        exact, rows, scores = hits[: search["top_k"]], returned[search["search_id"]], dict(hits)
         assert [row.rank for row in rows] == list(range(1, len(exact) + 1))
-        assert all(row.score == pytest.approx(true_scores[row.doc_id, row.chunk_id]) for row in rows)
+        assert all(row.score == pytest.approx(scores[row.doc_id, row.chunk_id]) for row in rows)
         n_good += sum(row.score >= exact[-1][1] - 1e-6 for row in rows)
         n_exact += len(exact)
     assert n_good >= 0.95 * n_exact

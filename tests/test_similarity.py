@@ -9,8 +9,8 @@ from factmill import definitions
 from factmill.functions.vectors import cosines
 from factmill.operators import similarity
 from factmill.operators.centrality import passage_centrality
-from factmill.operators.document_vectors import similar_documents
 from factmill.operators.grounding import ground_quotes
+from factmill.operators.peers import similar_documents
 from factmill.operators.terms import TermModel, count_terms
 from factmill.operators.tiles import Side, compare_in_tiles
 from factmill.plans.inputs import Inputs
@@ -24,8 +24,9 @@ def stated(data_dir: str, name: str) -> pa.Table:
     return duck(data_dir).sql(definitions.sql(name)).to_arrow_table()
 
 
-def test_tiles_cover_every_pair_once_and_stay_small(spark):
-    rows = spark.range(1010).selectExpr("id", "if(id < 10, 'cold', 'hot') AS name")
+@pytest.mark.parametrize("n_hot", [1, 70])
+def test_tiles_cover_every_pair_once_and_stay_small(spark, n_hot):
+    rows = spark.range(-10, 500 * n_hot).selectExpr("id", "string(floor(id / 500)) AS name")
 
     def describe(left, right):
         return pa.table({"name": left["name"][:1], "a": [len(left)], "b": [len(right)]})
@@ -37,7 +38,7 @@ def test_tiles_cover_every_pair_once_and_stay_small(spark):
     for name, a, b in tiles:
         pairs[name] += a * b
         assert a <= 150 and b <= 325
-    assert pairs == {"cold": 100, "hot": 1_000_000}
+    assert pairs == {"-1": 100, **{str(name): 250_000 for name in range(n_hot)}}
 
 
 def test_block_cosines_over_a_wide_vocabulary():
@@ -57,7 +58,8 @@ def test_questions_on_documents_of_many_tiles(cramped_spark, odd_dir):
     assert_same_rows(hits.select(expected.column_names), expected)
 
     model = TermModel.fit(passages)
-    best = similarity.best_passages(questions, model, model.vectors(passages, PASSAGE), block_rows=2)
+    corpus = model.vectors(passages, PASSAGE)
+    best = similarity.best_passages(questions, model, corpus, block_rows=2)
     assert_same_rows(best, stated(odd_dir, "stream_answer_questions"))
 
 
@@ -131,7 +133,8 @@ def test_peers_are_nearly_the_best(request, spark, tables):
     assert_good_peers(approx_similar_documents(spark, data_dir), read_records(data_dir, "passages"))
 
 
-def test_peers_with_crowded_buckets_and_a_mass_of_copies(spark, sample_dir):
+def test_peers_with_crowded_buckets_long_reports_and_a_mass_of_copies(spark, sample_dir):
     passages = read_records(sample_dir, "passages")
-    passages += [passages[5] | {"doc_id": n, "cik": "copier" if n < 40 else None} for n in range(50)]
-    assert_good_peers(similar_documents(frame(spark, "passages", passages), bucket_rows=16), passages)
+    passages += [passages[5] | {"doc_id": n, "cik": "1" if n < 40 else None} for n in range(50)]
+    found = similar_documents(frame(spark, "passages", passages), bucket_rows=16, row_terms=500)
+    assert_good_peers(found, passages)

@@ -32,7 +32,8 @@ def test_json_lines_become_the_filings_table(spark, tmp_path):
     ]
     quarantined = spark.read.parquet(f"{tmp_path}/tables/broken_lines")
     assert tuples(quarantined, "split", "broken_line") == [("train", b) for b in sorted(broken)]
-    assert tuples(assemble_documents(spark, f"{tmp_path}/tables"), "entity", "doc_year", "text") == [
+    assembled = assemble_documents(spark, f"{tmp_path}/tables")
+    assert tuples(assembled, "entity", "doc_year", "text") == [
         ("", 2006, "SECTION_2\nb\n\nSECTION_10\nc"),
         ("7", 2005, "SECTION_1A\né"),
     ]
@@ -80,6 +81,14 @@ def test_a_merge_writes_only_rows_that_win(spark, tmp_path):
     assert tuples(table.current()) == [("a", 5), ("b", 5), ("c", 6), ("d", 1)]
 
 
+def test_a_snapshot_stands_in_for_older_commits(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/ages", SCHEMA, ["name"], versions_per_snapshot=2)
+    for rows in ([("a", 1), ("b", 5)], [("a", 2)], [("c", 1)], [("b", 4), ("c", 3)]):
+        table.merge(frame(spark, SCHEMA, rows), ["age"])
+    assert tuples(table.current()) == [("a", 2), ("b", 5), ("c", 3)]
+    assert not any("version=0" in file for file in table.current().inputFiles())
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_dir(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
