@@ -18,7 +18,7 @@ from factmill.plans import (
     retrieval,
     search,
 )
-from factmill.streaming import backfills
+from factmill.streaming import runs as streams
 
 _MODULES = (
     end_to_end,
@@ -30,7 +30,7 @@ _MODULES = (
     evaluation,
     companies,
     learning,
-    backfills,
+    streams,
 )
 
 # A job is a public function of one of these modules whose first parameter is the session.

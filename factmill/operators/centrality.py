@@ -40,21 +40,23 @@ def passage_centrality(
     one are found tile by tile and walked with joins.
     """
     weighed = TermModel.fit(passages).vectors(passages.select(*PASSAGE, "text"), PASSAGE)
-    nodes = passages.select(*PASSAGE).join(weighed, PASSAGE, "left")
+    nodes = passages.select(*PASSAGE, F.md5("text").alias("digest")).join(weighed, PASSAGE, "left")
     long = long_documents(passages, block_rows)
     if long is None:
         return _walk_in_memory(nodes, walk)
     nodes = materialize(nodes, "vectors")
     return union(
         _walk_in_memory(nodes.join(long, "doc_id", "left_anti"), walk),
-        _walk_with_joins(nodes.join(long, "doc_id", "left_semi"), walk, block_rows),
+        _walk_without_copies(nodes.join(long, "doc_id", "left_semi"), walk, block_rows),
     )
 
 
 def _strengths(sources: pa.Table, targets: pa.Table, min_similarity: float) -> np.ndarray:
+    """How strongly each target is linked to all ``copies`` of each source, itself excepted."""
     scores = cosines(sources, targets)
-    differ = sources["chunk_id"].to_numpy()[:, None] != targets["chunk_id"].to_numpy()
-    return np.where(differ & (scores.round(SCORE_DECIMALS) >= min_similarity), scores, 0.0)
+    is_self = sources["chunk_id"].to_numpy()[:, None] == targets["chunk_id"].to_numpy()
+    n_links = sources["copies"].to_numpy()[:, None] - is_self
+    return np.where(scores.round(SCORE_DECIMALS) >= min_similarity, scores * n_links, 0.0)
 
 
 def _walk_in_memory(nodes: DataFrame, walk: Walk) -> DataFrame:
@@ -68,10 +70,21 @@ def _walk_in_memory(nodes: DataFrame, walk: Walk) -> DataFrame:
             values = (1 - walk.damping) / n + walk.damping * (values @ shares)
         return document.select(PASSAGE).append_column("centrality", pa.array(values))
 
-    documents = partition_by(nodes, "doc_id").groupBy("doc_id")
+    single = nodes.select(*PASSAGE, "terms", F.lit(1).alias("copies"))
+    documents = partition_by(single, "doc_id").groupBy("doc_id")
     return documents.applyInArrow(solve, "doc_id long, chunk_id long, centrality double")
 
 
+def _walk_without_copies(nodes: DataFrame, walk: Walk, block_rows: int) -> DataFrame:
+    """Equal passages have equal values, so they walk as one node and are not linked in pairs."""
+    originals = nodes.groupBy("doc_id", "digest").agg(
+        F.min("chunk_id").alias("chunk_id"), F.count("*").alias("copies")
+    )
+    distinct = materialize(nodes.drop("digest").join(originals, PASSAGE), "distinct-passages")
+    values = _walk_with_joins(distinct, walk, block_rows).drop("chunk_id")
+    return nodes.join(values, ["doc_id", "digest"]).select(*PASSAGE, "centrality")
+
+
 def _links(nodes: DataFrame, walk: Walk, block_rows: int) -> DataFrame:
     def links_in_tile(sources: pa.Table, targets: pa.Table) -> pa.Table:
         strengths = _strengths(sources, targets, walk.min_similarity)
@@ -87,10 +100,12 @@ def _links(nodes: DataFrame, walk: Walk, block_rows: int) -> DataFrame:
 
 def _walk_with_joins(nodes: DataFrame, walk: Walk, block_rows: int) -> DataFrame:
     links = materialize(_links(nodes, walk, block_rows), "links")
-    totals = links.groupBy(*PASSAGE).agg(F.sum("strength").alias("total"))
-    nodes = nodes.select(*PASSAGE).join(totals, PASSAGE, "left")
+    target = ["doc_id", F.col("target").alias("chunk_id")]
+    totals = links.groupBy(*target).agg(F.sum("strength").alias("total"))
+    nodes = nodes.drop("terms").join(totals, PASSAGE, "left")
+    n_unlinked = F.sum(F.when(F.isnull("total"), F.col("copies")).otherwise(0))
     documents = nodes.groupBy("doc_id").agg(
-        F.count("*").alias("n"), F.avg(F.col("total").isNull().cast("int")).alias("unlinked")
+        F.sum("copies").alias("n"), (n_unlinked / F.sum("copies")).alias("unlinked")
     )
     nodes = materialize(nodes.join(documents, "doc_id"), "nodes")
     size = measure(nodes)
@@ -100,7 +115,7 @@ def _walk_with_joins(nodes: DataFrame, walk: Walk, block_rows: int) -> DataFrame
         offers = values.select(*PASSAGE, (F.col("centrality") / F.col("total")).alias("offer"))
         received = (
             links.join(broadcast_if_small(offers, size), PASSAGE)
-            .groupBy("doc_id", F.col("target").alias("chunk_id"))
+            .groupBy(*target)
             .agg(F.sum(F.col("offer") * F.col("strength")).alias("received"))
         )
         # Unlinked passages hold just what every passage gets without links, and hand it back to
@@ -108,11 +123,9 @@ def _walk_with_joins(nodes: DataFrame, walk: Walk, block_rows: int) -> DataFrame
         recycled = walk.damping * F.col("unlinked")
         series = (1 - recycled**step) / (1 - recycled)
         base = (recycled**step + (1 - walk.damping) * series) / F.col("n")
-        values = nodes.join(broadcast_if_small(received, size), PASSAGE, "left").select(
-            *PASSAGE,
-            "total",
-            (base + walk.damping * F.coalesce("received", F.lit(0.0))).alias("centrality"),
+        values = nodes.join(broadcast_if_small(received, size), PASSAGE, "left").withColumn(
+            "centrality", base + walk.damping * F.coalesce("received", F.lit(0.0))
         )
         if step % _STEPS_PER_PLAN == 0 and step < walk.steps:
             values = materialize(values, "centrality")
-    return values.select(*PASSAGE, "centrality")
+    return values

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 import time
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from factmill.functions.values import CODE_FENCE
 from factmill.operators import replies
 from factmill.operators.retrieval import TOPIC
-from factmill.operators.tasks import for_each_year, with_prompts
+from factmill.operators.tasks import with_prompts
 from factmill.settings import CallPolicy
 from factmill.sources.schemas import TASK
 from factmill.sources.storage import materialize
@@ -62,33 +62,28 @@ class ModelUnusable(Exception):
 
 
 def extract_by_model(
+    tasks: DataFrame,
     contexts: DataFrame,
     variables: DataFrame,
     model: Model,
     path: str,
     policy: CallPolicy = CallPolicy(),
-    years: Collection[int] | None = None,
-    skip: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per task: ``attempts``, the parsed answer, ``tag``, context ``ids`` and ``error``.
+    """Add to each task its ``attempts``, parsed answer, ``tag``, context ``ids`` and ``error``.
 
-    Replies are kept at ``path``. A task whose attempts all fail gets an error and stops nothing.
-    The tasks in ``skip`` are left out.
+    Replies are kept at ``path``; if it has them all, ``contexts`` is not even computed. A task
+    whose attempts all fail gets an error and stops nothing.
     """
-    calls = VersionedTable(contexts.sparkSession, path, _CALLS)
-    contexts = materialize(contexts.select(*TOPIC, "cik", "doc_year", "ids", "context"), "contexts")
-    tasks = for_each_year(contexts.drop("ids", "context"), years)
-    if skip is not None:
-        tasks = tasks.join(skip, TASK, "left_anti")
-
+    calls = VersionedTable(tasks.sparkSession, path, _CALLS)
     pending = tasks.select(*TASK).join(calls.rows(), TASK, "left_anti")
     n_commits = math.ceil(pending.count() / policy.tasks_per_commit)
     if model.task_data is not None:
         pending = pending.join(model.task_data, TASK, "left")
+    contexts = contexts.select(*TOPIC, "ids", "context")
     for sides in zip(_instalments(contexts, n_commits), _instalments(pending, n_commits)):
         # A context is shuffled once, and becomes its several prompts only where they are sent.
         texts, open_tasks = (side.repartition(policy.max_in_flight, *TOPIC) for side in sides)
-        asked = texts.drop("cik", "doc_year").join(open_tasks.hint("merge"), TOPIC)
+        asked = texts.join(open_tasks.hint("merge"), TOPIC)
         calls.commit(call_model(with_prompts(asked, variables), model.connect, policy))
 
     status = F.col("status")
@@ -98,7 +93,7 @@ def extract_by_model(
         .join(tasks, TASK)
         .join(variables.select("variable", "tag"), "variable")
         .withColumn("error", error)
-        .select(*TASK, "cik", "doc_year", "attempts", *replies.ANSWER, "tag", "ids", "error")
+        .select(*tasks.columns, "attempts", *replies.ANSWER, "tag", "ids", "error")
     )
 
 

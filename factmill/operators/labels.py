@@ -59,7 +59,7 @@ def with_mentions(
         return F.struct(F.position(label, "lowered"), F.length(label), entry.alias("entry"))
 
     found = F.filter(candidates, lambda entry: F.col("lowered").contains(entry["label"]))
-    mentions = F.sort_array(F.transform(found, placed))["entry"]
+    mentions = F.when(F.isnotnull("lowered"), F.sort_array(F.transform(found, placed))["entry"])
     return lowered.select(*rows.columns, mentions.alias("mentions"))
 
 

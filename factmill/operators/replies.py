@@ -12,6 +12,7 @@ from factmill.settings import CallPolicy
 from factmill.sources.schemas import RUN_TASK, TASK
 
 ANSWER = [*values.VALUE, "source_text"]
+# The error of a task whose every attempt failed.
 RETRIES_EXHAUSTED = "all retries failed"
 
 

@@ -13,7 +13,7 @@ from factmill.functions.text import sentences
 from factmill.functions.values import needed_type
 from factmill.operators.labels import labels_of, with_mentions
 from factmill.operators.retrieval import TOPIC, context_parts, context_text, in_rank_order, topics
-from factmill.operators.sizing import configuration
+from factmill.operators.sizing import configuration, partition_by
 from factmill.operators.tasks import for_each_year
 from factmill.settings import Retrieval
 from factmill.sources.schemas import PASSAGE, TASK
@@ -104,21 +104,23 @@ def extract_by_rule(
     for all its years, and numeric ones shrink to their few series before they are shuffled.
     """
     is_categorical = F.col("kind") == "categorical"
+    label_text = F.when(is_categorical, F.col("text"))
     rules = anchor_rules(variables).select("variable", F.struct("*").alias("rule"))
     read = (
         context_parts(hits, passages, retrieval)
         .join(variables.select("variable", "kind"), "variable")
         .join(rules, "variable", "left")
         .withColumn("series", _series_in(F.col("text"), F.col("rule")))
-        .withColumn("text", F.when(is_categorical, F.col("text")))
+        .select(*TOPIC, "merged_rank", "chunk_id", "series", label_text.alias("text"))
+        .transform(partition_by, *TOPIC)
         .groupBy(*TOPIC)
         .agg(in_rank_order("text", "series").alias("parts"))
     )
     parts = F.col("parts")
     everything = topics(passages, variables.select("variable", "kind", "tag"))
-    findings = with_mentions(
-        everything.join(read, TOPIC, "left"), TOPIC, context_text(parts), vocabulary
-    ).select(
+    contexts = partition_by(everything, *TOPIC).join(read, TOPIC, "left")
+    context = F.when(is_categorical, context_text(parts))
+    findings = with_mentions(contexts, TOPIC, context, vocabulary).select(
         *everything.columns,
         comma_list(parts["chunk_id"]).alias("ids"),
         F.flatten(parts["series"]).alias("series"),

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from factmill.functions.money import NUMBER, amounts, millions
 from factmill.functions.values import label_set
+from factmill.operators.retrieval import topics
 from factmill.operators.sizing import broadcast_if_small
 from factmill.settings import OBSERVATION_YEARS
+from factmill.sources.schemas import TASK
 
+# The system message of a variable that has none of its own.
 DEFAULT_SYSTEM_MESSAGE = "Return raw JSON only."
 # The last observation year that gets a variable's early hint.
 LAST_EARLY_YEAR = 2008
@@ -29,6 +32,14 @@ def for_each_year(topics: DataFrame, years: Collection[int] | None = None) -> Da
     return tasks if years is None else tasks.where(F.col("obs_year").isin(list(years)))
 
 
+def planned_tasks(
+    passages: DataFrame, variables: DataFrame, years: Collection[int] | None = None
+) -> DataFrame:
+    """Every task on the documents of ``passages``, with the document's ``cik`` and ``doc_year``."""
+    tasks = for_each_year(topics(passages, variables.select("variable")), years)
+    return tasks.select(*TASK, "cik", "doc_year")
+
+
 def with_prompts(tasks: DataFrame, specs: DataFrame) -> DataFrame:
     """Replace each task's ``context`` by its ``system_msg`` and ``prompt``.
 

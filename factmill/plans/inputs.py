@@ -11,7 +11,7 @@ from factmill.operators.replies import resolve
 from factmill.operators.retrieval import query_hits
 from factmill.operators.rules import extract_by_rule
 from factmill.operators.scoring import judge
-from factmill.operators.tasks import active_variables
+from factmill.operators.tasks import active_variables, planned_tasks
 from factmill.operators.truth import ground_truth
 from factmill.settings import RunSettings
 from factmill.sources.schemas import PASSAGE, RUN_TASK
@@ -46,6 +46,10 @@ class Inputs:
         """The specifications of the variables that are extracted and scored."""
         return active_variables(self.table("variable_specs"), self.queries())
 
+    def tasks(self) -> DataFrame:
+        """Every value that is to be extracted from the passages."""
+        return planned_tasks(self.table("passages"), self.variables(), self.settings.years)
+
     def truth(self) -> DataFrame:
         """The expected value of every labelled task."""
         return ground_truth(self.annotations())

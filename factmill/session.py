@@ -12,6 +12,9 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same stages in many plans. With these, such a stage is compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

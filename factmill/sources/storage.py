@@ -29,6 +29,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def size(self) -> int:
         """Bytes of the file, or of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from factmill.sources.schemas import TABLES
 from factmill.sources.storage import Folder
 
-# Parquet splits at row groups only, and a row group holds up to about this many bytes.
-_ROW_GROUP_BYTES = 128 << 20
+# Parquet splits only at row groups, of which a table below this size may have very few.
+_SMALL_TABLE_BYTES = 1 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,12 +20,12 @@ def read_table(
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
-    Jobs that do heavy work on each row pass ``spread_by``. A table with too few row groups to
-    occupy the cluster is then spread over all cores by these columns; a larger one is not moved.
+    Jobs that do heavy work on each row pass ``spread_by``. A small table is then spread over all
+    cores by these columns. A large one has splits enough and is not moved.
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(TABLES[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and Folder(spark, path).size() < cores * _ROW_GROUP_BYTES:
+    if spread_by and Folder(spark, path).size() < _SMALL_TABLE_BYTES:
         return rows.repartition(cores, *spread_by)
     return rows

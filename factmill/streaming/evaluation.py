@@ -14,7 +14,7 @@ from factmill.operators.scoring import accuracy_columns, judge
 from factmill.settings import MatchBounds
 from factmill.sources.schemas import RUN_TASK
 from factmill.sources.storage import materialize
-from factmill.streaming.job import StreamJob
+from factmill.streaming.job import StreamJob, cached
 
 
 class RunAccuracy(StreamJob):
@@ -120,12 +120,9 @@ class TruthTable(StreamJob):
         return truth.parse_files(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             self._files.merge(truth.usable_files(batch), truth.FILE_PRECEDENCE, batch_id)
             self.rejected.commit(truth.unusable_files(batch), batch_id)
-        finally:
-            batch.unpersist()
 
     def result(self) -> DataFrame:
         return truth.flatten_files(self._files.current())

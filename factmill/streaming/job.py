@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from factmill.sources.schemas import TABLES
 from factmill.sources.versioned import VersionedTable
 
 
-def read_stream(spark: SparkSession, table: str, path: str, **options: Any) -> DataFrame:
-    """The Parquet files that land in ``path``, as a stream with the schema of ``table``."""
-    return spark.readStream.schema(TABLES[table]).options(**options).parquet(path)
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Compute a micro-batch once while it is used several times."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
 
 
 class StreamJob(ABC):

@@ -1,6 +1,7 @@
-"""Each streaming job run from its beginning over the stored input tables; see ``replay``.
+"""Each streaming job, run until it has caught up with the input tables.
 
-To run one on live files, build it with its folder and call ``start`` with ``job.read_stream``.
+Called again with the same ``output_dir``, as by a scheduler, a job resumes from its checkpoint and
+takes in only new files. To keep one running, build its class and call ``start`` with a trigger.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from factmill.settings import RunSettings
 from factmill.sources.schemas import SECTIONS
 from factmill.sources.storage import output_root
 from factmill.streaming.evaluation import CallHealth, RunAccuracy, TruthTable
+from factmill.streaming.feeding import catch_up
 from factmill.streaming.filings import (
     FilingChunks,
     FilingRegister,
     LatestFigures,
     RequestFulfilment,
 )
-from factmill.streaming.replay import replay
 from factmill.streaming.search import QuestionAnswers, SearchAlerts, TermStatistics
 
 
@@ -32,7 +33,7 @@ def stream_chunk_filings(
 ) -> DataFrame:
     """Assemble and chunk filings as they land, appending each chunk exactly once."""
     job = FilingChunks(spark, f"{output_root(spark, output_dir)}/filing_chunks", settings.chunking)
-    return replay(job, Inputs(spark, data_dir).filings())
+    return catch_up(job, data_dir, "filings")
 
 
 def stream_first_filings(
@@ -40,7 +41,7 @@ def stream_first_filings(
 ) -> DataFrame:
     """Keep the register of first filings current while copies and amendments land."""
     job = FilingRegister(spark, f"{output_root(spark, output_dir)}/filing_register")
-    return replay(job, Inputs(spark, data_dir).table("filings").drop(*SECTIONS))
+    return catch_up(job, data_dir, "filings", unused=SECTIONS)
 
 
 def stream_extract_facts(
@@ -48,16 +49,16 @@ def stream_extract_facts(
 ) -> DataFrame:
     """Pull year series out of filings as they land, and keep each company's latest figures."""
     inputs, path = Inputs(spark, data_dir), f"{output_root(spark, output_dir)}/latest_figures"
-    return replay(LatestFigures(spark, path, inputs.table("variable_specs")), inputs.filings())
+    job = LatestFigures(spark, path, inputs.table("variable_specs"))
+    return catch_up(job, data_dir, "filings")
 
 
 def stream_fulfil_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match run requests to filings as both arrive; a request waits for up to seven days."""
-    inputs = Inputs(spark, data_dir)
     job = RequestFulfilment(spark, f"{output_root(spark, output_dir)}/request_fulfilment")
-    return replay(job, inputs.table("run_requests"), inputs.table("filings").drop(*SECTIONS))
+    return catch_up(job, data_dir, "run_requests", "filings", unused=SECTIONS)
 
 
 def stream_term_statistics(
@@ -65,7 +66,7 @@ def stream_term_statistics(
 ) -> DataFrame:
     """Keep the index's term statistics current as passages arrive."""
     job = TermStatistics(spark, f"{output_root(spark, output_dir)}/term_statistics")
-    return replay(job, Inputs(spark, data_dir).passages())
+    return catch_up(job, data_dir, "passages")
 
 
 def stream_answer_questions(
@@ -73,7 +74,7 @@ def stream_answer_questions(
 ) -> DataFrame:
     """Answer questions about documents as they arrive, from an index that is built once."""
     inputs, path = Inputs(spark, data_dir), f"{output_root(spark, output_dir)}/question_answers"
-    return replay(QuestionAnswers(spark, path, inputs.passages()), inputs.table("doc_questions"))
+    return catch_up(QuestionAnswers(spark, path, inputs.passages()), data_dir, "doc_questions")
 
 
 def stream_search_alerts(
@@ -86,7 +87,7 @@ def stream_search_alerts(
     inputs, path = Inputs(spark, data_dir), f"{output_root(spark, output_dir)}/search_alerts"
     baseline = inputs.passages().where(F.col("year") <= last_baseline_year)
     job = SearchAlerts(spark, path, baseline, inputs.table("saved_searches"))
-    return replay(job, inputs.passages())
+    return catch_up(job, data_dir, "passages")
 
 
 def stream_run_accuracy(
@@ -98,7 +99,7 @@ def stream_run_accuracy(
     """Keep each run's accuracy current while replies, retries and repeats stream in."""
     inputs, path = Inputs(spark, data_dir), f"{output_root(spark, output_dir)}/run_accuracy"
     job = RunAccuracy(spark, path, inputs.truth(), inputs.variables(), settings.bounds)
-    return replay(job, inputs.replies())
+    return catch_up(job, data_dir, "model_replies")
 
 
 def stream_call_health(
@@ -106,7 +107,7 @@ def stream_call_health(
 ) -> DataFrame:
     """Watch model calls hour by hour for rate limiting, errors and slow answers."""
     job = CallHealth(spark, f"{output_root(spark, output_dir)}/call_health")
-    return replay(job, Inputs(spark, data_dir).table("model_replies").drop("content"))
+    return catch_up(job, data_dir, "model_replies", unused=["content"])
 
 
 def stream_truth_updates(
@@ -114,5 +115,5 @@ def stream_truth_updates(
 ) -> DataFrame:
     """Keep the flat truth table current as labellers save new and corrected files."""
     job = TruthTable(spark, f"{output_root(spark, output_dir)}/truth_table")
-    current = replay(job, Inputs(spark, data_dir).annotations())
+    current = catch_up(job, data_dir, "doc_annotations")
     return current.withColumn("value_labels", label_list("value_labels")).drop("source_chunk_ids")

@@ -10,8 +10,8 @@ from factmill.operators.index import PassageIndex
 from factmill.operators.similarity import best_passages
 from factmill.operators.terms import TermModel, held_terms
 from factmill.sources.schemas import PASSAGE
-from factmill.sources.storage import is_complete, write_table
-from factmill.streaming.job import StreamJob
+from factmill.sources.storage import is_complete, read_manifest, write_manifest, write_table
+from factmill.streaming.job import StreamJob, cached
 
 
 def _frozen_model(passages: DataFrame, path: str) -> TermModel:
@@ -49,24 +49,39 @@ class TermStatistics(StreamJob):
 
 
 class QuestionAnswers(StreamJob):
-    """Appends the best passage for each question to ``answers``, by corpus-wide weights."""
+    """Appends the best passage for each question to ``answers``, by corpus-wide weights.
 
-    def __init__(self, spark: SparkSession, path: str, passages: DataFrame) -> None:
+    The passages' vectors are stored once, in shards of whole documents, and a batch reads only
+    the shards that its questions point to.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, passages: DataFrame, shard_rows: int = 1_000_000
+    ) -> None:
         super().__init__(spark, path)
         self._model = _frozen_model(passages, f"{path}/term_model")
         vectors = self._model.vectors(passages.select(*PASSAGE, "text"), PASSAGE)
-        if not is_complete(spark, f"{path}/vectors"):
-            write_table(vectors, f"{path}/vectors")
-        self._vectors = spark.read.schema(vectors.schema).parquet(f"{path}/vectors")
+        built_with = read_manifest(spark, path).get("shards")
+        n_shards = built_with or 1 + self._model.n_passages // shard_rows
+        self._shard = F.pmod(F.hash("doc_id"), F.lit(n_shards))
+        sharded = vectors.withColumn("shard", self._shard)
+        if built_with is None:
+            gathered = sharded.hint("rebalance", "shard") if n_shards > 1 else sharded
+            write_table(gathered, f"{path}/vectors", partition_by=["shard"])
+            write_manifest(spark, path, {"shards": n_shards})
+        self._vectors = spark.read.schema(sharded.schema).parquet(f"{path}/vectors")
         self._answers = self._table(
             "answers", "question_id long, doc_id long, n_hits long, chunk_id long, score double"
         )
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("top_k", "asked_at").dropDuplicates(["question_id"])
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The answers given so far are the record of what has been seen; no second one is kept.
-        answered = self._answers.rows(range(batch_id))
-        new = batch.drop("top_k", "asked_at").distinct().join(answered, "question_id", "left_anti")
-        self._answers.commit(best_passages(new, self._model, self._vectors), batch_id)
+        with cached(batch):
+            shards = batch.agg(F.collect_set(self._shard)).first()[0]
+            corpus = self._vectors.where(F.col("shard").isin(shards)).drop("shard")
+            self._answers.commit(best_passages(batch, self._model, corpus), batch_id)
 
     def result(self) -> DataFrame:
         return self._answers.rows()

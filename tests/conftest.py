@@ -21,7 +21,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny plans, so compiling them costs more than running them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "3000",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

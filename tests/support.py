@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from factmill import definitions
 from factmill.sources.schemas import TABLES
 
 
@@ -49,6 +50,17 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated(data_dir: str, name: str) -> pa.Table:
+    """The result of the library's SQL statement ``name``."""
+    return duck(data_dir).sql(definitions.sql(name)).to_arrow_table()
+
+
+def json_lines(folder: Path) -> list[dict]:
+    """The records of a folder of JSON Lines files."""
+    lines = (line for file in folder.glob("*.json") for line in file.read_bytes().splitlines())
+    return [json.loads(line) for line in lines]
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, in a fixed order."""
     table = rows if isinstance(rows, pa.Table) else rows.select(*columns or "*").toArrow()

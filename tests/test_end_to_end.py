@@ -9,16 +9,12 @@ from factmill.operators.inference import Model
 from factmill.plans import end_to_end
 from factmill.settings import MatchBounds, RunSettings
 from tests.odd_tables import ODD_TABLES, RESERVE
-from tests.support import assert_same_rows, tuples, write_tables
+from tests.support import assert_same_rows, json_lines, tuples, write_tables
 
 RUN_TIME = datetime(2025, 4, 1, 12, tzinfo=UTC)
 EXTRACTED = ["doc_id", "obs_year", "variable", "ids", "value_num", "value_labels"]
 
 
-def json_lines(folder: Path) -> list[dict]:
-    return [json.loads(line) for file in folder.glob("*.json") for line in file.open()]
-
-
 def csv_records(folder: Path) -> list[dict]:
     return [row for file in folder.glob("*.csv") for row in csv.DictReader(file.open(newline=""))]
 

@@ -3,11 +3,10 @@ from collections import defaultdict
 
 import pytest
 
-from factmill import definitions
 from factmill.plans.indexing import approx_common_terms, approx_vocabulary_size
 from factmill.plans.retrieval import approx_score_quantiles
 from tests.brute_force import Corpus, words
-from tests.support import duck, read_records
+from tests.support import read_records, stated
 
 pytestmark = pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
 
@@ -43,7 +42,7 @@ def test_common_terms(spark, data_dir):
 
 def test_score_quantiles(spark, data_dir):
     scores = defaultdict(list)
-    for row in duck(data_dir).sql(definitions.sql("cosine_scores")).to_arrow_table().to_pylist():
+    for row in stated(data_dir, "cosine_scores").to_pylist():
         scores[row["variable"], row["query_ord"]].append(row["score"])
     rows = approx_score_quantiles(spark, data_dir).collect()
     assert len(rows) == len(read_records(data_dir, "variable_queries"))

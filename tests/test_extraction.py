@@ -1,6 +1,5 @@
 import pytest
 
-from factmill import definitions
 from factmill.operators.labels import label_lists, open_label_lists
 from factmill.plans.extraction import (
     extract_open_label_lists,
@@ -9,7 +8,7 @@ from factmill.plans.extraction import (
 )
 from factmill.settings import Retrieval, RunSettings
 from tests.odd_tables import LABEL_VOCAB, ODD_TABLES, PASSAGES, RESERVE
-from tests.support import assert_same_rows, duck, frame, tuples, write_tables
+from tests.support import assert_same_rows, frame, stated, tuples, write_tables
 
 
 def test_rules_pass_over_competing_and_uneven_sentences(spark, odd_dir, tmp_path):
@@ -50,7 +49,7 @@ def test_open_lists_need_no_vocabulary(spark):
 
 
 def test_open_lists_agree_with_the_labellers(spark, sample_dir):
-    truth = duck(sample_dir).sql(definitions.sql("truth_values")).to_arrow_table().to_pylist()
+    truth = stated(sample_dir, "truth_values").to_pylist()
     expected = {
         (row["doc_id"], row["variable"]): {label.strip().lower() for label in row["labels"]}
         for row in sorted(truth, key=lambda row: row["obs_year"])

@@ -8,6 +8,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from factmill.operators import replies
@@ -19,8 +20,10 @@ from factmill.operators.inference import (
     extract_by_model,
 )
 from factmill.operators.models import API_KEY_VARIABLE, hosted_model
-from factmill.plans.extraction import infer_with_hosted_model
-from factmill.settings import CallPolicy
+from factmill.operators.tasks import for_each_year
+from factmill.plans.extraction import extract_variables_by_model, infer_with_hosted_model
+from factmill.settings import CallPolicy, RunSettings
+from factmill.sources.schemas import TASK
 from tests.odd_tables import REPLY_TEXTS, VARIABLE_SPECS
 from tests.support import frame, tuples
 
@@ -33,7 +36,9 @@ def extract(spark, model, path, n_documents=2, **policy):
     rows = [(doc_id, "reserve", "7", 2006, "4", "text") for doc_id in range(n_documents)]
     contexts = frame(spark, schema, rows)
     specs = frame(spark, "variable_specs", VARIABLE_SPECS)
-    return extract_by_model(contexts, specs, model, str(path), CallPolicy(wait_seconds=0, **policy))
+    calls = CallPolicy(wait_seconds=0, **policy)
+    tasks = for_each_year(contexts).select(*TASK)
+    return extract_by_model(tasks, contexts, specs, model, str(path), calls)
 
 
 def recording(log: Path, client) -> Model:
@@ -94,15 +99,19 @@ def test_a_restart_sends_no_stored_task_again(spark, tmp_path):
     assert 0 < first < 60 and first + second == 60 and third == 0
 
 
-def test_calls_in_flight_are_bounded(spark, tmp_path):
+@pytest.mark.parametrize("limit", [2, 3])
+def test_calls_in_flight_are_bounded_and_use_their_allowance(spark, odd_dir, tmp_path, limit):
     def slow(request):
         time.sleep(0.02)
-        return "{}"
+        return json.dumps({"value": TaskContext.get().partitionId()})
 
-    extract(spark, recording(tmp_path / "log", slow), tmp_path / "calls", 12, max_in_flight=2)
+    settings = RunSettings(calls=CallPolicy(max_in_flight=limit))
+    model = recording(tmp_path / "log", slow)
+    extracted = extract_variables_by_model(spark, odd_dir, settings=settings, model=model)
     calls = calls_in(tmp_path / "log")
     in_flight = [sum(b["started"] <= a["started"] < b["ended"] for b in calls) for a in calls]
-    assert len(calls) == 60 and max(in_flight) <= 2
+    assert len(calls) == extracted.count() and max(in_flight) <= limit
+    assert extracted.select("value_num").distinct().count() == limit
 
 
 @pytest.mark.parametrize(

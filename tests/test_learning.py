@@ -1,4 +1,3 @@
-import json
 import math
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -7,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from factmill import definitions
 from factmill.learning.clusters import DocumentClusters
 from factmill.learning.embeddings import Embeddings
 from factmill.learning.sections import SectionClassifier, section_examples
@@ -16,15 +14,15 @@ from factmill.sources.schemas import SECTIONS, TABLES
 from factmill.sources.tables import read_table
 from tests.brute_force import Corpus, words
 from tests.odd_tables import FILINGS
-from tests.support import assert_same_rows, duck, frame, read_records, tuples, write_tables
-
-
-def stated(data_dir: str, name: str) -> list[dict]:
-    return duck(data_dir).sql(definitions.sql(name)).to_arrow_table().to_pylist()
-
-
-def reported(folder: Path) -> list[dict]:
-    return [json.loads(line) for file in folder.glob("*.json") for line in file.open()]
+from tests.support import (
+    assert_same_rows,
+    frame,
+    json_lines,
+    read_records,
+    stated,
+    tuples,
+    write_tables,
+)
 
 
 def without_truth_of(documents: set[int], data_dir: str, folder: Path) -> str:
@@ -35,8 +33,8 @@ def without_truth_of(documents: set[int], data_dir: str, folder: Path) -> str:
 
 def hits_per_case(ranked: pa.Table, data_dir: str) -> list[bool]:
     chosen, cited = defaultdict(set), defaultdict(set)
-    for rows, target in ((ranked.to_pylist(), chosen), (stated(data_dir, "cited_passages"), cited)):
-        for row in rows:
+    for rows, target in ((ranked, chosen), (stated(data_dir, "cited_passages"), cited)):
+        for row in rows.to_pylist():
             target[row["doc_id"], row["variable"]].add(row["chunk_id"])
     return [bool(cited[case] & chosen[case]) for case in cited.keys() & chosen.keys()]
 
@@ -45,11 +43,12 @@ def test_evidence_ranker_finds_cited_passages_of_unseen_reports(spark, sample_di
     ranked = learning.learn_evidence_ranker(spark, sample_dir, f"{tmp_path}/out").toArrow()
     hits = hits_per_case(ranked, sample_dir)
     assert len(hits) >= 50 and np.mean(hits) >= 0.9
-    assert reported(tmp_path / "out" / "evidence_ranker_quality") == [
+    assert json_lines(tmp_path / "out" / "evidence_ranker_quality") == [
         {"n_cases": len(hits), "hit_rate": pytest.approx(np.mean(hits))}
     ]
 
-    newer = {row["doc_id"] for row in stated(sample_dir, "report_heads") if row["doc_year"] > 2008}
+    years = tuples(stated(sample_dir, "report_heads"), "doc_id", "doc_year")
+    newer = {doc_id for doc_id, year in years if year > 2008}
     sizes = Counter(row["doc_id"] for row in read_records(sample_dir, "passages"))
     variables = set(ranked["variable"].to_pylist())
     assert Counter(tuples(ranked, "doc_id", "variable")) == {
@@ -63,7 +62,7 @@ def test_confidence_ranks_and_is_calibrated_without_its_own_truth(spark, sample_
     predicted = learning.learn_answer_confidence(spark, sample_dir, f"{tmp_path}/out").collect()
     verdicts = {
         (row["run_id"], row["doc_id"], row["obs_year"], row["variable"]): row
-        for row in stated(sample_dir, "score_model_runs")
+        for row in stated(sample_dir, "score_model_runs").to_pylist()
         if row["error"] in (None, "missing_truth")
     }
     assert sorted(row[:5] for row in predicted) == sorted(
@@ -74,7 +73,7 @@ def test_confidence_ranks_and_is_calibrated_without_its_own_truth(spark, sample_
     is_right = np.array([verdicts[row[:4]]["is_match"] for row in labelled])
     auc = (np.sign(chances[is_right, None] - chances[~is_right]).mean() + 1) / 2
     assert auc >= 0.85 and abs(chances.mean() - is_right.mean()) <= 0.02
-    assert reported(tmp_path / "out" / "confidence_quality")[0]["auc"] == pytest.approx(auc, 0.01)
+    assert json_lines(tmp_path / "out" / "confidence_quality")[0]["auc"] == pytest.approx(auc, 0.01)
 
     ((busiest, _),) = Counter(row.doc_id for row in labelled).most_common(1)
     blind = without_truth_of({busiest}, sample_dir, tmp_path / "blind")
@@ -94,7 +93,7 @@ def test_section_classifier_is_accurate_and_can_be_reloaded(spark, sample_dir, t
     )
     n_right = sum(a == b for a, b in tuples(predicted, "section", "predicted"))
     assert n_right >= 0.92 * predicted.num_rows
-    assert sum(r["matches"] for r in reported(tmp_path / "section_classifier_quality")) == n_right
+    assert sum(r["matches"] for r in json_lines(tmp_path / "section_classifier_quality")) == n_right
 
     held_out = section_examples(read_table(spark, sample_dir, "filings").where("split <> 'train'"))
     reloaded = SectionClassifier.load(spark, f"{tmp_path}/section_classifier")

@@ -4,12 +4,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from factmill import definitions
 from factmill.operators import diagnosis, replies
 from factmill.operators.scoring import judge
 from factmill.plans import evaluation
 from factmill.settings import MatchBounds
-from tests.support import assert_close, assert_same_rows, duck, frame, tuples
+from tests.support import assert_close, assert_same_rows, frame, stated, tuples
 
 # Kind, answer, truth, and the verdict: match, measure, error.
 CASES = [
@@ -31,10 +30,6 @@ CASES = [
 ]
 
 
-def stated(data_dir: str, name: str) -> list[dict]:
-    return duck(data_dir).sql(definitions.sql(name)).to_arrow_table().to_pylist()
-
-
 def judge_cases(spark, bounds: MatchBounds) -> list[tuple]:
     def side(at: int):
         rows = [(n, 2006, case[0], json.dumps({"value": case[at]})) for n, case in enumerate(CASES)]
@@ -64,7 +59,7 @@ def test_the_last_of_a_repeated_key_counts(spark):
 def test_reliability_equals_brute_force(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     cells = defaultdict(set)
-    for row in stated(data_dir, "resolve_model_answers"):
+    for row in stated(data_dir, "resolve_model_answers").to_pylist():
         if row["value_type"] == "number":
             cell = (row["variable"], row["doc_id"], row["obs_year"])
             cells[cell].add((row["model"], row["value_num"]))
@@ -88,7 +83,7 @@ def test_reliability_equals_brute_force(request, spark, tables):
 def test_bootstrap_agrees_with_plain_resampling(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     verdicts = defaultdict(lambda: defaultdict(list))
-    for row in stated(data_dir, "score_model_runs"):
+    for row in stated(data_dir, "score_model_runs").to_pylist():
         verdicts[row["model"]][row["doc_id"]].append(row["is_match"])
 
     rows = evaluation.bootstrap_accuracy(spark, data_dir).collect()
@@ -110,7 +105,7 @@ def test_bootstrap_agrees_with_plain_resampling(request, spark, tables):
 def test_sample_has_exact_counts_and_weights(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     groups = defaultdict(set)
-    for row in stated(data_dir, "score_model_runs"):
+    for row in stated(data_dir, "score_model_runs").to_pylist():
         outcome = row["error"] or ("match" if row["is_match"] else "miss")
         groups[row["variable"], outcome].add((row["run_id"], row["doc_id"], row["obs_year"]))
 

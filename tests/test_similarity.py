@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
-from factmill import definitions
 from factmill.functions.vectors import cosines
 from factmill.operators import similarity
 from factmill.operators.centrality import passage_centrality
@@ -17,11 +16,7 @@ from factmill.plans.inputs import Inputs
 from factmill.plans.search import approx_similar_documents, rank_central_passages
 from factmill.sources.schemas import PASSAGE
 from tests.brute_force import Corpus, dot
-from tests.support import assert_close, assert_same_rows, duck, frame, read_records, tuples
-
-
-def stated(data_dir: str, name: str) -> pa.Table:
-    return duck(data_dir).sql(definitions.sql(name)).to_arrow_table()
+from tests.support import assert_close, assert_same_rows, frame, read_records, stated, tuples
 
 
 @pytest.mark.parametrize("n_hot", [1, 70])

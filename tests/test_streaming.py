@@ -6,14 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from factmill import definitions
 from factmill.functions.values import label_list
 from factmill.plans.inputs import Inputs
 from factmill.sources.schemas import TABLES
-from factmill.streaming import backfills, evaluation, filings, search
-from factmill.streaming.job import read_stream
+from factmill.streaming import evaluation, filings, runs, search
+from factmill.streaming.feeding import read_stream
 from tests.odd_tables import ODD_TABLES
-from tests.support import arrow_table, assert_same_rows, duck, tuples
+from tests.support import arrow_table, assert_same_rows, stated, tuples
 
 # Per job: its class, the tables that it streams, and its further arguments.
 STREAMS = {
@@ -95,7 +94,7 @@ def test_a_restart_loses_and_repeats_nothing(recovered, odd_dir, name):
     result = recovered[name].result().result()
     if "value_labels" in result.columns:
         result = result.withColumn("value_labels", label_list("value_labels"))
-    expected = duck(odd_dir).sql(definitions.sql(name)).to_arrow_table()
+    expected = stated(odd_dir, name)
     assert_same_rows(result.select(expected.column_names), expected)
 
 
@@ -110,7 +109,20 @@ def test_unusable_rows_are_quarantined_once(recovered, name, key, expected):
     assert tuples(recovered[name].result().rejected.rows(), key) == [(n,) for n in expected]
 
 
-def test_a_backfill_refuses_a_job_that_has_been_fed(spark, odd_dir, tmp_path):
-    (tmp_path / "filing_register" / "checkpoint").mkdir(parents=True)
-    with pytest.raises(FileExistsError):
-        backfills.stream_first_filings(spark, odd_dir, str(tmp_path))
+def test_catching_up_with_a_file_twice_counts_it_once(spark, odd_dir, tmp_path):
+    first = runs.stream_first_filings(spark, odd_dir, str(tmp_path)).toArrow()
+    assert_same_rows(runs.stream_first_filings(spark, odd_dir, str(tmp_path)), first)
+    assert len(list(tmp_path.glob("filing_register/register/version=*"))) == 3
+
+
+def test_a_growing_folder_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
+    folder = tmp_path / "filings.parquet"
+    folder.mkdir()
+    for numbers in ([0, 1, 2], [3]):
+        for number in numbers:
+            rows = arrow_table(TABLES["filings"], ODD_TABLES["filings"][number::4])
+            pq.write_table(rows, folder / f"{number}.parquet")
+        register = runs.stream_first_filings(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(register, stated(odd_dir, "stream_first_filings"))
+    assert len(list(tmp_path.glob("out/filing_register/register/version=*"))) == 4
+    assert not list(tmp_path.rglob("landing"))
