@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from pathlib import Path
 from pprint import pformat
@@ -31,35 +32,41 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="factmill", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
+        about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
-        add = commands.add_parser(name, help=summary, description=about).add_argument
-        for parameter, (option, text) in _PATH_OPTIONS.items():
-            if parameter in parameters:
-                add(option, dest=parameter, required=_is_required(parameters[parameter]), help=text)
-        needs_output = "output_dir" in parameters and _is_required(parameters["output_dir"])
-        add("--output", dest="output_dir", required=needs_output, help="folder to write below")
-        if "splits" in parameters:
-            add("--split", action="append", required=True, nargs=2, metavar=("NAME", "PATH"))
-        if "settings" in parameters:
-            add("--config", type=Path, help="TOML file of settings")
-            add("--years", help="observation years, separated by commas")
-        if "model" in parameters or "model_url" in parameters:
-            add("--model-url", required="model_url" in parameters, help="chat-completions endpoint")
-            add("--model-name", required="model_url" in parameters, help="model to ask there")
-        if "model" in parameters:
-            add("--replay", action="store_true", help="answer from the logged replies")
-        for parameter in parameters.values():
-            if type(parameter.default) is int:
-                option = f"--{parameter.name.replace('_', '-')}"
-                add(option, type=int, default=parameter.default, help="default: %(default)s")
-        add("--master", help="Spark master, unless spark-submit names one")
-        add("--dry-run", action="store_true", help="show the job's arguments and stop")
+        command = commands.add_parser(name, help=summary, description=about)
+        _add_options(command, inspect.signature(job).parameters)
     return parser
 
 
-def _is_required(parameter: inspect.Parameter) -> bool:
-    return parameter.default is inspect.Parameter.empty
+def _add_options(
+    command: argparse.ArgumentParser, parameters: Mapping[str, inspect.Parameter]
+) -> None:
+    add = command.add_argument
+    required = {name for name, given in parameters.items() if given.default is given.empty}
+    for name, (option, text) in _PATH_OPTIONS.items():
+        if name in parameters:
+            add(option, dest=name, required=name in required, help=text)
+    add("--output", dest="output_dir", required="output_dir" in required, help="folder to write to")
+    if "splits" in parameters:
+        add("--split", action="append", required=True, nargs=2, metavar=("NAME", "PATH"))
+    if "settings" in parameters:
+        add("--config", type=Path, help="TOML file of settings")
+        add("--years", help="observation years, separated by commas")
+    if "companies" in parameters:
+        add("--company", dest="companies", action="append", help="only this company id; repeatable")
+    if "model" in parameters or "model_url" in parameters:
+        add("--model-url", required="model_url" in required, help="chat-completions endpoint")
+        add("--model-name", required="model_name" in required, help="model to ask there")
+    if "model" in parameters:
+        add("--replay", action="store_true", help="answer from the logged replies")
+    for name, given in parameters.items():
+        if type(given.default) is int:
+            option = f"--{name.replace('_', '-')}"
+            add(option, type=int, default=given.default, help="default: %(default)s")
+    add("--master", help="Spark master, unless spark-submit names one")
+    add("--dry-run", action="store_true", help="show the job's arguments and stop")
+    add("--verbose", action="store_true", help="log every table that is written")
 
 
 def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
@@ -95,6 +102,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(options.job, pformat(arguments), sep="\n")
         return
 
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("factmill").setLevel(logging.INFO)
     result = JOBS[options.job](build_session(options.master), **arguments)
     if options.output_dir:
         result = write_table(result, f"{options.output_dir}/{options.job}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,6 +96,21 @@ def section_coverage(filings: DataFrame) -> DataFrame:
     )
 
 
+def of_companies(passages: DataFrame, ciks: Collection[str] | None) -> DataFrame:
+    """The passages of these companies, however their ids are padded; all of them for None.
+
+    A company without any passage is an error, since it is most likely a mistyped id.
+    """
+    if ciks is None:
+        return passages
+    wanted = {cik.lstrip("0") for cik in ciks}
+    chosen = passages.where(filing.entity().isin(wanted))
+    missing = wanted.difference(chosen.agg(F.collect_set(filing.entity())).first()[0])
+    if missing:
+        raise LookupError(f"no usable filing of {', '.join(sorted(missing))}")
+    return chosen
+
+
 def reports(passages: DataFrame) -> DataFrame:
     """One row per document of ``passages``, with the ``cik`` and ``doc_year`` of its first."""
     return passages.groupBy("doc_id").agg(

@@ -85,9 +85,10 @@ class PassageIndex:
     def _folded(self, asked: DataFrame, size: int) -> DataFrame:
         """Terms that nobody asks for matter only to the norm, so a passage's become one row."""
         marks = broadcast_if_small(asked.distinct().withColumn("asked", F.col("term")), size)
+        no_term = F.lit("" if self.buckets is None else -1)
         folded = (
             self.postings.join(marks, "term", "left")
-            .groupBy(*PASSAGE, "year", F.col("asked").alias("term"))
+            .groupBy(*PASSAGE, "year", F.coalesce("asked", no_term).alias("term"))
             .agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("weight"))
         )
         return with_norm(folded, PASSAGE)
@@ -123,7 +124,7 @@ def cosine_join(indexed: DataFrame, queries: DataFrame, size: int | None = None)
     """Similarity join of two sets of weighted postings.
 
     One row per query and passage whose cosine is above 0, with ``score``, ``n_shared`` and the
-    query's own columns. Only pairs that share a term are ever formed.
+    query's other columns. Only pairs that share a term are ever formed.
     """
     own = [name for name in queries.columns if name not in ("term", "tf", "df", "weight", "norm")]
     unit_weight = F.try_divide("weight", "norm")
@@ -132,7 +133,7 @@ def cosine_join(indexed: DataFrame, queries: DataFrame, size: int | None = None)
         queries.select(*own, "term", unit_weight.alias("query_weight")),
         size,
     )
-    scored = matched.groupBy(*own, *PASSAGE).agg(
+    scored = matched.groupBy(*(name for name in own if name != "year"), *PASSAGE).agg(
         F.sum(F.col("passage_weight") * F.col("query_weight")).alias("score"),
         F.count("*").cast("int").alias("n_shared"),
     )

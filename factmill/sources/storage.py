@@ -7,6 +7,7 @@ costs only the tasks it was running.
 from __future__ import annotations
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LOG = logging.getLogger(__name__)
 _MANIFEST = "manifest.json"
 
 
@@ -95,6 +97,7 @@ def output_root(spark: SparkSession, output_dir: str | None) -> str:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the Parquet table at ``path`` and read them back."""
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _LOG.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

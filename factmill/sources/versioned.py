@@ -11,6 +11,7 @@ snapshot and the commits since, however long its history.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection, Sequence
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from factmill.sources.storage import Folder
 
+_LOG = logging.getLogger(__name__)
 _COMPLETE = re.compile(r"(.*/version=(\d+)/attempt=\d+)/_SUCCESS")
 _VERSIONS_PER_SNAPSHOT = 50
 
@@ -63,6 +65,7 @@ class VersionedTable:
         attempt = len(Folder(self.spark, self.path).glob(f"version={version}/attempt=*"))
         target = f"{self.path}/version={version}/attempt={attempt:06d}"
         rows.select(*self.columns).write.partitionBy(*self._partition_by).parquet(target)
+        _LOG.info("committed version %d of %s", version, self.path)
         if self._snapshots and version > 0 and version % self._versions_per_snapshot == 0:
             self._snapshots.commit(self.current(), max(self.versions()))
 

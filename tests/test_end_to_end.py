@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from factmill.operators.documents import of_companies
 from factmill.operators.inference import Model
 from factmill.plans import end_to_end
 from factmill.settings import MatchBounds, RunSettings
 from tests.odd_tables import ODD_TABLES, RESERVE
-from tests.support import assert_same_rows, json_lines, tuples, write_tables
+from tests.support import assert_same_rows, frame, json_lines, tuples, write_tables
 
 RUN_TIME = datetime(2025, 4, 1, 12, tzinfo=UTC)
 EXTRACTED = ["doc_id", "obs_year", "variable", "ids", "value_num", "value_labels"]
@@ -101,9 +102,9 @@ def test_a_run_by_model_takes_its_model_and_settings(spark, odd_dir):
 
     settings = RunSettings(years=(2006,), bounds=MatchBounds(tolerance=0.1))
     result = end_to_end.extract_and_score_by_model(
-        spark, odd_dir, settings=settings, model=Model(lambda: reader)
+        spark, odd_dir, settings=settings, companies=["007"], model=Model(lambda: reader)
     )
-    assert tuples(result.select("obs_year").distinct()) == [(2006,)]
+    assert tuples(result.select("entity", "obs_year").distinct()) == [("7", 2006)]
     assert tuples(result.where("is_match"), "doc_id", "variable") == [(2, "reserve")]
 
 
@@ -113,6 +114,11 @@ def test_a_run_by_model_refuses_to_start_without_one(spark, odd_dir, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_an_unknown_company_is_an_error(spark):
+    with pytest.raises(LookupError, match="of 404$"):
+        of_companies(frame(spark, "passages", ODD_TABLES["passages"]), ["07", "404"])
+
+
 def test_each_request_gets_a_report_or_a_reason(spark, odd_dir, tmp_path):
     end_to_end.run_requested_extractions(spark, odd_dir, str(tmp_path))
     reports = json_lines(tmp_path / "request_reports_json")
