@@ -37,7 +37,8 @@ def query_hits_per_document(
     wanted = queries.withColumn("top_k", F.lit(retrieval.top_k))
     counted = count_terms(wanted, "query_text", buckets)
     asked = for_each(passages.select("doc_id").distinct(), counted)
-    return search_within_documents(passages, asked, VARIABLE_QUERY, buckets).drop("top_k")
+    hits = search_within_documents(passages, asked, VARIABLE_QUERY, buckets, retrieval.top_k)
+    return hits.drop("top_k")
 
 
 def with_merged_rank(hits: DataFrame) -> DataFrame:
