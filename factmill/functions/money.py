@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from factmill.functions.arrays import let
 from factmill.functions.text import SPACE
 
+# The word that ties a list of years to a list of amounts.
+SERIES_WORD = "respectively"
+
 NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
 # "$355 million" or "$(1.82) billion".
 _AMOUNT = rf"\$(?:{NUMBER}|\({NUMBER}\)){SPACE}++(?i:million|billion)"
@@ -35,8 +38,8 @@ def years(text: Column) -> Column:
 
 
 def mentions_series(text: Column | str) -> Column:
-    """Whether a text holds the word that ties a list of years to a list of amounts."""
-    return F.lower(text).contains("respectively")
+    """Whether a text holds the series word, in any case."""
+    return F.lower(text).contains(SERIES_WORD)
 
 
 def year_series(sentence: Column) -> Column:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
-from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factmill.functions.filings import filled_sections
+from factmill.functions.substrings import count_holders
 from factmill.functions.text import normalize
 from factmill.operators.tiles import Side, compare_in_tiles
 from factmill.sources.schemas import RUN_TASK
@@ -27,8 +26,8 @@ def ground_quotes(
 ) -> DataFrame:
     """Per accepted answer: in how many passages or sections its quote stands, and a ``verdict``.
 
-    Case and white space are ignored. A document's distinct quotes are looked for all at once with
-    an Aho-Corasick automaton, so its text is read once however often it was asked about.
+    Case and white space are ignored. A document's distinct quotes are looked for all at once, so
+    its text is read once however often it was asked about.
     """
     quoted = answers.where(F.col("outcome") == "ok").select(
         *RUN_TASK, F.nullif(normalize("source_text"), F.lit("")).alias("quote")
@@ -64,11 +63,5 @@ def ground_quotes(
 
 
 def _count_places(quotes: pa.Table, texts: pa.Table) -> pa.Table:
-    automaton = Automaton()
-    for number, quote in enumerate(quotes["quote"].to_pylist()):
-        automaton.add_word(quote, number)
-    automaton.make_automaton()
-    places = np.zeros(quotes.num_rows, dtype=np.int64)
-    for text in texts["text"].to_pylist():
-        places[list({number for _, number in automaton.iter(text)})] += 1
+    places = count_holders(quotes["quote"].to_pylist(), texts["text"].to_pylist())
     return quotes.append_column("n_places", pa.array(places)).filter(places > 0)

@@ -13,6 +13,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factmill.functions.arrays import let
 from factmill.functions.measures import idf
 from factmill.functions.text import tokens
 from factmill.operators.sizing import (
@@ -24,6 +25,8 @@ from factmill.operators.sizing import (
 )
 from factmill.sources.storage import scratch_dir, write_table
 
+_LONG_TEXT_WORDS = 2000
+
 
 def count_terms(rows: DataFrame, text: str = "text", buckets: int | None = None) -> DataFrame:
     """Replace the column ``text`` by ``terms``, an array of ``(term, tf)``.
@@ -38,18 +41,24 @@ def count_terms(rows: DataFrame, text: str = "text", buckets: int | None = None)
         counts = F.arrays_zip("vector.indices", "vector.values")
         return sparse.select(*others, counts.cast("array<struct<term:int,tf:int>>").alias("terms"))
 
-    def run_end(token: Column, at: Column) -> Column:
-        return F.when(token.eqNullSafe(F.get("tokens", at + 1)), -1).otherwise(at)
+    ordered = rows.select(*others, F.sort_array(tokens(text)).alias("tokens"))
+    return ordered.select(*others, _run_lengths(F.col("tokens")).alias("terms"))
 
-    def run(end: Column, nth: Column) -> Column:
-        length = end - F.coalesce(F.get("run_ends", nth - 1), F.lit(-1))
-        return F.struct(F.get("tokens", end).alias("term"), length.alias("tf"))
 
-    return (
-        rows.select(*others, F.sort_array(tokens(text)).alias("tokens"))
-        .withColumn("run_ends", F.array_remove(F.transform("tokens", run_end), -1))
-        .select(*others, F.transform("run_ends", run).alias("terms"))
-    )
+def _run_lengths(ordered: Column) -> Column:
+    """Sorted words as an array of ``(term, tf)``."""
+
+    def run_end(word: Column, at: Column) -> Column:
+        return F.when(word.eqNullSafe(F.get(ordered, at + 1)), -1).otherwise(at)
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, nth: Column) -> Column:
+            length = end - F.coalesce(F.get(ends, nth - 1), F.lit(-1))
+            return F.struct(F.get(ordered, end).alias("term"), length.alias("tf"))
+
+        return F.transform(ends, run)
+
+    return let(F.array_remove(F.transform(ordered, run_end), -1), runs)
 
 
 def explode_terms(rows: DataFrame) -> DataFrame:
@@ -64,21 +73,24 @@ def postings(rows: DataFrame, text: str = "text", buckets: int | None = None) ->
     if buckets is not None:
         return explode_terms(count_terms(rows, text, buckets))
 
-    # This is the hottest loop of every search, so it avoids the lambdas of ``count_terms``, which
-    # Spark interprets. It keeps the last word of each run and looks back for the run's length.
-    at, term = F.col("at"), F.col("term")
+    # This is the hottest loop of every search, so it avoids lambdas, which Spark interprets. It
+    # keeps the last of each run of sorted words and looks back for the run's length. That search
+    # would be quadratic in a very long text, whose runs are therefore counted beforehand.
+    words, at, term = F.col("tokens"), F.col("at"), F.col("term")
 
     def differs(offset: int) -> Column:
-        return ~F.get("tokens", at + offset).eqNullSafe(term)
+        return ~F.get(words, at + offset).eqNullSafe(term)
 
-    long_run = (at + 2 - F.array_position("tokens", term)).cast("int")
+    long_run = (at + 2 - F.array_position(words, term)).cast("int")
     tf = F.when(differs(-1), 1).when(differs(-2), 2).when(differs(-3), 3).otherwise(long_run)
     others = [name for name in rows.columns if name != text]
     return (
         rows.select(*others, F.sort_array(tokens(text)).alias("tokens"))
-        .select("*", F.posexplode_outer("tokens").alias("at", "term"))
+        .withColumn("counted", F.when(F.size(words) > _LONG_TEXT_WORDS, _run_lengths(words)))
+        .select(*others, F.coalesce("counted.term", words).alias("tokens"), "counted.tf")
+        .select("*", F.posexplode_outer(words).alias("at", "term"))
         .where(differs(1))
-        .select(*others, "term", tf.alias("tf"))
+        .select(*others, "term", F.coalesce(F.get("tf", at), tf).alias("tf"))
     )
 
 

@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from factmill.catalog import JOBS
 from factmill.operators.sizing import BROADCAST_LIMIT_SETTING
 from factmill.session import build_session
 from tests.odd_tables import ODD_TABLES
@@ -54,3 +56,29 @@ def empty_dir(spark, tmp_path_factory) -> str:
     filled = ["saved_searches", "variable_specs", "variable_queries", "label_vocab", "benchmark"]
     tables = {name: ODD_TABLES[name] for name in filled}
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+def _compares_a_job(item: pytest.Item) -> bool:
+    return item.path.name == "test_definitions.py"
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_compares_a_job)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_results(request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results that test_definitions.py compares, by job and tables.
+
+    Small jobs mostly wait, so they run in the background while the other tests go first.
+    """
+
+    def run(job: str, session: SparkSession, data_dir: str):
+        return JOBS[job](session, data_dir).toArrow()
+
+    fixture, pool, results = request.getfixturevalue, ThreadPoolExecutor(4), {}
+    for item in filter(_compares_a_job, request.session.items):
+        job, tables = item.callspec.params["job"], item.callspec.params["tables"]
+        results[job, tables] = pool.submit(run, job, fixture("spark"), fixture(tables))
+    yield results
+    pool.shutdown(cancel_futures=True)

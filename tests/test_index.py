@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
@@ -5,6 +7,7 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from factmill.operators.index import IndexNotBuilt, PassageIndex
 from factmill.operators.live_index import LiveIndex
 from factmill.operators.search import cosine_search
+from factmill.operators.terms import count_terms, explode_terms, postings
 from factmill.plans.indexing import build_search_index
 from factmill.plans.search import search_passages
 from tests.odd_tables import PASSAGES, SAVED_SEARCHES
@@ -27,6 +30,14 @@ def test_scores_of_a_worked_example(spark):
     ]
 
 
+def test_terms_are_counted_alike_in_short_and_very_long_texts(spark):
+    texts = [" ".join(f"w{n * n % 53}" for n in range(size)) for size in (0, 1, 150, 2000, 50_000)]
+    rows = frame(spark, "doc_id long, text string", enumerate([*texts, None]))
+    counts = [Counter(text.split()) for text in texts]
+    expected = [(n, *pair) for n, counted in enumerate(counts) for pair in counted.items()]
+    assert tuples(postings(rows)) == tuples(explode_terms(count_terms(rows))) == sorted(expected)
+
+
 @pytest.mark.parametrize("buckets", [16, 1 << 18])
 def test_hashed_weights_equal_those_of_mllib(spark, buckets):
     passages = frame(spark, "passages", PASSAGES)
