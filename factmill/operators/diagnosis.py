@@ -13,7 +13,7 @@ from factmill.functions.values import needed_type
 from factmill.operators.ranking import top_k
 from factmill.operators.rules import anchor_sentences, year_pairs
 from factmill.operators.scoring import accuracy_columns, is_compared
-from factmill.operators.sizing import partition_by
+from factmill.operators.sizing import partition_by, partition_count
 from factmill.settings import MatchBounds
 from factmill.sources.schemas import PASSAGE, RUN_TASK, TASK
 from factmill.sources.storage import materialize
@@ -125,7 +125,7 @@ def regressions(judged: DataFrame, replies: DataFrame) -> DataFrame:
     takes the closing verdict of the era before.
     """
     order = ["started_at", "run_id"]
-    n_eras = int(judged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_eras = partition_count(judged.sparkSession)
     runs = (
         replies.groupBy("run_id")
         .agg(F.min("sent_at").alias("started_at"))

@@ -16,7 +16,7 @@ from factmill.functions.text import tokens
 from factmill.operators.index import PassageIndex, cosine_join, match_terms, postings_size
 from factmill.operators.ranking import by_score, top_k
 from factmill.operators.similarity import nearest
-from factmill.operators.sizing import ROW_BYTES, broadcast_if_small, partition_by
+from factmill.operators.sizing import ROW_BYTES, broadcast_if_small, measure, partition_by
 from factmill.operators.terms import TermModel, postings, vectors, with_norm
 from factmill.operators.tiles import Side
 from factmill.settings import DEFAULT_TOP_K
@@ -156,28 +156,37 @@ def feedback_search(
     The index is read several times, so it should be a stored one.
     """
     wanted = _Searches.of(searches)
-    search = ["search_id", "year", "top_k"]
+    texts = wanted.rows.select("search_id", "query_text")
     unit_weight = F.try_divide("weight", "norm")
-    original = index.vectorize(wanted.rows, _SEARCH).where(F.col("norm") > 0)
-    original = materialize(original.select(*search, "term", unit_weight.alias("weight")), "queries")
+    original = index.vectorize(texts, _SEARCH).where(F.col("norm") > 0)
+    original = original.select("search_id", "term", unit_weight.alias("weight"))
+    original = materialize(original, "queries")
+    limits = broadcast_if_small(wanted.rows.drop("query_text"), wanted.count * ROW_BYTES)
 
-    current, size = original, postings_size(wanted.rows)
-    for _ in range(expansions):
-        scores = cosine_join(index.postings, with_norm(current, _SEARCH), size)
+    def scores(current: DataFrame) -> DataFrame:
+        weighted = with_norm(current, _SEARCH).join(limits, _SEARCH)
+        return cosine_join(index.postings, weighted, measure(current))
+
+    def expanded(current: DataFrame) -> DataFrame:
         pull = feedback_weight / F.count("*").over(Window.partitionBy("search_id"))
-        best = top_k(scores, _SEARCH, by_score(*PASSAGE), feedback_passages).select(
-            *search, *PASSAGE, pull.alias("pull")
-        )
+        best = top_k(scores(current), _SEARCH, by_score(*PASSAGE), feedback_passages)
+        best = best.select("search_id", *PASSAGE, pull.alias("pull"))
         best = broadcast_if_small(best, wanted.count * feedback_passages * ROW_BYTES)
-        feedback = index.postings.drop("year").join(best, PASSAGE).select(
-            *search, "term", (unit_weight * F.col("pull")).alias("weight")
+        feedback = index.postings.join(best, PASSAGE).select(
+            "search_id", "term", unit_weight * F.col("pull")
         )
         summed = (
-            original.union(feedback).groupBy(*search, "term").agg(F.sum("weight").alias("weight"))
+            original.union(feedback)
+            .groupBy("search_id", "term")
+            .agg(F.sum("weight").alias("weight"))
         )
         heaviest = top_k(summed, _SEARCH, [rounded("weight", 9).desc(), "term"], kept_terms)
-        current, size = materialize(heaviest.drop("rank"), "expanded-queries"), None
-    return wanted.best(cosine_join(index.postings, with_norm(current, _SEARCH), size))
+        return materialize(heaviest.drop("rank"), "expanded-queries")
+
+    current = original
+    for _ in range(expansions):
+        current = expanded(current)
+    return wanted.best(scores(current))
 
 
 def approximate_search(passages: DataFrame, searches: DataFrame, margin: float = 0.5) -> DataFrame:

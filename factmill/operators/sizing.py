@@ -1,4 +1,4 @@
-"""The only places where data is broadcast or collected, each behind a check of its size."""
+"""Guiding the planner: broadcasts and constants behind a check of their size, and partitioning."""
 
 from __future__ import annotations
 
@@ -59,12 +59,17 @@ def for_each(rows: DataFrame, configured: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(configuration(configured)))
 
 
+def partition_count(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partition_by(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` ahead of work that costs far more than the rows' bytes suggest.
 
     Naming the number of partitions keeps adaptive execution from merging them by size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(partition_count(rows.sparkSession), *key)
 
 
 def union(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -119,7 +119,10 @@ def term_statistics(counted: DataFrame, sign: Column | int = 1) -> DataFrame:
 
 @dataclass(frozen=True)
 class TermModel:
-    """How many of ``n_passages`` passages hold each term. The vocabulary stays a table."""
+    """How many of ``n_passages`` passages hold each term. The vocabulary stays a table.
+
+    ``n_postings`` is the sum of all ``df``, and ``size`` the vocabulary's bytes in memory.
+    """
 
     vocabulary: DataFrame
     n_passages: int

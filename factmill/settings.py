@@ -80,7 +80,7 @@ class CallPolicy:
     wait_seconds: float = 2.0
     max_in_flight: int = 8
     calls_per_minute: float | None = None
-    tasks_per_commit: int = 500_000
+    tasks_per_commit: int = 10_000
 
     def __post_init__(self) -> None:
         _require(self.max_attempts >= 1, "max_attempts must be positive")
