@@ -193,7 +193,7 @@ def approximate_search(passages: DataFrame, searches: DataFrame, margin: float =
     """Cosine search that weighs only the passages that stand a chance.
 
     The dear part of a cosine is the passage's norm, which needs every one of its terms. Here it
-    is first guessed from the passage's length. Only passages whose guessed score reaches
+    is first guessed from the passage's word counts. Only passages whose guessed score reaches
     ``margin`` times that of a search's last hit get their true norm. A smaller margin misses less.
     """
     wanted = _Searches.of(searches)
@@ -202,17 +202,19 @@ def approximate_search(passages: DataFrame, searches: DataFrame, margin: float =
     query_terms = model.weigh(postings(wanted.rows, "query_text"), _SEARCH).select(
         "search_id", "year", "top_k", "term", per_occurrence.alias("gain")
     )
+    # The norm that a passage would have if all its terms were equally frequent and equally rare.
+    even_norm = F.try_divide(F.size("tokens"), F.sqrt(F.size(F.array_distinct("tokens"))))
     occurrences = (
         passages.select(*PASSAGE, "year", tokens("text").alias("tokens"))
-        .select(*PASSAGE, "year", F.size("tokens").alias("length"), "tokens")
-        .select(*PASSAGE, "year", "length", F.explode_outer("tokens").alias("term"))
+        .withColumn("even_norm", even_norm)
+        .select(*PASSAGE, "year", "even_norm", F.explode_outer("tokens").alias("term"))
     )
     guesses = materialize(
         match_terms(occurrences, query_terms.where(F.col("gain") > 0), postings_size(wanted.rows))
-        .groupBy("search_id", "top_k", *PASSAGE, "length")
+        .groupBy("search_id", "top_k", *PASSAGE, "even_norm")
         .agg(F.sum("gain").alias("dot")),
         "dot-products",
-    ).withColumn("score", F.col("dot") / F.sqrt("length"))
+    ).withColumn("score", F.col("dot") / F.col("even_norm"))
 
     bars = wanted.best(guesses).groupBy("search_id").agg((margin * F.min("score")).alias("bar"))
     contenders = guesses.join(broadcast_if_small(bars, wanted.count * ROW_BYTES), _SEARCH).where(

@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import pytest
 
+from factmill.catalog import JOBS
 from factmill.cli import build_parser, job_arguments, main
 from factmill.settings import Retrieval, RunSettings
 from tests.support import tuples
@@ -39,3 +42,8 @@ def test_bad_arguments_are_refused_before_any_work(command):
 def test_a_job_stores_its_result_under_its_name(spark, odd_dir, tmp_path):
     main(["first_filing", "--data", odd_dir, "--output", str(tmp_path)])
     assert ("7", 2006, 2, 2) in tuples(spark.read.parquet(f"{tmp_path}/first_filing"))
+
+
+def test_every_job_is_documented():
+    listed = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in listed] == []

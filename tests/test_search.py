@@ -6,7 +6,7 @@ from factmill.operators.ranking import top_k
 from factmill.operators.retrieval import merge_hits
 from factmill.plans.search import approx_search_passages, search_with_feedback
 from tests.brute_force import Corpus, dot, unit
-from tests.support import assert_close, frame, read_records, tuples
+from tests.support import assert_close, frame, read_records, tuples, write_tables
 
 
 class Searcher:
@@ -43,7 +43,16 @@ def test_feedback_search_equals_brute_force(request, spark, tables):
     assert_close(tuples(search_with_feedback(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
+@pytest.fixture
+def repetitive_dir(spark, tmp_path) -> str:
+    """Long passages that repeat one phrase, and so seem better by length alone than they are."""
+    texts = ["harbor dues and other fees " * 50] * 3 + ["harbor"] * 3 + ["nothing else"] * 6
+    passages = [(1, chunk_id, None, 2006, text) for chunk_id, text in enumerate(texts)]
+    searches = [(1, "harbor", None, 3)]
+    return write_tables(tmp_path, {"passages": passages, "saved_searches": searches})
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir", "repetitive_dir"])
 def test_approximate_search_returns_true_scores_and_misses_little(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     searcher, returned = Searcher(data_dir), defaultdict(list)

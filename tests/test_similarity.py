@@ -13,7 +13,11 @@ from factmill.operators.peers import similar_documents
 from factmill.operators.terms import TermModel, count_terms
 from factmill.operators.tiles import Side, compare_in_tiles
 from factmill.plans.inputs import Inputs
-from factmill.plans.search import approx_similar_documents, rank_central_passages
+from factmill.plans.search import (
+    approx_similar_documents,
+    rank_central_passages,
+    search_plain_documents,
+)
 from factmill.sources.schemas import PASSAGE
 from tests.brute_force import Corpus, dot
 from tests.support import assert_close, assert_same_rows, frame, read_records, stated, tuples
@@ -58,6 +62,11 @@ def test_questions_on_documents_of_many_tiles(cramped_spark, odd_dir):
     assert_same_rows(best, stated(odd_dir, "stream_answer_questions"))
 
 
+def test_long_queries_that_are_too_many_to_broadcast(cramped_spark, sample_dir):
+    hits = search_plain_documents(cramped_spark, sample_dir)
+    assert_same_rows(hits, stated(sample_dir, "search_plain_documents"))
+
+
 def test_alignment_of_reports_of_many_tiles(cramped_spark, odd_dir):
     aligned = similarity.align_with_prior_year(Inputs(cramped_spark, odd_dir).passages(), 2)
     assert_same_rows(aligned, stated(odd_dir, "align_prior_year_passages"))

@@ -14,6 +14,8 @@ from factmill.streaming.feeding import read_stream
 from tests.odd_tables import ODD_TABLES
 from tests.support import arrow_table, assert_same_rows, stated, tuples
 
+SHARD_ROWS = 8
+
 # Per job: its class, the tables that it streams, and its further arguments.
 STREAMS = {
     "stream_chunk_filings": (filings.FilingChunks, ["filings"], lambda given: []),
@@ -32,7 +34,7 @@ STREAMS = {
     "stream_answer_questions": (
         search.QuestionAnswers,
         ["doc_questions"],
-        lambda given: [given.passages()],
+        lambda given: [given.passages(), SHARD_ROWS],
     ),
     "stream_search_alerts": (
         search.SearchAlerts,
