@@ -224,5 +224,7 @@ def with_norm(weighted: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def vectors(weighted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Fold weighted postings into one row per text, with ``terms``: ``(term, weight)``."""
-    entries = F.collect_list(F.struct("term", "weight")).alias("terms")
-    return weighted.where(F.col("weight") > 0).groupBy(*key).agg(entries)
+    # Two plain lists are cheaper to gather than one of structs, and one aggregate fills both alike.
+    lists = (F.collect_list(name).alias(name) for name in ("term", "weight"))
+    gathered = weighted.where(F.col("weight") > 0).groupBy(*key).agg(*lists)
+    return gathered.select(*key, F.arrays_zip("term", "weight").alias("terms"))
