@@ -38,3 +38,8 @@ def literal_rows(rows: Sequence[Row], schema: StructType) -> Column:
     """A constant array of structs that holds ``rows``."""
     as_json = json.dumps([row.asDict(recursive=True) for row in rows])
     return F.from_json(F.lit(as_json), ArrayType(schema))
+
+
+def literal_array(values: Sequence[int | float | str], element_type: str) -> Column:
+    """A constant array. Unlike ``lit``, it takes one call into the JVM and not one per value."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
