@@ -1,26 +1,30 @@
 """Dense vectors learnt from the corpus by latent semantic analysis of its sentences.
 
 Terms that keep the same company get similar vectors, so a sentence can be close to a query with
-which it shares no word. The factorisation is by subspace iteration (Halko et al., 2011): each
-step is one pass over the sentences, and only a matrix of fixed size ever leaves the executors.
+which it shares no word. Every term is hashed into one of a fixed number of buckets, so the model
+has the same size for any vocabulary and leaves no term out. The factorisation is by subspace
+iteration (Halko et al., 2011): each step is one pass over the sentences.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from factmill.functions.arrays import literal_array
 from factmill.functions.text import sentences, tokens
 from factmill.operators.ranking import by_score, top_k
 from factmill.operators.retrieval import TOPIC
-from factmill.operators.sizing import configuration_rows
-from factmill.operators.terms import TermModel
+from factmill.settings import MODEL_BUCKETS
 from factmill.sources.schemas import PASSAGE
 from factmill.sources.storage import write_table
 
@@ -28,22 +32,25 @@ from factmill.sources.storage import write_table
 _SLICE_ROWS = 256
 # Rows of the term matrix that are summed together.
 _STRIPE_TERMS = 1024
+# Variables that one pass over the sentences scores.
+_VARIABLES_PER_PASS = 2048
+# Numbers are rare and so would weigh much, yet say little about what a sentence is about.
+_NUMBER_WEIGHT = 0.1
+# A rare term is in no leading topic. So every bucket also has a faint random signature, by which
+# texts that share such a term still find each other.
+_SIGNATURE_DIMENSIONS = 64
+_SIGNATURE_LENGTH = 0.15
 
 
 def passage_sentences(passages: DataFrame) -> DataFrame:
-    """One row per sentence of each passage, as its ``text`` without numbers.
-
-    Numbers are rare and so weigh much, yet say nothing about what a sentence is about.
-    """
-    worded = F.regexp_replace("text", "[0-9]+", "")
-    return passages.select(*PASSAGE, F.explode(sentences(worded)).alias("text"))
+    """One row per sentence of each passage, as its ``text``."""
+    return passages.select(*PASSAGE, F.explode(sentences("text")).alias("text"))
 
 
 @dataclass(frozen=True)
 class Embeddings:
-    """Row n of ``vectors`` belongs to the nth of ``terms``. A text is the sum of its terms."""
+    """Row n of ``vectors`` belongs to the terms of bucket n. A text is the sum of its terms."""
 
-    terms: pa.Array
     vectors: np.ndarray
 
     @classmethod
@@ -51,38 +58,37 @@ class Embeddings:
         cls,
         texts: DataFrame,
         dimensions: int = 192,
-        max_terms: int = 30_000,
+        buckets: int = MODEL_BUCKETS,
         passes: int = 2,
         seed: int = 0,
     ) -> Embeddings:
-        """Learn vectors for the ``max_terms`` most widespread terms of ``texts``."""
-        model = TermModel.fit(texts)
-        widespread = model.vocabulary.orderBy(F.desc("df"), "term").limit(max_terms)
-        vocabulary = widespread.select("term", model.idf().cast("float").alias("idf")).toArrow()
-        terms, idf = vocabulary["term"].combine_chunks(), vocabulary["idf"].to_numpy()
-
+        """Learn the vectors. Only matrices of ``buckets`` rows ever leave the executors."""
         # Every partition sends one matrix to be summed, so there should be few of them.
         n_partitions = 4 * texts.sparkSession.sparkContext.defaultParallelism
         tokenized = texts.select(tokens("text").alias("tokens")).coalesce(n_partitions)
-        shape = (len(terms), min(dimensions, len(terms)))
-        basis = np.random.default_rng(seed).standard_normal(shape, dtype=np.float32)
-        for _ in range(passes if len(terms) else 0):
-            basis, _ = np.linalg.qr(_gram_times(tokenized, terms, idf, basis))
-        return cls(terms, basis * idf[:, None])
+        idf = _bucket_idf(tokenized, buckets)
+
+        random = np.random.default_rng(seed)
+        basis = random.standard_normal((buckets, min(dimensions, buckets)), dtype=np.float32)
+        for _ in range(passes):
+            basis = _orthonormal(_gram_times(tokenized, idf, basis))
+        signatures = random.standard_normal((buckets, _SIGNATURE_DIMENSIONS), dtype=np.float32)
+        return cls(np.hstack([basis, _SIGNATURE_LENGTH * _unit_rows(signatures)]) * idf[:, None])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        table = pa.table({"term": self.terms, "vector": _as_lists(self.vectors)})
-        write_table(spark.createDataFrame(table), path)
+        stripes = np.split(self.vectors, range(_STRIPE_TERMS, len(self.vectors), _STRIPE_TERMS))
+        rows = [(no, self.vectors.shape[1], stripe.tobytes()) for no, stripe in enumerate(stripes)]
+        write_table(spark.createDataFrame(rows, "no int, dimensions int, stripe binary"), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Embeddings:
-        table = spark.read.parquet(path).toArrow()
-        vectors = np.array(table["vector"].to_pylist(), np.float32, ndmin=2)
-        return cls(table["term"].combine_chunks(), vectors)
+        rows = sorted(spark.read.parquet(path).collect())
+        values = np.frombuffer(b"".join(row.stripe for row in rows), np.float32)
+        return cls(values.reshape(-1, rows[0].dimensions))
 
     def encode(self, token_lists: pa.Array) -> np.ndarray:
-        """One unit vector per list of tokens; zero for a list without a known term."""
-        matrices = _count_matrices(token_lists, self.terms)
+        """One unit vector per list of tokens; zero for an empty list."""
+        matrices = _count_matrices(token_lists, len(self.vectors))
         parts = [counts @ self.vectors[used] for counts, used in matrices]
         return _unit_rows(np.concatenate([self.vectors[:0], *parts]))
 
@@ -91,22 +97,36 @@ class Embeddings:
 
         A variable stands at the centre of its queries' vectors.
         """
-        asked = sorted(configuration_rows(queries.select("variable", tokens("query_text"))))
-        variables, starts = np.unique([variable for variable, _ in asked], return_index=True)
-        query_vectors = self.encode(pa.array([words for _, words in asked], pa.list_(pa.string())))
-        centres = _unit_rows(np.add.reduceat(query_vectors, starts))
-        shared = texts.sparkSession.sparkContext.broadcast((self.terms, self.vectors))
-
-        @F.arrow_udf("array<float>")
-        def nearness(token_lists: pa.Array) -> pa.Array:
-            return _as_lists(Embeddings(*shared.value).encode(token_lists) @ centres.T)
-
+        shared = texts.sparkSession.sparkContext.broadcast(self.vectors)
+
+        def centre(asked: pa.Table) -> pa.Table:
+            vectors = Embeddings(shared.value).encode(asked["tokens"].combine_chunks())
+            middle = _unit_rows(vectors.sum(axis=0, keepdims=True))
+            return pa.table({"variable": asked["variable"][:1], "centre": _as_lists(middle)})
+
+        def scores(variables: list[Row]) -> DataFrame:
+            centres = np.array([row.centre for row in variables], np.float32)
+            centres = centres.reshape(-1, self.vectors.shape[1])
+
+            @F.arrow_udf("array<float>")
+            def nearness(token_lists: pa.Array) -> pa.Array:
+                return _as_lists(Embeddings(shared.value).encode(token_lists) @ centres.T)
+
+            names = literal_array([row.variable for row in variables], "string")
+            return (
+                texts.select(*PASSAGE, F.posexplode(nearness(tokens("text"))).alias("nth", "score"))
+                .where(F.col("score") > 0)
+                .select(*PASSAGE, F.get(names, "nth").alias("variable"), "score")
+            )
+
+        asked = queries.select("variable", tokens("query_text").alias("tokens")).groupBy("variable")
+        centred = asked.applyInArrow(centre, "variable string, centre array<float>")
+        waiting = centred.toLocalIterator()
+        passes = map(scores, iter(lambda: list(islice(waiting, _VARIABLES_PER_PASS)), []))
         best = (
-            texts.select(*PASSAGE, F.posexplode(nearness(tokens("text"))).alias("nth", "score"))
-            .where(F.col("score") > 0)
-            .groupBy(*PASSAGE, "nth")
+            reduce(DataFrame.union, list(passes) or [scores([])])
+            .groupBy(*PASSAGE, "variable")
             .agg(F.max("score").cast("double").alias("score"))
-            .withColumn("variable", F.get(F.lit(variables.tolist()).cast("array<string>"), "nth"))
         )
         ranked = top_k(best, TOPIC, by_score("chunk_id"), k)
         return ranked.select(*TOPIC, "rank", "chunk_id", "score")
@@ -117,18 +137,18 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _count_matrices(
-    token_lists: pa.Array, terms: pa.Array
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each slice of the lists: dense counts of the known terms it uses, and their numbers."""
-    numbers = pc.index_in(token_lists.flatten(), terms)
-    rows = pc.list_parent_indices(token_lists).filter(numbers.is_valid()).to_numpy()
-    numbers = numbers.drop_null().to_numpy()
+def _count_matrices(token_lists: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slice of the lists: dense counts of the buckets that it uses, and their numbers."""
+    terms = token_lists.flatten().dictionary_encode()
+    codes, spellings = terms.indices.to_numpy(), terms.dictionary.cast(pa.binary()).to_pylist()
+    numbers = (np.array([*map(zlib.crc32, spellings)], np.int64) % buckets)[codes]
+    weights = np.where([*map(bytes.isdigit, spellings)], np.float32(_NUMBER_WEIGHT), 1)[codes]
+    rows = pc.list_parent_indices(token_lists).to_numpy()
     for start in range(0, len(token_lists), _SLICE_ROWS):
         inside = slice(*np.searchsorted(rows, [start, start + _SLICE_ROWS]))
         used, columns = np.unique(numbers[inside], return_inverse=True)
         counts = np.zeros((min(_SLICE_ROWS, len(token_lists) - start), len(used)), np.float32)
-        np.add.at(counts, (rows[inside] - start, columns), 1)
+        np.add.at(counts, (rows[inside] - start, columns), weights[inside])
         yield counts, used
 
 
@@ -137,16 +157,39 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=lengths > 0)
 
 
-def _gram_times(
-    tokenized: DataFrame, terms: pa.Array, idf: np.ndarray, basis: np.ndarray
-) -> np.ndarray:
+def _orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """Orthonormal columns that span those of ``matrix``. Its empty rows stay empty."""
+    used, basis = matrix.any(axis=1), np.zeros_like(matrix)
+    columns, _ = np.linalg.qr(matrix[used])
+    basis[used, : columns.shape[1]] = columns
+    return basis
+
+
+def _bucket_idf(tokenized: DataFrame, buckets: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last count is that of all texts.
+        df = np.zeros(buckets + 1, np.int64)
+        for batch in batches:
+            df[-1] += len(batch)
+            for counts, used in _count_matrices(batch["tokens"], buckets):
+                df[used] += np.count_nonzero(counts, axis=0)
+        yield pa.record_batch({"bucket": np.flatnonzero(df), "df": df[df > 0]})
+
+    counted = tokenized.mapInArrow(count, "bucket long, df long")
+    found = counted.groupBy("bucket").sum("df").toArrow()
+    df = np.zeros(buckets + 1)
+    df[found[0].to_numpy()] = found[1].to_numpy()
+    return np.log((df[-1] + 1) / (df[:-1] + 1)).astype(np.float32)
+
+
+def _gram_times(tokenized: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """X'X times ``basis``, where X has one unit TF-IDF row per text."""
     shared = tokenized.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(shared.value)
         for batch in batches:
-            for counts, used in _count_matrices(batch["tokens"], terms):
+            for counts, used in _count_matrices(batch["tokens"], len(idf)):
                 weights = _unit_rows(counts * idf[used])
                 product[used] += weights.T @ (weights @ shared.value[used])
         starts = range(0, len(product), _STRIPE_TERMS)
@@ -162,6 +205,6 @@ def _gram_times(
 
     schema = "start long, stripe binary"
     summed = tokenized.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add_up, schema)
-    stripes = b"".join(stripe for _, stripe in sorted(summed.collect()))
+    stripes = b"".join(stripe for _, stripe in sorted(summed.collect())) or bytes(basis.nbytes)
     shared.destroy()
     return np.frombuffer(stripes, np.float32).reshape(basis.shape)

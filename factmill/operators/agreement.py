@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factmill.functions.values import label_set, needed_type
-from factmill.operators.sizing import broadcast_if_small, measure
+from factmill.operators.sizing import broadcast_if_small, measure, union
 from factmill.sources.schemas import TASK
 from factmill.sources.storage import materialize
 
@@ -20,7 +20,7 @@ def consensus(answers: DataFrame, specs: DataFrame) -> DataFrame:
     the votes name it. Equal votes are tallied first, so a task's votes are never gathered.
     """
     tallies = materialize(
-        answers.join(specs.select("variable", "kind"), "variable")
+        answers.join(broadcast_if_small(specs.select("variable", "kind")), "variable")
         .where(F.col("value_type") == needed_type(F.col("kind")))
         .groupBy(*TASK, "value_num", label_set("value_labels").alias("labels"))
         .agg(F.count("*").alias("votes")),
@@ -56,7 +56,7 @@ def consensus(answers: DataFrame, specs: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("labels") == agreed, F.col("votes")).otherwise(0)).alias("n_agree"),
         )
     )
-    return numeric.unionByName(categorical, allowMissingColumns=True)
+    return union(numeric, categorical)
 
 
 def model_reliability(answers: DataFrame, iterations: int = 10) -> DataFrame:

@@ -13,7 +13,7 @@ from factmill.functions.text import sentences
 from factmill.functions.values import needed_type
 from factmill.operators.labels import labels_of, with_mentions
 from factmill.operators.retrieval import TOPIC, context_parts, context_text, in_rank_order, topics
-from factmill.operators.sizing import configuration, partition_by
+from factmill.operators.sizing import broadcast_if_small, partition_by, with_packs
 from factmill.operators.tasks import for_each_year
 from factmill.settings import Retrieval
 from factmill.sources.schemas import PASSAGE, TASK
@@ -47,12 +47,12 @@ def anchor_sentences(texts: DataFrame, specs: DataFrame) -> DataFrame:
     Only texts that hold all anchors of some variable are cut into sentences. Works on streams.
     """
     others = texts.drop("text").columns
-    rules = configuration(anchor_rules(specs))
-    possible = let(F.lower("text"), lambda text: F.filter(rules, lambda r: _has_anchors(text, r)))
+    possible = let(F.lower("text"), lambda text: F.filter("pack", lambda r: _has_anchors(text, r)))
     cut = F.when(F.size("rules") > 0, sentences("text"))
     matching = F.filter("rules", lambda rule: _qualifies(F.col("lowered"), rule))["variable"]
     return (
-        texts.withColumn("rules", possible)
+        with_packs(texts, "pack", anchor_rules(specs))
+        .withColumn("rules", possible)
         .select(*others, "rules", F.posexplode(cut).alias("sentence_no", "sentence"))
         .withColumn("lowered", F.lower("sentence"))
         .select(*others, "sentence_no", F.explode(matching).alias("variable"), "sentence")
@@ -106,10 +106,11 @@ def extract_by_rule(
     is_categorical = F.col("kind") == "categorical"
     label_text = F.when(is_categorical, F.col("text"))
     rules = anchor_rules(variables).select("variable", F.struct("*").alias("rule"))
+    kinds = variables.select("variable", "kind")
     read = (
         context_parts(hits, passages, retrieval)
-        .join(variables.select("variable", "kind"), "variable")
-        .join(rules, "variable", "left")
+        .join(broadcast_if_small(kinds), "variable")
+        .join(broadcast_if_small(rules), "variable", "left")
         .withColumn("series", _series_in(F.col("text"), F.col("rule")))
         .select(*TOPIC, "merged_rank", "chunk_id", "series", label_text.alias("text"))
         .transform(partition_by, *TOPIC)

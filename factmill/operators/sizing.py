@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.functions.arrays import literal_rows
@@ -11,8 +11,9 @@ BROADCAST_LIMIT_SETTING = "spark.factmill.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 # What a row costs in a broadcast hash table beside its variable-length values.
 ROW_BYTES = 64
-# Configuration, such as the variables and their queries, may have this many rows.
-MAX_CONFIGURATION_ROWS = 20_000
+# Configuration, such as the variables and their queries, is part of the plan up to this many rows.
+MAX_INLINE_ROWS = 20_000
+_PACK_ROWS = 5_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -21,8 +22,10 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def measure(rows: DataFrame) -> int:
-    """About how many bytes ``rows`` take in memory. Runs one aggregation over them."""
+    """About how many bytes ``rows`` take in memory. Runs at most one aggregation over them."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_BYTES
+    if rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation":
+        return sum(size for (size,) in rows.select(row_bytes).collect())
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
@@ -41,22 +44,34 @@ def as_constant(rows: DataFrame, max_rows: int) -> Column | None:
     return literal_rows(collected, rows.schema) if len(collected) <= max_rows else None
 
 
-def configuration_rows(rows: DataFrame) -> list[Row]:
-    """The rows of a hand-written table, such as the variables or their queries."""
-    collected = rows.take(MAX_CONFIGURATION_ROWS + 1)
-    if len(collected) > MAX_CONFIGURATION_ROWS:
-        raise ValueError(f"more than {MAX_CONFIGURATION_ROWS} rows of {', '.join(rows.columns)}")
-    return collected
+def inlined(rows: DataFrame) -> DataFrame:
+    """A hand-written table, read once if it is small, so that using it again starts no job."""
+    table = rows.limit(MAX_INLINE_ROWS + 1).toArrow()
+    return rows.sparkSession.createDataFrame(table) if len(table) <= MAX_INLINE_ROWS else rows
 
 
-def configuration(rows: DataFrame) -> Column:
-    """A hand-written table as a constant array of structs."""
-    return literal_rows(configuration_rows(rows), rows.schema)
+def for_each(rows: DataFrame, configured: DataFrame) -> DataFrame:
+    """Repeat every row for each row of a hand-written table; without a join if that is small."""
+    constant = as_constant(configured, MAX_INLINE_ROWS)
+    return _in_lanes(rows, configured) if constant is None else rows.select("*", F.inline(constant))
 
 
-def for_each(rows: DataFrame, configured: DataFrame) -> DataFrame:
-    """Repeat every row for each row of a hand-written table, without a join or a shuffle."""
-    return rows.select("*", F.inline(configuration(configured)))
+def with_packs(rows: DataFrame, name: str, configured: DataFrame) -> DataFrame:
+    """Add a hand-written table as an array of structs. A large one comes in several rows."""
+    constant = as_constant(configured, MAX_INLINE_ROWS)
+    if constant is not None:
+        return rows.withColumn(name, constant)
+    pack = F.pmod(F.hash(*configured.columns), F.lit(1 + configured.count() // _PACK_ROWS))
+    packs = configured.groupBy(pack).agg(F.collect_list(F.struct("*")).alias(name))
+    return _in_lanes(rows, packs.select(name))
+
+
+def _in_lanes(rows: DataFrame, configured: DataFrame) -> DataFrame:
+    """Deal the rows into lanes, and join each lane to its own copy of the table."""
+    n_lanes = partition_count(rows.sparkSession)
+    dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(n_lanes)))
+    copies = configured.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    return dealt.join(copies, "lane").drop("lane")
 
 
 def partition_count(spark: SparkSession) -> int:
@@ -76,10 +91,10 @@ def union(first: DataFrame, second: DataFrame) -> DataFrame:
     """Unite two tables that may be partitioned alike.
 
     Spark 4.1 plans on such a union keeping its partitioning, but can lose it when an exchange
-    below is reused, and then aggregates wrongly without any error. So that shortcut is turned off.
+    below is reused, and then aggregates wrongly without any error. Behind a generator, the second
+    table has no partitioning to plan on.
     """
-    first.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
-    return first.unionByName(second)
+    return first.unionByName(computed_once(second), allowMissingColumns=True)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What windows compute, for groups and orders that are too large for one task."""
+"""Joins and windows for keys, groups and orders that are too large for one task."""
 
 from __future__ import annotations
 
@@ -9,39 +9,65 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factmill.functions.arrays import literal_array
-from factmill.operators.sizing import partition_count
+from factmill.operators.sizing import broadcast_limit, measure, partition_count
 from factmill.sources.storage import materialize
 
 # One bit of a long for each.
 _SALTS = 64
 
 
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+) -> DataFrame:
+    """Join ``table`` to rows of which many may share a key: by broadcast if it fits, else salted.
+
+    ``size`` is an upper bound on the table's bytes, if the caller already has one.
+    """
+    if (measure(table) if size is None else size) <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that splits the ``rows`` of each key by ``spread_by``.
+
+    A row of ``table`` is copied for just the salts that occur with its key. So a hot key is split,
+    and a rare one is moved no more than without salt.
+    """
+    salted = _salted(rows, spread_by)
+    copies = _for_each_salt(table.join(salted.groupBy(*key).agg(_salts()), list(key)))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame,
     key: Sequence[str],
     spread_by: Sequence[str],
     totals: Sequence[Column],
     min_rows: int = 1,
+    having: Column | None = None,
 ) -> DataFrame:
     """Give each row the ``totals`` and ``group_rows`` of its group, if that has ``min_rows``.
 
-    The rows are salted by ``spread_by``, and a group's totals are copied for just the salts that
-    occur in it. So a hot group is split, and a small one costs no more than without salt. Rows
-    whose key is null are left out.
+    The totals are joined back as in ``salted_join``, by hash, as they are narrow. Groups whose key
+    is null, or whose totals fail ``having``, are left out.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    groups = (
-        salted.groupBy(*key)
-        .agg(
-            *totals,
-            F.count("*").alias("group_rows"),
-            F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
-        )
-        .where(F.col("group_rows") >= min_rows)
-    )
-    used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda s: F.getbit("_salts", s) == 1)
-    copies = groups.withColumn("_salt", F.explode(used)).drop("_salts")
-    return salted.join(copies, [*key, "_salt"]).drop("_salt")
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*key).agg(*totals, F.count("*").alias("group_rows"), _salts())
+    groups = groups.where(F.col("group_rows") >= min_rows)
+    copies = _for_each_salt(groups if having is None else groups.where(having))
+    return salted.join(copies.hint("shuffle_hash"), [*key, "_salt"]).drop("_salt")
 
 
 def with_running_totals(rows: DataFrame, order: Sequence[str], **weights: Column) -> DataFrame:
@@ -63,3 +89,16 @@ def with_running_totals(rows: DataFrame, order: Sequence[str], **weights: Column
         before = literal_array(list(accumulate(own, initial=0)), "long")[F.col("_range")]
         columns[name] = before + F.sum(weight).over(so_far) - weight
     return ranged.withColumns(columns).drop("_range")
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
+
+
+def _salts() -> Column:
+    return F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts")
+
+
+def _for_each_salt(rows: DataFrame) -> DataFrame:
+    used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda s: F.getbit("_salts", s) == 1)
+    return rows.withColumn("_salt", F.explode(used)).drop("_salts")

@@ -12,9 +12,9 @@ def with_json(rows: DataFrame, text: Column) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     the first element of a list whose second is the text's own hash, which the text cannot
     contain: the hash arrives in second place only if the text was a single value.
+
+    An object that repeats a key is valid only in a session that ``session.prepare`` has seen.
     """
-    # JSON allows a repeated key, of which the last counts. By default Spark refuses such objects.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64("json_text")
     sealed = F.concat(F.lit("["), "json_text", F.lit(","), seal.cast("string"), F.lit("]"))
     is_single = F.try_variant_get("json", "$[1]", "long") == seal

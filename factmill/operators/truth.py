@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factmill.functions import values
-from factmill.functions.arrays import count_where, let
-from factmill.operators.sizing import computed_once, configuration
+from factmill.functions.arrays import let
+from factmill.operators.sizing import broadcast_if_small, computed_once
 from factmill.operators.strict_json import with_json
 from factmill.sources.schemas import PASSAGE, TASK
 from factmill.sources.storage import materialize
@@ -113,7 +113,6 @@ def cited_passages(truth: DataFrame, passages: DataFrame) -> DataFrame:
 def audit(files: DataFrame, specs: DataFrame, known_documents: DataFrame) -> DataFrame:
     """The ``status`` of every parsed file, and a count of each fault that a labeller can make."""
     needs = specs.select("variable", values.needed_type(F.col("kind")).alias("needed"))
-    needed_types = F.map_from_entries(configuration(needs))
     years = F.array_compact(F.col("entries")["obs_year"])
     facts = F.flatten(F.col("entries")["facts"])
     counts = {
@@ -121,17 +120,24 @@ def audit(files: DataFrame, specs: DataFrame, known_documents: DataFrame) -> Dat
         "n_no_year": F.size("entries") - F.size(years),
         "n_repeated_years": F.size(years) - F.size(F.array_distinct(years)),
         "n_values": F.size(facts),
-        "n_unregistered": count_where(
-            facts, lambda fact: ~F.map_contains_key(needed_types, fact["variable"])
-        ),
-        "n_wrong_type": count_where(
-            facts,
-            lambda fact: F.try_element_at(needed_types, fact["variable"]) != fact["value_type"],
-        ),
     }
     is_usable = F.col("problem").isNull()
     counted = files.withColumns({name: F.when(is_usable, count) for name, count in counts.items()})
-    counted = materialize(counted.drop("entries"), "truth-audit")
+    typed = F.transform(facts, lambda fact: fact.dropFields(*values.VALUE[1:], "source_chunk_ids"))
+    counted = materialize(counted.withColumn("facts", typed).drop("entries"), "truth-audit")
+
+    faults = {
+        "n_unregistered": F.col("variable").isNotNull() & F.isnull("is_registered"),
+        "n_wrong_type": F.col("needed") != F.col("value_type"),
+    }
+    registered = broadcast_if_small(needs.withColumn("is_registered", F.lit(True)))
+    checked = (
+        counted.where(is_usable)
+        .select("file_id", F.inline_outer("facts"))
+        .join(registered, "variable", "left")
+        .groupBy("file_id")
+        .agg(*(F.count_if(fault).cast("int").alias(name) for name, fault in faults.items()))
+    )
 
     newest = F.max_by("file_id", F.when(is_usable, F.struct(*FILE_PRECEDENCE)))
     known = known_documents.select("doc_id", F.lit(True).alias("doc_known")).distinct()
@@ -146,6 +152,7 @@ def audit(files: DataFrame, specs: DataFrame, known_documents: DataFrame) -> Dat
         .when(F.col("file_id") == F.col("current_file"), "current")
         .otherwise("superseded")
     )
-    return counted.join(documents, "doc_id").select(
-        "file_id", "doc_id", status.alias("status"), "doc_known", *counts
+    audited = counted.join(documents, "doc_id").join(checked, "file_id", "left")
+    return audited.select(
+        "file_id", "doc_id", status.alias("status"), "doc_known", *counts, *faults
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,10 @@ from factmill.operators.replies import resolve
 from factmill.operators.retrieval import query_hits
 from factmill.operators.rules import extract_by_rule
 from factmill.operators.scoring import judge
+from factmill.operators.sizing import inlined
 from factmill.operators.tasks import active_variables, planned_tasks
 from factmill.operators.truth import ground_truth
+from factmill.session import prepare
 from factmill.settings import RunSettings
 from factmill.sources.schemas import PASSAGE, RUN_TASK
 from factmill.sources.tables import read_table
@@ -24,6 +27,9 @@ class Inputs:
     data_dir: str
     settings: RunSettings = RunSettings()
 
+    def __post_init__(self) -> None:
+        prepare(self.spark)
+
     def table(self, name: str, spread_by: list[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, spread_by)
 
@@ -40,11 +46,11 @@ class Inputs:
         return self.table("model_replies", RUN_TASK)
 
     def queries(self) -> DataFrame:
-        return self.table("variable_queries")
+        return self._queries
 
     def variables(self) -> DataFrame:
         """The specifications of the variables that are extracted and scored."""
-        return active_variables(self.table("variable_specs"), self.queries())
+        return self._variables
 
     def tasks(self) -> DataFrame:
         """Every value that is to be extracted from the passages."""
@@ -66,7 +72,7 @@ class Inputs:
         """Each query's best passages in every document, for all variables or the given ones."""
         queries = self.queries()
         if variables is not None:
-            queries = queries.join(variables, "variable", "left_semi")
+            queries = inlined(queries.join(variables, "variable", "left_semi"))
         return query_hits(PassageIndex.fit(self.passages()), queries, self.settings.retrieval)
 
     def rule_extractions(self, hits: DataFrame | None = None) -> DataFrame:
@@ -83,3 +89,11 @@ class Inputs:
     def judged_rules(self) -> DataFrame:
         """What the rules extract, compared with the truth."""
         return judge(self.rule_extractions(), self.truth(), self.variables(), self.settings.bounds)
+
+    @cached_property
+    def _queries(self) -> DataFrame:
+        return inlined(self.table("variable_queries"))
+
+    @cached_property
+    def _variables(self) -> DataFrame:
+        return inlined(active_variables(self.table("variable_specs"), self.queries()))

@@ -6,7 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# JSON allows a repeated key, of which the last counts. By default Spark refuses such objects.
+_REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 _DEFAULTS = {
+    **_REQUIRED,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,3 +25,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start or reuse a session. Without ``master`` the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("factmill").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prepare(spark: SparkSession) -> None:
+    """Give a session from elsewhere the one setting that the library needs, before any work.
+
+    Nothing ever sets it back, so jobs that share the session never see it change.
+    """
+    for name, value in _REQUIRED.items():
+        if spark.conf.get(name) != value:
+            spark.conf.set(name, value)

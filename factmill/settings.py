@@ -11,6 +11,8 @@ DEFAULT_YEAR = 2006
 OBSERVATION_YEARS = 5
 # Width of the hashed term space.
 HASH_BUCKETS = 1 << 18
+# Width of that space in the learnt models, which hold a dense vector for each bucket.
+MODEL_BUCKETS = 1 << 15
 # Hits returned for a search that does not say how many it wants.
 DEFAULT_TOP_K = 5
 
