@@ -39,12 +39,12 @@ def row_key() -> Column:
     doc_id = F.col("doc_id").cast("long")
     return F.struct(
         F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"),
-        F.xxhash64(whole_text(), doc_id.isNull()).alias("text_hash"),
+        F.xxhash64(F.col("text").cast("string"), doc_id.isNull()).alias("text_hash"),
     )
 
 
 def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``facts``, one narrow row per ``key``, to the documents, which become the struct ``row``.
+    """Join ``facts``, one narrow row per ``key``, to the documents as the struct ``row``.
 
     Inside the struct, no column of the caller's can clash with an operator's own. The join is by
     hash, so the texts are not sorted.
@@ -79,5 +79,7 @@ def settle(rows: DataFrame, name: str) -> DataFrame:
     an hour. Until then they would share the disks with the next step's.
     """
     stored = materialize(rows, name)
+    # Spark's listeners hold on to the last query that ran, so another has to run first.
+    stored.isEmpty()
     rows.sparkSession._jvm.System.gc()
     return stored

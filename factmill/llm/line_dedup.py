@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factmill.functions.arrays import let
-from factmill.llm.corpus import row_key, settle, unpack, whole_text, with_facts
-from factmill.operators.sizing import partition_by
-from factmill.operators.skew import with_group_totals
+from factmill.llm.corpus import row_key, settle, unpack, with_facts
+from factmill.operators.sizing import computed_once, partition_by
+from factmill.operators.skew import salted_join, with_group_totals
 from factmill.sources.storage import materialize
 
 
@@ -29,34 +29,32 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     does not matter whether the earlier line stays itself. A line of ``n`` words that shares a good
     part of them with another costs about ``(2n) ** max_edits`` keys.
 
-    Adds ``n_lines``, the lines that had words, and ``n_exact`` and ``n_near``, those removed. Every
-    row stays, with an empty text if nothing is left, and a null text stays null. Different texts
-    under one id are ordered by their hash. Rows equal in id and text count as one document.
+    Adds ``n_exact`` and ``n_near``, the numbers of lines removed. Every row stays, with an empty
+    text if nothing is left, and a null text stays null. Different texts under one id are ordered
+    by their hash. Rows equal in id and text count as one document.
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words")
-    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    texts = docs.select(row_key().alias("key"), F.col("text").cast("string"))
     lines = materialize(_line_digests(texts, max_edits, min_words), "lines")
 
-    repeats = _with_earliest(lines.select("line", "digest"), "digest")
+    repeats = _with_earliest(lines.select("line", "digest", "digest_2"), "digest", "digest_2")
     repeats = materialize(repeats.select("line", F.lit(True).alias("is_exact")), "repeated-lines")
     if max_edits:
-        originals = lines.where(F.col("segments").isNotNull()).join(repeats, "line", "left_anti")
-        suspects = settle(_read_lines(texts, _sharing_a_segment(originals)), "suspect-lines")
+        wanted = _sharing_a_segment(lines).join(repeats, "line", "left_anti")
+        suspects = settle(_read_lines(texts, settle(wanted, "shared-lines")), "suspect-lines")
         near = _near_repeats(suspects, max_edits).select("line", F.lit(False).alias("is_exact"))
-        repeats = repeats.unionByName(settle(near, "near-lines"))
+        repeats = repeats.unionByName(near)
 
-    removed = repeats.groupBy(F.col("line.key").alias("key")).agg(
+    removed = repeats.distinct().groupBy(_document_of("line")).agg(
         F.collect_list("line.no").alias("removed"),
         F.count_if("is_exact").alias("n_exact"),
         F.count_if(~F.col("is_exact")).alias("n_near"),
     )
     text = F.col("row.text")
-    has_words = F.lit(r"(?md)^[ \t\r]*+[^\n]++")
     return unpack(
         with_facts(docs, removed),
         text=F.when(F.col("removed").isNull(), text).otherwise(_without(text, F.col("removed"))),
-        n_lines=F.coalesce(F.regexp_count(text, has_words), F.lit(0)).cast("long"),
         n_exact=F.coalesce("n_exact", F.lit(0)),
         n_near=F.coalesce("n_near", F.lit(0)),
     )
@@ -87,9 +85,18 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _words(line: str) -> Column:
-    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+def _single_spaced(line: Column) -> Column:
+    """A line's words with one space between them, as nearly all lines have them already."""
+    is_irregular = line.contains("  ") | line.contains("\t") | line.contains("\r")
+    return F.trim(F.when(is_irregular, F.regexp_replace(line, r"[ \t\r]+", " ")).otherwise(line))
+
+
+def _line_id() -> Column:
+    return F.struct("key.id", "key.text_hash", "no").alias("line")
+
+
+def _document_of(line: str) -> Column:
+    return F.struct(f"{line}.id", f"{line}.text_hash").alias("key")
 
 
 def _without(text: Column, removed: Column) -> Column:
@@ -101,82 +108,100 @@ def _without(text: Column, removed: Column) -> Column:
 
 
 def _line_digests(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """Per ``line`` with words, their 128-bit ``digest`` and, if there are enough, ``segments``."""
-    words = F.col("words")
-    segments = F.when(F.size(words) >= min_words, _segment_hashes(words, max_edits))
+    """Per ``line`` with words: their number, two digests and, if there are enough, ``segments``.
+
+    This is the one step that reads every line, so it does not cut them into words.
+    """
+    text, n = F.col("text"), F.col("n_words")
+    n_words = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
+    lines = texts.select("key", F.posexplode_outer(_lines("text")).alias("no", "text"))
     return (
-        texts.select("key", F.posexplode(_lines("text")).alias("no", "text"))
-        .where(F.btrim("text", F.lit(" \t\r")) != "")
-        .select(F.struct("key", "no").alias("line"), _words("text").alias("words"))
+        computed_once(lines.select(_line_id(), _single_spaced(text).alias("text")))
+        .where(text != "")
+        .withColumn("n_words", n_words)
         .select(
             "line",
-            F.struct(F.xxhash64(words), F.xxhash64(F.size(words), words)).alias("digest"),
-            segments.alias("segments"),
+            n,
+            F.xxhash64(text).alias("digest"),
+            F.xxhash64(n, text).alias("digest_2"),
+            F.when(n >= min_words, _segment_hashes(text, n, max_edits)).alias("segments"),
         )
     )
 
 
-def _segment_hashes(words: Column, max_edits: int) -> Column:
-    """Hashes of which any two lines within ``max_edits`` share one.
+def _segment_hashes(text: Column, n: Column, max_edits: int) -> Column:
+    """Hashes of which any two lines within ``max_edits`` share one, and some nulls.
 
     Of ``max_edits + 1`` disjoint segments the edits spare one: the first, the last, or an inner one
     that has moved by no more than their number. Widths are powers of two, so that lines of nearly
     equal length agree on them.
     """
-    n = F.size(words)
 
-    def of_width(width: Column) -> Column:
+    def segments(width: Column) -> list[Column]:
         shifts = range(-max_edits, max_edits + 1)
-        inner = [(no, no * width + shift) for no in range(1, max_edits) for shift in shifts]
-        starts = [(0, F.lit(0)), *inner, (max_edits, n - width)]
-        cuts = ((no, F.slice(words, F.greatest(at, F.lit(0)) + 1, width)) for no, at in starts)
-        return F.array(*(F.xxhash64(F.lit(no), segment) for no, segment in cuts))
+        inner = [(no, (no + 1) * width + shift) for no in range(1, max_edits) for shift in shifts]
+        cuts = [(no, _words_up_to(_words_up_to(text, end), -width)) for no, end in inner]
+        cuts += [(0, _words_up_to(text, width)), (max_edits, _words_up_to(text, -width))]
+        return [F.xxhash64(F.lit(no), segment) for no, segment in cuts]
 
     def width(length: Column) -> Column:
         widest = F.greatest(F.floor(length / (max_edits + 1)), F.lit(1))
-        return F.pow(F.lit(2), F.length(F.bin(widest)) - 1).cast("int")
+        return F.pow(F.lit(2), F.floor(F.log2(widest + 0.5))).cast("int")
 
-    widths = F.array_distinct(F.array(width(n), width(n - max_edits)))
-    return F.flatten(F.transform(widths, of_width))
+    own, shorter = width(n), width(n - max_edits)
+    return F.array(*segments(own), *(F.when(shorter != own, cut) for cut in segments(shorter)))
 
 
-def _with_earliest(keyed: DataFrame, key: str) -> DataFrame:
+def _words_up_to(text: Column, count: Column) -> Column:
+    """The first ``count`` words, or the last ones for a negative count."""
+    return F.call_function("substring_index", text, F.lit(" "), count)
+
+
+def _with_earliest(keyed: DataFrame, *key: str) -> DataFrame:
     """The lines that are not the ``earliest`` of those with their ``key``."""
-    grouped = with_group_totals(keyed, [key], ["line"], [F.min("line").alias("earliest")], 2)
+    grouped = with_group_totals(keyed, key, ["line"], [F.min("line").alias("earliest")], 2)
     return grouped.where(F.col("line") != F.col("earliest"))
 
 
 def _sharing_a_segment(lines: DataFrame) -> DataFrame:
-    """Per document, the ``numbers`` of its lines that can have a near line. The rest are most."""
-    segments = lines.select("line", F.explode(F.array_distinct("segments")).alias("segment"))
-    shared = with_group_totals(segments, ["segment"], ["line"], [], min_rows=2)
-    numbers = F.collect_set("line.no").alias("numbers")
-    return settle(shared.groupBy(F.col("line.key").alias("key")).agg(numbers), "shared-lines")
+    """The few lines that can be near a different one, with the ``most_words`` that it can have."""
+    segments = lines.select("line", "n_words", "digest", F.explode("segments").alias("segment"))
+    differ = (F.min("digest") < F.max("digest")).alias("differ")
+    totals = [differ, F.max("n_words").alias("most_words")]
+    shared = with_group_totals(segments, ["segment"], ["line"], totals, having=F.col("differ"))
+    return shared.groupBy("line").agg(F.max("most_words").alias("most_words"))
 
 
 def _read_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``words`` of each wanted ``line``."""
+    """Add its ``text`` to each wanted ``line``."""
 
     def picked(lines: Column) -> Column:
-        return F.transform("numbers", lambda no: F.struct(no.alias("no"), lines[no].alias("text")))
+        return F.transform("wanted", lambda own: own.withField("text", lines[own.no]))
 
-    found = (
-        texts.join(wanted.hint("shuffle_hash"), "key")
+    by_document = wanted.groupBy(_document_of("line"))
+    lists = by_document.agg(F.collect_list(F.struct("line.no", "most_words")).alias("wanted"))
+    return (
+        texts.join(lists.hint("shuffle_hash"), "key")
         .select("key", F.inline(let(_lines("text"), picked)))
-        .select(F.struct("key", "no").alias("line"), "text")
+        .select(_line_id(), "most_words", _single_spaced(F.col("text")).alias("text"))
     )
-    return found.distinct().select("line", _words("text").alias("words"))
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The lines that share a variant with an earlier one, and are in fact that near to it."""
+    suspects = partition_by(suspects, "line").distinct()
+    variants = _variants(suspects.withColumn("words", F.split("text", " ")), max_edits)
+    shared = settle(with_group_totals(variants, ["variant"], ["line"], [], 2), "shared-variants")
     candidates = (
-        _with_earliest(_variants(partition_by(suspects, "line"), max_edits), "variant")
+        _with_earliest(shared.select("line", "variant"), "variant")
         .groupBy("line")
         .agg(F.min("earliest").alias("earliest"))
     )
-    pairs = candidates.join(suspects, "line").join(suspects.toDF("earliest", "theirs"), "earliest")
-    return pairs.where(within_edits(F.col("words"), F.col("theirs"), max_edits))
+    texts = suspects.select("line", "text")
+    pairs = salted_join(candidates, texts.toDF("earliest", "theirs"), ["earliest"], ["line"])
+    is_near = within_edits(F.col("words")[0], F.col("words")[1], max_edits)
+    words = F.array(F.split("text", " "), F.split("theirs", " ")).alias("words")
+    return computed_once(pairs.join(texts, "line").select("line", words)).where(is_near)
 
 
 def _variants(lines: DataFrame, n_gaps: int) -> DataFrame:
@@ -194,11 +219,14 @@ def _variants(lines: DataFrame, n_gaps: int) -> DataFrame:
 
         return _suffix_xors(F.transform(words, moved), F.size(words))
 
-    # An empty last word makes gaps at the end count.
+    # Empty gaps stand for another line's extra words, so its length bounds their number.
+    max_shift = F.floor((n_gaps + F.col("most_words") - F.size(words)) / 2)
     placed = F.transform(words, lambda word, at: F.xxhash64(word, at))
-    rows = lines.withColumn("words", F.array_append(words, "")).withColumns(
+    # An empty last word makes gaps at the end count.
+    rows = lines.withColumns({"words": F.array_append(words, ""), "max_shift": max_shift})
+    rows = rows.withColumns(
         {
-            "moves": F.array(*map(moves, range(n_gaps))),
+            "moves": F.array(*(F.when(F.col("max_shift") > by, moves(by)) for by in range(n_gaps))),
             "variant": F.aggregate(placed, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)),
             "shift": F.lit(0),
             "choice": F.lit(0),
@@ -208,13 +236,13 @@ def _variants(lines: DataFrame, n_gaps: int) -> DataFrame:
     choice = F.col("choice")
     at, deletes = F.shiftright(choice, 1), choice % 2
     change = F.when(deletes == 1, F.xxhash64(words[at], at + shift))
+    changed = variant.bitwiseXOR(change.otherwise(F.col("moves")[shift][at]))
+    later_choices = F.sequence(choice + deletes, 2 * F.size(words) - 2)
     for _ in range(n_gaps):
-        later = F.sequence(choice + deletes, 2 * (F.size(words) - 1))
-        rows = rows.withColumn("choice", F.explode(later)).withColumns(
-            {
-                "variant": variant.bitwiseXOR(change.otherwise(F.col("moves")[shift][at])),
-                "shift": shift + 1 - deletes,
-            }
+        rows = (
+            rows.withColumn("choice", F.explode(later_choices))
+            .where((deletes == 1) | (shift < F.col("max_shift")))
+            .withColumns({"variant": changed, "shift": shift + 1 - deletes})
         )
     return rows.select("line", "variant")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factmill.functions.text import is_blank
 from factmill.llm.corpus import read_corpus
 from factmill.llm.decontamination import find_leaks
 from factmill.llm.jaccard_join import drop_near_duplicates
@@ -16,6 +17,7 @@ from factmill.llm.line_dedup import remove_repeated_lines
 from factmill.llm.packing import cut_pieces, place_pieces
 from factmill.llm.tokenizing import TokenizerFile
 from factmill.llm.toxicity import ToxicityModel
+from factmill.operators.sizing import computed_once
 
 # The score from which a document counts as toxic.
 TOXIC_SCORE = 0.7
@@ -34,7 +36,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxicit
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that score below ``TOXIC_SCORE``, which null and empty texts do."""
     scored = fit_toxicity(spark, docs, data_dir).score(_wrap(docs))
-    return scored.where(F.col("score") < TOXIC_SCORE).select("document.*")
+    return _unwrap(scored.where(F.col("score") < TOXIC_SCORE))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,13 +45,13 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Documents that had no lines to begin with stay as they are.
     """
     removed = F.col("n_exact") + F.col("n_near")
-    left = remove_repeated_lines(_wrap(docs)).where((removed == 0) | (removed < F.col("n_lines")))
-    document = F.col("document").withField("text", F.col("text"))
+    deduplicated = computed_once(remove_repeated_lines(_wrap(docs)))
+    left = deduplicated.where((removed == 0) | ~is_blank(F.col("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(removed > 0, length).otherwise(F.col("document.n_chars"))
-        document = document.withField("n_chars", n_chars)
-    return left.select(document.alias("document")).select("document.*")
+        left = left.withColumn("document", F.col("document").withField("n_chars", n_chars))
+    return _unwrap(left)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that hold no item of ``benchmark``, such as null and empty texts."""
     searched = find_leaks(_wrap(docs), read_corpus(spark, data_dir, "benchmark"))
-    return searched.where(F.size("leaks") == 0).select("document.*")
+    return _unwrap(searched.where(F.size("leaks") == 0))
 
 
 def pack(
@@ -81,4 +83,10 @@ def pack(
 
 def _wrap(docs: DataFrame) -> DataFrame:
     """Put the rows aside as ``document``, so that what an operator adds replaces none of theirs."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    others = F.struct("*").withField("text", F.lit(None).cast("string"))
+    return docs.select("doc_id", "text", others.alias("document"))
+
+
+def _unwrap(rows: DataFrame) -> DataFrame:
+    whole = F.col("document").withField("text", F.col("text"))
+    return rows.select(whole.alias("document")).select("document.*")

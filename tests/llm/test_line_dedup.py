@@ -8,7 +8,7 @@ from factmill.llm.line_dedup import remove_repeated_lines, within_edits
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, documents, keeps_clashing_columns, prose
 from tests.support import frame, tuples
 
-COLUMNS = ("doc_id", "text", "n_lines", "n_exact", "n_near")
+COLUMNS = ("doc_id", "text", "n_exact", "n_near")
 
 
 def distance(first: list[str], second: list[str]) -> int:
@@ -33,9 +33,8 @@ def by_comparing_all_lines(rows: list[tuple], max_edits: int, min_words: int) ->
                 fates.append("near")
             else:
                 kept.append(line)
-                fates += ["kept"] * bool(words)
             seen += [words] * bool(words)
-        results.append((doc_id, "\n".join(kept), len(fates), *map(fates.count, ("exact", "near"))))
+        results.append((doc_id, "\n".join(kept), *map(fates.count, ("exact", "near"))))
     return results
 
 
@@ -59,7 +58,7 @@ def test_equals_comparing_all_lines(spark, max_edits):
     result = remove_repeated_lines(documents(spark, rows), max_edits, min_words=4)
     expected = by_comparing_all_lines(rows, max_edits, 4)
     assert tuples(result, *COLUMNS) == expected
-    assert sum(row[4] for row in expected) >= 40 * max_edits
+    assert sum(row[3] for row in expected) >= 40 * max_edits
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
@@ -78,11 +77,11 @@ def test_odd_rows_a_very_long_line_and_a_hot_variant(spark):
     result = remove_repeated_lines(documents(spark, ODD_DOCS + others + footers))
 
     def untouched(doc_id, text):
-        return doc_id, text, int(bool(text and text.strip())), 0, 0
+        return doc_id, text, 0, 0
 
     expected = [untouched(*row) for row in ODD_DOCS if row != (None, prose(8, 40))]
-    expected += [(None, "", 1, 1, 0), (10, "", 1, 0, 1), untouched(*others[1])]
-    expected += [(*footers[0], 2, 0, 0), *((n, f"own {n}\n", 2, 0, 1) for n, _ in footers[1:])]
+    expected += [(None, "", 1, 0), (10, "", 0, 1), untouched(*others[1])]
+    expected += [(*footers[0], 0, 0), *((n, f"own {n}\n", 0, 1) for n, _ in footers[1:])]
     assert sorted(tuples(result, *COLUMNS), key=str) == sorted(expected, key=str)
     assert keeps_clashing_columns(result)
 
