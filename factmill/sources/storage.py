@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOG = logging.getLogger(__name__)
 _MANIFEST = "manifest.json"
+# Spark has a marker of its own, but a cluster may have it turned off.
+COMPLETE_MARKER = "_COMPLETE"
 
 
 class Folder:
@@ -38,6 +40,9 @@ class Folder:
         """Bytes of the file, or of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def count_files(self) -> int:
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def glob(self, pattern: str) -> list[str]:
         """Full paths of the entries below the folder that match ``pattern``."""
         matches = self._fs.globStatus(self._jvm_path(self._path, pattern)) or []
@@ -116,6 +121,11 @@ def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
     return json.loads(Folder(spark, path).read_text(_MANIFEST) or "{}")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that a write to ``path`` has run to its end."""
+    Folder(spark, path).write_text(COMPLETE_MARKER, "")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` has run to its end."""
-    return Folder(spark, f"{path}/_SUCCESS").exists()
+    """Whether ``mark_complete`` has been called for ``path`` since it was last written."""
+    return Folder(spark, f"{path}/{COMPLETE_MARKER}").exists()

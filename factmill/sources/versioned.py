@@ -1,28 +1,31 @@
 """A Parquet table that changes by numbered commits, for jobs that must survive a restart.
 
-A commit writes only the rows that changed, to ``version=<n>/attempt=<m>``, and counts once Spark
-has marked that folder as complete. Of several attempts at one version the first complete one
-counts, so a half-written or repeated commit changes nothing and no file is ever replaced.
+A commit writes only the rows that changed, to ``version=<n>/attempt=<m>``, and counts once that
+folder is marked as complete. Of several attempts at one version the first complete one counts,
+so a half-written or repeated commit changes nothing and no file is ever replaced.
 A table has one writer at a time.
 
 A table with a key also leaves a snapshot of its current rows now and then. Reading it costs one
-snapshot and the commits since, however long its history.
+snapshot and the commits since, however long its history. A table may be sharded by some columns,
+so that looking up a few of their values reads only a few shards.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factmill.sources.storage import Folder
+from factmill.operators.sizing import broadcast_if_small
+from factmill.sources.storage import COMPLETE_MARKER, Folder, mark_complete
 
 _LOG = logging.getLogger(__name__)
-_COMPLETE = re.compile(r"(.*/version=(\d+)/attempt=\d+)/_SUCCESS")
+_COMPLETE = re.compile(rf"(.*/version=(\d+)/attempt=\d+)/{COMPLETE_MARKER}")
 _VERSIONS_PER_SNAPSHOT = 50
 
 
@@ -44,27 +47,36 @@ class VersionedTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         versions_per_snapshot: int = _VERSIONS_PER_SNAPSHOT,
+        shard: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
-        self._schema = f"{schema}, version long"
-        self._partition_by = list(partition_by)
+        self._shard = shard
+        self._sharding = {} if shard is None else {"shard": shard}
+        self._schema = f"{schema}, version long" + ", shard int" * len(self._sharding)
+        self._partition_by = [*partition_by, *self._sharding]
         self._versions_per_snapshot = versions_per_snapshot
-        self._snapshots = VersionedTable(spark, f"{path}_snapshots", schema) if key else None
+        self._snapshots = None
+        if key:
+            self._snapshots = VersionedTable(spark, f"{path}_snapshots", schema, shard=shard)
 
     def versions(self) -> list[int]:
         """The committed versions, ascending."""
         return sorted(self._folders())
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as ``version``, by default the next one."""
+        """Store ``rows`` as ``version``, by default the next one, which takes a listing of all."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
         attempt = len(Folder(self.spark, self.path).glob(f"version={version}/attempt=*"))
         target = f"{self.path}/version={version}/attempt={attempt:06d}"
-        rows.select(*self.columns).write.partitionBy(*self._partition_by).parquet(target)
+        rows = rows.select(*self.columns)
+        if self._sharding:
+            rows = rows.withColumns(self._sharding).hint("rebalance", "shard")
+        rows.write.partitionBy(*self._partition_by).parquet(target)
+        mark_complete(self.spark, target)
         _LOG.info("committed version %d of %s", version, self.path)
         if self._snapshots and version > 0 and version % self._versions_per_snapshot == 0:
             self._snapshots.commit(self.current(), max(self.versions()))
@@ -84,7 +96,9 @@ class VersionedTable:
             )
         self.commit(offered, version)
 
-    def history(self, versions: Collection[int] | None = None) -> DataFrame:
+    def history(
+        self, versions: Collection[int] | None = None, shards: Collection[int] | None = None
+    ) -> DataFrame:
         """The rows of all commits, or of the given ones, with the ``version`` that wrote them."""
         folders = [
             folder
@@ -92,32 +106,49 @@ class VersionedTable:
             if versions is None or version in versions
         ]
         if not folders:
-            return self.spark.createDataFrame([], self._schema).limit(0)
+            return self.spark.createDataFrame([], self._schema).drop("shard").limit(0)
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.columns, "version")
-
-    def rows(self, versions: Collection[int] | None = None) -> DataFrame:
-        """The rows of all commits, or of the given ones."""
-        return self.history(versions).drop("version")
-
-    def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The row committed last for each key, or for the keys that match a row of ``among``."""
-        history = self._since_snapshot()
-        if among is not None:
-            history = history.join(among, among.columns, "left_semi").select(*history.columns)
+        stored = reader.parquet(*folders)
+        if shards is not None:
+            stored = stored.where(F.col("shard").isin(shards))
+        return stored.select(*self.columns, "version")
+
+    def rows(
+        self, versions: Collection[int] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of all commits or of the given ones; with ``among``, those that match it."""
+        return _matching(self.history(versions, self._shards_of(among)), among).drop("version")
+
+    def current(self, among: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """The row committed last for each key, or for the keys that match a row of ``among``.
+
+        Commits from version ``before`` on are left out.
+        """
+        history = _matching(self._since_snapshot(before, self._shards_of(among)), among)
         return greatest_per_key(history, self.key, ["version"]).drop("version")
 
-    def _since_snapshot(self) -> DataFrame:
-        taken = self._snapshots.versions()
-        if not taken:
-            return self.history()
-        later = [version for version in self.versions() if version > taken[-1]]
-        return self._snapshots.history(taken[-1:]).union(self.history(later))
+    def _shards_of(self, among: DataFrame | None) -> list[int] | None:
+        if among is None or self._shard is None:
+            return None
+        return among.agg(F.collect_set(self._shard)).first()[0]
+
+    def _since_snapshot(
+        self, before: float = math.inf, shards: Collection[int] | None = None
+    ) -> DataFrame:
+        taken = max((at for at in self._snapshots.versions() if at < before), default=-1)
+        later = self.history({at for at in self.versions() if taken < at < before}, shards)
+        return later if taken < 0 else self._snapshots.history([taken], shards).union(later)
 
     def _folders(self) -> dict[int, str]:
-        markers = Folder(self.spark, self.path).glob("version=*/attempt=*/_SUCCESS")
+        markers = Folder(self.spark, self.path).glob(f"version=*/attempt=*/{COMPLETE_MARKER}")
         folders: dict[int, str] = {}
         for marker in sorted(markers):
             folder, version = _COMPLETE.fullmatch(marker).groups()
             folders.setdefault(int(version), folder)
         return folders
+
+
+def _matching(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+    if among is None:
+        return rows
+    return rows.join(broadcast_if_small(among), among.columns, "left_semi").select(*rows.columns)

@@ -7,20 +7,22 @@ from http import HTTPStatus
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factmill.functions.measures import share
 from factmill.functions.values import VALUE
 from factmill.operators import truth
 from factmill.operators.replies import resolve
-from factmill.operators.scoring import accuracy_columns, judge
+from factmill.operators.scoring import judge
 from factmill.settings import MatchBounds
 from factmill.sources.schemas import RUN_TASK
 from factmill.sources.storage import materialize
-from factmill.streaming.job import StreamJob, cached
+from factmill.streaming.job import DEFAULT_SHARDS, StreamJob, cached
 
 
 class RunAccuracy(StreamJob):
     """Keeps each task's current verdict in ``verdicts`` and each run's accuracy in ``runs``.
 
-    A successful retry, or an earlier attempt that arrives late, replaces a task's verdict.
+    A successful retry, or an earlier attempt that arrives late, replaces a task's verdict. A batch
+    reads only the shards that hold its own tasks, and adds what it changes to the runs' totals.
     """
 
     def __init__(
@@ -30,6 +32,7 @@ class RunAccuracy(StreamJob):
         expected: DataFrame,
         variables: DataFrame,
         bounds: MatchBounds = MatchBounds(),
+        n_shards: int = DEFAULT_SHARDS,
     ) -> None:
         super().__init__(spark, path)
         self._expected = materialize(expected, "ground-truth")
@@ -40,6 +43,7 @@ class RunAccuracy(StreamJob):
             "run_id long, doc_id long, obs_year int, variable string, is_match boolean, "
             "error string",
             RUN_TASK,
+            self._shard_by(["run_id", "doc_id"], n_shards),
         )
         self._runs = self._table(
             "runs",
@@ -52,13 +56,18 @@ class RunAccuracy(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._verdicts.commit(judge(batch, self._expected, self._variables, self._bounds), batch_id)
-        touched = self._verdicts.rows([batch_id]).select("run_id").distinct()
-        n_failed = F.count_if(F.col("error") == "extraction_failed").alias("n_failed")
-        totals = (
-            self._verdicts.current(among=touched)
-            .groupBy("run_id")
-            .agg(*accuracy_columns(), n_failed)
-        )
+        fresh = self._verdicts.rows([batch_id])
+        replaced = self._verdicts.current(among=fresh.select(*RUN_TASK), before=batch_id)
+        so_far = self._runs.current(among=fresh.select("run_id").distinct(), before=batch_id)
+
+        def counted(verdicts: DataFrame, sign: int) -> DataFrame:
+            tests = F.lit(True), F.col("is_match"), F.col("error").eqNullSafe("extraction_failed")
+            return verdicts.select("run_id", *(sign * test.cast("long") for test in tests))
+
+        counts = ["total", "matches", "n_failed"]
+        parts = so_far.select("run_id", *counts).union(counted(fresh, 1))
+        totals = parts.union(counted(replaced, -1)).groupBy("run_id").sum(*counts)
+        totals = totals.toDF("run_id", *counts).withColumn("accuracy", share("matches", "total"))
         self._runs.commit(totals, batch_id)
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.sources.schemas import TABLES
-from factmill.sources.storage import Folder, is_complete, write_table
+from factmill.sources.storage import Folder, is_complete, mark_complete, write_table
 from factmill.sources.tables import read_table, table_path
 from factmill.streaming.job import StreamJob
 
@@ -35,7 +35,7 @@ def catch_up(job: StreamJob, data_dir: str, *tables: str, unused: Sequence[str]
     for table in tables:
         path = table_path(data_dir, table)
         if Folder(spark, path).is_folder():
-            n_files = len(read_table(spark, data_dir, table).inputFiles())
+            n_files = Folder(spark, path).count_files()
             per_batch = min(math.ceil(n_files / MIN_BATCHES) or 1, MAX_FILES_PER_BATCH)
             streams.append(read_stream(spark, table, path, maxFilesPerTrigger=per_batch))
         else:
@@ -61,4 +61,5 @@ def _deal(
         spread = rows.repartition(spark.sparkContext.defaultParallelism)
         dealt = spread.withColumn("delivery", F.monotonically_increasing_id() % MIN_BATCHES)
         write_table(dealt, f"{landing}/waiting", partition_by=["delivery"])
+        mark_complete(spark, f"{landing}/waiting")
     Folder(spark, f"{landing}/landed").create()

@@ -16,9 +16,10 @@ from factmill.operators.documents import (
     unusable_filings,
 )
 from factmill.operators.rules import anchor_sentences, pair_years
+from factmill.operators.skew import salted_join
 from factmill.settings import DEFAULT_YEAR, Chunking
 from factmill.sources.schemas import COMPANY_YEAR
-from factmill.streaming.job import StreamJob
+from factmill.streaming.job import DEFAULT_SHARDS, StreamJob, cached
 
 
 class FilingChunks(StreamJob):
@@ -117,22 +118,30 @@ class RequestFulfilment(StreamJob):
     """Matches run requests to filings as both arrive. A request waits for up to ``patience``.
 
     Only the earliest filing of a company and year can serve a request, so that is all the state
-    kept of filings. Requests wait in a table, where a join can split a company that has very
-    many. An outcome is provisional: a filing that is delivered late revises it.
+    kept of filings. Requests wait in a table that is sharded by company and year, and a batch reads
+    only the shards that it touches. An outcome is provisional: a late filing revises it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, patience: timedelta = timedelta(days=7)
+        self,
+        spark: SparkSession,
+        path: str,
+        patience: timedelta = timedelta(days=7),
+        n_shards: int = DEFAULT_SHARDS,
     ) -> None:
         super().__init__(spark, path)
         self._patience_micros = patience // timedelta(microseconds=1)
+        shard = self._shard_by(COMPANY_YEAR, n_shards)
         self._requests = self._table(
-            "requests", "request_id long, entity string, doc_year int, requested_at timestamp"
+            "requests",
+            "request_id long, entity string, doc_year int, requested_at timestamp",
+            shard=shard,
         )
         self._earliest = self._table(
             "earliest_filings",
             "entity string, doc_year int, doc_id long, landed_at timestamp",
             COMPANY_YEAR,
+            shard,
         )
         self._outcomes = self._table(
             "outcomes",
@@ -158,11 +167,11 @@ class RequestFulfilment(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_request = F.col("request_id").isNotNull()
-        self._earliest.commit(batch.where(~is_request), batch_id)
-        self._requests.commit(batch.where(is_request), batch_id)
-        revived = self._requests.rows(range(batch_id)).join(
-            self._earliest.rows([batch_id]), COMPANY_YEAR, "left_semi"
-        )
+        with cached(batch):
+            self._earliest.commit(batch.where(~is_request), batch_id)
+            self._requests.commit(batch.where(is_request), batch_id)
+        changed = self._earliest.rows([batch_id]).select(*COMPANY_YEAR)
+        revived = self._requests.rows(range(batch_id), among=changed)
         undecided = self._requests.rows([batch_id]).unionByName(revived)
         self._outcomes.commit(self._decide(undecided), batch_id)
 
@@ -170,7 +179,8 @@ class RequestFulfilment(StreamJob):
         wait = F.unix_micros("landed_at") - F.unix_micros("requested_at")
         is_served = wait <= self._patience_micros
         status = F.when(wait <= 0, "ready").when(is_served, "waited").otherwise("expired")
-        return requests.join(self._earliest.current(), COMPANY_YEAR, "left").select(
+        earliest = self._earliest.current(among=requests.select(*COMPANY_YEAR).distinct())
+        return salted_join(requests, earliest, COMPANY_YEAR, ["request_id"], "left").select(
             "request_id",
             status.alias("status"),
             F.when(is_served, F.col("doc_id")).alias("doc_id"),

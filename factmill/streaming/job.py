@@ -7,11 +7,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from factmill.sources.storage import read_manifest, write_manifest
 from factmill.sources.versioned import VersionedTable
 
+# Tables that a job looks rows up in have this many shards, unless it is told otherwise.
+DEFAULT_SHARDS = 16
+
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
@@ -58,5 +63,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The maintained table as it stands."""
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/{name}", schema, key)
+    def _table(
+        self, name: str, schema: str, key: Sequence[str] = (), shard: Column | None = None
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/{name}", schema, key, shard=shard)
+
+    def _shard_by(self, columns: Sequence[str], n_shards: int) -> Column:
+        """A row's shard. Their number is fixed by the job's very first start."""
+        fixed = read_manifest(self.spark, self.path).get("shards")
+        if fixed is None:
+            write_manifest(self.spark, self.path, {"shards": n_shards})
+        return F.pmod(F.hash(*columns), F.lit(fixed or n_shards))

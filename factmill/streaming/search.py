@@ -10,7 +10,13 @@ from factmill.operators.index import PassageIndex
 from factmill.operators.similarity import best_passages
 from factmill.operators.terms import TermModel, held_terms
 from factmill.sources.schemas import PASSAGE
-from factmill.sources.storage import is_complete, read_manifest, write_manifest, write_table
+from factmill.sources.storage import (
+    is_complete,
+    mark_complete,
+    read_manifest,
+    write_manifest,
+    write_table,
+)
 from factmill.streaming.job import StreamJob, cached
 
 
@@ -18,7 +24,9 @@ def _frozen_model(passages: DataFrame, path: str) -> TermModel:
     """The term model at ``path``; only the job's very first start fits it."""
     if is_complete(passages.sparkSession, path):
         return TermModel.load(passages.sparkSession, path)
-    return TermModel.fit(passages, path=path)
+    model = TermModel.fit(passages, path=path)
+    mark_complete(passages.sparkSession, path)
+    return model
 
 
 class TermStatistics(StreamJob):

@@ -11,6 +11,7 @@ from factmill.plans.inputs import Inputs
 from factmill.sources.schemas import TABLES
 from factmill.streaming import evaluation, filings, runs, search
 from factmill.streaming.feeding import read_stream
+from factmill.streaming.job import DEFAULT_SHARDS
 from tests.odd_tables import ODD_TABLES
 from tests.support import arrow_table, assert_same_rows, stated, tuples
 
@@ -111,6 +112,38 @@ def test_unusable_rows_are_quarantined_once(recovered, name, key, expected):
     assert tuples(recovered[name].result().rejected.rows(), key) == [(n,) for n in expected]
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "late", "key"),
+    [
+        ("stream_run_accuracy", "verdicts", 327, "49L, 2L"),
+        ("stream_fulfil_requests", "requests", 0, "'7', 2006"),
+    ],
+)
+def test_a_late_row_reads_only_its_own_shard(spark, odd_dir, tmp_path, name, table, late, key):
+    job_class, sources, arguments = STREAMS[name]
+    job = job_class(spark, f"{tmp_path}/job", *arguments(Inputs(spark, odd_dir)))
+
+    def land(number: int, rows: dict) -> None:
+        for source, own in rows.items():
+            (tmp_path / source).mkdir(exist_ok=True)
+            delivery = tmp_path / source / f"{number}.parquet"
+            pq.write_table(arrow_table(TABLES[source], own), delivery)
+        streams = (read_stream(spark, source, f"{tmp_path}/{source}") for source in sources)
+        job.start(*streams).awaitTermination()
+
+    rows = {source: list(ODD_TABLES[source]) for source in sources}
+    late_row = rows[sources[-1]].pop(late)
+    land(0, rows)
+    own_shard = f"shard={spark.sql(f'SELECT pmod(hash({key}), {DEFAULT_SHARDS})').first()[0]}"
+    stored = tmp_path.glob(f"job/{table}/**/*.parquet")
+    others = [file for file in stored if own_shard not in file.parts]
+    for file in others:
+        file.write_text("corrupted for the test, so that reading it fails")
+    land(1, {sources[-1]: [late_row]})
+    assert others
+    assert_same_rows(job.result(), stated(odd_dir, name))
+
+
 def test_catching_up_with_a_file_twice_counts_it_once(spark, odd_dir, tmp_path):
     first = runs.stream_first_filings(spark, odd_dir, str(tmp_path)).toArrow()
     assert_same_rows(runs.stream_first_filings(spark, odd_dir, str(tmp_path)), first)
