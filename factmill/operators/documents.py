@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from factmill.functions import filings as filing
 from factmill.functions.text import heading_pieces, is_blank
+from factmill.operators.sizing import broadcast_if_small
 from factmill.sources.schemas import COMPANY_YEAR, SECTIONS
+from factmill.sources.storage import materialize
 from factmill.sources.versioned import VersionedTable
 
+# What an id takes in a broadcast hash table.
+_ID_BYTES = 32
+
 
 def identify(filings: DataFrame) -> DataFrame:
     """Add ``entity``, ``doc_year`` (null if unreadable) and ``split_ord``. Reads no section."""
@@ -54,7 +59,23 @@ def first_filings(filings: DataFrame) -> DataFrame:
     The choice is made on the narrow columns, so the texts of a company that files very often
     never meet in one task.
     """
-    return filings.join(filing_register(filings).select("doc_id"), "doc_id", "left_semi")
+    return _only(filings, filing_register(filings))
+
+
+def _only(filings: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The filings whose ``doc_id`` is chosen.
+
+    Their texts stay where they are if either the chosen ids or the others fit a broadcast.
+    """
+    marks = chosen.select("doc_id", F.lit(True).alias("is_chosen"))
+    marked = materialize(filings.select("doc_id").join(marks, "doc_id", "left"), "chosen-filings")
+    n_chosen, n_others = marked.agg(F.count("is_chosen"), F.count_if(F.isnull("is_chosen"))).first()
+    if n_chosen <= n_others:
+        ids, how = marked.where("is_chosen"), "left_semi"
+    else:
+        ids, how = marked.where(F.isnull("is_chosen")), "left_anti"
+    size = min(n_chosen, n_others) * _ID_BYTES
+    return filings.join(broadcast_if_small(ids.select("doc_id"), size), "doc_id", how)
 
 
 def first_documents(filings: DataFrame) -> DataFrame:
@@ -96,16 +117,21 @@ def section_coverage(filings: DataFrame) -> DataFrame:
     )
 
 
+def is_of_companies(ciks: Collection[str] | None, cik: str = "cik") -> Column:
+    """Whether a row belongs to these companies, however their ids are padded; all do for None."""
+    return F.lit(True) if ciks is None else filing.entity(cik).isin({c.lstrip("0") for c in ciks})
+
+
 def of_companies(passages: DataFrame, ciks: Collection[str] | None) -> DataFrame:
-    """The passages of these companies, however their ids are padded; all of them for None.
+    """The passages of these companies, or all of them for None.
 
     A company without any passage is an error, since it is most likely a mistyped id.
     """
     if ciks is None:
         return passages
-    wanted = {cik.lstrip("0") for cik in ciks}
-    chosen = passages.where(filing.entity().isin(wanted))
-    missing = wanted.difference(chosen.agg(F.collect_set(filing.entity())).first()[0])
+    chosen = passages.where(is_of_companies(ciks))
+    found = chosen.agg(F.collect_set(filing.entity())).first()[0]
+    missing = {cik.lstrip("0") for cik in ciks}.difference(found)
     if missing:
         raise LookupError(f"no usable filing of {', '.join(sorted(missing))}")
     return chosen
@@ -136,20 +162,25 @@ class DocumentStore:
     """Assembled documents, one per company and year. A stored document is never replaced."""
 
     _SCHEMA = (
-        "entity string, doc_year int, doc_id long, company string, file_name string, text string"
+        "entity string, doc_year int, doc_id long, company string, file_name string, text string, "
+        "load_no int"
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path, self._SCHEMA, partition_by=["doc_year"])
 
-    def load(self, filings: DataFrame) -> None:
-        """Add the documents that are missing. Filings of stored ones are not assembled again."""
-        stored = self._table.rows().select(*COMPANY_YEAR)
+    def load(self, filings: DataFrame, load_no: int | None = None) -> None:
+        """Add the documents that are missing. Filings of stored ones are not assembled again.
+
+        Unless it is given, ``load_no`` follows that of the last load that added any.
+        """
+        stored = self._table.rows()
+        if load_no is None:
+            load_no = 1 + (stored.agg(F.max("load_no")).first()[0] or 0)
         missing = filing_register(filings).join(stored, COMPANY_YEAR, "left_anti")
-        added = assemble(filings.join(missing.select("doc_id"), "doc_id", "left_semi"))
-        self._table.commit(added.where(F.col("problem").isNull()))
+        added = assemble(_only(filings, missing)).where(F.col("problem").isNull())
+        self._table.commit(added.withColumn("load_no", F.lit(load_no)))
 
     def documents(self) -> DataFrame:
         """The stored documents, with the ``load_no``, from 1, that added each."""
-        load_no = (F.col("version") + 1).cast("int")
-        return self._table.history().withColumn("load_no", load_no).drop("version")
+        return self._table.rows()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.operators.index import IndexNotBuilt, PassageIndex
-from factmill.operators.sizing import partition_by
+from factmill.operators.sizing import partition_by, union
 from factmill.operators.terms import TermModel, count_terms, explode_terms, term_statistics
 from factmill.sources.schemas import PASSAGE
 from factmill.sources.versioned import VersionedTable
@@ -36,12 +36,16 @@ class LiveIndex:
     def deliver(self, passages: DataFrame) -> None:
         """Add passages, replacing stored ones of the same key. No other text is read."""
         added = count_terms(passages.select(*PASSAGE, "year", "text"))
-        self._entries.commit(self._retractions(passages).unionByName(added, True))
+        self._entries.commit(union(added, self._retractions(passages)))
 
     def withdraw(self, keys: DataFrame) -> None:
         """Remove the passages with these keys; unknown keys are ignored."""
         self._entries.commit(self._retractions(keys))
 
+    def keys(self) -> DataFrame:
+        """The key and the ``year`` of every passage that has been delivered and not withdrawn."""
+        return self._live().select(*PASSAGE, "year")
+
     def refresh(self) -> None:
         """Bring term statistics and norms up to date. Readers see the changes from here on."""
         latest = max(self._entries.versions(), default=None)

@@ -13,23 +13,18 @@ from factmill.plans.inputs import Inputs
 from factmill.settings import RunSettings
 from factmill.sources.storage import materialize, output_root
 
-# What ``upsert_fact_table`` merges, in this order. The third comes late and the last is a repeat.
-DELIVERIES = (
-    "doc_year BETWEEN 2005 AND 2008",
-    "doc_year > 2008",
-    "doc_year < 2005",
-    "doc_year BETWEEN 2005 AND 2008",
-)
-
 
 def upsert_fact_table(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
-    deliveries: Sequence[str] = DELIVERIES,
+    deliveries: Sequence[str] = ("true",),
 ) -> DataFrame:
-    """Merge the rules' figures into the table ``facts``, one delivery per SQL condition."""
+    """Merge the rules' figures into the table ``facts``, where those of newer reports win.
+
+    They are merged in one delivery for each SQL condition, by default all at once.
+    """
     table = history.FactTable(spark, f"{output_root(spark, output_dir)}/facts")
     extracted = Inputs(spark, data_dir, settings).rule_extractions()
     figures = materialize(extracted.select(*table.columns), "figures")

@@ -54,20 +54,19 @@ def update_index_incrementally(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    pivot_year: int = 2008,
-    keep_from_year: int = 2003,
+    deliver_from_year: int = 0,
+    keep_from_year: int = 0,
 ) -> DataFrame:
     """Roll a ``live_index`` forward, and return the term count and norm of what it then holds.
 
-    It is built from the years up to ``pivot_year``. Then that year is delivered again together
-    with all later ones, and the years before ``keep_from_year`` are withdrawn.
+    The passages from ``deliver_from_year`` on are added, or replace their stored versions. Those
+    before ``keep_from_year`` are withdrawn. By default all are delivered and all are kept.
     """
     passages, year = Inputs(spark, data_dir).passages(), F.col("year")
     index = LiveIndex(spark, f"{output_root(spark, output_dir)}/live_index")
-    index.deliver(passages.where(year <= pivot_year))
-    index.refresh()
-    index.deliver(passages.where(year >= pivot_year))
-    index.withdraw(passages.where(year < keep_from_year))
+    index.deliver(passages.where(year >= deliver_from_year) if deliver_from_year else passages)
+    if keep_from_year:
+        index.withdraw(index.keys().where(year < keep_from_year))
     index.refresh()
     return index.norms()
 

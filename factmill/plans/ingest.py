@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from factmill.sources.json_files import read_filing_lines, read_truth_files
 from factmill.sources.schemas import COMPANY_YEAR, PASSAGE
 from factmill.sources.storage import output_root, write_table
 
-# What ``materialize_documents`` loads: the filings landed before each time; None stands for all.
-LOAD_CUTOFFS = (datetime(2025, 2, 15, tzinfo=UTC), None)
 SWEPT_CHUNKINGS = (
     Chunking(500, 50),
     Chunking(1000, 100),
@@ -30,15 +28,16 @@ SWEPT_CHUNKINGS = (
 
 
 def ingest_filings(
-    spark: SparkSession, splits: Mapping[str, str], output_dir: str | None = None
+    spark: SparkSession, splits: Mapping[str, str], output_dir: str | None = None, first_id: int = 0
 ) -> DataFrame:
     """Unite JSON Lines splits into the table ``filings.parquet``, which the other jobs read.
 
-    Lines that cannot be read go to ``broken_lines``. Returns each stored filing's identity, with
-    the number and the total length of its sections.
+    Lines without an id are numbered in reading order, from ``first_id`` at the least. Lines that
+    cannot be read go to ``broken_lines``. Returns each stored filing's identity, with the number
+    and the total length of its sections.
     """
     root = output_root(spark, output_dir)
-    lines = read_filing_lines(spark, splits)
+    lines = read_filing_lines(spark, splits, first_id)
     is_broken = F.col("broken_line").isNotNull()
     filings, _ = together(
         spark,
@@ -53,11 +52,21 @@ def ingest_filings(
 
 
 def ingest_truth_files(
-    spark: SparkSession, truth_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    truth_dir: str,
+    output_dir: str | None = None,
+    doc_ids: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Gather ground-truth JSON files, named by report id, into ``doc_annotations.parquet``."""
-    path = f"{output_root(spark, output_dir)}/doc_annotations.parquet"
-    return write_table(read_truth_files(spark, truth_dir), path)
+    """Gather ground-truth JSON files, named by report id, into ``doc_annotations.parquet``.
+
+    ``doc_ids`` gives the reports of files with other names. Any other file is listed in
+    ``unmatched_truth_files``.
+    """
+    root, files = output_root(spark, output_dir), read_truth_files(spark, truth_dir, doc_ids)
+    unmatched = files.where(F.isnull("doc_id")).select("path", F.lit("no_doc_id").alias("problem"))
+    write_table(unmatched, f"{root}/unmatched_truth_files")
+    matched = files.dropna(subset="doc_id").drop("path")
+    return write_table(matched, f"{root}/doc_annotations.parquet")
 
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +94,19 @@ def materialize_documents(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    cutoffs: Sequence[datetime | None] = LOAD_CUTOFFS,
+    cutoffs: Sequence[datetime | None] | None = None,
 ) -> DataFrame:
-    """Bring the store ``documents`` up to date with one load per cutoff, and return it."""
+    """Add the missing documents to the store ``documents``, and return it.
+
+    With ``cutoffs``, load n sees the filings that landed before the nth of them, or all for None.
+    """
     store = documents.DocumentStore(spark, f"{output_root(spark, output_dir)}/documents")
     filings = Inputs(spark, data_dir).filings()
-    for cutoff in cutoffs:
-        store.load(filings if cutoff is None else filings.where(F.col("landed_at") < cutoff))
+    if cutoffs is None:
+        store.load(filings)
+    for load_no, cutoff in enumerate(cutoffs or (), 1):
+        seen = filings if cutoff is None else filings.where(F.col("landed_at") < cutoff)
+        store.load(seen, load_no)
     return store.documents()
 
 

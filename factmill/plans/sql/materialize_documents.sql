@@ -1,11 +1,8 @@
 -- uses: assemble_documents
 WITH chosen AS (
-    SELECT load_no, first(doc_id ORDER BY split_ord, doc_id) AS doc_id
-    FROM filing_identities, (VALUES (1), (2)) AS loads (load_no)
-    WHERE load_no = 2 OR landed_at < TIMESTAMPTZ '2025-02-15 00:00:00+00'
-    GROUP BY load_no, entity, doc_year
+    SELECT first(doc_id ORDER BY split_ord, doc_id) AS doc_id
+    FROM filing_identities GROUP BY entity, doc_year
 )
-SELECT entity, doc_year, doc_id, company, file_name, text, load_no
+SELECT entity, doc_year, doc_id, company, file_name, text, 1 AS load_no
 FROM chosen JOIN assemble_documents USING (doc_id)
 WHERE problem IS NULL
-QUALIFY load_no = min(load_no) OVER (PARTITION BY entity, doc_year)

@@ -6,12 +6,14 @@ import pytest
 from factmill.plans.evaluation import load_ground_truth
 from factmill.plans.ingest import (
     assemble_documents,
+    build_chunk_table,
     ingest_filings,
     ingest_truth_files,
     materialize_documents,
 )
 from factmill.sources.storage import scratch_dir, shared_root
 from factmill.sources.versioned import VersionedTable
+from tests.odd_tables import at
 from tests.support import assert_same_rows, frame, tuples
 
 SCHEMA = "name string, age int"
@@ -45,24 +47,61 @@ def test_truth_files_become_the_annotations_table(spark, tmp_path):
     (tmp_path / "truth").mkdir()
     (tmp_path / "truth" / "12-first.json").write_text(body)
     (tmp_path / "truth" / "notes.json").write_text("{}")
-    ingest_truth_files(spark, f"{tmp_path}/truth", f"{tmp_path}/tables")
+    (tmp_path / "truth" / "by hand.txt").write_text(body.replace("-91", "8"))
+    ingest_truth_files(spark, f"{tmp_path}/truth", f"{tmp_path}/tables", {"by hand.txt": 13})
+    assert tuples(spark.read.parquet(f"{tmp_path}/tables/unmatched_truth_files")) == [
+        (f"file:{tmp_path}/truth/notes.json", "no_doc_id")
+    ]
     assert tuples(load_ground_truth(spark, f"{tmp_path}/tables").drop("file_id")) == [
         (12, 2002, "gap", "number", -91.0, None, "2,5"),
         (12, 2002, "names", "labels", None, "É|b", ""),
+        (13, 2002, "gap", "number", 8.0, None, "2,5"),
+        (13, 2002, "names", "labels", None, "É|b", ""),
     ]
 
 
-def test_loading_documents_again_adds_nothing(spark, odd_dir, tmp_path):
-    first = materialize_documents(spark, odd_dir, str(tmp_path)).toArrow()
-    assert_same_rows(materialize_documents(spark, odd_dir, str(tmp_path)), first)
+def test_lines_without_ids_are_numbered_in_reading_order(spark, tmp_path):
+    def write(name: str, texts: list[str], **more) -> None:
+        lines = (json.dumps({"cik": "7", "year": "2006", "section_1": t, **more}) for t in texts)
+        (tmp_path / name).write_text("\n".join(lines))
+
+    texts = ["first", "first", *(f"text {n}" for n in range(300))]
+    (tmp_path / "train").mkdir()
+    write("train/a.jsonl", texts[:5])
+    write("train/b.jsonl", texts[5:290])
+    write("test.jsonl", texts[290:])
+    write("more.jsonl", ["numbered"], doc_id=40)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    splits = {name: f"{tmp_path}/{name}.jsonl" for name in ("test", "more")}
+    ingest_filings(session, splits | {"train": f"{tmp_path}/train"}, f"{tmp_path}/tables")
+
+    stored = spark.read.parquet(f"{tmp_path}/tables/filings.parquet")
+    assert tuples(stored, "doc_id", "section_1") == list(enumerate(["numbered", *texts], 40))
+    chunks = build_chunk_table(spark, f"{tmp_path}/tables")
+    assert tuples(chunks, "doc_id", "text") == [(41, "SECTION_1\nfirst")]
+
+
+def test_stopped_and_repeated_loads_give_the_rows_of_a_clean_run(spark, odd_dir, tmp_path):
+    cutoffs = [at(14), None]
+    materialize_documents(spark, odd_dir, str(tmp_path), cutoffs[:1])
+    for _ in range(2):
+        stored = materialize_documents(spark, odd_dir, str(tmp_path), cutoffs)
+        loads = [(1, 1), (3, 1), (7, 1), (11, 1), (12, 1), (14, 2)]
+        assert tuples(stored, "doc_id", "load_no") == loads
+
+
+def test_commits_count_where_spark_writes_no_success_markers(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    assert materialize_documents(session, odd_dir, str(tmp_path)).count() == 6
+    assert not list(tmp_path.rglob("_SUCCESS"))
 
 
 def test_repeated_and_unfinished_commits_count_for_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["name"])
     assert tuples(table.current()) == []
-    unfinished = frame(spark, SCHEMA, [("lost", 0)]).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{tmp_path}/version=0/attempt=000000")
+    frame(spark, SCHEMA, [("lost", 0)]).write.parquet(f"{tmp_path}/version=0/attempt=000000")
     assert table.versions() == []
 
     table.commit(frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
