@@ -2,7 +2,8 @@
 
 A call costs money and time, and Spark repeats whatever it has not stored. So replies are
 committed to a table as they come in, everything else reads them from there, and a task that is in
-the table is never sent again.
+the table is never sent again. The table remembers how its tasks were asked, and refuses a run that
+would ask them otherwise.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql.types import StructType
 from factmill.functions.values import CODE_FENCE
 from factmill.operators import replies
 from factmill.operators.retrieval import TOPIC
-from factmill.operators.tasks import with_prompts
+from factmill.operators.sizing import broadcast_if_small
+from factmill.operators.tasks import WORDING, with_prompts
 from factmill.settings import CallPolicy
 from factmill.sources.schemas import TASK
-from factmill.sources.storage import materialize
+from factmill.sources.storage import Folder, read_manifest, scratch_dir, write_manifest
 from factmill.sources.versioned import VersionedTable
 
 # Takes a request (the task, ``system_msg``, ``prompt`` and ``attempt``) and returns the raw reply.
@@ -42,9 +44,11 @@ _CALLS = (
 class Model:
     """A language model. ``connect`` runs once in each Spark task and returns its client.
 
-    ``task_data`` may hold further columns, keyed by task, for the client to find in its requests.
+    Stored replies are reused only under the same ``name``. ``task_data`` may hold further columns,
+    keyed by task, for the client to find in its requests.
     """
 
+    name: str
     connect: Callable[[], Client]
     task_data: DataFrame | None = None
 
@@ -61,6 +65,15 @@ class ModelUnusable(Exception):
     """No call can succeed, as with a wrong key. Stops the job, so that no task is used up."""
 
 
+class StaleReplies(Exception):
+    """The stored replies answer other prompts than this run's, or come from another model."""
+
+
+def digest(rows: DataFrame) -> str:
+    """A fingerprint of a table that does not depend on the order of its rows."""
+    return str(rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()[0])
+
+
 def extract_by_model(
     tasks: DataFrame,
     contexts: DataFrame,
@@ -68,42 +81,65 @@ def extract_by_model(
     model: Model,
     path: str,
     policy: CallPolicy = CallPolicy(),
+    context_recipe: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add to each task its ``attempts``, parsed answer, ``tag``, context ``ids`` and ``error``.
 
     Replies are kept at ``path``; if it has them all, ``contexts`` is not even computed. A task
-    whose attempts all fail gets an error and stops nothing.
+    whose attempts all fail gets an error and stops nothing. ``context_recipe`` names all that the
+    contexts depend on. If it, the model or the wording has changed, this raises ``StaleReplies``.
     """
     calls = VersionedTable(tasks.sparkSession, path, _CALLS)
+    next_version = max(calls.versions(), default=-1) + 1
+    recipe = {"model": model.name, "wording": digest(variables.select(*WORDING))}
+    _claim(calls, recipe | dict(context_recipe or {}), is_empty=next_version == 0)
     pending = tasks.select(*TASK).join(calls.rows(), TASK, "left_anti")
     n_commits = math.ceil(pending.count() / policy.tasks_per_commit)
     if model.task_data is not None:
         pending = pending.join(model.task_data, TASK, "left")
     contexts = contexts.select(*TOPIC, "ids", "context")
-    for sides in zip(_instalments(contexts, n_commits), _instalments(pending, n_commits)):
+    instalments = zip(_instalments(contexts, n_commits), _instalments(pending, n_commits))
+    for version, sides in enumerate(instalments, next_version):
         # A context is shuffled once, and becomes its several prompts only where they are sent.
         texts, open_tasks = (side.repartition(policy.max_in_flight, *TOPIC) for side in sides)
         asked = texts.join(open_tasks.hint("merge"), TOPIC)
-        calls.commit(call_model(with_prompts(asked, variables), model.connect, policy))
+        calls.commit(call_model(with_prompts(asked, variables), model.connect, policy), version)
 
     status = F.col("status")
     error = F.when(status == "failed", replies.RETRIES_EXHAUSTED).when(status != "ok", status)
     return (
         replies.parse(calls.rows())
         .join(tasks, TASK)
-        .join(variables.select("variable", "tag"), "variable")
+        .join(broadcast_if_small(variables.select("variable", "tag")), "variable")
         .withColumn("error", error)
         .select(*tasks.columns, "attempts", *replies.ANSWER, "tag", "ids", "error")
     )
 
 
-def _instalments(rows: DataFrame, count: int) -> list[DataFrame]:
+def _claim(calls: VersionedTable, recipe: Mapping[str, str], is_empty: bool) -> None:
+    """Keep the ``recipe`` of a new table of replies, or check it against that of a filled one."""
+    if is_empty:
+        write_manifest(calls.spark, f"{calls.path}_recipe", recipe)
+    stored = read_manifest(calls.spark, f"{calls.path}_recipe")
+    changed = sorted({name for name, _ in recipe.items() ^ stored.items()})
+    if changed:
+        raise StaleReplies(
+            f"{', '.join(changed)} changed since the replies in {calls.path} were stored; "
+            "use another output folder"
+        )
+
+
+def _instalments(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """``rows`` in ``count`` parts of about equal size, each of which is read without the rest."""
     if count <= 1:
-        return [rows] * count
+        yield from [rows] * count
+        return
+    spark, path = rows.sparkSession, f"{scratch_dir(rows.sparkSession, 'instalments')}/rows"
     numbered = rows.withColumn("instalment", F.pmod(F.xxhash64(*TOPIC), F.lit(count)))
-    stored = materialize(numbered.hint("rebalance", "instalment"), "instalments", ["instalment"])
-    return [stored.where(F.col("instalment") == n).drop("instalment") for n in range(count)]
+    numbered.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(path)
+    for part in (f"{path}/instalment={number}" for number in range(count)):
+        exists = Folder(spark, part).exists()
+        yield spark.read.schema(rows.schema).parquet(part) if exists else rows.limit(0)
 
 
 def call_model(prompts: DataFrame, connect: Callable[[], Client], policy: CallPolicy) -> DataFrame:

@@ -18,6 +18,8 @@ from factmill.sources.schemas import TASK
 DEFAULT_SYSTEM_MESSAGE = "Return raw JSON only."
 # The last observation year that gets a variable's early hint.
 LAST_EARLY_YEAR = 2008
+# The columns of a variable that its prompts are made of.
+WORDING = ["variable", "system_msg", "template", "hint_early", "hint_late"]
 
 
 def active_variables(specs: DataFrame, queries: DataFrame) -> DataFrame:
@@ -32,6 +34,16 @@ def for_each_year(topics: DataFrame, years: Collection[int] | None = None) -> Da
     return tasks if years is None else tasks.where(F.col("obs_year").isin(list(years)))
 
 
+def require_covered(passages: DataFrame, years: Collection[int] | None) -> None:
+    """Raise if no report of ``passages`` covers one of the ``years``, as for a mistyped one."""
+    if years is None:
+        return
+    own_years = passages.agg(F.collect_set("year")).first()[0]
+    covered = {year - back for year in own_years for back in range(OBSERVATION_YEARS)}
+    if unknown := sorted(set(years) - covered):
+        raise LookupError(f"no chosen report covers {', '.join(map(str, unknown))}")
+
+
 def planned_tasks(
     passages: DataFrame, variables: DataFrame, years: Collection[int] | None = None
 ) -> DataFrame:
@@ -55,8 +67,7 @@ def with_prompts(tasks: DataFrame, specs: DataFrame) -> DataFrame:
     prompt = F.col("template")
     for placeholder, filling in fillings.items():
         prompt = F.replace(prompt, F.lit(placeholder), filling)
-    wording = specs.select("variable", "system_msg", "template", "hint_early", "hint_late")
-    return tasks.join(wording, "variable").select(
+    return tasks.join(broadcast_if_small(specs.select(*WORDING)), "variable").select(
         *tasks.drop("context").columns,
         F.coalesce("system_msg", F.lit(DEFAULT_SYSTEM_MESSAGE)).alias("system_msg"),
         prompt.alias("prompt"),

@@ -7,11 +7,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from factmill.catalog import JOBS
 from factmill.operators.sizing import BROADCAST_LIMIT_SETTING
 from factmill.session import build_session
 from tests.odd_tables import ODD_TABLES
-from tests.support import write_tables
+from tests.support import run_job, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +41,8 @@ def cramped_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", 4)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -74,7 +75,7 @@ def job_results(request) -> Iterator[dict[tuple[str, str], Future]]:
     """
 
     def run(job: str, session: SparkSession, data_dir: str):
-        return JOBS[job](session, data_dir).toArrow()
+        return run_job(job, session, data_dir).toArrow()
 
     fixture, pool, results = request.getfixturevalue, ThreadPoolExecutor(4), {}
     for item in filter(_compares_a_job, request.session.items):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factmill import definitions
+from factmill.catalog import JOBS
+from factmill.plans.extraction import REPLAY
 from factmill.sources.schemas import TABLES
 
 
@@ -38,6 +41,12 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping | Sequence]
     return str(folder)
 
 
+def run_job(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    """A job with its default settings. One that needs a model gets the logged replies."""
+    needs_model = "model" in inspect.signature(JOBS[name]).parameters
+    return JOBS[name](spark, data_dir, **({"model": REPLAY} if needs_model else {}))
+
+
 def read_records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

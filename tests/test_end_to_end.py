@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from factmill.catalog import JOBS
 from factmill.operators.documents import of_companies
 from factmill.operators.inference import Model
 from factmill.plans import end_to_end
@@ -73,11 +74,13 @@ def test_json_reports_keep_types_and_nulls(run):
     assert latest["extractions"]["reserve"]["source_text"] == f"{RESERVE}item 7 of it"
     assert latest["extractions"]["divisions"]["value"][-1] == "air cargo"
     assert latest["extractions"]["closing"]["value"] is None
+    assert latest["comparisons"]["divisions"]["common"] == ["air cargo", "marine freight leasing"]
     assert latest["comparisons"]["reserve"] == {
         "match": True,
         "extracted": 1204,
         "ground_truth": 1200,
         "measure": pytest.approx(4 / 1200),
+        "common": None,
         "error": None,
     }
 
@@ -96,24 +99,38 @@ def test_truth_changes_no_extracted_value(spark, run, tmp_path):
     assert_same_rows(result.select(EXTRACTED), run[1][0].select(EXTRACTED))
 
 
-def test_a_run_by_model_takes_its_model_and_settings(spark, odd_dir):
+def test_a_run_by_model_takes_its_model_and_settings(spark, odd_dir, tmp_path):
     def reader(request):
         return '{"value": 1300}' if "$1,204 million" in request["prompt"] else "{}"
 
     settings = RunSettings(years=(2006,), bounds=MatchBounds(tolerance=0.1))
+    model = Model("reader", lambda: reader)
     result = end_to_end.extract_and_score_by_model(
-        spark, odd_dir, settings=settings, companies=["007"], model=Model(lambda: reader)
+        spark, odd_dir, str(tmp_path), settings, companies=["007"], model=model
     )
+    assert tuples(spark.read.parquet(f"{tmp_path}/documents"), "doc_id") == [(2,), (3,)]
     assert tuples(result.select("entity", "obs_year").distinct()) == [("7", 2006)]
     assert tuples(result.where("is_match"), "doc_id", "variable") == [(2, "reserve")]
 
 
-def test_a_run_by_model_refuses_to_start_without_one(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(
+    "job",
+    ["extract_and_score_by_model", "extract_variables_by_model", "extract_with_model_fallback"],
+)
+def test_a_run_by_model_refuses_to_start_without_one(spark, odd_dir, tmp_path, job):
     with pytest.raises(ValueError, match="needs a model"):
-        end_to_end.extract_and_score_by_model(spark, odd_dir, str(tmp_path), model=None)
+        JOBS[job](spark, odd_dir, str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
+def test_a_year_that_no_chosen_report_covers_leaves_the_reports_alone(spark, odd_dir, run):
+    folder, settings = run[0], RunSettings(years=(1990, 2006, 2009))
+    before = json_lines(folder / "summary_json")
+    with pytest.raises(LookupError, match="covers 1990, 2009$"):
+        end_to_end.extract_and_score_by_rule(spark, odd_dir, str(folder), settings, companies=["7"])
+    assert json_lines(folder / "summary_json") == before
+
+
 def test_an_unknown_company_is_an_error(spark):
     with pytest.raises(LookupError, match="of 404$"):
         of_companies(frame(spark, "passages", ODD_TABLES["passages"]), ["07", "404"])

@@ -16,16 +16,18 @@ from factmill.operators.inference import (
     Model,
     ModelUnusable,
     RateLimited,
+    StaleReplies,
     call_model,
     extract_by_model,
 )
 from factmill.operators.models import API_KEY_VARIABLE, hosted_model
 from factmill.operators.tasks import for_each_year
 from factmill.plans.extraction import extract_variables_by_model, infer_with_hosted_model
-from factmill.settings import CallPolicy, RunSettings
+from factmill.settings import CallPolicy, Retrieval, RunSettings
 from factmill.sources.schemas import TASK
-from tests.odd_tables import REPLY_TEXTS, VARIABLE_SPECS
-from tests.support import frame, tuples
+from factmill.sources.storage import COMPLETE_MARKER, Folder
+from tests.odd_tables import ODD_TABLES, REPLY_TEXTS, VARIABLE_QUERIES, VARIABLE_SPECS
+from tests.support import frame, tuples, write_tables
 
 URL = "https://models.invalid/chat"
 REQUEST = {"system_msg": "Be brief.", "prompt": "How much?"}
@@ -52,7 +54,7 @@ def recording(log: Path, client) -> Model:
         (log / uuid.uuid4().hex).write_text(json.dumps(call))
         return reply
 
-    return Model(lambda: record)
+    return Model("made-up", lambda: record)
 
 
 def calls_in(log: Path) -> list[dict]:
@@ -70,7 +72,7 @@ def test_failures_are_retried_and_stop_nothing(spark, tmp_path):
         }
         return script[request["obs_year"]][request["attempt"] - 1]
 
-    extracted = extract(spark, Model(lambda: client), tmp_path, n_documents=1)
+    extracted = extract(spark, Model("made-up", lambda: client), tmp_path, n_documents=1)
     assert tuples(extracted, "obs_year", "attempts", "tag", "ids", "error", "value_num") == [
         (2002, 1, "warranty", "4", None, 1.0),
         (2003, 3, "warranty", "4", None, 3.0),
@@ -84,7 +86,7 @@ def test_a_restart_sends_no_stored_task_again(spark, tmp_path):
     store = tmp_path / "calls"
 
     def stop_after_first_commit(request):
-        if any(store.glob("*/*/_SUCCESS")):
+        if any(store.glob(f"*/*/{COMPLETE_MARKER}")):
             raise ModelUnusable("the key was revoked")
         return '{"value": 1}'
 
@@ -99,6 +101,39 @@ def test_a_restart_sends_no_stored_task_again(spark, tmp_path):
     assert 0 < first < 60 and first + second == 60 and third == 0
 
 
+def test_stored_replies_are_refused_once_their_prompts_or_model_change(spark, odd_dir, tmp_path):
+    def run(tables=None, name="first", settings=RunSettings()):
+        data_dir = write_tables(tmp_path / "tables", ODD_TABLES | tables) if tables else odd_dir
+        model = Model(name, lambda: lambda request: "{}")
+        return extract_variables_by_model(spark, data_dir, f"{tmp_path}/out", settings, model)
+
+    n_tasks = run().count()
+    reworded = [VARIABLE_SPECS[0] | {"template": "How much?"}, *VARIABLE_SPECS[1:]]
+    changes = {
+        "model": {"name": "second"},
+        "retrieval": {"settings": RunSettings(retrieval=Retrieval(top_k=1))},
+        "wording": {"tables": {"variable_specs": reworded}},
+        "queries": {"tables": {"variable_queries": VARIABLE_QUERIES[1:]}},
+    }
+    for what, change in changes.items():
+        with pytest.raises(StaleReplies, match=f"^{what} changed"):
+            run(**change)
+    assert run({"variable_queries": VARIABLE_QUERIES[::-1]}).count() == n_tasks
+
+
+def test_a_commit_does_not_list_the_earlier_ones(spark, tmp_path, monkeypatch):
+    listed, glob = [], Folder.glob
+
+    def counting(folder, pattern):
+        listed.extend(found := glob(folder, pattern))
+        return found
+
+    monkeypatch.setattr(Folder, "glob", counting)
+    model = Model("made-up", lambda: lambda request: "{}")
+    assert extract(spark, model, tmp_path, n_documents=6, tasks_per_commit=5).count() == 30
+    assert sum(str(tmp_path) in path for path in listed) == len(list(tmp_path.iterdir())) == 6
+
+
 @pytest.mark.parametrize("limit", [2, 3])
 def test_calls_in_flight_are_bounded_and_use_their_allowance(spark, odd_dir, tmp_path, limit):
     def slow(request):
@@ -174,4 +209,4 @@ def test_hosted_model_tells_failures_apart(monkeypatch, status, raised):
 def test_a_hosted_run_without_a_key_stops_and_stores_nothing(spark, odd_dir, tmp_path):
     with pytest.raises(PythonException, match=API_KEY_VARIABLE):
         infer_with_hosted_model(spark, odd_dir, str(tmp_path), URL, "reader")
-    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert not list(tmp_path.rglob(COMPLETE_MARKER))
