@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.functions.text import tokens
-from factmill.operators.sizing import ROW_BYTES, broadcast_if_small
+from factmill.operators.sizing import ROW_BYTES
+from factmill.operators.skew import look_up
 from factmill.operators.terms import TermModel, postings, with_norm
 from factmill.sources.schemas import PASSAGE
 from factmill.sources.storage import read_manifest, write_manifest, write_table
 
 # Up to this many query terms are handed to the scan of a stored index as a filter.
 _MAX_PUSHED_TERMS = 1000
+# A stored index has one shard of terms for about this many postings.
+SHARD_POSTINGS = 50_000_000
 
 
 class IndexNotBuilt(FileNotFoundError):
@@ -24,12 +27,16 @@ class IndexNotBuilt(FileNotFoundError):
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """``postings`` has one row per passage and term: ``year``, ``tf``, ``weight`` and ``norm``."""
+    """``postings`` has one row per passage and term: ``year``, ``tf``, ``weight`` and ``norm``.
+
+    An index for one use also knows its ``texts``, and a stored one its ``n_shards``.
+    """
 
     model: TermModel
     postings: DataFrame
     buckets: int | None = None
-    is_stored: bool = False
+    texts: DataFrame | None = None
+    n_shards: int = 0
 
     @classmethod
     def fit(cls, passages: DataFrame, buckets: int | None = None) -> PassageIndex:
@@ -42,18 +49,34 @@ class PassageIndex:
     ) -> PassageIndex:
         """Weigh passages with a model that was fitted before, on these passages or others."""
         texts = passages.select(*PASSAGE, "year", "text")
-        return cls(model, model.vectorize(texts, PASSAGE, buckets=buckets).drop("df"), buckets)
+        weighted = model.vectorize(texts, PASSAGE, buckets=buckets).drop("df")
+        return cls(model, weighted, buckets, texts)
 
     @classmethod
-    def build(cls, passages: DataFrame, path: str, buckets: int | None = None) -> PassageIndex:
-        """Store an index at ``path``. Files are sorted by term, so a search skips most pages."""
+    def build(
+        cls,
+        passages: DataFrame,
+        path: str,
+        buckets: int | None = None,
+        shard_postings: int = SHARD_POSTINGS,
+    ) -> PassageIndex:
+        """Store an index at ``path``.
+
+        Each term lies in one shard, and files are sorted by term and year. So a search opens only
+        the shards of its terms, and skips most of their pages.
+        """
         spark = passages.sparkSession
         write_manifest(spark, path, {"complete": False})
         model = TermModel.fit(passages, buckets, f"{path}/terms")
-        by_term = cls.under(model, passages, buckets).postings.sortWithinPartitions("term")
-        stored = write_table(by_term, f"{path}/postings")
-        write_manifest(spark, path, {"complete": True, "buckets": buckets})
-        return cls(model, stored, buckets, is_stored=True)
+        n_shards = 1 + model.n_postings // shard_postings
+        rows, folders = cls.under(model, passages, buckets).postings, []
+        if n_shards > 1:
+            folders = ["shard"]
+            rows = rows.withColumn("shard", _shard(n_shards)).hint("rebalance", "shard")
+        by_term = rows.sortWithinPartitions(*folders, "term", "year")
+        stored = write_table(by_term, f"{path}/postings", folders)
+        write_manifest(spark, path, {"complete": True, "buckets": buckets, "shards": n_shards})
+        return cls(model, stored, buckets, n_shards=n_shards)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PassageIndex:
@@ -62,7 +85,8 @@ class PassageIndex:
         if not manifest.get("complete"):
             raise IndexNotBuilt(f"no search index at {path}; build one before searching")
         model = TermModel.load(spark, f"{path}/terms")
-        return cls(model, spark.read.parquet(f"{path}/postings"), manifest["buckets"], True)
+        stored = spark.read.parquet(f"{path}/postings")
+        return cls(model, stored, manifest["buckets"], n_shards=manifest["shards"])
 
     def vectorize(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """The weighted postings of each ``query_text``. Queries never change the model."""
@@ -71,27 +95,46 @@ class PassageIndex:
     def scores(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """Every positive cosine of a ``query_text`` and a passage; see ``cosine_join``."""
         size = postings_size(queries)
+        return cosine_join(self.relevant(queries, size), self.vectorize(queries, key), size)
+
+    def relevant(self, queries: DataFrame, size: int) -> DataFrame:
+        """At least the postings of the queries' terms. ``size`` is their ``postings_size``."""
         asked = postings(queries.select("query_text"), "query_text", self.buckets).select("term")
-        relevant = self._narrowed(asked) if self.is_stored else self._folded(asked, size)
-        return cosine_join(relevant, self.vectorize(queries, key), size)
+        if self.texts is not None:
+            return self._folded(asked, size)
+        return self._narrowed(asked) if self.n_shards else self.postings
 
     def _narrowed(self, asked: DataFrame) -> DataFrame:
-        """The stored postings, with a filter on the asked terms if the scan can take it."""
+        """The shards of the asked terms, with a filter on these terms if the scan can take it."""
+        stored = self.postings
+        if self.n_shards > 1:
+            shards = asked.agg(F.collect_set(_shard(self.n_shards))).first()[0]
+            stored = stored.where(F.col("shard").isin(shards))
         terms = [row.term for row in asked.take(_MAX_PUSHED_TERMS + 1)]
         if len(terms) > _MAX_PUSHED_TERMS:
-            return self.postings
-        return self.postings.where(F.col("term").isin(sorted(set(terms))))
+            return stored
+        return stored.where(F.col("term").isin(sorted(set(terms))))
 
     def _folded(self, asked: DataFrame, size: int) -> DataFrame:
-        """Terms that nobody asks for matter only to the norm, so a passage's become one row."""
-        marks = broadcast_if_small(asked.distinct().withColumn("asked", F.col("term")), size)
+        """Weigh the passages where they are read.
+
+        Terms that nobody asks for matter only to the norm, so a passage's become one row before
+        the shuffle. Neither the texts nor most of their postings ever move.
+        """
+        marks = asked.distinct().withColumn("asked", F.col("term"))
+        counts = self.model.with_df(postings(self.texts, buckets=self.buckets))
+        weight = F.col("tf") * self.model.idf()
         no_term = F.lit("" if self.buckets is None else -1)
         folded = (
-            self.postings.join(marks, "term", "left")
+            look_up(counts, marks, ["term"], PASSAGE, "left", size)
             .groupBy(*PASSAGE, "year", F.coalesce("asked", no_term).alias("term"))
-            .agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("weight"))
+            .agg(F.sqrt(F.sum(weight * weight)).alias("weight"))
         )
-        return with_norm(folded, PASSAGE)
+        return with_norm(folded, PASSAGE).where(F.col("term") != no_term)
+
+
+def _shard(n_shards: int) -> Column:
+    return F.pmod(F.hash("term"), F.lit(n_shards))
 
 
 def postings_size(queries: DataFrame) -> int:
@@ -107,14 +150,15 @@ def match_terms(
 ) -> DataFrame:
     """Join passages and queries on ``term``. A query that has a ``year`` sees only that year.
 
-    ``size`` bounds the query side, which is broadcast if it fits.
+    ``size`` bounds the query side, which is broadcast if it fits. Otherwise the postings of each
+    term are split by passage.
     """
     if "year" not in query_terms.columns:
         passage_terms = passage_terms.drop("year")
     else:
         passage_terms = passage_terms.withColumnRenamed("year", "passage_year")
         conditions += (F.col("year").isNull() | (F.col("year") == F.col("passage_year")),)
-    matched = passage_terms.join(broadcast_if_small(query_terms, size), "term")
+    matched = look_up(passage_terms, query_terms, ["term"], PASSAGE, size=size)
     for condition in conditions:
         matched = matched.where(condition)
     return matched

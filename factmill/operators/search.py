@@ -11,13 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factmill.functions.measures import rounded
+from factmill.functions.measures import SCORE_DECIMALS, rounded
 from factmill.functions.text import tokens
 from factmill.operators.index import PassageIndex, cosine_join, match_terms, postings_size
 from factmill.operators.ranking import by_score, top_k
 from factmill.operators.similarity import nearest
 from factmill.operators.sizing import ROW_BYTES, broadcast_if_small, measure, partition_by
-from factmill.operators.terms import TermModel, postings, vectors, with_norm
+from factmill.operators.skew import look_up
+from factmill.operators.terms import postings, vectors, with_norm
 from factmill.operators.tiles import Side
 from factmill.settings import DEFAULT_TOP_K
 from factmill.sources.schemas import PASSAGE
@@ -189,39 +190,54 @@ def feedback_search(
     return wanted.best(scores(current))
 
 
-def approximate_search(passages: DataFrame, searches: DataFrame, margin: float = 0.5) -> DataFrame:
-    """Cosine search that weighs only the passages that stand a chance.
+def pruned_search(index: PassageIndex, searches: DataFrame) -> DataFrame:
+    """Cosine search that scores only the passages that can reach a search's last hit.
 
-    The dear part of a cosine is the passage's norm, which needs every one of its terms. Here it
-    is first guessed from the passage's word counts. Only passages whose guessed score reaches
-    ``margin`` times that of a search's last hit get their true norm. A smaller margin misses less.
+    This is MaxScore (Turtle and Flood 1995). Each term's heaviest postings give a ``ceiling`` on
+    what it adds to any score, and a ``floor`` under the last hit's. Terms whose ceilings together
+    stay below the floor, typically all common ones, bring in no passage and are looked up only for
+    the passages that the others bring. The bounds are true ones, so no hit is lost.
     """
     wanted = _Searches.of(searches)
-    model = TermModel.fit(passages)
-    per_occurrence = F.try_divide("weight", "norm") * model.idf()
-    query_terms = model.weigh(postings(wanted.rows, "query_text"), _SEARCH).select(
-        "search_id", "year", "top_k", "term", per_occurrence.alias("gain")
+    size = postings_size(wanted.rows)
+    unit_weight = F.try_divide("weight", "norm")
+    impacts = index.relevant(wanted.rows, size).withColumn("impact", unit_weight)
+    impacts = impacts.where(F.col("impact") > 0).select(*PASSAGE, "year", "term", "impact")
+    if not index.n_shards:
+        impacts = materialize(impacts, "impacts")
+    asked = index.vectorize(wanted.rows, _SEARCH).withColumn("gain", unit_weight)
+    asked = asked.where(F.col("gain") > 0).select("search_id", "year", "top_k", "term", "gain")
+    part = F.col("impact") * F.col("gain")
+
+    heaviest = top_k(impacts, ["term", "year"], [F.desc("impact")], wanted.max_k)
+    parts = F.sort_array(F.collect_list(part), asc=False)
+    whole = Window.partitionBy("search_id")
+    # Scores tie when they are equal once rounded, so the floor gives way by that much.
+    floor = F.coalesce(F.max("last").over(whole), F.lit(0.0)) - 2 * 10.0**-SCORE_DECIMALS
+    bounded = (
+        match_terms(heaviest, asked, size)
+        .repartition("search_id")
+        .groupBy(*asked.columns)
+        .agg(F.max(part).alias("ceiling"), F.get(parts, F.col("top_k") - 1).alias("last"))
+        .withColumn("floor", floor)
+        .withColumn("reach", F.sum("ceiling").over(whole.orderBy("ceiling", "term")))
     )
-    # The norm that a passage would have if all its terms were equally frequent and equally rare.
-    even_norm = F.try_divide(F.size("tokens"), F.sqrt(F.size(F.array_distinct("tokens"))))
-    occurrences = (
-        passages.select(*PASSAGE, "year", tokens("text").alias("tokens"))
-        .withColumn("even_norm", even_norm)
-        .select(*PASSAGE, "year", "even_norm", F.explode_outer("tokens").alias("term"))
+    bounded, is_light = materialize(bounded, "bounds"), F.col("reach") < F.col("floor")
+    light_reach = F.coalesce(F.max(F.when(is_light, F.col("reach"))).over(whole), F.lit(0.0))
+    leading = bounded.withColumn("needed", F.col("floor") - light_reach).where(~is_light)
+
+    pair = ["search_id", "top_k", *PASSAGE]
+    contenders = (
+        match_terms(impacts, leading, 2 * size)
+        .groupBy(*pair, "needed")
+        .agg(F.sum(part).alias("so_far"))
+        .where(F.col("so_far") >= F.col("needed"))
     )
-    guesses = materialize(
-        match_terms(occurrences, query_terms.where(F.col("gain") > 0), postings_size(wanted.rows))
-        .groupBy("search_id", "top_k", *PASSAGE, "even_norm")
-        .agg(F.sum("gain").alias("dot")),
-        "dot-products",
-    ).withColumn("score", F.col("dot") / F.col("even_norm"))
-
-    bars = wanted.best(guesses).groupBy("search_id").agg((margin * F.min("score")).alias("bar"))
-    contenders = guesses.join(broadcast_if_small(bars, wanted.count * ROW_BYTES), _SEARCH).where(
-        F.col("score") >= F.col("bar")
+    gains = bounded.select("search_id", "term", "gain")
+    scores = (
+        look_up(contenders, gains, _SEARCH, PASSAGE, size=size)
+        .join(impacts, [*PASSAGE, "term"])
+        .groupBy(*pair)
+        .agg(F.sum(part).alias("score"))
     )
-    contenders = materialize(contenders.select("search_id", "top_k", *PASSAGE, "dot"), "contenders")
-    weighed = PassageIndex.under(model, passages.join(contenders, PASSAGE, "left_semi"))
-    norms = weighed.postings.groupBy(*PASSAGE).agg(F.max("norm").alias("norm"))
-    exact = contenders.join(norms, PASSAGE).withColumn("score", F.col("dot") / F.col("norm"))
-    return wanted.best(exact)
+    return wanted.best(scores)

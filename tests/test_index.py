@@ -6,7 +6,7 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 
 from factmill.operators.index import IndexNotBuilt, PassageIndex
 from factmill.operators.live_index import LiveIndex
-from factmill.operators.search import cosine_search
+from factmill.operators.search import cosine_search, pruned_search
 from factmill.operators.terms import count_terms, explode_terms, postings
 from factmill.plans.indexing import build_search_index
 from factmill.plans.search import search_passages
@@ -79,6 +79,17 @@ def test_a_reopened_hashed_index_knows_its_width(spark, tmp_path):
     )
 
 
+def test_a_sharded_index_gives_the_same_hits(spark, tmp_path):
+    passages = frame(spark, "passages", PASSAGES)
+    searches = frame(spark, "saved_searches", SAVED_SEARCHES)
+    PassageIndex.build(passages, str(tmp_path), shard_postings=40)
+    stored = PassageIndex.open(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("postings/shard=*"))) == stored.n_shards > 3
+    expected = cosine_search(PassageIndex.fit(passages), searches).toArrow()
+    assert_same_rows(cosine_search(stored, searches), expected)
+    assert_same_rows(pruned_search(stored, searches), expected)
+
+
 def test_searching_without_an_index_fails_clearly(spark, odd_dir, tmp_path):
     with pytest.raises(IndexNotBuilt, match="build one"):
         search_passages(spark, odd_dir, str(tmp_path))

@@ -52,8 +52,21 @@ def repetitive_dir(spark, tmp_path) -> str:
     return write_tables(tmp_path, {"passages": passages, "saved_searches": searches})
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir", "repetitive_dir"])
-def test_approximate_search_returns_true_scores_and_misses_little(request, spark, tables):
+@pytest.fixture
+def boilerplate_dir(spark, tmp_path) -> str:
+    """The best passages are the long ones, because their other words weigh next to nothing."""
+    boilerplate = " ".join(f"w{n}" for n in range(30))
+    texts = [boilerplate] * 200 + [f"harbor {boilerplate}"] * 5
+    texts += [f"harbor a{n} b{n}" for n in range(5)]
+    passages = [(1, chunk_id, None, 2006, text) for chunk_id, text in enumerate(texts)]
+    searches = [(1, "harbor", None, 5), (2, "a1 w1", None, 4), (3, "harbor w1", None, 2)]
+    return write_tables(tmp_path, {"passages": passages, "saved_searches": searches})
+
+
+@pytest.mark.parametrize(
+    "tables", ["odd_dir", "sample_dir", "empty_dir", "repetitive_dir", "boilerplate_dir"]
+)
+def test_approximate_search_returns_true_scores_and_misses_nothing(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     searcher, returned = Searcher(data_dir), defaultdict(list)
     for row in approx_search_passages(spark, data_dir).orderBy("rank").collect():
@@ -67,7 +80,7 @@ def test_approximate_search_returns_true_scores_and_misses_little(request, spark
         assert all(row.score == pytest.approx(scores[row.doc_id, row.chunk_id]) for row in rows)
         n_good += sum(row.score >= exact[-1][1] - 1e-6 for row in rows)
         n_exact += len(exact)
-    assert n_good >= 0.95 * n_exact
+    assert n_good == n_exact
 
 
 def test_merging_keeps_the_first_score_of_a_passage(spark):
