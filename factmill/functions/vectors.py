@@ -27,6 +27,11 @@ class _Block(NamedTuple):
 
 def cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
     """All cosines between two tables whose ``terms`` are lists of ``(term, weight)``."""
+    return _cosines(*_blocks(left, right, "weight"))
+
+
+def dot_products(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """All inner products between two tables whose ``terms`` are lists of ``(term, weight)``."""
     return _product(*_blocks(left, right, "weight"))
 
 
@@ -35,7 +40,7 @@ def fitted_cosines(queries: pa.Table, corpus: pa.Table) -> np.ndarray:
     left, right, width = _blocks(queries, corpus, "tf")
     idf = np.log((right.height + 1) / (np.bincount(right.terms, minlength=width) + 1))
     left, right = (side._replace(values=side.values * idf[side.terms]) for side in (left, right))
-    return _product(left, right, width)
+    return _cosines(left, right, width)
 
 
 def _blocks(left: pa.Table, right: pa.Table, value: str) -> tuple[_Block, _Block, int]:
@@ -62,7 +67,11 @@ def _product(left: _Block, right: _Block, width: int) -> np.ndarray:
     for start in range(0, shared.sum(), _SLAB_TERMS):
         slab = min(_SLAB_TERMS, shared.sum() - start)
         dots += _dense(left, column - start, slab) @ _dense(right, column - start, slab).T
-    lengths = np.outer(_norms(left), _norms(right))
+    return dots
+
+
+def _cosines(left: _Block, right: _Block, width: int) -> np.ndarray:
+    dots, lengths = _product(left, right, width), np.outer(_norms(left), _norms(right))
     return np.divide(dots, lengths, out=dots, where=lengths > 0)
 
 

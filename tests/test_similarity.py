@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from factmill.functions.vectors import cosines
-from factmill.operators import similarity
+from factmill.operators import peers, similarity
 from factmill.operators.centrality import passage_centrality
 from factmill.operators.grounding import ground_quotes
 from factmill.operators.peers import similar_documents
@@ -116,19 +116,19 @@ def assert_good_peers(found, passages: list[dict]) -> None:
     companies = {}
     for row in sorted(passages, key=lambda row: row["chunk_id"]):
         companies.setdefault(row["doc_id"], row["cik"] or object())
-    peers = defaultdict(list)
+    chosen = defaultdict(list)
     for doc_id, _, peer, score in tuples(found, "doc_id", "rank", "peer_doc_id", "score"):
         assert companies[doc_id] != companies[peer]
         assert 0 < score == pytest.approx(dot(vectors[doc_id], vectors[peer]))
-        peers[doc_id].append((-round(score, 6), peer))
-    assert all(len(listed) <= 5 and listed == sorted(set(listed)) for listed in peers.values())
+        chosen[doc_id].append((-round(score, 6), peer))
+    assert all(len(listed) <= 5 and listed == sorted(set(listed)) for listed in chosen.values())
 
     best = [
         sum(sorted(dot(own, vectors[b]) for b in vectors if companies[a] != companies[b])[-5:])
         for a, own in vectors.items()
     ]
-    assert -sum(score for listed in peers.values() for score, _ in listed) >= 0.8 * sum(best)
-    assert len(peers) >= 0.95 * sum(total > 0 for total in best)
+    assert -sum(score for listed in chosen.values() for score, _ in listed) >= 0.8 * sum(best)
+    assert len(chosen) >= 0.95 * sum(total > 0 for total in best)
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
@@ -140,5 +140,29 @@ def test_peers_are_nearly_the_best(request, spark, tables):
 def test_peers_with_crowded_buckets_long_reports_and_a_mass_of_copies(spark, sample_dir):
     passages = read_records(sample_dir, "passages")
     passages += [passages[5] | {"doc_id": n, "cik": "1" if n < 40 else None} for n in range(50)]
-    found = similar_documents(frame(spark, "passages", passages), bucket_rows=16, row_terms=500)
+    found = similar_documents(frame(spark, "passages", passages), bucket_rows=16)
+    assert_good_peers(found, passages)
+
+
+def test_peers_are_found_by_bands_though_the_heaviest_words_are_private(spark, monkeypatch):
+    def text(company: int) -> str:
+        own, shared = (f"own{company}x{n}" for n in range(4)), range(20)
+        return " ".join([*own, *(f"trade{company // 6}x{n}" for n in shared)])
+
+    def counting(seekers, *rest):
+        compared_with_all.append(seekers.count())
+        return exact_peers(seekers, *rest)
+
+    compared_with_all, exact_peers = [], peers._exact_peers
+    monkeypatch.setattr(peers, "_exact_peers", counting)
+    passages = [(doc_id, 0, str(doc_id // 2), 2006, text(doc_id // 2)) for doc_id in range(2400)]
+    found = tuples(similar_documents(frame(spark, "passages", passages)))
+    assert len(found) == 5 * 2400 and sum(compared_with_all) < 400
+    assert all(a // 12 == b // 12 and a // 2 != b // 2 for a, b, _, _ in found)
+    assert {round(score, 2) for *_, score in found} == {0.75}
+
+
+def test_bands_are_added_until_the_audit_passes(spark, sample_dir):
+    passages = read_records(sample_dir, "passages")
+    found = similar_documents(frame(spark, "passages", passages), first_bands=1, bucket_rows=30)
     assert_good_peers(found, passages)
