@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.functions.text import SPACE, sentences, strip, tokens
+from factmill.functions.name_lists import listed_names, subject_pattern
+from factmill.functions.text import sentences, strip, tokens
 from factmill.functions.values import label_set
 from factmill.operators.sizing import as_constant
 from factmill.sources.schemas import PASSAGE
@@ -17,18 +18,6 @@ MAX_INLINE_LABELS = 1000
 # That join is on a label's opening characters, at most this many.
 _OPENING = 8
 
-# A name is a run of capitalised words, which "&" or "of" may join.
-_WORD = r"\p{Lu}[\p{L}\p{N}'\x{2019}-]*+"
-_NAME = rf"{_WORD}(?:(?: &| of)? {_WORD})*+"
-_NAME_SEPARATOR = r"(?i:[,;] and |[,;] | and )"
-# Words that introduce a list of names.
-_LIST = (
-    r"(?i:\b(?:are|is|were|namely|includes?|including|comprises?|consists? of)|:) (?i:both )?"
-    rf"({_NAME}(?:{_NAME_SEPARATOR}{_NAME})*+)"
-)
-# A sentence with these words names something below the top level, or denies what it names.
-_NOT_TOP_LEVEL = r"(?i)\b(?:subsidiar|affiliate|not\b|no longer\b)"
-
 
 def clean_vocabulary(vocabulary: DataFrame) -> DataFrame:
     """The distinct, lower-cased, stripped and non-empty labels of each variable."""
@@ -97,35 +86,32 @@ def label_lists(
 def open_label_lists(contexts: DataFrame) -> DataFrame:
     """Add ``labels`` and their ``source_text`` to contexts, without any vocabulary.
 
-    The subject is the last word of the variable's ``display_name`` ("divisions"), or any of the
-    ``phrases`` it is searched by. The evidence is the first whole sentence of the ``context`` that
-    is about the subject, introduces a list of capitalised names, and is not about a subsidiary.
-    Both columns are null if there is no such sentence.
+    The subject is named by the variable's ``display_name`` ("divisions") and the ``phrases`` that
+    it is searched by. The labels are the names in all sentences of the ``context`` that list the
+    subject, each once, and the source is those sentences. Both are null if there are none.
     """
-    subject = F.regexp_replace(F.try_element_at(tokens("display_name"), F.lit(-1)), r"s\z", "")
 
     def listing(sentence: Column) -> Column:
-        names = F.regexp_extract(F.regexp_replace(sentence, f"{SPACE}+", " "), _LIST, 1)
+        names = listed_names(sentence, F.col("subject"))
         return F.struct(names.alias("names"), sentence.alias("sentence"))
 
-    def is_about_subject(sentence: Column) -> Column:
-        words = F.concat(F.lit(" "), F.array_join(tokens(sentence), " "))
-        cues = F.array_append("phrases", subject)
-        # A chunk may end in the middle of a list, and half a list is a wrong answer.
-        is_whole = sentence.rlike(r"[.!?]\z")
-        return (
-            is_whole
-            & F.exists(cues, lambda cue: words.contains(F.concat(F.lit(" "), cue)))
-            & ~sentence.rlike(_NOT_TOP_LEVEL)
-        )
+    def is_first_spelling(name: Column, at: Column) -> Column:
+        return F.array_position(F.transform("names", F.lower), F.lower(name)) == at + 1
 
-    excerpts = F.regexp_replace("context", r"(?m)^Part [0-9]+: ", "")
-    listings = F.transform(F.filter(sentences(excerpts), is_about_subject), listing)
-    evidence = F.get(F.filter(listings, lambda found: found["names"] != ""), 0)
-    return contexts.withColumn("evidence", evidence).select(
-        *contexts.columns,
-        F.array_distinct(F.split("evidence.names", _NAME_SEPARATOR)).alias("labels"),
-        F.col("evidence.sentence").alias("source_text"),
+    excerpts = F.array_distinct(sentences(F.regexp_replace("context", r"(?m)^Part [0-9]+: ", "")))
+    # A chunk may end in the middle of a list, and half a list is a wrong answer.
+    whole = F.filter(excerpts, lambda sentence: sentence.rlike(r"[.!?]\z"))
+    listings = F.filter(F.transform(whole, listing), lambda found: F.size(found["names"]) > 0)
+    has_any = F.size("listings") > 0
+    return (
+        contexts.withColumn("subject", subject_pattern(F.col("display_name"), F.col("phrases")))
+        .withColumn("listings", listings)
+        .withColumn("names", F.flatten("listings.names"))
+        .select(
+            *contexts.columns,
+            F.when(has_any, F.filter("names", is_first_spelling)).alias("labels"),
+            F.when(has_any, F.array_join("listings.sentence", " ")).alias("source_text"),
+        )
     )
 
 

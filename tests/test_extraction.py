@@ -30,6 +30,7 @@ def test_a_large_vocabulary_finds_the_same_labels(spark):
 
 
 def test_open_lists_need_no_vocabulary(spark):
+    three = ["Rail", "Ports", "Mail"]
     cases = {
         "Our segments are Wind & Sun, Île Shops and Mail.": ["Wind & Sun", "Île Shops", "Mail"],
         "Our segments are MAIL AND RAIL.": ["MAIL", "RAIL"],
@@ -39,11 +40,34 @@ def test_open_lists_need_no_vocabulary(spark):
             "Ships",
             "Bank of Quenland",
         ],
+        "Its activities include both Life & Pensions and Cars operations. Other significant "
+        "activities include Loans and Funds.": ["Life & Pensions", "Cars", "Loans", "Funds"],
+        "The head of the segment is John Smith. Our segments are Rail and Mail.": ["Rail", "Mail"],
+        "The Company, through its subsidiaries, operates in these segments: "
+        "Rail, Ports and Mail.": three,
+        "We operate in three segments, Rail, Ports and Mail.": three,
+        "We have three segments—Rail, Ports, and Mail—which are run apart.": three,
+        "The segments are as follows: (1) Rail (“RL”); (2) Ports; and (3) Mail.": three,
+        "Rail, Ports and Mail are our three reportable segments.": three,
+        "It trades through its Rail, Ports and Mail segments.": three,
+        "Our segments are the Rail segment and the Ports segment. New segments include RAIL as "
+        "well as Mail.": three,
+        "We have a single operating segment, Rail.": ["Rail"],
+        "Our segments are Property and Casualty, Life and Health, and Banking.": [
+            "Property and Casualty",
+            "Life and Health",
+            "Banking",
+        ],
+        "The heads of our segments are Ann Lee and Bo Ray.": None,
+        "Our segments serve customers including Acme and Beta.": None,
+        "Across all segments, Europe was weak.": None,
+        "Our former segments were Tin and Zinc. The subsidiary's segments are Ice and Salt.": None,
         "The segments are Cut, Off and Unfinis": None,
         "Weak segments are a risk. Our towns are Alpha and Beta.": None,
         "": None,
     }
-    rows = [(context, "Business Segments", ["lines we run"]) for context in cases]
+    phrases = ["lines we run", "primary activities"]
+    rows = [(context, "Business Segments", phrases) for context in cases]
     contexts = frame(spark, "context string, display_name string, phrases array<string>", rows)
     assert dict(open_label_lists(contexts).select("context", "labels").collect()) == cases
 
@@ -77,3 +101,14 @@ def test_suggested_labels_are_those_that_the_vocabulary_lacks(spark, tmp_path):
         ("divisions", "café concessions", 2, 100),
         ("divisions", "marine freight leasing", 2, 100),
     ]
+
+
+def test_suggested_labels_come_from_all_listing_sentences(spark, tmp_path):
+    text = (
+        "The head of the division is Kim Lee. We run two divisions, Air Cargo and Tugs. "
+        "Other divisions include Fire and Theft, and Loans."
+    )
+    passages = [(1, 0, "7", 2006, text), (1, 1, "7", 2006, "Nothing else.")]
+    data_dir = write_tables(tmp_path, ODD_TABLES | {"passages": passages})
+    suggested = tuples(suggest_new_labels(spark, data_dir), "label")
+    assert suggested == [("fire and theft",), ("loans",), ("tugs",)]
