@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from factmill.operators.document_vectors import fit_document_weights, unit_weights
 from factmill.operators.ranking import top_k
 from factmill.operators.sizing import broadcast_if_small, for_each, partition_by
-from factmill.operators.terms import TermModel, vectors
+from factmill.operators.skew import look_up
+from factmill.operators.terms import TermModel
 from factmill.operators.vocabulary import document_term_counts
+from factmill.settings import MODEL_BUCKETS
 from factmill.sources.storage import materialize, scratch_dir, write_table
 
-_BUCKETS = 1 << 15
-
 
 @dataclass(frozen=True)
 class DocumentClusters:
@@ -29,15 +29,20 @@ class DocumentClusters:
 
     @classmethod
     def fit(
-        cls, passages: DataFrame, path: str, k: int = 10, seed: int = 0
+        cls,
+        passages: DataFrame,
+        path: str,
+        k: int = 10,
+        seed: int = 0,
+        buckets: int = MODEL_BUCKETS,
     ) -> tuple[DocumentClusters, DataFrame]:
         """Store clusters at ``path``; also return each document's ``cluster_no`` and ``distance``.
 
-        k-means runs on hashed vectors, whose centres have a fixed size. Means and squared
-        distances are then taken exactly, over the whole vocabulary.
+        k-means runs on vectors hashed into ``buckets``, so that its centres have a fixed size.
+        Means and squared distances are then taken exactly, over the whole vocabulary.
         """
         model, weights = fit_document_weights(passages, f"{path}/terms")
-        members = materialize(_kmeans(weights, k, seed), "members")
+        members = materialize(_kmeans(weights, k, seed, buckets), "members")
         sizes = members.groupBy("cluster_no").count()
         means = (
             weights.join(members, "doc_id")
@@ -68,7 +73,7 @@ class DocumentClusters:
         distance = F.greatest(1 - 2 * F.col("dot") + F.col("square"), F.lit(0.0))
         return (
             weights.join(pairs, "doc_id")
-            .join(self.means, ["cluster_no", "term"], "left")
+            .transform(look_up, self.means, ["cluster_no", "term"], ["doc_id"], "left")
             .groupBy("doc_id", "cluster_no")
             .agg(F.sum(F.col("weight") * mean).alias("dot"))
             .join(broadcast_if_small(squares), "cluster_no")
@@ -76,14 +81,20 @@ class DocumentClusters:
         )
 
 
-def _hashed_points(weights: DataFrame) -> DataFrame:
-    """Each document's ``features``: its weights summed into a fixed number of buckets."""
-    bucket = F.pmod(F.hash("term"), F.lit(_BUCKETS)).alias("term")
-    summed = weights.groupBy("doc_id", bucket).agg(F.sum("weight").alias("weight"))
-    rows = vectors(partition_by(summed, "doc_id"), ["doc_id"])
+def _hashed_points(weights: DataFrame, buckets: int) -> DataFrame:
+    """Each document's ``features``: its weights summed into buckets.
+
+    Each term has a random sign, so that those which meet in a bucket cancel out on average.
+    Distances are then right to about ``1 / sqrt(buckets)``, however large the vocabulary.
+    """
+    bucket = F.pmod(F.hash("term"), F.lit(buckets)).alias("term")
+    signed = F.col("weight") * F.signum(F.xxhash64("term"))
+    summed = weights.groupBy("doc_id", bucket).agg(F.sum(signed).alias("weight"))
+    entries = F.collect_list(F.struct("term", "weight")).alias("terms")
+    rows = partition_by(summed, "doc_id").groupBy("doc_id").agg(entries)
     sparse = F.struct(
         F.lit(0).cast("byte").alias("type"),
-        F.lit(_BUCKETS).alias("size"),
+        F.lit(buckets).alias("size"),
         F.col("terms.term").alias("indices"),
         F.col("terms.weight").alias("values"),
     )
@@ -95,8 +106,8 @@ def _hashed_points(weights: DataFrame) -> DataFrame:
     return weights.sparkSession.read.schema(schema).parquet(path)
 
 
-def _kmeans(weights: DataFrame, k: int, seed: int) -> DataFrame:
-    points = _hashed_points(weights)
+def _kmeans(weights: DataFrame, k: int, seed: int, buckets: int) -> DataFrame:
+    points = _hashed_points(weights, buckets)
     if k == 1 or points.isEmpty():
         return points.select("doc_id", F.lit(0).alias("cluster_no"))
     # The block solver fails when there are fewer distinct documents than clusters.

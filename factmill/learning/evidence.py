@@ -10,6 +10,7 @@ from factmill.functions.text import tokens
 from factmill.operators.ranking import by_score, top_k
 from factmill.operators.retrieval import TOPIC
 from factmill.operators.sizing import broadcast_if_small
+from factmill.operators.skew import look_up
 from factmill.operators.terms import held_terms
 from factmill.sources.schemas import PASSAGE
 from factmill.sources.storage import materialize
@@ -51,7 +52,7 @@ def telling_terms(examples: DataFrame, k: int) -> DataFrame:
         return (F.col(holding) + 0.5) / (F.col(total) - F.col(holding) + 0.5)
 
     score = share("n_cited", "cited") * F.log(odds("n_cited", "cited") / odds("n_other", "others"))
-    scored = counts.dropna().join(totals, "variable").withColumn("score", score)
+    scored = counts.dropna().join(broadcast_if_small(totals), "variable").withColumn("score", score)
     best = top_k(scored.where(rounded("score") > 0), ["variable"], by_score("term"), k)
     return best.select("variable", "rank", "term", "n_cited", "n_other", "score")
 
@@ -77,8 +78,7 @@ def rank_passages(passages: DataFrame, ranker: DataFrame, k: int = 2) -> DataFra
     """Each document's ``k`` passages whose terms weigh most, per variable of the ranker."""
     held = F.explode(F.array_append(F.array_distinct(tokens("text")), "")).alias("term")
     scores = (
-        passages.select(*PASSAGE, held)
-        .join(broadcast_if_small(ranker), "term")
+        look_up(passages.select(*PASSAGE, held), ranker, ["term"], PASSAGE)
         .groupBy(*PASSAGE, "variable")
         .agg(F.round(F.sum("weight"), 6).alias("score"))
     )

@@ -12,27 +12,31 @@ from pyspark.sql import functions as F
 from factmill.functions.text import tokens
 from factmill.operators.documents import sections
 from factmill.operators.sizing import computed_once
+from factmill.settings import MODEL_BUCKETS
 from factmill.sources.storage import materialize, read_manifest, write_manifest
 
 # A section with fewer term occurrences than this says too little to learn from or to judge.
 MIN_TERMS = 20
-_BUCKETS = 1 << 15
 
 
-def featurize(rows: DataFrame) -> DataFrame:
+def featurize(rows: DataFrame, buckets: int = MODEL_BUCKETS) -> DataFrame:
     """Replace ``text`` by ``n_terms`` and by ``features``, the hashed terms that it holds."""
     split = rows.withColumn("tokens", tokens("text")).withColumn("n_terms", F.size("tokens"))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_BUCKETS, binary=True)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
     return hashing.transform(computed_once(split.drop("text"))).drop("tokens")
 
 
-def section_examples(filings: DataFrame) -> DataFrame:
-    """The ``features`` of every long enough ``section`` without its first line, the heading."""
+def section_examples(filings: DataFrame, buckets: int = MODEL_BUCKETS) -> DataFrame:
+    """The ``features`` of every long enough ``section`` without its first line, the heading.
+
+    Terms are hashed into ``buckets``. Rare ones that share a bucket do little harm, but there
+    should be several buckets for each term that tells sections apart.
+    """
     text = F.col("text")
     body = F.substr(text, F.instr(text, "\n") + 1)
     headed = sections(filings, "doc_id", "split").where(text.contains("\n"))
     bodies = headed.withColumn("text", body)
-    return featurize(bodies).where(F.col("n_terms") >= MIN_TERMS).drop("n_terms")
+    return featurize(bodies, buckets).where(F.col("n_terms") >= MIN_TERMS).drop("n_terms")
 
 
 class SectionClassifier:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from factmill.functions.filings import filled_sections
 from factmill.functions.substrings import count_holders
 from factmill.functions.text import normalize
+from factmill.operators.skew import salted_join
 from factmill.operators.tiles import Side, compare_in_tiles
 from factmill.sources.schemas import RUN_TASK
 from factmill.sources.storage import materialize
@@ -54,9 +55,13 @@ def ground_quotes(
         .when(F.col("n_places") > 0, "found")
         .otherwise("not_found")
     )
+    known = documents.distinct().withColumn("is_known", F.lit(True))
+    # Every distinct quote is settled first, so that the many answers are joined only once.
+    quoted = quoted.withColumn("said", F.coalesce("quote", F.lit("")))
+    settled = quoted.select(*_QUOTE, "said").distinct()
+    settled = salted_join(settled, known, ["doc_id"], ["said"], "left").join(totals, _QUOTE, "left")
     return (
-        quoted.join(totals, _QUOTE, "left")
-        .join(documents.distinct().withColumn("is_known", F.lit(True)), "doc_id", "left")
+        salted_join(quoted, settled.drop("quote"), ["doc_id", "said"], RUN_TASK)
         .fillna({"n_places": 0})
         .select(*RUN_TASK, "n_places", verdict.alias("verdict"))
     )

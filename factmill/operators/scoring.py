@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from factmill.functions.measures import fits, jaccard, relative_error, share
 from factmill.functions.values import label_set, needed_type
+from factmill.operators.sizing import broadcast_if_small
 from factmill.settings import MatchBounds
 from factmill.sources.schemas import TASK
 
@@ -54,7 +55,7 @@ def judge(
     }
     return (
         answers.withColumnRenamed("error", "extraction_error")
-        .join(variables.select("variable", "kind"), "variable")
+        .join(broadcast_if_small(variables.select("variable", "kind")), "variable")
         .join(expected, TASK, "left")
         .withColumn("value_set", label_set("value_labels"))
         .withColumn("error", error)

@@ -11,9 +11,10 @@ from factmill.learning.embeddings import Embeddings, passage_sentences
 from factmill.learning.sections import SectionClassifier, section_examples
 from factmill.operators.documents import reports
 from factmill.operators.scoring import accuracy_columns
+from factmill.operators.sizing import broadcast_if_small
 from factmill.operators.truth import cited_passages
 from factmill.plans.inputs import Inputs
-from factmill.settings import RunSettings
+from factmill.settings import MODEL_BUCKETS, RunSettings
 from factmill.sources.reports import write_json
 from factmill.sources.schemas import RUN_TASK
 from factmill.sources.storage import materialize, output_root, write_table
@@ -41,13 +42,15 @@ def learn_evidence_ranker(
     passages, queries = inputs.passages(), inputs.queries()
     newer = reports(inputs.table("passages")).where(F.col("doc_year") > last_training_year)
     cited = cited_passages(inputs.truth(), inputs.table("passages"))
-    cited = materialize(cited.join(queries, "variable", "left_semi"), "citations")
+    searched = broadcast_if_small(queries.select("variable"))
+    cited = materialize(cited.join(searched, "variable", "left_semi"), "citations")
 
     ranker = evidence.fit_ranker(passages, cited.join(newer, "doc_id", "left_anti"), queries)
     ranker = write_table(ranker, f"{root}/evidence_ranker")
     ranked = evidence.rank_passages(passages.join(newer, "doc_id", "left_semi"), ranker)
     ranked = materialize(ranked, "ranked-passages")
-    held_out = cited.join(newer, "doc_id", "left_semi").join(ranker, "variable", "left_semi")
+    learnt = broadcast_if_small(ranker.select("variable"))
+    held_out = cited.join(newer, "doc_id", "left_semi").join(learnt, "variable", "left_semi")
     write_json(evidence.hit_rate(ranked, held_out), f"{root}/evidence_ranker_quality")
     return ranked
 
@@ -73,7 +76,7 @@ def learn_answer_confidence(
 
 
 def learn_section_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = MODEL_BUCKETS
 ) -> DataFrame:
     """Learn on the train split which section a text belongs to, and classify the other splits.
 
@@ -81,9 +84,9 @@ def learn_section_classifier(
     """
     root, filings = output_root(spark, output_dir), Inputs(spark, data_dir).filings()
     is_training = F.col("split") == "train"
-    classifier = SectionClassifier.fit(section_examples(filings.where(is_training)))
+    classifier = SectionClassifier.fit(section_examples(filings.where(is_training), buckets))
     classifier.save(spark, f"{root}/section_classifier")
-    predicted = classifier.predict(section_examples(filings.where(~is_training)))
+    predicted = classifier.predict(section_examples(filings.where(~is_training), buckets))
     predicted = materialize(predicted, "predicted-sections")
     quality = predicted.groupBy("split").agg(*accuracy_columns(F.expr("predicted = section")))
     write_json(quality, f"{root}/section_classifier_quality")
@@ -91,20 +94,29 @@ def learn_section_classifier(
 
 
 def cluster_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    buckets: int = MODEL_BUCKETS,
 ) -> DataFrame:
     """Group reports into ten ``clusters`` by vocabulary, and so by line of business."""
     path = f"{output_root(spark, output_dir)}/clusters"
-    _, members = DocumentClusters.fit(Inputs(spark, data_dir).passages(), path, seed=seed)
+    passages = Inputs(spark, data_dir).passages()
+    _, members = DocumentClusters.fit(passages, path, seed=seed, buckets=buckets)
     return members
 
 
 def search_learned_embeddings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    buckets: int = MODEL_BUCKETS,
 ) -> DataFrame:
     """Learn and store ``embeddings``, and pick two passages per document and variable by them."""
     inputs = Inputs(spark, data_dir)
     sentences = materialize(passage_sentences(inputs.passages()), "sentences")
-    embeddings = Embeddings.fit(sentences, seed=seed)
+    embeddings = Embeddings.fit(sentences, buckets=buckets, seed=seed)
     embeddings.save(spark, f"{output_root(spark, output_dir)}/embeddings")
     return embeddings.retrieve(sentences, inputs.queries())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.operators import retrieval, retrieval_quality
+from factmill.operators.sizing import broadcast_if_small
 from factmill.operators.truth import cited_passages
 from factmill.plans.inputs import Inputs
 from factmill.plans.search import cosine_scores
@@ -59,7 +60,7 @@ def retrieval_recall(
     cited = cited_passages(inputs.truth(), inputs.table("passages"))
     return retrieval_quality.recall_at(
         retrieve_variable_hits(spark, data_dir, settings),
-        cited.join(inputs.queries(), "variable", "left_semi"),
+        cited.join(broadcast_if_small(inputs.queries()), "variable", "left_semi"),
     )
 
 

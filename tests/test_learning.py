@@ -162,6 +162,35 @@ def test_embeddings_find_a_text_that_shares_no_word_with_the_query(spark, tmp_pa
     assert tuples(found.where("doc_id = 1"), "variable", "chunk_id") == [("a", 10), ("b", 11)]
 
 
+def test_embeddings_find_a_passage_by_the_rarest_of_very_many_terms(spark, tmp_path):
+    texts = [" ".join(f"w{n}x" for n in range(at, at + 50)) for at in range(0, 50_000, 50)] * 2
+    texts += ["warranty reserve", "77"]
+    passages = [(1, n, None, 2006, text) for n, text in enumerate(texts)]
+    queries = [("words", 0, "warranty reserve"), ("number", 0, "77")]
+    data_dir = write_tables(tmp_path, {"passages": passages, "variable_queries": queries})
+    found = learning.search_learned_embeddings(spark, data_dir).where("rank = 1")
+    assert tuples(found, "variable", "chunk_id") == [("number", 2001), ("words", 2000)]
+
+
+def test_models_cope_with_a_vocabulary_far_wider_than_their_buckets(spark, tmp_path):
+    def text(topic: int, doc_id: int) -> str:
+        rare = (f"rare{topic}x{doc_id}x{n}" for n in range(100))
+        return " ".join([*(f"topic{topic}x{n}" for n in range(20) for _ in range(12)), *rare])
+
+    passages = frame(spark, "passages", [(n, 0, None, 2006, text(n % 2, n)) for n in range(120)])
+    _, members = DocumentClusters.fit(passages, f"{tmp_path}/clusters", k=2, buckets=256)
+    assert members.selectExpr("(doc_id + cluster_no) % 2").distinct().count() == 1
+
+    filings = [
+        {"doc_id": n, "split": "train" if n < 80 else "test"}
+        | {name: f"Item\n{text(topic, n)}" for topic, name in enumerate(SECTIONS[:3])}
+        for n in range(100)
+    ]
+    data_dir = write_tables(tmp_path / "tables", {"filings": filings})
+    predicted = learning.learn_section_classifier(spark, data_dir, buckets=512)
+    assert predicted.where("predicted = section").count() == 60
+
+
 @pytest.mark.parametrize(
     ("job", "measure"),
     [

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from factmill.catalog import JOBS
-from factmill.operators.documents import filing_register
+from factmill.operators.documents import filing_register, first_documents
 from factmill.operators.index import PassageIndex
 from factmill.operators.search import cosine_search
-from factmill.operators.sizing import MAX_CONFIGURATION_ROWS, broadcast_if_small, for_each
+from factmill.operators.sizing import broadcast_if_small
 from factmill.plans.inputs import Inputs
+from factmill.sources import tables
 
 
 @pytest.fixture
@@ -63,8 +64,39 @@ def test_query_terms_reach_the_scan_of_a_stored_index(spark, odd_dir, plan_of, t
 
 
 def test_only_small_tables_are_broadcast_or_collected(cramped_spark, plan_of):
-    rows, few, many = (cramped_spark.range(n) for n in (10**6, 10, MAX_CONFIGURATION_ROWS + 1))
+    rows, few, many = (cramped_spark.range(n) for n in (10**6, 10, 20_001))
     assert "Broadcast" in plan_of(rows.join(broadcast_if_small(few), "id"))
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(many), "id"))
-    with pytest.raises(ValueError, match="more than"):
-        for_each(rows, many)
+
+
+@pytest.fixture
+def unaided_spark(spark, monkeypatch):
+    """A session that broadcasts nothing by itself and takes all tables for large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(tables, "_SMALL_TABLE_BYTES", 0)
+    return session
+
+
+def shuffles(plan: str) -> list[tuple[str, str]]:
+    """The columns and the keys of each shuffle."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
+
+
+@pytest.mark.parametrize(
+    ("job", "allowed"),
+    [("retrieve_variable_hits", 0), ("search_hashed_index", 0), ("compare_rules_with_models", 1)],
+)
+def test_the_corpus_is_shuffled_at_most_once(unaided_spark, odd_dir, plan_of, job, allowed):
+    moved = shuffles(plan_of(JOBS[job](unaided_spark, odd_dir)))
+    assert sum("text#" in columns and "variable#" not in columns for columns, _ in moved) == allowed
+
+
+def test_first_filings_are_picked_without_moving_their_text(unaided_spark, odd_dir, plan_of):
+    assert shuffles(plan_of(first_documents(Inputs(unaided_spark, odd_dir).filings()))) == []
+
+
+@pytest.mark.parametrize("job", ["compare_rules_with_models", "render_prompts", "accuracy_summary"])
+def test_nothing_is_shuffled_by_variable_alone(unaided_spark, odd_dir, plan_of, job):
+    moved = shuffles(plan_of(JOBS[job](unaided_spark, odd_dir)))
+    assert moved and not any(re.match(r"\w+\(variable#\d+, \d+\)", keys) for _, keys in moved)
