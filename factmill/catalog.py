@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +21,23 @@ from factmill.plans import (
 )
 from factmill.streaming import runs as streams
 
-_MODULES = (
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of these modules whose first parameter is the session."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters)) == "spark"
+    }
+
+
+JOBS = jobs_of(
     end_to_end,
     ingest,
     indexing,
@@ -32,14 +49,3 @@ _MODULES = (
     learning,
     streams,
 )
-
-# A job is a public function of one of these modules whose first parameter is the session.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and next(iter(inspect.signature(function).parameters)) == "spark"
-}

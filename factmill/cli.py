@@ -12,7 +12,7 @@ from pathlib import Path
 from pprint import pformat
 from typing import Any
 
-from factmill.catalog import JOBS
+from factmill.catalog import JOBS, Jobs
 from factmill.operators.models import hosted_model
 from factmill.plans.extraction import REPLAY
 from factmill.session import build_session
@@ -27,14 +27,15 @@ _PATH_OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with the options that the job's parameters call for."""
     parser = argparse.ArgumentParser(prog="factmill", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
+        command.set_defaults(run=job)
         _add_options(command, inspect.signature(job).parameters)
     return parser
 
@@ -50,6 +51,8 @@ def _add_options(
     add("--output", dest="output_dir", required="output_dir" in required, help="folder to write to")
     if "splits" in parameters:
         add("--split", action="append", required=True, nargs=2, metavar=("NAME", "PATH"))
+    if "doc_ids" in parameters:
+        add("--doc-id", action="append", default=[], nargs=2, metavar=("FILE_NAME", "ID"))
     if "settings" in parameters:
         add("--config", type=Path, help="TOML file of settings")
         add("--years", help="observation years, separated by commas")
@@ -71,10 +74,12 @@ def _add_options(
 
 def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments that the parsed options give their job."""
-    parameters = inspect.signature(JOBS[options.job]).parameters
+    parameters = inspect.signature(options.run).parameters
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
     if "splits" in parameters:
         arguments["splits"] = dict(options.split)
+    if "doc_ids" in parameters:
+        arguments["doc_ids"] = {name: int(doc_id) for name, doc_id in options.doc_id}
     if "settings" in parameters:
         configured = tomllib.loads(options.config.read_text()) if options.config else {}
         settings = RunSettings.from_dict(configured)
@@ -90,9 +95,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run a job. With ``--output`` its result is also stored there, under the job's name."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(argv)
     try:
         arguments = job_arguments(options)
@@ -105,7 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.verbose:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("factmill").setLevel(logging.INFO)
-    result = JOBS[options.job](build_session(options.master), **arguments)
+    result = options.run(build_session(options.master), **arguments)
     if options.output_dir:
         result = write_table(result, f"{options.output_dir}/{options.job}")
     result.show(truncate=40)
