@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,7 +141,7 @@ def _log_chances(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return np.log(counts / counts.sum())[:-1]
 
 
-def _search(shared_index, text: Column) -> Column:
+def _search(shared_index: Broadcast, text: Column) -> Column:
     @F.arrow_udf(_LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:
         return by_block(texts, shared_index.value.search)
@@ -180,7 +181,8 @@ class _SeedIndex:
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         aligned: dict[tuple[int, bytes], tuple[int, int, int]] = {}
         for text, item, start, end in self._passages(hashes, words.bounds):
-            own, passage = self._words[self._bounds[item] : self._bounds[item + 1]], hashes[start:end]
+            own = self._words[self._bounds[item] : self._bounds[item + 1]]
+            passage = hashes[start:end]
             # Copies of a document are aligned once.
             if (pair := (item, passage.tobytes())) not in aligned:
                 aligned[pair] = align(own, passage)

@@ -13,6 +13,7 @@ from factmill.llm.corpus import read_corpus, read_documents
 from factmill.llm.decontamination import find_leaks
 from factmill.llm.jaccard_join import similarity_classes
 from factmill.llm.line_dedup import remove_repeated_lines
+from factmill.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from factmill.llm.secret_scan import PATTERNS, RANDOM, SecretModel, labelled_strings
 from factmill.llm.sharding import stored_size, write_shards
 from factmill.llm.token_counts import count_tokens
@@ -140,6 +141,19 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.pack(spark, read_documents(spark, data_dir), data_dir)
 
 
+def build_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = "byte_bpe_50k.json",
+    capacity: int = 1024,
+    end_id: int = 2,
+) -> DataFrame:
+    """All documents as packed sequences of token ids, ready for training."""
+    docs = read_documents(spark, data_dir)
+    pieces = cut_pieces(docs, TokenizerFile.read(tokenizer), capacity, end_id)
+    return assemble_sequences(place_pieces(pieces, capacity))
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     """The fields of each struct joined by colons, and the structs by commas."""
     return F.array_join(

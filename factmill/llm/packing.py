@@ -65,7 +65,7 @@ def place_pieces(pieces: DataFrame, capacity: int, n_groups: int = 256) -> DataF
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, its ``ids`` and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """Per ``sequence_id``, its ``ids`` and the ``doc_ids`` and ``lengths`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, own: F.concat(so_far, own))
     return (

@@ -1,4 +1,4 @@
-"""The results of the jobs that SQL can state, in DuckDB's dialect, for the tests to compare with."""
+"""The results of the jobs that SQL can state, in DuckDB's dialect, for the tests."""
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (

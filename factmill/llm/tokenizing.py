@@ -154,10 +154,10 @@ class _JsonTokenizer(Tokenizer):
             holds_it = pc.match_substring(pre_tokens, added["content"])
             is_plain &= ~holds_it.to_numpy(zero_copy_only=False)
         starts, lengths = np.zeros((2, len(pre_tokens)), np.int64)
-        plain, starts[is_plain], lengths[is_plain] = self._ranked.encode(pre_tokens.filter(is_plain))
+        pool, starts[is_plain], lengths[is_plain] = self._ranked.encode(pre_tokens.filter(is_plain))
         rest, starts[~is_plain], lengths[~is_plain] = super().encode(pre_tokens.filter(~is_plain))
-        starts[~is_plain] += len(plain)
-        return np.concatenate([plain, rest]), starts, lengths
+        starts[~is_plain] += len(pool)
+        return np.concatenate([pool, rest]), starts, lengths
 
 
 class _RankedBytes:

@@ -37,7 +37,8 @@ _FOLDS = 5
 _COPY_SHINGLE_WORDS = 5
 _LABEL_NOISE = 1e-3
 _VERDICT = (
-    "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
+    "score double, "
+    "passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 )
 
 

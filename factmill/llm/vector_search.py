@@ -32,7 +32,7 @@ _MAX_SQUARED_NORM = 2.0**62
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component ``x``; null where that is not finite or not a long."""
+    """``floor(scale * x)`` for each component ``x``; null where no long can hold that."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale

@@ -77,7 +77,7 @@ def test_odd_rows_on_both_sides(spark):
     text = f"é🙂 {LONG_TEXT} {question} and {question}。{unspaced}。 {excerpt}"
     searched = find_leaks(documents(spark, [*ODD_DOCS, (9, text)]), frame(spark, ITEMS, items))
 
-    *clean, (_, leaks) = sorted(searched.select("doc_id", "leaks").collect(), key=lambda r: len(r[1]))
+    *clean, (leaks,) = sorted(searched.select("leaks").collect(), key=lambda row: len(row.leaks))
     assert [row.leaks for row in clean] == [[]] * len(ODD_DOCS)
     found = [(leak.item_id, leak.similarity, text[leak.start : leak.end]) for leak in leaks]
     assert found == [(None, 1.0, unspaced), (1, 1.0, question), (3, 25 / 3000, excerpt)]

@@ -31,13 +31,14 @@ def model(spark, sample_dir) -> SecretModel:
 
 def secrets_of(model, spark, texts) -> list[list[tuple]]:
     scanned = model.scan(documents(spark, enumerate(texts))).orderBy("doc_id")
-    return [[tuple(secret) for secret in row.secrets] for row in scanned.select("secrets").collect()]
+    return [list(map(tuple, row.secrets)) for row in scanned.select("secrets").collect()]
 
 
 def test_patterns_alone_equal_a_plain_search(spark):
-    blind = SecretModel.fit(frame(spark, "value string, random boolean", [(None, True), ("a", None)]))
-    parts = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", ":", " ", '"', "é🙂", "abc", "\n"]
-    parts += ["AKIA", "Z9" * 8, "0af3" * 3, "0af3" * 6]
+    unusable = frame(spark, "value string, random boolean", [(None, True), ("a", None)])
+    blind = SecretModel.fit(unusable)
+    parts = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", ":", " ", '"']
+    parts += ["é🙂", "abc", "\n", "AKIA", "Z9" * 8, "0af3" * 3, "0af3" * 6]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=14)) for _ in range(1500)]
     texts += ["token=token:abcdefgh", f"{LONG_TEXT} secret = '{'ab12' * 6}'"]
@@ -46,8 +47,9 @@ def test_patterns_alone_equal_a_plain_search(spark):
 
 def test_unseen_keys_are_found_and_unseen_names_are_not(spark, sample_dir, model):
     draw = random.Random(2)
-    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0189ABEF"]
-    keys = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(24, 48))) for _ in range(300)]
+    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567"]
+    alphabets.append("0189ABEF")
+    keys = ["".join(draw.choices(own, k=draw.randint(24, 48))) for own in alphabets * 100]
     unseen = [row["text"] for row in read_records(sample_dir, "documents")[1:200:2]]
     words = [word for word in " ".join(unseen).split() if re.fullmatch("[a-z]{5,}", word)]
     names = [draw.choice(["", "_", "-", "/"]).join(draw.choices(words, k=4)) for _ in range(300)]

@@ -1,6 +1,7 @@
 import random
 import re
 import string
+from itertools import product
 
 import numpy as np
 import pytest
@@ -36,7 +37,7 @@ def blank_model(spark) -> UrlModel:
 def test_trees_learn_an_interaction_and_compile_to_sql(spark):
     x, y = np.random.default_rng(1).uniform(-1, 1, (2, 3000))
     trees = BoostedTrees.fit({"x": x, "y": y}, (x > 0.2) ^ (y > -0.3))
-    points = frame(spark, "x double, y double", [(-0.8, -0.8), (-0.8, 0.8), (0.8, -0.8), (0.8, 0.8)])
+    points = frame(spark, "x double, y double", product((-0.8, 0.8), repeat=2))
     judged = tuples(points.withColumn("is_positive", trees.probability() > 0.5))
     assert [row[2] for row in judged] == [False, False, True, True]
     assert [x == y for x, y, _ in judged] == [True, True, False, False]
@@ -54,7 +55,7 @@ def test_rules_and_odd_urls(spark, blank_model):
     rules.append(Rule(BLOCK, "b", "/cdef"))
     long_path = "/" + "x1" * 50_000
     cases = [
-        ("http://WWW.Example.NET/en/1?a=/b#c", "www.example.net", "/en/1", "example.net/en/", ALLOW),
+        ("http://M.Example.NET/en/1?a=/b#c", "m.example.net", "/en/1", "example.net/en/", ALLOW),
         ("http://example.net/en/", "example.net", "/en/", "example.net/en/", ALLOW),
         ("http://badexample.net/en/1", "badexample.net", "/en/1", "net/", BLOCK),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),

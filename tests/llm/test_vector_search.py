@@ -36,8 +36,8 @@ def test_many_blocks_ties_and_a_hot_vector(cramped_spark):
 def test_bounds_save_most_of_the_work_on_clustered_vectors():
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(100, 128)) * 0.96 ** np.arange(128)
-    vectors = (100 * (centres[np.arange(3000) % 100] + draw.normal(0, 0.02, (3000, 128)))).astype(int)
     ids = np.arange(3000)
+    vectors = (100 * (centres[ids % 100] + draw.normal(0, 0.02, (3000, 128)))).astype(int)
     search = BlockSearch(ids[:20], vectors[:20].T, k=3)
     for block in np.split(ids, 3):
         search.visit(block, vectors[block].T)
@@ -52,7 +52,8 @@ def test_odd_rows(spark):
     usable = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30 - 1, -(2**30)]), (4, []), (5, [1, 1])]
     odd = [(5, [1, 1]), (5, [0, 9]), (None, [1, 1]), (6, None), (7, [1, None]), (8, [2**31, 0])]
     vectors = with_clashing_columns(frame(spark, VECTORS, usable + odd))
-    assert tuples(nearest_by_inner_product(vectors, vectors, 9)) == by_scoring_all(usable, usable, 9)
+    found = nearest_by_inner_product(vectors, vectors, 9)
+    assert tuples(found) == by_scoring_all(usable, usable, 9)
     assert nearest_by_inner_product(vectors.limit(0), vectors, 2).count() == 0
     assert nearest_by_inner_product(vectors, vectors.limit(0), 2).count() == 0
 
