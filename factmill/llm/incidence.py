@@ -12,17 +12,19 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factmill.llm.corpus import row_key, settle, whole_text
-from factmill.llm.words import BLOCK_BYTES, Words, gram_hashes, positions_in, tally
-from factmill.operators.sizing import ROW_BYTES, partition_by, partition_count
-
-# Counts of some columns of one ``band`` of the matrix, on their way from or to a ``block`` of rows.
-_COUNTS = "block long, band long, columns array<int>, counts array<int>"
+from factmill.llm.words import Words, gram_hashes, positions_in, tally
+from factmill.operators.sizing import ROW_BYTES, partition_count
+
+_BLOCK_BYTES = 4 << 20
+# A ``block`` of rows tells each ``band`` of the matrix which of its columns it holds, in four bytes
+# each, and how often, in one. The band answers with a byte for each, in the same order.
+_QUESTIONS = "block int, band int, columns binary, counts binary"
+_ANSWERS = "block int, band int, heights binary"
 _KEY = pa.struct({"id": pa.int64(), "text_hash": pa.int64()})
 _ROWS = (
     "key struct<id: long, text_hash: long>, doc_id long, size long, digest binary, "
@@ -65,23 +67,26 @@ def incidence_rows(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
         row_key().alias("key"), F.col("doc_id").cast("long"), whole_text().alias("text")
     )
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-    n_blocks = max(partition_count(docs.sparkSession), -(-size // BLOCK_BYTES))
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
-    blocks = partition_by(dealt, "block").distinct().groupBy("block")
+    n_blocks = max(partition_count(docs.sparkSession), -(-size // _BLOCK_BYTES))
+    dealt = texts.withColumn("block", F.pmod(F.hash("key"), F.lit(n_blocks)))
+    blocks = dealt.repartitionById(n_blocks, "block").distinct().groupBy("block")
 
-    def count(block: pa.Table) -> pa.Table:
+    def ask(block: pa.Table) -> pa.Table:
         shingles = Shingles.of(block["text"].combine_chunks(), n)
-        return _block_counts(block["block"][0].as_py(), _columns(shingles.hashes, n_blocks))
+        return _questions(block["block"][0].as_py(), _columns(shingles.hashes, n_blocks))
 
-    def describe(block: pa.Table, counts: pa.Table) -> pa.Table:
+    def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
         shingles = Shingles.of(block["text"].combine_chunks(), n)
-        heights = _look_up(_columns(shingles.hashes, n_blocks), counts)
-        described = _describe(shingles, heights, threshold)
+        columns = _columns(shingles.hashes, n_blocks)
+        heights = np.frombuffer(b"".join(answers.sort_by("band")["heights"].to_pylist()), np.uint8)
+        asked, _ = tally(columns)
+        described = _describe(shingles, heights[positions_in(columns, asked)], threshold)
         return pa.table({"key": block["key"].cast(_KEY), "doc_id": block["doc_id"], **described})
 
-    bands = partition_by(blocks.applyInArrow(count, _COUNTS), "band").groupBy("band")
-    totals = partition_by(bands.applyInArrow(_corpus_counts, _COUNTS), "block").groupBy("block")
-    return settle(blocks.cogroup(totals).applyInArrow(describe, _ROWS), "incidence")
+    questions = blocks.applyInArrow(ask, _QUESTIONS).repartitionById(n_blocks, "band")
+    answers = questions.groupBy("band").applyInArrow(_answers, _ANSWERS)
+    answers = answers.repartitionById(n_blocks, "block").groupBy("block")
+    return settle(blocks.cogroup(answers).applyInArrow(describe, _ROWS), "incidence")
 
 
 def _columns(hashes: np.ndarray, n_bands: int) -> np.ndarray:
@@ -93,43 +98,41 @@ def _columns(hashes: np.ndarray, n_bands: int) -> np.ndarray:
     return ((hashes >> 32) % n_bands << 32 | hashes & 0xFFFFFFFF).astype(np.int64)
 
 
-def _block_counts(block: int, columns: np.ndarray) -> pa.Table:
+def _questions(block: int, columns: np.ndarray) -> pa.Table:
     columns, counts = tally(columns)
     bands, sizes = tally(columns >> 32)
-    return _packets(np.full(len(bands), block), bands, sizes, columns, counts)
-
-
-def _corpus_counts(band: pa.Table) -> pa.Table:
-    """Answer each block with the total counts of those of its columns that several rows hold."""
-    lists = band["columns"].combine_chunks()
-    columns = lists.flatten()
-    codes = columns.dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, pc.list_flatten(band["counts"]).to_numpy())[codes]
-    shared = totals > 1
-    sizes = np.bincount(pc.list_parent_indices(lists).to_numpy()[shared], minlength=len(band))
-    totals = np.minimum(totals[shared], np.iinfo(np.int32).max)
-    return _packets(band["block"], band["band"], sizes, columns.to_numpy()[shared], totals)
+    return pa.table(
+        {
+            "block": np.full(len(bands), block, np.int32),
+            "band": bands.astype(np.int32),
+            "columns": _packed(columns.astype(np.uint32), sizes),
+            "counts": _packed(np.minimum(counts, 255).astype(np.uint8), sizes),
+        }
+    )
 
 
-def _packets(blocks, bands, sizes: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> pa.Table:
-    bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
-    lists = (pa.ListArray.from_arrays(bounds, own.astype(np.int32)) for own in (columns, counts))
-    return pa.table([blocks, bands, *lists], ["block", "band", "columns", "counts"])
+def _answers(band: pa.Table) -> pa.Table:
+    """A column's height is 0 if only one row holds it, and grows with the log of their number."""
+    counts = band["counts"].to_pylist()
+    columns = np.frombuffer(b"".join(band["columns"].to_pylist()), np.uint32)
+    codes = pa.array(columns).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(codes, np.frombuffer(b"".join(counts), np.uint8))
+    heights = np.minimum(8 * np.log2(totals), 255).astype(np.uint8)[codes]
+    packed = _packed(heights, np.array([*map(len, counts)]))
+    return band.select(["block", "band"]).append_column("heights", packed)
 
 
-def _look_up(columns: np.ndarray, packets: pa.Table) -> np.ndarray:
-    """The number of rows that hold each column."""
-    lists = packets["columns"].combine_chunks()
-    bands = packets["band"].to_numpy()[pc.list_parent_indices(lists).to_numpy()]
-    shared = bands << 32 | lists.flatten().to_numpy().view(np.uint32)
-    counts = pc.list_flatten(packets["counts"]).to_numpy()
-    return np.append(counts, np.int32(1))[positions_in(columns, shared)]
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of consecutive stretches of ``values``."""
+    edges = (np.append(0, np.cumsum(sizes)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
 def _describe(shingles: Shingles, heights: np.ndarray, threshold: Fraction) -> dict[str, pa.Array]:
     sizes = np.diff(shingles.bounds)
     n_leading = sizes + -sizes * threshold.numerator // threshold.denominator + 1
-    n_own = np.diff(np.append(0, np.cumsum(heights == 1))[shingles.bounds])
+    n_own = np.diff(np.append(0, np.cumsum(heights == 0))[shingles.bounds])
     digests, leading, stored = [], [None] * len(sizes), [None] * len(sizes)
     for row, (start, end) in enumerate(zip(shingles.bounds, shingles.bounds[1:])):
         own = shingles.hashes[start:end]
