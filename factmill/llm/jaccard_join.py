@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factmill.llm.corpus import row_key, unpack, with_facts
@@ -22,7 +22,7 @@ from factmill.llm.incidence import incidence_rows
 from factmill.llm.words import ranges
 from factmill.operators.components import connected_components, stars
 from factmill.operators.sizing import partition_by
-from factmill.operators.skew import with_group_totals
+from factmill.operators.skew import salted_join, with_group_totals
 from factmill.sources.storage import materialize
 
 # A block has about this many rows at most, and fewer if they have over so many n-grams each.
@@ -65,7 +65,8 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     columns = pa.array(np.concatenate([*left, *right])).dictionary_encode()
     codes, n_columns = columns.indices.to_numpy(), len(columns.dictionary)
     split = sum(map(len, left))
-    ours, theirs = _ByColumn(left, codes[:split], n_columns), _ByColumn(right, codes[split:], n_columns)
+    ours = _ByColumn(left, codes[:split], n_columns)
+    theirs = _ByColumn(right, codes[split:], n_columns)
     pairs = ours.heights * theirs.heights
     total = np.zeros((len(left), len(right)), np.int64)
 
@@ -121,7 +122,7 @@ def _classes(docs: DataFrame, n: int, threshold: float, block_rows: int) -> Data
     links = materialize(_multiply(sets, bound, block_rows), "links")
     roots = connected_components(links.select("node", "root").where("node != root"))
     linked = links.groupBy("node").agg(F.sum("n").alias("n")).join(roots, "node", "left")
-    known = members.join(linked.withColumnRenamed("node", "first"), "first", "left")
+    known = salted_join(members, linked.toDF("first", "n", "root"), ["first"], ["node"], "left")
 
     root = F.coalesce("root", "first", "node")
     return rows.join(known, "node", "left").select(
@@ -134,13 +135,13 @@ def _classes(docs: DataFrame, n: int, threshold: float, block_rows: int) -> Data
     )
 
 
-def _node():
+def _node() -> Column:
     """A row's ``key`` as a string that sorts like it."""
     halves = (F.col(f"key.{half}").bitwiseXOR(F.lit(-(2**63))) for half in ("id", "text_hash"))
     return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))
 
 
-def _id_of(node):
+def _id_of(node: Column) -> Column:
     return F.conv(node.substr(1, 16), 16, -10).cast("long").bitwiseXOR(F.lit(-(2**63)))
 
 
@@ -217,7 +218,8 @@ def _multiply_tiles(batches: Iterator[pa.RecordBatch], bound: Fraction) -> Itera
     for batch in batches:
         found = []
         for left, right in zip(batch["left"], batch["right"]):
-            found += _links(_Block.read(left), _Block.read(right) if right.is_valid else None, bound)
+            other = _Block.read(right) if right.is_valid else None
+            found += _links(_Block.read(left), other, bound)
         if found:
             yield pa.record_batch(list(map(pa.array, zip(*found))), ["node", "root", "n"])
 
