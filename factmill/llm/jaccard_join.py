@@ -4,6 +4,10 @@ If ``A`` is the matrix of documents by n-grams, ``A @ A.T`` holds the overlap of
 rows are merged, and the others are put into blocks by the columns that they share. Only the tiles
 of the product whose two blocks share a leading column and have compatible sizes are multiplied. A
 tile gives each row its number of links and at most one edge, so pairs never leave a task.
+
+A huge family of near copies would still cost the square of its size. But Jaccard distance is a
+metric, so rows within half the allowed distance of one centre all link with each other. They form a
+*clique*, whose own tiles are known without multiplying them.
 """
 
 from __future__ import annotations
@@ -11,15 +15,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factmill.llm.corpus import row_key, unpack, with_facts
 from factmill.llm.incidence import incidence_rows
-from factmill.llm.words import ranges
+from factmill.llm.words import ranges, tally
 from factmill.operators.components import connected_components, stars
 from factmill.operators.sizing import partition_by
 from factmill.operators.skew import salted_join, with_group_totals
@@ -28,6 +34,8 @@ from factmill.sources.storage import materialize
 # A block has about this many rows at most, and fewer if they have over so many n-grams each.
 BLOCK_ROWS = 512
 _ROW_ENTRIES = 1024
+# A block is searched for a clique if it has at least this share of the rows that it may have.
+_CLIQUE_SHARE = 1 / 8
 # Columns that link more than this share of a tile's pairs are multiplied as dense panels.
 _DENSE_SHARE = 1 / 256
 _VALUES_AT_ONCE = 1 << 21
@@ -149,22 +157,63 @@ def _multiply(sets: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
     """Per ``node`` and tile, the ``n`` documents that it links with and a ``root`` it reaches."""
     entries = sets.select("node", "size", F.explode("leading").alias("column"))
     entries = materialize(with_group_totals(entries, ["column"], ["node"], [], 2), "leading")
-    homes = materialize(_homes(entries, block_rows), "homes")
-    row = F.struct("node", "copies", "shingles")
-    blocks = sets.join(homes, "node").groupBy("block").agg(F.collect_list(row).alias("rows"))
-    blocks = materialize(blocks, "blocks")
-
-    tiles = (
-        _tiles(entries.join(homes, "node"), bound)
-        .join(blocks.toDF("left_block", "left"), "left_block")
-        .join(blocks.toDF("right_block", "right"), "right_block")
-    )
+    blocks = materialize(_blocks(sets, _homes(entries, block_rows), bound, block_rows), "blocks")
+
+    units = blocks.select("unit", F.explode("rows.node").alias("node"))
+    sides = blocks.select("unit", "block", "rows")
+    tiles = _unit_pairs(entries.join(units, "node"), bound)
+    tiles = tiles.join(sides.toDF("left_unit", "left_block", "left"), "left_unit")
+    tiles = tiles.join(sides.toDF("right_unit", "right_block", "right"), "right_unit")
     tiles = partition_by(tiles, "left_block", "right_block").select("left", "right")
-    diagonal = blocks.where(F.size("rows") > 1).select(F.col("rows").alias("left"))
-    return tiles.unionByName(diagonal, allowMissingColumns=True).mapInArrow(
+    diagonal = blocks.where(~F.col("is_clique") & (F.size("rows") > 1)).select("rows").toDF("left")
+    multiplied = tiles.unionByName(diagonal, allowMissingColumns=True).mapInArrow(
         lambda batches: _multiply_tiles(batches, bound), "node string, root string, n long"
     )
 
+    cliques = blocks.where("is_clique").select("unit", F.inline("rows")).drop("shingles")
+    totals = [F.min("node").alias("root"), F.sum("copies").alias("total")]
+    known = with_group_totals(cliques, ["unit"], ["node"], totals)
+    return multiplied.union(known.select("node", "root", F.col("total") - F.col("copies")))
+
+
+def _blocks(sets: DataFrame, homes: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """The ``rows`` of each ``block``. Its ``unit`` is itself, or the clique that it is part of."""
+
+    def split_off_cliques(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_large = batch["rows"].value_lengths().to_numpy() >= _CLIQUE_SHARE * block_rows
+            yield batch.filter(~is_large)
+            for at in np.flatnonzero(is_large):
+                (block,) = batch[at : at + 1].to_pylist()
+                yield pa.RecordBatch.from_pylist(_around_centre(block, bound), batch.schema)
+
+    rows = F.collect_list(F.struct("node", "copies", "shingles")).alias("rows")
+    blocks = partition_by(sets.join(homes, "node"), "block").groupBy("block").agg(rows)
+    blocks = blocks.withColumns({"unit": F.col("block"), "is_clique": F.lit(False)})
+    return blocks.mapInArrow(split_off_cliques, blocks.schema)
+
+
+def _around_centre(block: dict, bound: Fraction) -> list[dict]:
+    """Split a block into the clique around the n-grams that most of its rows hold, and the rest.
+
+    The blocks of one family have the same centre, so their cliques are one.
+    """
+    shingles = [np.frombuffer(row["shingles"], np.uint64) for row in block["rows"]]
+    columns, heights = tally(np.concatenate(shingles))
+    centre = columns[2 * heights > len(shingles)]
+    is_near = _are_similar(shingles, [centre], (1 + bound) / 2)[:, 0]
+    clique = {"unit": xxhash.xxh3_64_intdigest(centre) >> 1, "is_clique": True}
+    near = block | clique | {"rows": list(compress(block["rows"], is_near))}
+    rest = block | {"rows": list(compress(block["rows"], ~is_near))}
+    return [part for part in (near, rest) if part["rows"]]
+
+
+def _are_similar(left: list[np.ndarray], right: list[np.ndarray], bound: Fraction) -> np.ndarray:
+    """Which pairs have the overlap that their sizes ask for."""
+    shared = overlaps(left, right)
+    united = np.add.outer(list(map(len, left)), list(map(len, right))) - shared
+    return shared * bound.denominator >= united * bound.numerator
+
 
 def _homes(entries: DataFrame, block_rows: int) -> DataFrame:
     """The ``block`` of each ``node``.
@@ -185,17 +234,17 @@ def _homes(entries: DataFrame, block_rows: int) -> DataFrame:
     return weighed.select("node", F.xxhash64(*family, part).alias("block"))
 
 
-def _tiles(entries: DataFrame, bound: Fraction) -> DataFrame:
-    """The pairs of different blocks that share a leading column in rows of compatible sizes."""
-    held = entries.groupBy("column", "block").agg(F.min("size"), F.max("size"))
-    left = held.toDF("column", "left_block", "left_min", "left_max")
-    right = held.toDF("column", "right_block", "right_min", "right_max")
+def _unit_pairs(entries: DataFrame, bound: Fraction) -> DataFrame:
+    """The pairs of different units that share a leading column in rows of compatible sizes."""
+    held = entries.groupBy("column", "unit").agg(F.min("size"), F.max("size"))
+    left = held.toDF("column", "left_unit", "left_min", "left_max")
+    right = held.toDF("column", "right_unit", "right_min", "right_max")
     smallest, largest = F.greatest("left_min", "right_min"), F.least("left_max", "right_max")
     return (
         left.join(right, "column")
-        .where(F.col("left_block") < F.col("right_block"))
+        .where(F.col("left_unit") < F.col("right_unit"))
         .where(smallest * bound.numerator <= largest * bound.denominator)
-        .select("left_block", "right_block")
+        .select("left_unit", "right_unit")
         .distinct()
     )
 
@@ -205,13 +254,12 @@ class _Block:
     nodes: list[str]
     copies: np.ndarray
     shingles: list[np.ndarray]
-    sizes: np.ndarray
 
     @classmethod
     def read(cls, rows: pa.ListScalar) -> _Block:
         nodes, copies, stored = rows.values.flatten()
         shingles = [np.frombuffer(own, np.uint64) for own in stored.to_pylist()]
-        return cls(nodes.to_pylist(), copies.to_numpy(), shingles, np.array([*map(len, shingles)]))
+        return cls(nodes.to_pylist(), copies.to_numpy(), shingles)
 
 
 def _multiply_tiles(batches: Iterator[pa.RecordBatch], bound: Fraction) -> Iterator[pa.RecordBatch]:
@@ -227,9 +275,7 @@ def _multiply_tiles(batches: Iterator[pa.RecordBatch], bound: Fraction) -> Itera
 def _links(left: _Block, right: _Block | None, bound: Fraction) -> list[tuple[str, str, int]]:
     """Multiply one tile; without ``right``, that of ``left`` with itself."""
     other = right or left
-    shared = overlaps(left.shingles, other.shingles)
-    united = np.add.outer(left.sizes, other.sizes) - shared
-    linked = shared * bound.denominator >= united * bound.numerator
+    linked = _are_similar(left.shingles, other.shingles, bound)
     if right is None:
         np.fill_diagonal(linked, False)
     nodes, counts = left.nodes, linked @ other.copies

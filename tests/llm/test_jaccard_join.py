@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from factmill.llm import jobs
+from factmill.llm import jaccard_join, jobs
 from factmill.llm.jaccard_join import drop_near_duplicates, overlaps, similarity_classes
 from factmill.llm.statements import SIMILARITY_CLASSES_SQL
 from tests.llm.corpora import (
@@ -64,6 +64,20 @@ def test_equals_comparing_all_pairs(cramped_spark, n, threshold):
     assert tuples(found) == by_comparing_all_pairs(rows, n, threshold)
 
 
+def test_a_huge_family_of_near_copies_is_linked_without_its_tiles(spark, monkeypatch):
+    def counting(entries, bound):
+        n_unit_pairs.append((pairs := unit_pairs(entries, bound)).count())
+        return pairs
+
+    n_unit_pairs, unit_pairs = [], jaccard_join._unit_pairs
+    monkeypatch.setattr(jaccard_join, "_unit_pairs", counting)
+    words = prose(1, 120).split()
+    rows = [(n, " ".join([*words[: n % 120], str(n), *words[n % 120 + 1 :]])) for n in range(6000)]
+    found = similarity_classes(documents(spark, rows), block_rows=64)
+    assert tuples(found) == [(n, 116, 0, 5999) for n in range(6000)]
+    assert n_unit_pairs[0] < 50
+
+
 def test_sparse_and_dense_columns_add_up():
     draw = random.Random(5)
     sets = [{*draw.sample(range(9000), 60), *draw.sample(range(9), 5)} for _ in range(170)]
