@@ -32,6 +32,8 @@ from factmill.sources.storage import materialize
 
 # A word also counts under its first letters, so that unseen forms of a known insult are caught.
 _STEM_LENGTHS = (4, 5, 6)
+# A text counts for a stem once for each different form that it uses, up to this many.
+_MAX_FORMS = 3
 # Calibration sees each labelled text through a lexicon fitted on the other folds.
 _FOLDS = 5
 _COPY_SHINGLE_WORDS = 5
@@ -234,7 +236,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a block each term occurs, by ``cell``: twice the fold, plus if toxic."""
+    """How often the texts of a block count for each term, by ``cell``: 2 * fold + toxic."""
     for batch in batches:
         for block in blocks(batch["text"]):
             rows = batch[block]
@@ -244,8 +246,10 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             codes, owners = np.divmod(held, len(rows))
             for terms in _terms(words.vocabulary):
                 terms = terms.dictionary_encode()
-                held, _ = tally(terms.indices.to_numpy()[codes] * np.int64(len(rows)) + owners)
-                keys, counts = tally(held // len(rows) * 2 * _FOLDS + cells[held % len(rows)])
+                pairs = terms.indices.to_numpy()[codes] * np.int64(len(rows)) + owners
+                held, forms = tally(pairs)
+                keys = held // len(rows) * 2 * _FOLDS + cells[held % len(rows)]
+                keys, counts = tally(np.repeat(keys, np.minimum(forms, _MAX_FORMS)))
                 term, cell = np.divmod(keys, 2 * _FOLDS)
                 columns = [terms.dictionary.take(term).cast(pa.string()), cell, counts]
                 yield pa.record_batch(columns, ["term", "cell", "n"])
