@@ -73,8 +73,7 @@ def with_group_totals(
 def with_running_totals(rows: DataFrame, order: Sequence[str], **weights: Column) -> DataFrame:
     """Add, under each name, the sum of that whole-number weight over all earlier rows in ``order``.
 
-    The rows are cut into ranges, which are summed side by side. Only one total per range reaches
-    the driver.
+    The rows are cut into ranges, which are summed side by side. Only their totals are collected.
     """
     count = partition_count(rows.sparkSession)
     ranged = rows.repartitionByRange(count, *order).withColumn("_range", F.spark_partition_id())

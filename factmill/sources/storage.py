@@ -10,14 +10,15 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOG = logging.getLogger(__name__)
 _MANIFEST = "manifest.json"
+_SCOPE_PROPERTY = "factmill.scratchScope"
 # Spark has a marker of its own, but a cluster may have it turned off.
 COMPLETE_MARKER = "_COMPLETE"
 
@@ -58,6 +59,15 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def created_for_now(self) -> Iterator[None]:
+        """Create a folder that did not exist, and remove it again at the end of the block."""
+        self.create_temporary()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file in the folder, or None if there is no such file."""
         file = self._jvm_path(self._path, name)
@@ -88,20 +98,43 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new shared folder that lasts as long as the application."""
-    path = f"{shared_root(spark)}/factmill-{name}-{uuid.uuid4().hex}"
+    """A new shared folder that lasts as long as its ``scratch_scope``, or else the application."""
+    path = _new_path(spark, name)
     Folder(spark, path).create_temporary()
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables that this thread makes in the block, when the block ends.
+
+    Results must be written or collected inside it.
+    """
+    context, path = spark.sparkContext, _new_path(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with Folder(spark, path).created_for_now():
+        context.setLocalProperty(_SCOPE_PROPERTY, path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
+def _new_path(spark: SparkSession, name: str) -> str:
+    root = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_root(spark)
+    return f"{root}/factmill-{name}-{uuid.uuid4().hex}"
+
+
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or a scratch folder if nothing is to be kept."""
     return str(output_dir).rstrip("/") if output_dir else scratch_dir(spark, "output")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+) -> DataFrame:
     """Make ``rows`` the content of the Parquet table at ``path`` and read them back."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
     _LOG.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

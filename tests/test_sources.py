@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from factmill.concurrency import together
 from factmill.plans.evaluation import load_ground_truth
 from factmill.plans.ingest import (
     assemble_documents,
@@ -11,7 +12,7 @@ from factmill.plans.ingest import (
     ingest_truth_files,
     materialize_documents,
 )
-from factmill.sources.storage import scratch_dir, shared_root
+from factmill.sources.storage import Folder, scratch_dir, scratch_scope, shared_root
 from factmill.sources.versioned import VersionedTable
 from tests.odd_tables import at
 from tests.support import frame, tuples
@@ -132,6 +133,14 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_dir(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_frees_just_the_scratch_that_was_made_in_it(spark):
+    before = scratch_dir(spark, "test")
+    with scratch_scope(spark):
+        inside = [scratch_dir(spark, "test"), *together(spark, lambda: scratch_dir(spark, "test"))]
+    paths = [before, *inside, scratch_dir(spark, "test")]
+    assert [Folder(spark, path).exists() for path in paths] == [True, False, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
