@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,8 @@ from factmill.sources.schemas import PASSAGE
 from factmill.sources.storage import materialize
 
 _STEPS_PER_PLAN = 5
+# A link, by the places of its ends in their tile.
+_LINK = np.dtype([("source", np.int32), ("target", np.int32), ("strength", float)])
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ def passage_centrality(
     """The ``centrality`` of every passage. The values of a document add up to 1.
 
     A document of up to ``block_rows`` passages is solved inside one task. The links of a longer
-    one are found tile by tile and walked with joins.
+    one are found and stored tile by tile, and each step multiplies the tiles.
     """
     weighed = TermModel.fit(passages).vectors(passages.select(*PASSAGE, "text"), PASSAGE)
     nodes = passages.select(*PASSAGE, F.md5("text").alias("digest")).join(weighed, PASSAGE, "left")
@@ -86,22 +89,51 @@ def _walk_without_copies(nodes: DataFrame, walk: Walk, block_rows: int) -> DataF
 
 
 def _links(nodes: DataFrame, walk: Walk, block_rows: int) -> DataFrame:
+    """One row per tile: its ``sources`` and ``targets`` in rising order, and its ``links``."""
+
     def links_in_tile(sources: pa.Table, targets: pa.Table) -> pa.Table:
+        sources, targets = sources.sort_by("chunk_id"), targets.sort_by("chunk_id")
         strengths = _strengths(sources, targets, walk.min_similarity)
-        source, target = np.nonzero(strengths)
-        links = sources.select(PASSAGE).take(source)
-        links = links.append_column("target", targets["chunk_id"].take(target))
-        return links.append_column("strength", pa.array(strengths[source, target]))
+        links = np.rec.fromarrays([*np.nonzero(strengths), strengths[strengths > 0]], _LINK)
+        return pa.table(
+            {
+                "doc_id": sources["doc_id"][:1],
+                "block": sources["chunk_id"][:1],
+                "sources": [sources["chunk_id"].to_numpy()],
+                "targets": [targets["chunk_id"].to_numpy()],
+                "links": [links.tobytes()],
+            }
+        )
 
     side = Side(nodes, ["chunk_id"], block_rows)
-    schema = StructType.fromDDL("doc_id long, chunk_id long, target long, strength double")
-    return compare_in_tiles(side, side, ["doc_id"], links_in_tile, schema)
+    schema = "doc_id long, block long, sources array<long>, targets array<long>, links binary"
+    return compare_in_tiles(side, side, ["doc_id"], links_in_tile, StructType.fromDDL(schema))
+
+
+def _received(tiles: DataFrame, name: str) -> DataFrame:
+    """What each passage gets along its links, given tiles with the ``offers`` of their sources."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, targets, packed, offers in zip(*batch.columns):
+                links = np.frombuffer(packed.as_buffer(), _LINK)
+                sent = offers.values.to_numpy()[links["source"]] * links["strength"]
+                received = np.bincount(links["target"], sent, len(targets)).astype(float)
+                columns = [pa.repeat(doc_id, len(targets)), targets.values, received]
+                yield pa.record_batch(columns, [*PASSAGE, name])
+
+    parts = tiles.select("doc_id", "targets", "links", "offers").mapInArrow(
+        multiply, f"doc_id long, chunk_id long, {name} double"
+    )
+    return parts.where(F.col(name) > 0).groupBy(*PASSAGE).agg(F.sum(name).alias(name))
 
 
 def _walk_with_joins(nodes: DataFrame, walk: Walk, block_rows: int) -> DataFrame:
-    links = materialize(_links(nodes, walk, block_rows), "links")
-    target = ["doc_id", F.col("target").alias("chunk_id")]
-    totals = links.groupBy(*target).agg(F.sum("strength").alias("total"))
+    tiles = materialize(_links(nodes, walk, block_rows), "links")
+    on_diagonal = tiles.where(F.col("block") == F.col("targets")[0])
+    blocks = on_diagonal.select("doc_id", "block", F.explode("sources").alias("chunk_id"))
+    ones = F.array_repeat(F.lit(1.0), F.size("sources"))
+    totals = blocks.join(_received(tiles.withColumn("offers", ones), "total"), PASSAGE, "left")
     nodes = nodes.drop("terms").join(totals, PASSAGE, "left")
     n_unlinked = F.sum(F.when(F.isnull("total"), F.col("copies")).otherwise(0))
     documents = nodes.groupBy("doc_id").agg(
@@ -112,12 +144,11 @@ def _walk_with_joins(nodes: DataFrame, walk: Walk, block_rows: int) -> DataFrame
 
     values = nodes.withColumn("centrality", 1 / F.col("n"))
     for step in range(1, walk.steps + 1):
-        offers = values.select(*PASSAGE, (F.col("centrality") / F.col("total")).alias("offer"))
-        received = (
-            links.join(broadcast_if_small(offers, size), PASSAGE)
-            .groupBy(*target)
-            .agg(F.sum(F.col("offer") * F.col("strength")).alias("received"))
-        )
+        offer = F.coalesce(F.col("centrality") / F.col("total"), F.lit(0.0)).alias("offer")
+        in_order = F.sort_array(F.collect_list(F.struct("chunk_id", offer)))["offer"]
+        offers = values.groupBy("doc_id", "block").agg(in_order.alias("offers"))
+        offered = tiles.join(broadcast_if_small(offers, size), ["doc_id", "block"])
+        received = _received(offered, "received")
         # Unlinked passages hold just what every passage gets without links, and hand it back to
         # all, so that amount is a geometric series and needs no second pass over the values.
         recycled = walk.damping * F.col("unlinked")

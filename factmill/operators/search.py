@@ -16,7 +16,13 @@ from factmill.functions.text import tokens
 from factmill.operators.index import PassageIndex, cosine_join, match_terms, postings_size
 from factmill.operators.ranking import by_score, top_k
 from factmill.operators.similarity import nearest
-from factmill.operators.sizing import ROW_BYTES, broadcast_if_small, measure, partition_by
+from factmill.operators.sizing import (
+    ROW_BYTES,
+    broadcast_if_small,
+    broadcast_limit,
+    measure,
+    partition_by,
+)
 from factmill.operators.skew import look_up
 from factmill.operators.terms import postings, vectors, with_norm
 from factmill.operators.tiles import Side
@@ -58,8 +64,12 @@ def long_query_search(index: PassageIndex, queries: DataFrame, k: int) -> DataFr
 
     Such a query shares common words with nearly every passage, so a join on the term would emit
     and add up several rows for every passage. Blocks of the two are multiplied instead, and only
-    the best ``k`` of each block leave their task.
+    the best ``k`` of each block leave their task. If the queries are too many to broadcast, that
+    would copy the corpus for each block of them, so they are joined under upper bounds.
     """
+    if postings_size(queries) > broadcast_limit(queries.sparkSession):
+        unlimited = {"year": F.lit(None).cast("int"), "top_k": F.lit(k)}
+        return pruned_search(index, queries.withColumns(unlimited))
     texts = partition_by(queries.select("search_id", "query_text"), "search_id")
     asked = vectors(index.vectorize(texts, _SEARCH), _SEARCH)
     corpus = vectors(index.postings, PASSAGE)

@@ -18,7 +18,7 @@ from factmill.operators.documents import (
 from factmill.operators.rules import anchor_sentences, pair_years
 from factmill.operators.skew import salted_join
 from factmill.settings import DEFAULT_YEAR, Chunking
-from factmill.sources.schemas import COMPANY_YEAR
+from factmill.sources.schemas import COMPANY_YEAR, SECTIONS
 from factmill.streaming.job import DEFAULT_SHARDS, StreamJob, cached
 
 
@@ -40,7 +40,11 @@ class FilingChunks(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         usable = assemble(batch).where(F.col("problem").isNull())
         self._chunks.commit(chunk(usable, self._chunking), batch_id)
-        self.rejected.commit(unusable_filings(batch), batch_id)
+        # Every usable filing has a first chunk, so the others are known without their sections.
+        chunked = self._chunks.rows([batch_id]).where(F.col("chunk_id") == 0)
+        without_text = batch.withColumns(dict.fromkeys(SECTIONS, F.lit("")))
+        rejected = unusable_filings(without_text.join(chunked, "doc_id", "left_anti"))
+        self.rejected.commit(rejected, batch_id)
 
     def result(self) -> DataFrame:
         return self._chunks.rows()
