@@ -27,7 +27,7 @@ from factmill.llm.corpus import row_key, unpack, with_facts
 from factmill.llm.incidence import incidence_rows
 from factmill.llm.words import ranges, tally
 from factmill.operators.components import connected_components, stars
-from factmill.operators.sizing import partition_by
+from factmill.operators.sizing import broadcast_if_small, partition_by
 from factmill.operators.skew import salted_join, with_group_totals
 from factmill.sources.storage import materialize
 
@@ -125,9 +125,9 @@ def _classes(docs: DataFrame, n: int, threshold: float, block_rows: int) -> Data
         linkable.select("node", "digest"), ["digest"], ["node"], [F.min("node").alias("first")]
     )
     members = materialize(members.drop("digest").withColumnRenamed("group_rows", "copies"), "sets")
-    sets = rows.join(members.where(F.col("node") == F.col("first")), "node")
+    sets = members.where(F.col("node") == F.col("first")).drop("first")
 
-    links = materialize(_multiply(sets, bound, block_rows), "links")
+    links = materialize(_multiply(linkable, sets, bound, block_rows), "links")
     roots = connected_components(links.select("node", "root").where("node != root"))
     linked = links.groupBy("node").agg(F.sum("n").alias("n")).join(roots, "node", "left")
     known = salted_join(members, linked.toDF("first", "n", "root"), ["first"], ["node"], "left")
@@ -153,11 +153,13 @@ def _id_of(node: Column) -> Column:
     return F.conv(node.substr(1, 16), 16, -10).cast("long").bitwiseXOR(F.lit(-(2**63)))
 
 
-def _multiply(sets: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+def _multiply(rows: DataFrame, sets: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
     """Per ``node`` and tile, the ``n`` documents that it links with and a ``root`` it reaches."""
-    entries = sets.select("node", "size", F.explode("leading").alias("column"))
+    entries = rows.join(sets, "node").select("node", "size", F.explode("leading").alias("column"))
     entries = materialize(with_group_totals(entries, ["column"], ["node"], [], 2), "leading")
-    blocks = materialize(_blocks(sets, _homes(entries, block_rows), bound, block_rows), "blocks")
+    homes = materialize(_homes(entries, block_rows).join(sets, "node"), "homes")
+    housed = rows.join(broadcast_if_small(homes), "node")
+    blocks = materialize(_blocks(housed, bound, block_rows), "blocks")
 
     units = blocks.select("unit", F.explode("rows.node").alias("node"))
     sides = blocks.select("unit", "block", "rows")
@@ -176,7 +178,7 @@ def _multiply(sets: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
     return multiplied.union(known.select("node", "root", F.col("total") - F.col("copies")))
 
 
-def _blocks(sets: DataFrame, homes: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+def _blocks(housed: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
     """The ``rows`` of each ``block``. Its ``unit`` is itself, or the clique that it is part of."""
 
     def split_off_cliques(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +190,7 @@ def _blocks(sets: DataFrame, homes: DataFrame, bound: Fraction, block_rows: int)
                 yield pa.RecordBatch.from_pylist(_around_centre(block, bound), batch.schema)
 
     rows = F.collect_list(F.struct("node", "copies", "shingles")).alias("rows")
-    blocks = partition_by(sets.join(homes, "node"), "block").groupBy("block").agg(rows)
+    blocks = partition_by(housed, "block").groupBy("block").agg(rows)
     blocks = blocks.withColumns({"unit": F.col("block"), "is_clique": F.lit(False)})
     return blocks.mapInArrow(split_off_cliques, blocks.schema)
 
