@@ -2,7 +2,7 @@
 
 It seeds and extends, as sequence search in biology does. Rare word n-grams of the items join them
 to passages of the corpus, and a Smith-Waterman alignment of the words scores each such pair. The
-seeds go to the documents, so the corpus is never shuffled, however often an item has leaked.
+seeds go to the documents, so an item that has leaked very often crowds no task.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.llm.corpus import unpack, whole_text
+from factmill.llm.corpus import row_key, unpack, whole_text, with_facts
 from factmill.llm.words import (
     Words,
     blocks,
@@ -68,19 +68,22 @@ def find_leaks(
 
     Texts of any length are read whole. Null and empty ones, on either side, match nothing. Repeated
     items count once, and an item's id may be null. Every document is searched by itself, so there
-    is one result for each row. Items are broadcast in parts of a checked size, and the corpus is
-    read twice for each part.
+    is one result for each row.
+
+    The corpus is read twice and not shuffled, unless the items are too many for one broadcast. It
+    is then read for each part of them, and the leaks are joined to it once.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    texts = docs.select(whole_text().alias("text"))
-    for no, part in enumerate(_parts(items)):
-        # Storing what was found lets a task hold one part's index at a time.
-        rows = materialize(rows, "leaks") if no else rows
-        words = Words.of_letters(part["text"].combine_chunks())
-        index = _SeedIndex(part["item_id"], words, _log_chances(texts, words.vocabulary), settings)
-        found = _search(docs.sparkSession.sparkContext.broadcast(index), whole_text("row.text"))
-        rows = rows.withColumn("leaks", F.concat("leaks", found))
-    return unpack(rows, leaks=F.sort_array("leaks"))
+    distinct = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    size = F.octet_length("text").cast("long") * _INDEX_GROWTH + ROW_BYTES
+    if (distinct.agg(F.sum(size)).first()[0] or 0) <= broadcast_limit(docs.sparkSession):
+        return docs.withColumn("leaks", F.sort_array(_leaks_of(distinct.toArrow(), docs, settings)))
+
+    found = []
+    for part in _parts(distinct, size):
+        leak = F.explode_outer(_leaks_of(part, docs, settings)).alias("leak")
+        found.append(materialize(docs.select(row_key().alias("key"), leak).dropna(), "leaks"))
+    leaks = reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set("leak").alias("leaks"))
+    return unpack(with_facts(docs, leaks), leaks=F.sort_array(F.coalesce("leaks", F.array())))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -104,20 +107,27 @@ def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _parts(items: DataFrame) -> Iterator[pa.Table]:
-    """The distinct items, in as many parts as it takes for each one's index to fit a broadcast."""
-    distinct = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    size = (F.octet_length("text").cast("long") * _INDEX_GROWTH) + ROW_BYTES
-    total, limit = distinct.agg(F.sum(size)).first()[0], broadcast_limit(items.sparkSession)
-    if not total:
-        return
-    if total <= limit:
-        yield distinct.toArrow()
-        return
-    placed = with_running_totals(distinct, ["item_id", "text"], before=size)
-    placed = materialize(placed.withColumn("part", F.floor(F.col("before") / limit)), "items")
-    for (part,) in sorted(placed.select("part").distinct().collect()):
-        yield placed.where(F.col("part") == part).toArrow()
+def _parts(items: DataFrame, size: Column) -> Iterator[pa.Table]:
+    """The items, in as many parts as it takes for the ``size`` of each to fit a broadcast."""
+    part = F.floor(F.col("before") / broadcast_limit(items.sparkSession))
+    placed = with_running_totals(items, ["item_id", "text"], before=size)
+    placed = materialize(placed.withColumn("part", part), "items")
+    for (number,) in sorted(placed.select("part").distinct().collect()):
+        yield placed.where(F.col("part") == number).toArrow()
+
+
+def _leaks_of(items: pa.Table, docs: DataFrame, settings: LeakSettings) -> Column:
+    """The leaks of these items in each of ``docs``."""
+    words = Words.of_letters(items["text"].combine_chunks())
+    log_chances = _log_chances(docs.select(whole_text().alias("text")), words.vocabulary)
+    index = _SeedIndex(items["item_id"], words, log_chances, settings)
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    @F.arrow_udf(_LEAKS)
+    def leaks(texts: pa.Array) -> pa.Array:
+        return by_block(texts, shared.value.search)
+
+    return leaks(whole_text())
 
 
 def _log_chances(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -141,14 +151,6 @@ def _log_chances(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return np.log(counts / counts.sum())[:-1]
 
 
-def _search(shared_index: Broadcast, text: Column) -> Column:
-    @F.arrow_udf(_LEAKS)
-    def leaks(texts: pa.Array) -> pa.Array:
-        return by_block(texts, shared_index.value.search)
-
-    return leaks(text)
-
-
 class _SeedIndex:
     """The words of some items, and where each of their rare n-grams stands in them."""
 
