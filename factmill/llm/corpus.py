@@ -75,7 +75,7 @@ def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
 def settle(rows: DataFrame, name: str) -> DataFrame:
     """Store the result of a step that shuffled the corpus, and let its shuffle files go.
 
-    Spark frees those files when the driver next collects garbage, which by itself may take half
+    Spark frees those files when it next collects garbage, which by itself may take half
     an hour. Until then they would share the disks with the next step's.
     """
     stored = materialize(rows, name)

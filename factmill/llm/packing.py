@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from factmill.llm.corpus import unpack, whole_text
 from factmill.llm.packing_plan import Batch, plan_sequences
@@ -49,11 +50,12 @@ def place_pieces(pieces: DataFrame, capacity: int, n_groups: int = 256) -> DataF
     """Add the ``sequence_id`` of each piece, from 0, and its ``offset`` there, without gaps.
 
     Needs only ``length``, from 1 to ``capacity``; all other columns are carried along. Pieces of
-    equal length are interchangeable and are dealt out by a hash of their row, which also splits a
-    length that very many have. No pieces give no sequences.
+    equal length are interchangeable and are dealt out by a hash of their whole-number columns,
+    which also splits a length that very many have. No pieces give no sequences.
     """
-    keyed = pieces.select(F.struct("*").alias("row"), "length")
-    keyed = materialize(keyed.withColumn("tie", F.xxhash64("row")), "pieces")
+    numbers = [field.name for field in pieces.schema if isinstance(field.dataType, IntegralType)]
+    tie = F.xxhash64(*(f"`{name}`" for name in numbers)).alias("tie")
+    keyed = materialize(pieces.select(F.struct("*").alias("row"), "length", tie), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(keyed.groupBy(length).count().collect())
     if None in counts:

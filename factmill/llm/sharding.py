@@ -40,7 +40,7 @@ def write_shards(
     n_shards: int,
     file_bytes: int = 256 << 20,
 ) -> DataFrame:
-    """Write the documents to ``path/shard=N/run=M`` in curve order, and return the stored table.
+    """Write the documents to ``path/shard=N/run=M`` in curve order, and return the new table.
 
     Shards differ from the mean size by no more than the largest document. Each is cut into runs of
     at most about ``file_bytes``, a file each, and ``slot`` numbers its rows from 0 without gaps.
@@ -70,7 +70,7 @@ def write_shards(
         "slot", F.col("first_slot") + F.row_number().over(in_run) - 1
     )
     added = {name: F.col(name) for name in ("shard", "run", "slot")}
-    return write_table(unpack(numbered, **added), path, ["shard", "run"])
+    return write_table(unpack(numbered, **added), path, ["shard", "run"], mode="errorifexists")
 
 
 def file_ranges(shards: DataFrame, dimensions: Sequence[str]) -> DataFrame:

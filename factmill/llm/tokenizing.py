@@ -36,11 +36,12 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 # Alphabets and punctuation whose classes are the same in all versions of Unicode in use.
 _SETTLED = r"!-~\x{a1}-\x{2af}\x{391}-\x{3a1}\x{3a3}-\x{4ff}\x{2010}-\x{2027}"
 _PLAIN_PRE_TOKEN = rf"\A [\n{_SETTLED}]*[{_SETTLED}]\z"
+_MAX_PLAIN_BYTES = 256
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's file. It travels with the tasks, so only the driver needs the path."""
+    """A tokenizer's file. It travels with the tasks, so executors need no copy of it."""
 
     suffix: str
     content: bytes
@@ -150,6 +151,7 @@ class _JsonTokenizer(Tokenizer):
         if self._ranked is None:
             return super().encode(pre_tokens)
         is_plain = matches(pre_tokens, _PLAIN_PRE_TOKEN)
+        is_plain &= pc.binary_length(pre_tokens).to_numpy() <= _MAX_PLAIN_BYTES
         for added in self._spec["added_tokens"]:
             holds_it = pc.match_substring(pre_tokens, added["content"])
             is_plain &= ~holds_it.to_numpy(zero_copy_only=False)

@@ -34,7 +34,7 @@ def test_every_dimension_prunes_files_and_a_hot_group_is_split(spark, tmp_path):
     rows = [(n, "abc", f"s{draw.randrange(30):02}", draw.choice(days)) for n in range(4000)]
     rows += [(n, "abc", "s00", days[0]) for n in range(4000, 6400)]
     docs = frame(spark, "doc_id long, text string, source string, day date", rows)
-    shards = write_shards(docs, str(tmp_path), ["source", "day"], n_shards=8, file_bytes=400)
+    shards = write_shards(docs, f"{tmp_path}/shards", ["source", "day"], n_shards=8, file_bytes=400)
 
     assert tuples(shards.groupBy("shard").count()) == [(shard, 800) for shard in range(8)]
     assert_gapless(shards)
