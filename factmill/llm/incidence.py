@@ -67,9 +67,10 @@ def incidence_rows(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
         row_key().alias("key"), F.col("doc_id").cast("long"), whole_text().alias("text")
     )
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-    n_blocks = max(partition_count(docs.sparkSession), -(-size // _BLOCK_BYTES))
+    n_tasks = partition_count(docs.sparkSession)
+    n_blocks = n_tasks * (1 + size // (n_tasks * _BLOCK_BYTES))
     dealt = texts.withColumn("block", F.pmod(F.hash("key"), F.lit(n_blocks)))
-    blocks = dealt.repartitionById(n_blocks, "block").distinct().groupBy("block")
+    blocks = dealt.repartitionById(n_tasks, "block").distinct().groupBy("block")
 
     def ask(block: pa.Table) -> pa.Table:
         shingles = Shingles.of(block["text"].combine_chunks(), n)
@@ -83,9 +84,9 @@ def incidence_rows(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
         described = _describe(shingles, heights[positions_in(columns, asked)], threshold)
         return pa.table({"key": block["key"].cast(_KEY), "doc_id": block["doc_id"], **described})
 
-    questions = blocks.applyInArrow(ask, _QUESTIONS).repartitionById(n_blocks, "band")
+    questions = blocks.applyInArrow(ask, _QUESTIONS).repartitionById(n_tasks, "band")
     answers = questions.groupBy("band").applyInArrow(_answers, _ANSWERS)
-    answers = answers.repartitionById(n_blocks, "block").groupBy("block")
+    answers = answers.repartitionById(n_tasks, "block").groupBy("block")
     return settle(blocks.cogroup(answers).applyInArrow(describe, _ROWS), "incidence")
 
 
