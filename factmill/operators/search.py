@@ -20,6 +20,7 @@ from factmill.operators.sizing import (
     ROW_BYTES,
     broadcast_if_small,
     broadcast_limit,
+    inlined,
     measure,
     partition_by,
 )
@@ -219,11 +220,15 @@ def pruned_search(index: PassageIndex, searches: DataFrame) -> DataFrame:
     asked = asked.where(F.col("gain") > 0).select("search_id", "year", "top_k", "term", "gain")
     part = F.col("impact") * F.col("gain")
 
-    heaviest = top_k(impacts, ["term", "year"], [F.desc("impact")], wanted.max_k)
+    # The best posting of each of several lots is nearly as telling as the best few, without a sort.
+    lot = F.pmod(F.xxhash64(*PASSAGE), F.lit(2 * wanted.max_k)).alias("lot")
+    heaviest = impacts.groupBy("term", "year", lot).agg(F.max("impact").alias("impact"))
     parts = F.sort_array(F.collect_list(part), asc=False)
     whole = Window.partitionBy("search_id")
     # Scores tie when they are equal once rounded, so the floor gives way by that much.
     floor = F.coalesce(F.max("last").over(whole), F.lit(0.0)) - 2 * 10.0**-SCORE_DECIMALS
+    is_light = F.col("reach") < F.col("floor")
+    light_reach = F.coalesce(F.max(F.when(is_light, F.col("reach"))).over(whole), F.lit(0.0))
     bounded = (
         match_terms(heaviest, asked, size)
         .repartition("search_id")
@@ -231,12 +236,14 @@ def pruned_search(index: PassageIndex, searches: DataFrame) -> DataFrame:
         .agg(F.max(part).alias("ceiling"), F.get(parts, F.col("top_k") - 1).alias("last"))
         .withColumn("floor", floor)
         .withColumn("reach", F.sum("ceiling").over(whole.orderBy("ceiling", "term")))
+        .withColumn("needed", F.col("floor") - light_reach)
     )
-    bounded, is_light = materialize(bounded, "bounds"), F.col("reach") < F.col("floor")
-    light_reach = F.coalesce(F.max(F.when(is_light, F.col("reach"))).over(whole), F.lit(0.0))
-    leading = bounded.withColumn("needed", F.col("floor") - light_reach).where(~is_light)
+    bounded = inlined(bounded)
+    leading = bounded.where(~is_light)
 
     pair = ["search_id", "top_k", *PASSAGE]
+    # Partitioned by passage once, contenders are found, completed and ranked in one stage.
+    impacts = partition_by(impacts, *PASSAGE)
     contenders = (
         match_terms(impacts, leading, 2 * size)
         .groupBy(*pair, "needed")
@@ -245,8 +252,7 @@ def pruned_search(index: PassageIndex, searches: DataFrame) -> DataFrame:
     )
     gains = bounded.select("search_id", "term", "gain")
     scores = (
-        look_up(contenders, gains, _SEARCH, PASSAGE, size=size)
-        .join(impacts, [*PASSAGE, "term"])
+        look_up(contenders.join(impacts, PASSAGE), gains, ["search_id", "term"], PASSAGE, size=size)
         .groupBy(*pair)
         .agg(F.sum(part).alias("score"))
     )
