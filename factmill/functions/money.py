@@ -37,6 +37,12 @@ def years(text: Column) -> Column:
     return F.array_remove(found, "").cast("array<int>")
 
 
+def wording(sentence: Column | str) -> Column:
+    """What a sentence says apart from its amounts and years: its words of a-z, in lower case."""
+    plain = F.lower(F.regexp_replace(sentence, _AMOUNT, " "))
+    return F.trim(F.regexp_replace(plain, "[^a-z]+", " "))
+
+
 def mentions_series(text: Column | str) -> Column:
     """Whether a text holds the series word, in any case."""
     return F.lower(text).contains(SERIES_WORD)

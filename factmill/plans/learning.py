@@ -9,6 +9,7 @@ from factmill.learning import confidence, evidence
 from factmill.learning.clusters import DocumentClusters
 from factmill.learning.embeddings import Embeddings, passage_sentences
 from factmill.learning.sections import SectionClassifier, section_examples
+from factmill.learning.value_extractor import ValueExtractor
 from factmill.operators.documents import reports
 from factmill.operators.scoring import accuracy_columns
 from factmill.operators.sizing import broadcast_if_small
@@ -55,6 +56,28 @@ def learn_evidence_ranker(
     return ranked
 
 
+def learn_value_extractor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_training_year: int = 2008,
+    buckets: int = MODEL_BUCKETS,
+) -> DataFrame:
+    """Learn from older reports' labels how each number is stated, and read it from newer reports.
+
+    Needs no anchors, queries or model. Stores the ``value_extractor``.
+    """
+    inputs = Inputs(spark, data_dir)
+    numeric = inputs.table("variable_specs").where(F.col("kind") == "numeric").select("variable")
+    truth = inputs.truth().join(broadcast_if_small(numeric), "variable", "left_semi")
+    newer = reports(inputs.table("passages")).where(F.col("doc_year") > last_training_year)
+    passages, newer = inputs.passages(), broadcast_if_small(newer.select("doc_id"))
+    older = passages.join(newer, "doc_id", "left_anti")
+    extractor = ValueExtractor.fit(older, truth, buckets=buckets)
+    extractor.save(f"{output_root(spark, output_dir)}/value_extractor")
+    return extractor.extract(passages.join(newer, "doc_id", "left_semi"))
+
+
 def learn_answer_confidence(
     spark: SparkSession,
     data_dir: str,

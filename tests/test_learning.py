@@ -9,8 +9,9 @@ import pytest
 from factmill.learning.clusters import DocumentClusters
 from factmill.learning.embeddings import Embeddings
 from factmill.learning.sections import SectionClassifier, section_examples
+from factmill.learning.value_extractor import ValueExtractor
 from factmill.plans import learning
-from factmill.sources.schemas import SECTIONS, TABLES
+from factmill.sources.schemas import SECTIONS, TABLES, TASK
 from factmill.sources.tables import read_table
 from tests.brute_force import Corpus, words
 from tests.odd_tables import FILINGS
@@ -58,6 +59,33 @@ def test_evidence_ranker_finds_cited_passages_of_unseen_reports(spark, sample_di
     assert_same_rows(learning.learn_evidence_ranker(spark, blind), ranked)
 
 
+def value_accuracy(found: pa.Table, data_dir: str) -> tuple[list[bool], list[bool]]:
+    """Whether the value is right: wherever a series states the truth, and wherever there is one."""
+
+    def fits(value: float | None, expected: float) -> bool:
+        return value is not None and abs(value - expected) <= 0.01 * abs(expected)
+
+    labelled = tuples(stated(data_dir, "truth_values"), *TASK, "value_num")
+    truth, series = {row[:3]: row[3] for row in labelled if row[3] is not None}, defaultdict(list)
+    for pair in stated(data_dir, "align_year_series").to_pylist():
+        series[pair["doc_id"], pair["obs_year"]].append((pair["millions"], pair["chunk_id"]))
+    assert all(row[3] is None or row[3:] in series[row[:2]] for row in tuples(found))
+    rows = [(row[3], truth[row[:3]], series[row[:2]]) for row in tuples(found) if row[:3] in truth]
+    cases = [fits(x, t) for x, t, pairs in rows if any(fits(amount, t) for amount, _ in pairs)]
+    return cases, [fits(x, t) for x, t, _ in rows if x is not None]
+
+
+def test_value_extractor_reads_unseen_reports_and_can_be_reloaded(spark, sample_dir, tmp_path):
+    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+    found = learning.learn_value_extractor(spark, data_dir, str(tmp_path)).toArrow()
+    cases, answered = value_accuracy(found, data_dir)
+    assert len(cases) >= 300 and np.mean(cases) >= 0.95 and np.mean(answered) >= 0.88
+
+    newer = read_table(spark, data_dir, "passages").where("year > 2008")
+    reloaded = ValueExtractor.load(spark, f"{tmp_path}/value_extractor")
+    assert_same_rows(reloaded.extract(newer), found)
+
+
 def test_confidence_ranks_and_is_calibrated_without_its_own_truth(spark, sample_dir, tmp_path):
     predicted = learning.learn_answer_confidence(spark, sample_dir, f"{tmp_path}/out").collect()
     verdicts = {
@@ -196,6 +224,7 @@ def test_models_cope_with_a_vocabulary_far_wider_than_their_buckets(spark, tmp_p
     [
         (learning.learn_evidence_ranker, "score"),
         (learning.learn_answer_confidence, "p_match"),
+        (learning.learn_value_extractor, "obs_year"),
         (learning.search_learned_embeddings, "score"),
     ],
 )
@@ -210,6 +239,7 @@ def test_learning_from_odd_rows(spark, odd_dir, job, measure):
         learning.learn_evidence_ranker,
         learning.learn_answer_confidence,
         learning.learn_section_classifier,
+        learning.learn_value_extractor,
         learning.cluster_documents,
         learning.search_learned_embeddings,
     ],
