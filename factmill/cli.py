@@ -23,6 +23,7 @@ from factmill.sources.storage import write_table
 _PATH_OPTIONS = {
     "data_dir": ("--data", "folder of the input tables"),
     "truth_dir": ("--truth", "folder of ground-truth JSON files"),
+    "truth_map": ("--truth-map", "Parquet table that maps truth files to lines"),
     "index_dir": ("--index", "a stored index to search"),
 }
 

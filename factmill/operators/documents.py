@@ -169,15 +169,20 @@ class DocumentStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path, self._SCHEMA, partition_by=["doc_year"])
 
-    def load(self, filings: DataFrame, load_no: int | None = None) -> None:
+    def load(
+        self, filings: DataFrame, load_no: int | None = None, wanted: DataFrame | None = None
+    ) -> None:
         """Add the documents that are missing. Filings of stored ones are not assembled again.
 
-        Unless it is given, ``load_no`` follows that of the last load that added any.
+        Unless it is given, ``load_no`` follows that of the last load that added any. ``wanted`` may
+        narrow the load to some companies and years.
         """
         stored = self._table.rows()
         if load_no is None:
             load_no = 1 + (stored.agg(F.max("load_no")).first()[0] or 0)
         missing = filing_register(filings).join(stored, COMPANY_YEAR, "left_anti")
+        if wanted is not None:
+            missing = missing.join(wanted, COMPANY_YEAR, "left_semi")
         added = assemble(_only(filings, missing)).where(F.col("problem").isNull())
         self._table.commit(added.withColumn("load_no", F.lit(load_no)))
 

@@ -3,7 +3,7 @@
 A call costs money and time, and Spark repeats whatever it has not stored. So replies are
 committed to a table as they come in, everything else reads them from there, and a task that is in
 the table is never sent again. The table remembers how its tasks were asked, and refuses a run that
-would ask them otherwise.
+would ask them otherwise; ``refresh_by_model`` instead sends just the tasks that have changed.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from factmill.functions.values import CODE_FENCE
+from factmill.functions.values import CODE_FENCE, VALUE
 from factmill.operators import replies
 from factmill.operators.retrieval import TOPIC
 from factmill.operators.sizing import broadcast_if_small
-from factmill.operators.tasks import WORDING, with_prompts
+from factmill.operators.tasks import WORDING, for_each_year, with_prompts
 from factmill.settings import CallPolicy
 from factmill.sources.schemas import TASK
-from factmill.sources.storage import Folder, read_manifest, scratch_dir, write_manifest
+from factmill.sources.storage import Folder, materialize, read_manifest, scratch_dir, write_manifest
 from factmill.sources.versioned import VersionedTable
 
 # Takes a request (the task, ``system_msg``, ``prompt`` and ``attempt``) and returns the raw reply.
@@ -36,7 +36,7 @@ Client = Callable[[Mapping[str, Any]], "str | None"]
 
 _CALLS = (
     "doc_id long, obs_year int, variable string, ids string, attempts int, content string, "
-    "last_failure string"
+    "last_failure string, request_digest string"
 )
 
 
@@ -94,26 +94,84 @@ def extract_by_model(
     recipe = {"model": model.name, "wording": digest(variables.select(*WORDING))}
     _claim(calls, recipe | dict(context_recipe or {}), is_empty=next_version == 0)
     pending = tasks.select(*TASK).join(calls.rows(), TASK, "left_anti")
+    _send(pending, contexts, variables, model, policy, calls, next_version)
+    return (
+        _answers(calls.rows())
+        .join(tasks, TASK)
+        .join(broadcast_if_small(variables.select("variable", "tag")), "variable")
+        .select(*tasks.columns, "attempts", *replies.ANSWER, "raw_value", "tag", "ids", "error")
+    )
+
+
+def refresh_by_model(
+    contexts: DataFrame,
+    variables: DataFrame,
+    model: Model,
+    path: str,
+    policy: CallPolicy = CallPolicy(),
+    years: Collection[int] | None = None,
+) -> DataFrame:
+    """Keep one current answer per task of ``contexts`` at ``path``, and return these answers.
+
+    A task's ``action`` is 'new', 'reused' if its model, system message and prompt are those of its
+    stored answer, and else 'changed'. Only new and changed tasks are sent; ``calls`` counts their
+    tries. ``old_ids`` are the ids of the context that was stored before.
+    """
+    calls = VersionedTable(contexts.sparkSession, path, _CALLS, TASK)
+    contexts = materialize(contexts, "contexts")
+    asked = _requests(for_each_year(contexts, years), variables, model)
+    stored = calls.current().select(*TASK, "ids", "request_digest").toDF(*TASK, "old_ids", "old")
+    action = F.when(F.isnull("old"), "new").when(F.col("old") == F.col("request_digest"), "reused")
+    planned = asked.join(stored, TASK, "left").withColumn("action", action.otherwise("changed"))
+    planned = materialize(planned.select(*TASK, "action", "old_ids", "ids"), "refresh")
+
+    is_reused = F.col("action") == "reused"
+    # A prompt that does not show its context stays the same when that changes.
+    moved = planned.where(is_reused & (F.col("ids") != F.col("old_ids")))
+    if not moved.isEmpty():
+        calls.commit(calls.current().drop("ids").join(moved, TASK))
+    pending, first = planned.where(~is_reused).select(*TASK), max(calls.versions(), default=-1) + 1
+    _send(pending, contexts, variables, model, policy, calls, first)
+
+    return (
+        _answers(calls.current())
+        .join(planned.drop("ids"), TASK)
+        .withColumn("calls", F.when(is_reused, 0).otherwise(F.col("attempts")))
+        .select(*TASK, "action", "calls", "old_ids", "ids", *VALUE, "error")
+    )
+
+
+def _requests(tasks: DataFrame, variables: DataFrame, model: Model) -> DataFrame:
+    hashed = F.sha2(F.to_json(F.struct(F.lit(model.name), "system_msg", "prompt")), 256)
+    return with_prompts(tasks, variables).withColumn("request_digest", hashed)
+
+
+def _send(
+    pending: DataFrame,
+    contexts: DataFrame,
+    variables: DataFrame,
+    model: Model,
+    policy: CallPolicy,
+    calls: VersionedTable,
+    first_version: int,
+) -> None:
+    """Ask the model for the ``pending`` tasks, and commit its replies in instalments."""
     n_commits = math.ceil(pending.count() / policy.tasks_per_commit)
     if model.task_data is not None:
         pending = pending.join(model.task_data, TASK, "left")
     contexts = contexts.select(*TOPIC, "ids", "context")
     instalments = zip(_instalments(contexts, n_commits), _instalments(pending, n_commits))
-    for version, sides in enumerate(instalments, next_version):
+    for version, sides in enumerate(instalments, first_version):
         # A context is shuffled once, and becomes its several prompts only where they are sent.
         texts, open_tasks = (side.repartition(policy.max_in_flight, *TOPIC) for side in sides)
-        asked = texts.join(open_tasks.hint("merge"), TOPIC)
-        calls.commit(call_model(with_prompts(asked, variables), model.connect, policy), version)
+        asked = _requests(texts.join(open_tasks.hint("merge"), TOPIC), variables, model)
+        calls.commit(call_model(asked, model.connect, policy), version)
 
+
+def _answers(calls: DataFrame) -> DataFrame:
     status = F.col("status")
     error = F.when(status == "failed", replies.RETRIES_EXHAUSTED).when(status != "ok", status)
-    return (
-        replies.parse(calls.rows())
-        .join(tasks, TASK)
-        .join(broadcast_if_small(variables.select("variable", "tag")), "variable")
-        .withColumn("error", error)
-        .select(*tasks.columns, "attempts", *replies.ANSWER, "tag", "ids", "error")
-    )
+    return replies.parse(calls).withColumn("error", error)
 
 
 def _claim(calls: VersionedTable, recipe: Mapping[str, str], is_empty: bool) -> None:

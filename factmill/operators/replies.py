@@ -20,7 +20,7 @@ def parse(replies: DataFrame) -> DataFrame:
     """Add the ``status`` of each reply's ``content``, its typed value and its ``source_text``.
 
     The status is 'failed' for anything but JSON, 'invalid_reply' for a bare scalar, else 'ok'.
-    A bare list is taken as the value itself.
+    A bare list is taken as the value itself. A value of no usable type is kept in ``raw_value``.
     """
     text, json, value, shape = (F.col(name) for name in ("unfenced", "json", "value", "shape"))
     is_list = text.startswith("[")
@@ -42,7 +42,9 @@ def parse(replies: DataFrame) -> DataFrame:
             "value_num",
             "value_labels",
             values.json_string(values.member(json, "source_text")).alias("source_text"),
+            value.alias("raw_value"),
         )
+        .withColumn("raw_value", F.when(F.col("value_type") == "other", F.to_json("raw_value")))
     )
 
 

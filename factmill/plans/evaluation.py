@@ -11,12 +11,16 @@ from factmill.concurrency import together
 from factmill.functions.arrays import comma_list
 from factmill.functions.values import label_list
 from factmill.operators import agreement, diagnosis, replies, scoring, truth
+from factmill.operators.chunking import chunk
+from factmill.operators.documents import first_documents
 from factmill.operators.grounding import ground_quotes
+from factmill.operators.series import locate_evidence
+from factmill.operators.sizing import broadcast_if_small
 from factmill.operators.tasks import leaked_answers
 from factmill.plans.inputs import Inputs
 from factmill.settings import RunSettings
 from factmill.sources import reports
-from factmill.sources.schemas import RUN_TASK
+from factmill.sources.schemas import PASSAGE, RUN_TASK, TASK
 from factmill.sources.storage import materialize, output_root, write_table
 
 _REPORT_KEY = ["run_id", "doc_id"]
@@ -54,6 +58,28 @@ def audit_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return truth.audit(files, inputs.table("variable_specs"), filed.union(delivered))
 
 
+def locate_truth_evidence(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = RunSettings(),
+) -> DataFrame:
+    """Find the chunks that state each labelled value, to fill in and check the citations.
+
+    ``cited_truth`` gets the truth with the found citations beside the given ones.
+    """
+    inputs, columns = Inputs(spark, data_dir), [*PASSAGE, "text"]
+    expected, passages = materialize(inputs.truth(), "truth"), inputs.passages().select(columns)
+    labelled = broadcast_if_small(expected.select("doc_id").distinct())
+    uncut = labelled.join(passages.select("doc_id").distinct(), "doc_id", "left_anti")
+    filed = first_documents(inputs.filings()).join(broadcast_if_small(uncut), "doc_id", "left_semi")
+    cut = chunk(filed.select("doc_id", "text"), settings.chunking).select(columns)
+    chunks = materialize(passages.join(labelled, "doc_id", "left_semi").union(cut), "chunks")
+    located = locate_evidence(expected, chunks, settings.bounds)
+    stored = write_table(located, f"{output_root(spark, output_dir)}/cited_truth")
+    return stored.select(*TASK, comma_list("found_ids").alias("found_ids"), "verdict")
+
+
 def detect_answer_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count expected values that stand in a variable's own prompt wording or queries."""
     inputs = Inputs(spark, data_dir)
@@ -63,7 +89,8 @@ def detect_answer_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every raw reply into a typed value, and flag those that are not JSON."""
     calls = Inputs(spark, data_dir).table("model_replies", ["reply_id"])
-    return _flat(replies.parse(calls.select("reply_id", "content").distinct()).drop("content"))
+    parsed = replies.parse(calls.select("reply_id", "content").distinct())
+    return _flat(parsed.drop("content", "raw_value"))
 
 
 def resolve_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:

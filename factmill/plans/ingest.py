@@ -14,7 +14,7 @@ from factmill.functions.filings import filled_sections
 from factmill.operators import chunking, documents, requests
 from factmill.plans.inputs import Inputs
 from factmill.settings import Chunking, RunSettings
-from factmill.sources.json_files import read_filing_lines, read_truth_files
+from factmill.sources.json_files import read_filing_lines, read_truth_files, unmatched_files
 from factmill.sources.schemas import COMPANY_YEAR, PASSAGE
 from factmill.sources.storage import output_root, write_table
 
@@ -63,8 +63,7 @@ def ingest_truth_files(
     ``unmatched_truth_files``.
     """
     root, files = output_root(spark, output_dir), read_truth_files(spark, truth_dir, doc_ids)
-    unmatched = files.where(F.isnull("doc_id")).select("path", F.lit("no_doc_id").alias("problem"))
-    write_table(unmatched, f"{root}/unmatched_truth_files")
+    write_table(unmatched_files(files), f"{root}/unmatched_truth_files")
     matched = files.dropna(subset="doc_id").drop("path")
     return write_table(matched, f"{root}/doc_annotations.parquet")
 

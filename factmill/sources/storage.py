@@ -34,6 +34,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def full_path(self) -> str:
+        """The path with its scheme, as Spark reports it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 

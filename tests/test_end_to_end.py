@@ -151,3 +151,31 @@ def test_each_request_gets_a_report_or_a_reason(spark, odd_dir, tmp_path):
         (8, "not_found"),
         (9, "not_found"),
     ]
+
+
+def test_a_run_on_source_files_without_ids(spark, tmp_path):
+    # The lines, the truth and the replies are made up for the test.
+    wanted = json.dumps({"cik": "07", "year": "2006", "section_1": RESERVE})
+    (tmp_path / "test.jsonl").write_text("\n".join(['{"cik": "8"}', "cut off", wanted, wanted]))
+    (tmp_path / "truth").mkdir()
+    labels = {"ground_truth": [{"year": 2006, "variables": {"divisions": {"value": ["A", "B"]}}}]}
+    for name in ("by hand.txt", "stray.json"):
+        (tmp_path / "truth" / name).write_text(json.dumps(labels))
+    schema = "file string, split_ord int, line_no long, saved_at timestamp, file_id long"
+    frame(spark, schema, [("by hand.txt", 2, 1, RUN_TIME, 1)]).write.parquet(f"{tmp_path}/map")
+    asked = [(1, "7", 2006, "2006"), (2, "7", 2006, "2005,1990"), (3, "9", 2006, None)]
+    data_dir = write_tables(tmp_path / "tables", ODD_TABLES | {"run_requests": asked})
+
+    def reader(request):
+        return '["a"]' if request["variable"] == "divisions" else '{"value": "1,204"}'
+
+    files = {"test": f"{tmp_path}/test.jsonl"}, f"{tmp_path}/truth", f"{tmp_path}/map"
+    result = end_to_end.run_from_source_files(
+        spark, data_dir, *files, f"{tmp_path}/out", model=Model("reader", lambda: reader)
+    )
+    assert tuples(result.where("variable IN ('divisions', 'reserve')")) == [
+        ("7", 2006, 2006, "divisions", 2, 1, "", None, "a", None, "a", True, None),
+        ("7", 2006, 2006, "reserve", 2, 1, "", None, None, '"1,204"', None, False, "invalid_value"),
+    ]
+    kept = {"documents": 1, "broken_lines": 1, "unmatched_truth_files": 1, "refused_requests": 2}
+    assert {name: spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in kept} == kept

@@ -5,6 +5,7 @@ import json
 import time
 import urllib.error
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,7 @@ from factmill.operators.inference import (
     StaleReplies,
     call_model,
     extract_by_model,
+    refresh_by_model,
 )
 from factmill.operators.models import API_KEY_VARIABLE, hosted_model
 from factmill.operators.tasks import for_each_year
@@ -121,6 +123,30 @@ def test_stored_replies_are_refused_once_their_prompts_or_model_change(spark, od
     assert run({"variable_queries": VARIABLE_QUERIES[::-1]}).count() == n_tasks
 
 
+def test_a_refresh_sends_only_what_is_new_or_asked_otherwise(spark, tmp_path):
+    def refresh(log: str, rows: list[tuple], name: str = "first") -> list[tuple]:
+        schema = "doc_id long, variable string, ids string, context string, doc_year int"
+        contexts = frame(spark, schema, [(*row, 2006) for row in rows])
+        model = replace(recording(tmp_path / log, lambda request: f'["{log}"]'), name=name)
+        specs = frame(spark, "variable_specs", VARIABLE_SPECS)
+        answers = refresh_by_model(contexts, specs, model, f"{tmp_path}/store", years=[2006])
+        found = tuples(answers, "doc_id", "action", "calls", "old_ids", "ids", "value_labels")
+        assert len(calls_in(tmp_path / log)) == sum(row[2] for row in found)
+        return found
+
+    refresh("a", [(1, "reserve", "0", "x"), (2, "reserve", "0", "x"), (3, "closing", "0", "x")])
+    later = [(1, "reserve", "0", "x"), (2, "reserve", "1", "y"), (3, "closing", "1", "y")]
+    later.append((4, "reserve", "", ""))
+    assert refresh("b", later) == [
+        (1, "reused", 0, "0", "0", ["a"]),
+        (2, "changed", 1, "0", "1", ["b"]),
+        (3, "reused", 0, "0", "1", ["a"]),
+        (4, "new", 1, None, "", ["b"]),
+    ]
+    assert {row[1] for row in refresh("c", later)} == {"reused"}
+    assert {row[1] for row in refresh("d", later, "second")} == {"changed"}
+
+
 def test_a_commit_does_not_list_the_earlier_ones(spark, tmp_path, monkeypatch):
     listed, glob = [], Folder.glob
 
