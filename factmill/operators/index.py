@@ -151,14 +151,14 @@ def match_terms(
     """Join passages and queries on ``term``. A query that has a ``year`` sees only that year.
 
     ``size`` bounds the query side, which is broadcast if it fits. Otherwise the postings of each
-    term are split by passage.
+    term are split.
     """
     if "year" not in query_terms.columns:
         passage_terms = passage_terms.drop("year")
     else:
         passage_terms = passage_terms.withColumnRenamed("year", "passage_year")
         conditions += (F.col("year").isNull() | (F.col("year") == F.col("passage_year")),)
-    matched = look_up(passage_terms, query_terms, ["term"], PASSAGE, size=size)
+    matched = look_up(passage_terms, query_terms, ["term"], passage_terms.columns, size=size)
     for condition in conditions:
         matched = matched.where(condition)
     return matched
