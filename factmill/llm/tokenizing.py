@@ -55,13 +55,13 @@ class TokenizerFile:
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix not in (".model", ".json"):
             raise ValueError(f"{path} is neither a .model nor a .json tokenizer")
-        file = cls(path.suffix, path.read_bytes())
-        if not file.load().stops_at_spaces():
-            raise ValueError(f"{path} has tokens that span words, so texts cannot be cut for it")
-        return file
+        return cls(path.suffix, path.read_bytes())
 
     def load(self) -> Tokenizer:
-        return (_SentencePiece if self.suffix == ".model" else _JsonTokenizer)(self.content)
+        tokenizer = (_SentencePiece if self.suffix == ".model" else _JsonTokenizer)(self.content)
+        if not tokenizer.stops_at_spaces():
+            raise ValueError("the tokenizer has tokens that span words, so texts cannot be cut")
+        return tokenizer
 
 
 class Tokenizer(ABC):
