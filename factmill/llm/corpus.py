@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import pickle
+from dataclasses import dataclass
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,3 +86,18 @@ def settle(rows: DataFrame, name: str) -> DataFrame:
     stored.isEmpty()
     rows.sparkSession._jvm.System.gc()
     return stored
+
+
+def share(docs: DataFrame, model: object) -> Broadcast:
+    """Broadcast a model together with its code, so that executors need no copy of this package."""
+    return docs.sparkSession.sparkContext.broadcast(_WithCode(model))
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as ``value``. A broadcast by itself would only name the value's class."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.llm.corpus import row_key, unpack, whole_text, with_facts
+from factmill.llm.corpus import row_key, share, unpack, whole_text, with_facts
 from factmill.llm.words import (
     Words,
     blocks,
@@ -121,7 +121,7 @@ def _leaks_of(items: pa.Table, docs: DataFrame, settings: LeakSettings) -> Colum
     words = Words.of_letters(items["text"].combine_chunks())
     log_chances = _log_chances(docs.select(whole_text().alias("text")), words.vocabulary)
     index = _SeedIndex(items["item_id"], words, log_chances, settings)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = share(docs, index)
 
     @F.arrow_udf(_LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.llm.corpus import bounded_sample, whole_text
+from factmill.llm.corpus import bounded_sample, share, whole_text
 from factmill.llm.words import (
     by_block,
     code_points,
@@ -91,7 +91,7 @@ class SecretModel:
         Texts of any length are read whole, and null and empty ones have no secrets. Every row is
         scanned by itself, so there is one result for each.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = share(docs, self)
 
         def in_block(texts: pa.Array) -> pa.Array:
             found = _pattern_matches(texts)

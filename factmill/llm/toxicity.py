@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factmill.llm.corpus import bounded_sample, unpack, whole_text
+from factmill.llm.corpus import bounded_sample, share, unpack, whole_text
 from factmill.llm.words import (
     Words,
     blocks,
@@ -149,7 +149,7 @@ class ToxicityModel:
         Texts of any length are read whole. Null and empty ones have no passages and the lowest
         score. Every row is judged by itself, so there is one result for each.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = share(docs, self)
 
         @F.arrow_udf(_VERDICT)
         def judge(texts: pa.Array) -> pa.Array:
