@@ -1,14 +1,26 @@
-"""Gradient-boosted decision trees that are fitted on a bounded sample and applied as SQL."""
+"""Gradient-boosted decision trees that are fitted on the executors and applied as SQL.
+
+As one expression, the trees run inside generated code on plain columns. Scoring a row then needs
+neither a feature vector nor a call into a model object.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A split or a leaf in MLlib's description of a tree, which lists them root first, low side first.
+_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<leaf>\S+)")
+# Every level of every tree is a pass over the rows, so smaller tasks would be mostly overhead.
+_TASK_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -17,93 +29,61 @@ class BoostingSettings:
     learning_rate: float = 0.3
     # Splits are sought at this many quantiles of each feature.
     bins: int = 64
-    # The L2 penalty on the values of leaves.
-    penalty: float = 1.0
-
-
-@dataclass(frozen=True)
-class Split:
-    """Rows whose feature is at most the threshold go ``low``. A number is a leaf."""
-
-    feature: str
-    threshold: float
-    low: Split | float
-    high: Split | float
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees whose leaves add up to the log-odds of the positive class."""
+    """Trees as the SQL of their sum, which is the ``log_odds`` of the positive class."""
 
-    trees: tuple[Split | float, ...]
+    log_odds: str
 
     @classmethod
     def fit(
         cls,
-        features: dict[str, np.ndarray],
-        labels: np.ndarray,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str,
         settings: BoostingSettings = BoostingSettings(),
     ) -> BoostedTrees:
-        """Newton boosting of the logistic loss on histograms (Chen and Guestrin 2016)."""
-        prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-        if not len(labels):
-            return cls((prior,))
-        grower = _Grower(features, settings)
-        trees, margins = [prior], np.full(len(labels), prior)
-        for _ in range(settings.n_trees):
-            chances = 1 / (1 + np.exp(-margins))
-            derivatives = np.stack([chances - labels, chances * (1 - chances)])
-            trees.append(grower.grow(np.arange(len(labels)), derivatives, margins, settings.depth))
-        return cls(tuple(trees))
+        """Boost the logistic loss of a boolean ``label`` on numeric ``features`` (Friedman 2001).
+
+        Rows with a null are ignored. Without both classes there are no trees, and every row gets
+        the odds of the classes with one imagined example of each.
+        """
+        examples = rows.select(*features, F.col(label).cast("double")).dropna()
+        n_rows, n_positive = examples.agg(F.count("*"), F.count_if(F.col(label) > 0)).first()
+        if n_positive in (0, n_rows):
+            return cls(f"{math.log((n_positive + 1) / (n_rows - n_positive + 1))!r}D")
+
+        # Quantiles come from a seeded sample, which in sorted rows does not follow their arrival.
+        n_tasks = 1 + n_rows // _TASK_ROWS
+        examples = examples.coalesce(n_tasks).sortWithinPartitions(*features, label)
+        assembler = VectorAssembler(inputCols=list(features))
+        model = GBTClassifier(
+            featuresCol=assembler.getOutputCol(),
+            labelCol=label,
+            maxIter=settings.n_trees,
+            maxDepth=settings.depth,
+            stepSize=settings.learning_rate,
+            maxBins=settings.bins,
+            seed=0,
+        ).fit(assembler.transform(examples))
+        # MLlib's margin is half the log-odds.
+        trees = (
+            f"{2 * weight!r}D * {_subtree(_NODE.finditer(tree.toDebugString), features)}"
+            for tree, weight in zip(model.trees, model.treeWeights)
+        )
+        return cls(" + ".join(trees))
 
     def probability(self) -> Column:
         """The chance of the positive class, from columns named like the features."""
-        return 1 / (1 + F.exp(-F.expr(" + ".join(map(_sql, self.trees)))))
-
-
-class _Grower:
-    def __init__(self, features: dict[str, np.ndarray], settings: BoostingSettings) -> None:
-        self._settings = settings
-        self._edges = {name: _edges(values, settings.bins) for name, values in features.items()}
-        self._bins = {name: np.searchsorted(self._edges[name], features[name]) for name in features}
-
-    def grow(
-        self, rows: np.ndarray, derivatives: np.ndarray, margins: np.ndarray, depth: int
-    ) -> Split | float:
-        """The best tree for ``rows``, whose ``margins`` it updates."""
-        own = derivatives[:, rows]
-        gradient, hessian = own.sum(axis=1)
-        splits = (self._best_split(name, rows, own) for name in self._bins if depth)
-        gain, name, edge = max(splits, default=(0.0, "", 0))
-        if gain <= self._gain(gradient, hessian) + 1e-6:
-            value = -self._settings.learning_rate * gradient / (hessian + self._settings.penalty)
-            margins[rows] += value
-            return float(value)
-        is_low = self._bins[name][rows] <= edge
-        sides = (self.grow(rows[on], derivatives, margins, depth - 1) for on in (is_low, ~is_low))
-        return Split(name, float(self._edges[name][edge]), *sides)
-
-    def _best_split(
-        self, name: str, rows: np.ndarray, derivatives: Sequence[np.ndarray]
-    ) -> tuple[float, str, int]:
-        bins = self._bins[name][rows]
-        low = np.stack([np.bincount(bins, weights).cumsum() for weights in derivatives])
-        gains = self._gain(*low) + self._gain(*(low[:, -1:] - low))
-        return gains.max(), name, gains.argmax()
-
-    def _gain(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        return gradient**2 / (hessian + self._settings.penalty)
-
-
-def _edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """The upper ends of the bins: every distinct value if there are few, and else quantiles."""
-    distinct = np.unique(values)
-    if len(distinct) <= bins:
-        return distinct
-    return np.unique(np.quantile(values, np.linspace(0, 1, bins), method="lower"))
-
-
-def _sql(tree: Split | float) -> str:
-    if not isinstance(tree, Split):
-        return f"({tree!r}D)"
-    return f"IF(`{tree.feature}` <= {tree.threshold!r}D, {_sql(tree.low)}, {_sql(tree.high)})"
+        return 1 / (1 + F.exp(-F.expr(self.log_odds)))
+
+
+def _subtree(nodes: Iterator[re.Match], features: Sequence[str]) -> str:
+    """The SQL of the next node and of all below it."""
+    node = next(nodes)
+    if node["leaf"]:
+        return f"({node['leaf']}D)"
+    low, high = _subtree(nodes, features), _subtree(nodes, features)
+    return f"IF(`{features[int(node['feature'])]}` <= {node['threshold']}D, {low}, {high})"

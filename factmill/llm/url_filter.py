@@ -2,6 +2,7 @@
 
 Hand-written rules decide first. Gradient-boosted trees on lexical features judge the rest. Rules,
 features and trees are all column expressions, so judging runs no Python and shuffles nothing.
+Fitting stays in the executors' JVMs too: no labelled row is collected.
 """
 
 from __future__ import annotations
@@ -83,10 +84,8 @@ class UrlModel:
             "url-suffixes",
         )
         names = [*_lexical_features(), *(f"{suffix}_share" for suffix in _SUFFIXES)]
-        table = _with_suffix_shares(described, suffixes, share).select(*names, "blocked").toArrow()
-        table = table.sort_by([(name, "ascending") for name in table.column_names])
-        features = {name: table[name].to_numpy() for name in names}
-        trees = BoostedTrees.fit(features, table["blocked"].to_numpy(), settings)
+        examples = _with_suffix_shares(described, suffixes, share).select(*names, "blocked")
+        trees = BoostedTrees.fit(materialize(examples, "url-features"), names, "blocked", settings)
         return cls(trees, suffixes.where(F.col("fold") == _FOLDS), share)
 
     def judge(

@@ -5,13 +5,17 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
-from factmill.llm.boosting import BoostedTrees
+from factmill.llm.boosting import BoostedTrees, BoostingSettings
 from factmill.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel
 from tests.llm.corpora import WORDS, keeps_clashing_columns, physical_plan, with_clashing_columns
 from tests.support import frame, tuples
 
 LABELLED = "url string, blocked boolean"
+POINTS = "x double, y double, label boolean"
 
 
 def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
@@ -36,13 +40,35 @@ def blank_model(spark) -> UrlModel:
 
 def test_trees_learn_an_interaction_and_compile_to_sql(spark):
     x, y = np.random.default_rng(1).uniform(-1, 1, (2, 3000))
-    trees = BoostedTrees.fit({"x": x, "y": y}, (x > 0.2) ^ (y > -0.3))
+    examples = zip(x.tolist(), y.tolist(), ((x > 0.2) ^ (y > -0.3)).tolist())
+    trees = BoostedTrees.fit(frame(spark, POINTS, examples), ["x", "y"], "label")
     points = frame(spark, "x double, y double", product((-0.8, 0.8), repeat=2))
     judged = tuples(points.withColumn("is_positive", trees.probability() > 0.5))
     assert [row[2] for row in judged] == [False, False, True, True]
     assert [x == y for x, y, _ in judged] == [True, True, False, False]
 
 
+def test_compiled_trees_give_the_chances_of_the_fitted_model(spark):
+    x, y, noise = np.random.default_rng(2).normal(size=(3, 300))
+    # Thresholds this small and this large are printed with exponents.
+    rows = zip((x * 1e-6).tolist(), (y * 1e9).tolist(), (x + y > noise).tolist())
+    points = frame(spark, POINTS, sorted(rows)).coalesce(1)
+    trees = BoostedTrees.fit(points, ["x", "y"], "label", BoostingSettings(n_trees=3, depth=2))
+
+    assembler = VectorAssembler(inputCols=["x", "y"], outputCol="features")
+    vectors = assembler.transform(points.withColumn("label", F.col("label").cast("double")))
+    model = GBTClassifier(maxIter=3, maxDepth=2, stepSize=0.3, maxBins=64, seed=0).fit(vectors)
+    both = model.transform(vectors).select("probability", trees.probability()).collect()
+    assert [row[1] for row in both] == pytest.approx([row[0][1] for row in both], abs=1e-12)
+
+
+@pytest.mark.parametrize(("label", "chance"), [(True, 0.8), (False, 0.2), (None, 0.5)])
+def test_one_class_gives_its_smoothed_share(spark, label, chance):
+    points = frame(spark, POINTS, [(1.0, 2.0, label)] * 3 + [(None, 2.0, not label)])
+    trees = BoostedTrees.fit(points, ["x", "y"], "label")
+    assert points.select(trees.probability()).first()[0] == pytest.approx(chance)
+
+
 def test_held_out_accuracy_without_python_or_a_shuffle(spark):
     model = UrlModel.fit(frame(spark, LABELLED, labelled_urls(1, 4000)), max_labelled=3000)
     judged = model.judge(frame(spark, LABELLED, labelled_urls(2, 1000)))
