@@ -1,4 +1,4 @@
-"""Cosines between two bounded blocks of sparse vectors, inside one task.
+"""Weights of a bounded block of sparse vectors and cosines between two, inside one task.
 
 A join on the term would emit a row for every term that two passages share, some dozens per pair.
 A matrix product over a block emits none.
@@ -43,6 +43,29 @@ def fitted_cosines(queries: pa.Table, corpus: pa.Table) -> np.ndarray:
     return _cosines(left, right, width)
 
 
+def weighted_terms(
+    terms: pa.ListArray, counts: pa.ListArray | None, idfs: pa.Table, unseen_idf: float
+) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Per list and distinct term: the list's number, and ``term``, ``tf``, ``weight`` and ``norm``.
+
+    Without ``counts``, each entry of a list is one occurrence. ``idfs`` has ``term`` and ``idf``.
+    """
+    numbered = terms.flatten().dictionary_encode()
+    width = max(1, len(numbered.dictionary))
+    cells = np.repeat(np.arange(len(terms)) * width, terms.value_lengths().to_numpy())
+    cells += numbered.indices.to_numpy()
+    if counts is not None:
+        cells = np.repeat(cells, counts.flatten().to_numpy())
+    cells, tf = np.unique(cells, return_counts=True)
+    rows, codes = np.divmod(cells, width)
+
+    known = pc.index_in(numbered.dictionary, idfs["term"])
+    weights = tf * idfs["idf"].take(known).fill_null(unseen_idf).to_numpy()[codes]
+    norms = np.sqrt(np.bincount(rows, weights**2))
+    columns = [numbered.dictionary.take(codes), tf.astype(np.int32), weights, norms[rows]]
+    return rows, pa.record_batch(columns, ["term", "tf", "weight", "norm"])
+
+
 def _blocks(left: pa.Table, right: pa.Table, value: str) -> tuple[_Block, _Block, int]:
     """Both tables over one numbering of their terms, and the number of those terms."""
     right_lists = right["terms"].cast(left["terms"].type)

@@ -69,7 +69,8 @@ class PassageIndex:
         write_manifest(spark, path, {"complete": False})
         model = TermModel.fit(passages, buckets, f"{path}/terms")
         n_shards = 1 + model.n_postings // shard_postings
-        rows, folders = cls.under(model, passages, buckets).postings, []
+        texts = passages.select(*PASSAGE, "year", "text")
+        rows, folders = model.weigh_in_place(texts, PASSAGE, buckets), []
         if n_shards > 1:
             folders = ["shard"]
             rows = rows.withColumn("shard", _shard(n_shards)).hint("rebalance", "shard")

@@ -6,9 +6,11 @@ gives the word. Everything downstream treats the two alike.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from factmill.functions.arrays import let
 from factmill.functions.measures import idf
 from factmill.functions.text import tokens
+from factmill.functions.vectors import weighted_terms
 from factmill.operators.sizing import (
     ROW_BYTES,
     broadcast_if_small,
@@ -26,6 +29,8 @@ from factmill.operators.sizing import (
 from factmill.sources.storage import scratch_dir, write_table
 
 _LONG_TEXT_WORDS = 2000
+# Texts whose postings a task holds at a time.
+_BLOCK_TEXTS = 2500
 
 
 def count_terms(rows: DataFrame, text: str = "text", buckets: int | None = None) -> DataFrame:
@@ -211,6 +216,38 @@ class TermModel:
         """
         return self.weigh(postings(partition_by(rows, *key), text, buckets), key)
 
+    def weigh_in_place(
+        self, rows: DataFrame, key: Sequence[str], buckets: int | None = None
+    ) -> DataFrame:
+        """Replace ``text`` by one row per ``term``, with ``tf``, ``weight`` and ``norm``.
+
+        A vocabulary that fits goes to the texts, and nothing is shuffled or sorted. That takes
+        Arrow, as Spark has no hashed lookup inside a row. A larger one is joined by ``vectorize``.
+        """
+        if self.size > broadcast_limit(rows.sparkSession):
+            weighted = self.vectorize(rows, key, buckets=buckets)
+            return weighted.select(*rows.drop("text").columns, "term", "tf", "weight", "norm")
+        idfs = self.vocabulary.select("term", self.idf().alias("idf")).toArrow()
+        shared = rows.sparkSession.sparkContext.broadcast(idfs.combine_chunks())
+        others, unseen_idf = rows.drop("text"), math.log(self.n_passages + 1)
+        carried = others.columns
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in pa.table(batch).to_batches(_BLOCK_TEXTS):
+                    counts = None if buckets is None else block["tf"]
+                    texts, found = weighted_terms(block["term"], counts, shared.value, unseen_idf)
+                    columns = [*block.select(carried).take(texts).columns, *found.columns]
+                    yield pa.record_batch(columns, [*carried, *found.column_names])
+
+        if buckets is None:
+            listed = rows.select(*carried, tokens("text").alias("term"))
+        else:
+            listed = count_terms(rows, buckets=buckets).select(*carried, "terms.term", "terms.tf")
+        term_type = listed.schema["term"].dataType.elementType.simpleString()
+        added = f"term {term_type}, tf int, weight double, norm double"
+        return listed.mapInArrow(weigh, f"{others.schema.toDDL()}, {added}")
+
     def vectors(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per ``text`` that has any weight, with ``terms``: ``(term, weight)``."""
         return vectors(self.vectorize(rows, key), key)

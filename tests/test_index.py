@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.ml import Pipeline
@@ -7,7 +8,7 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from factmill.operators.index import IndexNotBuilt, PassageIndex
 from factmill.operators.live_index import LiveIndex
 from factmill.operators.search import cosine_search, pruned_search
-from factmill.operators.terms import count_terms, explode_terms, postings
+from factmill.operators.terms import TermModel, count_terms, explode_terms, postings
 from factmill.plans.indexing import build_search_index
 from factmill.plans.search import search_passages
 from tests.odd_tables import PASSAGES, SAVED_SEARCHES
@@ -63,6 +64,18 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_hits(spark, cramped_
     assert_same_rows(hits(cramped_spark), hits(spark))
 
 
+@pytest.mark.parametrize("buckets", [None, 16])
+def test_weighing_in_place_equals_weighing_by_joins(spark, buckets):
+    model = TermModel.fit(frame(spark, "passages", PASSAGES[:8]), buckets)
+    texts = [*(row[4] for row in PASSAGES), None, "", "?", "never seen " * 5000]
+    rows = frame(spark, "doc_id long, text string", enumerate(texts))
+    joined = model.vectorize(rows, ["doc_id"], buckets=buckets)
+    expected = joined.select("doc_id", "term", "tf", "weight", "norm").toArrow()
+    for sized in (model, replace(model, size=1 << 40)):
+        assert_same_rows(sized.weigh_in_place(rows, ["doc_id"], buckets), expected)
+    assert model.weigh_in_place(rows.where("text = ''"), ["doc_id"], buckets).count() == 0
+
+
 def test_a_stored_index_serves_later_searches(spark, odd_dir, tmp_path):
     build_search_index(spark, odd_dir, str(tmp_path))
     reopened = search_passages(spark, odd_dir, f"{tmp_path}/index")

@@ -9,8 +9,10 @@ from factmill.operators.documents import filing_register, first_documents
 from factmill.operators.index import PassageIndex
 from factmill.operators.search import cosine_search
 from factmill.operators.sizing import broadcast_if_small
+from factmill.operators.terms import TermModel
 from factmill.plans.inputs import Inputs
 from factmill.sources import tables
+from factmill.sources.schemas import PASSAGE
 
 
 @pytest.fixture
@@ -92,6 +94,13 @@ def test_the_corpus_is_shuffled_at_most_once(unaided_spark, odd_dir, plan_of, jo
     assert sum("text#" in columns and "variable#" not in columns for columns, _ in moved) == allowed
 
 
+@pytest.mark.parametrize("buckets", [None, 64])
+def test_an_index_is_weighed_without_a_shuffle_or_a_sort(unaided_spark, odd_dir, plan_of, buckets):
+    passages = Inputs(unaided_spark, odd_dir).passages()
+    weighed = TermModel.fit(passages, buckets).weigh_in_place(passages, PASSAGE, buckets)
+    assert not re.search(r"\) (Exchange|Sort|Window)\b", plan_of(weighed))
+
+
 def test_first_filings_are_picked_without_moving_their_text(unaided_spark, odd_dir, plan_of):
     assert shuffles(plan_of(first_documents(Inputs(unaided_spark, odd_dir).filings()))) == []
 
