@@ -160,12 +160,15 @@ def _send(
     if model.task_data is not None:
         pending = pending.join(model.task_data, TASK, "left")
     contexts = contexts.select(*TOPIC, "ids", "context")
-    instalments = zip(_instalments(contexts, n_commits), _instalments(pending, n_commits))
-    for version, sides in enumerate(instalments, first_version):
+
+    def answered(*sides: DataFrame) -> DataFrame:
         # A context is shuffled once, and becomes its several prompts only where they are sent.
         texts, open_tasks = (side.repartition(policy.max_in_flight, *TOPIC) for side in sides)
         asked = _requests(texts.join(open_tasks.hint("merge"), TOPIC), variables, model)
-        calls.commit(call_model(asked, model.connect, policy), version)
+        return call_model(asked, model.connect, policy)
+
+    instalments = _instalments(contexts, n_commits), _instalments(pending, n_commits)
+    calls.commit_each(map(answered, *instalments), first_version)
 
 
 def _answers(calls: DataFrame) -> DataFrame:

@@ -5,17 +5,18 @@ folder is marked as complete. Of several attempts at one version the first compl
 so a half-written or repeated commit changes nothing and no file is ever replaced.
 A table has one writer at a time.
 
-A table with a key also leaves a snapshot of its current rows now and then. Reading it costs one
-snapshot and the commits since, however long its history. A table may be sharded by some columns,
-so that looking up a few of their values reads only a few shards.
+A table with a key also leaves a snapshot of its current rows now and then, and any table does after
+a long series of instalments. Reading it costs one snapshot and the commits since, however long its
+history. A table may be sharded by some columns, so that looking up a few of their values reads only
+a few shards.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from factmill.sources.storage import COMPLETE_MARKER, Folder, mark_complete
 _LOG = logging.getLogger(__name__)
 _COMPLETE = re.compile(rf"(.*/version=(\d+)/attempt=\d+)/{COMPLETE_MARKER}")
 _VERSIONS_PER_SNAPSHOT = 50
+_AFTER_ALL = 2**63
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -55,12 +57,10 @@ class VersionedTable:
         self.columns = StructType.fromDDL(schema).names
         self._shard = shard
         self._sharding = {} if shard is None else {"shard": shard}
+        self._row_schema = schema
         self._schema = f"{schema}, version long" + ", shard int" * len(self._sharding)
         self._partition_by = [*partition_by, *self._sharding]
         self._versions_per_snapshot = versions_per_snapshot
-        self._snapshots = None
-        if key:
-            self._snapshots = VersionedTable(spark, f"{path}_snapshots", schema, shard=shard)
 
     def versions(self) -> list[int]:
         """The committed versions, ascending."""
@@ -70,17 +70,22 @@ class VersionedTable:
         """Store ``rows`` as ``version``, by default the next one, which takes a listing of all."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        attempt = len(Folder(self.spark, self.path).glob(f"version={version}/attempt=*"))
-        target = f"{self.path}/version={version}/attempt={attempt:06d}"
-        rows = rows.select(*self.columns)
-        if self._sharding:
-            rows = rows.withColumns(self._sharding).hint("rebalance", "shard")
-        rows.write.partitionBy(*self._partition_by).parquet(target)
-        mark_complete(self.spark, target)
-        _LOG.info("committed version %d of %s", version, self.path)
-        if self._snapshots and version > 0 and version % self._versions_per_snapshot == 0:
+        self._write(rows, version)
+        if self.key and version > 0 and version % self._versions_per_snapshot == 0:
             self._snapshots.commit(self.current(), max(self.versions()))
 
+    def commit_each(self, instalments: Iterable[DataFrame], next_version: int) -> None:
+        """Store each instalment as a version of its own, at a cost that earlier ones do not raise.
+
+        If that leaves many commits since the last snapshot, a new one compacts their small files.
+        """
+        version = next_version - 1
+        for version, rows in enumerate(instalments, next_version):
+            self._write(rows, version)
+        if version - max(self._snapshots.versions(), default=-1) >= self._versions_per_snapshot:
+            rows = self.current() if self.key else self.rows().hint("rebalance")
+            self._snapshots.commit(rows, version)
+
     def merge(self, rows: DataFrame, precedence: Sequence[str], version: int | None = None) -> None:
         """Insert rows with a new key, and replace stored rows that are less by ``precedence``."""
         offered = greatest_per_key(rows.select(*self.columns), self.key, precedence)
@@ -117,9 +122,12 @@ class VersionedTable:
         self, versions: Collection[int] | None = None, among: DataFrame | None = None
     ) -> DataFrame:
         """The rows of all commits or of the given ones; with ``among``, those that match it."""
-        return _matching(self.history(versions, self._shards_of(among)), among).drop("version")
+        shards = self._shards_of(among)
+        if versions is None and not self.key:
+            return _matching(self._since_snapshot(shards=shards), among).drop("version")
+        return _matching(self.history(versions, shards), among).drop("version")
 
-    def current(self, among: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+    def current(self, among: DataFrame | None = None, before: int = _AFTER_ALL) -> DataFrame:
         """The row committed last for each key, or for the keys that match a row of ``among``.
 
         Commits from version ``before`` on are left out.
@@ -127,16 +135,31 @@ class VersionedTable:
         history = _matching(self._since_snapshot(before, self._shards_of(among)), among)
         return greatest_per_key(history, self.key, ["version"]).drop("version")
 
+    @cached_property
+    def _snapshots(self) -> VersionedTable:
+        path = f"{self.path}_snapshots"
+        return VersionedTable(self.spark, path, self._row_schema, shard=self._shard)
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        attempt = len(Folder(self.spark, self.path).glob(f"version={version}/attempt=*"))
+        target = f"{self.path}/version={version}/attempt={attempt:06d}"
+        rows = rows.select(*self.columns)
+        if self._sharding:
+            rows = rows.withColumns(self._sharding).hint("rebalance", "shard")
+        rows.write.partitionBy(*self._partition_by).parquet(target)
+        mark_complete(self.spark, target)
+        _LOG.info("committed version %d of %s", version, self.path)
+
     def _shards_of(self, among: DataFrame | None) -> list[int] | None:
         if among is None or self._shard is None:
             return None
         return among.agg(F.collect_set(self._shard)).first()[0]
 
     def _since_snapshot(
-        self, before: float = math.inf, shards: Collection[int] | None = None
+        self, before: int = _AFTER_ALL, shards: Collection[int] | None = None
     ) -> DataFrame:
         taken = max((at for at in self._snapshots.versions() if at < before), default=-1)
-        later = self.history({at for at in self.versions() if taken < at < before}, shards)
+        later = self.history(range(taken + 1, before), shards)
         return later if taken < 0 else self._snapshots.history([taken], shards).union(later)
 
     def _folders(self) -> dict[int, str]:

@@ -129,6 +129,27 @@ def test_a_snapshot_stands_in_for_older_commits(spark, tmp_path):
     assert not any("version=0" in file for file in table.current().inputFiles())
 
 
+@pytest.mark.parametrize("key", [[], ["name"]])
+def test_many_instalments_are_compacted_once_also_after_a_stop(spark, tmp_path, key):
+    def instalments(names: str):
+        for name in names:
+            if name == "!":
+                raise ConnectionError("made up for the test")
+            yield frame(spark, SCHEMA, [(name, 1)])
+
+    table = VersionedTable(spark, f"{tmp_path}/ages", SCHEMA, key, versions_per_snapshot=2)
+    with pytest.raises(ConnectionError):
+        table.commit_each(instalments("abc!"), 0)
+    table.commit_each(instalments("de"), 3)
+    table.commit_each(instalments("f"), 5)
+
+    stored = table.current() if key else table.rows()
+    assert tuples(stored) == [(name, 1) for name in "abcdef"]
+    assert [path.name for path in (tmp_path / "ages_snapshots").iterdir()] == ["version=4"]
+    assert all("_snapshots/" in file or "/version=5/" in file for file in stored.inputFiles())
+    assert tuples(table.rows([1])) == [("b", 1)]
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_dir(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
