@@ -2,18 +2,21 @@
 
 It seeds and extends, as sequence search in biology does. Rare word n-grams of the items join them
 to passages of the corpus, and a Smith-Waterman alignment of the words scores each such pair. The
-seeds go to the documents, so an item that has leaked very often crowds no task.
+seeds go to the documents, so an item that has leaked very often crowds no task. A seed counts
+however many items hold it; they share the work of aligning the words that they have in common.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,10 @@ from factmill.sources.storage import materialize
 MATCH, MISMATCH, GAP = 2, -1, -1
 # An index takes at most about this many bytes for each byte of its items.
 _INDEX_GROWTH = 8
+# Items are aligned in runs of about this many words, whose results are kept in about so many bytes.
+_RUN_WORDS, _KEPT_BYTES = 8, 64 << 20
+# Pairs of a seed's place in a text and in an item that a task lists before it merges them.
+_HITS_AT_ONCE = 1 << 19
 _LEAKS = "array<struct<item_id: long, similarity: double, start: long, end: long>>"
 
 
@@ -44,10 +51,8 @@ class LeakSettings:
 
     seed_words: int = 3
     # An n-gram is rare if the corpus's word frequencies give it at most this chance at any one
-    # place, and no more than so many items hold it. Its own frequency would not do: that is
-    # highest for the items that have leaked most.
+    # place. Its own frequency would not do: that is highest for the items that have leaked most.
     max_seed_chance: float = 1e-7
-    max_seed_items: int = 8
     # An item with fewer rare n-grams than this gets its rarest ones as seeds.
     min_seeds: int = 4
     # A leak scores this share of a verbatim copy of its item, or as much as ``sure_words`` copied
@@ -67,8 +72,8 @@ def find_leaks(
     passages the first counts. Case, punctuation and spacing are ignored.
 
     Texts of any length are read whole. Null and empty ones, on either side, match nothing. Repeated
-    items count once, and an item's id may be null. Every document is searched by itself, so there
-    is one result for each row.
+    items count once, a text under several ids is reported for each, and an item's id may be null.
+    Every document is searched by itself, so there is one result for each row.
 
     The corpus is read twice and not shuffled, unless the items are too many for one broadcast. It
     is then read for each part of them, and the leaks are joined to it once.
@@ -86,31 +91,54 @@ def find_leaks(
     return unpack(with_facts(docs, leaks), leaks=F.sort_array(F.coalesce("leaks", F.array())))
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment's score, and its first and last position in ``passage``."""
-    score, item_end, last = _best_cell(item, passage)
-    _, _, back = _best_cell(item[item_end::-1], passage[last::-1])
+def align(
+    item: np.ndarray, passage: np.ndarray, advance: Callable | None = None
+) -> tuple[int, int, int]:
+    """The best local alignment's score, and its first and last position in ``passage``.
+
+    Alignments share their work if they are given the same cache of ``_advance`` as ``advance``.
+    """
+    advance = advance or _advance
+    score, item_end, last = _best_cell(item, passage, advance)
+    _, _, back = _best_cell(item[item_end::-1], passage[last::-1], advance)
     return score, last - back, last
 
 
-def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The greatest entry of the Smith-Waterman matrix, a row at a time, and where it is."""
+def _best_cell(item: np.ndarray, passage: np.ndarray, advance: Callable) -> tuple[int, int, int]:
+    """The greatest entry of the Smith-Waterman matrix, a run of rows at a time, and where it is.
+
+    The words themselves say where runs end, so items cut what they share into the same runs. A row
+    soon forgets earlier words that do not match, so those runs also start from the same rows.
+    """
+    item, columns = item.astype(np.uint64), passage.astype(np.uint64).tobytes()
+    row, best = np.zeros(len(passage) + 1, np.int64).tobytes(), (0, 0, 0)
+    cuts = np.flatnonzero(item[:-1] % _RUN_WORDS == 0) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), len(item)]):
+        row, (score, at, end) = advance(columns, row, item[start:stop].tobytes())
+        if score > best[0]:
+            best = (score, start + at, end)
+    return best
+
+
+def _advance(columns: bytes, above: bytes, run: bytes) -> tuple[bytes, tuple[int, int, int]]:
+    """The row that a ``run`` of words makes of the one ``above``, and the best cell on the way."""
+    passage = np.frombuffer(columns, np.uint64)
     slope = GAP * np.arange(len(passage) + 1)
-    row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
-    for at, word in enumerate(item):
+    row, best = np.frombuffer(above, np.int64).copy(), (0, 0, 0)
+    for at, word in enumerate(np.frombuffer(run, np.uint64)):
         paired = row[:-1] + np.where(passage == word, MATCH, MISMATCH)
         row[1:] = np.maximum(np.maximum(paired, row[1:] + GAP), 0)
         # Gaps along the row cost the same each, so a running maximum settles them all.
         row = np.maximum.accumulate(row - slope) + slope
         if row[end := int(row.argmax())] > best[0]:
             best = (int(row[end]), at, end - 1)
-    return best
+    return row.tobytes(), best
 
 
 def _parts(items: DataFrame, size: Column) -> Iterator[pa.Table]:
     """The items, in as many parts as it takes for the ``size`` of each to fit a broadcast."""
     part = F.floor(F.col("before") / broadcast_limit(items.sparkSession))
-    placed = with_running_totals(items, ["item_id", "text"], before=size)
+    placed = with_running_totals(items, ["text", "item_id"], before=size)
     placed = materialize(placed.withColumn("part", part), "items")
     for (number,) in sorted(placed.select("part").distinct().collect()):
         yield placed.where(F.col("part") == number).toArrow()
@@ -118,9 +146,10 @@ def _parts(items: DataFrame, size: Column) -> Iterator[pa.Table]:
 
 def _leaks_of(items: pa.Table, docs: DataFrame, settings: LeakSettings) -> Column:
     """The leaks of these items in each of ``docs``."""
-    words = Words.of_letters(items["text"].combine_chunks())
+    by_text = items.group_by("text", use_threads=False).aggregate([("item_id", "list")])
+    words = Words.of_letters(by_text["text"].combine_chunks())
     log_chances = _log_chances(docs.select(whole_text().alias("text")), words.vocabulary)
-    index = _SeedIndex(items["item_id"], words, log_chances, settings)
+    index = _SeedIndex(by_text["item_id_list"].combine_chunks(), words, log_chances, settings)
     shared = share(docs, index)
 
     @F.arrow_udf(_LEAKS)
@@ -152,12 +181,15 @@ def _log_chances(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 
 
 class _SeedIndex:
-    """The words of some items, and where each of their rare n-grams stands in them."""
+    """The words of some items, and where each of their rare n-grams stands in them.
+
+    An item is a distinct text here, with the list of its ``ids``.
+    """
 
     def __init__(
-        self, ids: pa.ChunkedArray, words: Words, log_chances: np.ndarray, settings: LeakSettings
+        self, ids: pa.ListArray, words: Words, log_chances: np.ndarray, settings: LeakSettings
     ) -> None:
-        self._ids, self._n = ids.combine_chunks(), settings.seed_words
+        self._ids, self._n = ids, settings.seed_words
         self._words, self._bounds = words.hashes(), words.bounds
         enough = np.minimum(settings.min_similarity * words.counts, settings.sure_words)
         self._needed = MATCH * np.maximum(enough, settings.min_words)
@@ -168,7 +200,7 @@ class _SeedIndex:
         at = np.flatnonzero(fits & (words.counts[items] >= settings.min_words))
         grams, items = grams[at], items[at]
         log_chance = sum(log_chances[words.codes[at + step]] for step in range(self._n))
-        chosen = _choose_seeds(grams, items, log_chance, settings)
+        chosen = _choose_seeds(items, log_chance, settings)
 
         order = np.argsort(grams[chosen])
         self._items = items[chosen][order].astype(np.int32)
@@ -181,56 +213,77 @@ class _SeedIndex:
         words = Words.of_letters(texts)
         hashes = words.hashes()
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        aligned: dict[tuple[int, bytes], tuple[int, int, int]] = {}
-        for text, item, start, end in self._passages(hashes, words.bounds):
-            own = self._words[self._bounds[item] : self._bounds[item + 1]]
+        aligned: dict[tuple[bytes, bytes], list[tuple[int, ...]]] = {}
+        for text, start, end, items in self._passages(hashes, words.bounds):
             passage = hashes[start:end]
             # Copies of a document are aligned once.
-            if (pair := (item, passage.tobytes())) not in aligned:
-                aligned[pair] = align(own, passage)
-            score, first, last = aligned[pair]
-            if score >= self._needed[item] and score > best.get((text, item), (0,))[0]:
-                best[text, item] = (score, start + first, start + last)
+            pair = (xxhash.xxh3_128_digest(items), xxhash.xxh3_128_digest(passage))
+            if pair not in aligned:
+                aligned[pair] = list(self._leaks_in(passage, items))
+            for item, score, first, last in aligned[pair]:
+                if score > best.get((text, item), (0,))[0]:
+                    best[text, item] = (score, start + first, start + last)
 
         found = np.array([(*pair, *leak) for pair, leak in sorted(best.items())], np.int64)
-        owners, items, scores, first, last = found.reshape(-1, 5).T
+        found = found.reshape(-1, 5)
+        ids = self._ids.take(found[:, 1])
+        owners, items, scores, first, last = found.repeat(ids.value_lengths().to_numpy(), 0).T
         start, end = words.spans(first, last)
         similarity = scores / (MATCH * np.diff(self._bounds)[items])
-        fields = {"item_id": self._ids.take(items), "similarity": similarity}
+        fields = {"item_id": ids.flatten(), "similarity": similarity}
         return lists_by_text(owners, len(texts), **fields, start=start, end=end)
 
-    def _passages(self, hashes: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
-        """Text, item, first word and end of each stretch that may hold an item around its seeds."""
+    def _leaks_in(self, passage: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Item, score, first and last word for each of these items that the passage holds."""
+        advance = lru_cache(_KEPT_BYTES // (3 * passage.nbytes + 512))(_advance)
+        for item in items.tolist():
+            own = self._words[self._bounds[item] : self._bounds[item + 1]]
+            if _best_cell(own, passage, advance)[0] >= self._needed[item]:
+                yield item, *align(own, passage, advance)
+
+    def _passages(
+        self, hashes: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """Text, first word and end of each stretch around seeds, and the items that it may hold."""
         seeds = positions_in(gram_hashes(hashes, self._n), self._seeds)
         at = np.flatnonzero(seeds >= 0)
         at = at[at + self._n <= bounds[np.searchsorted(bounds, at, "right")]]
-        if not len(at):
-            return []
-        uses = np.diff(self._starts)[seeds[at]]
-        entries, at = ranges(self._starts[seeds[at]], uses), np.repeat(at, uses)
-        texts, items = np.searchsorted(bounds, at, "right") - 1, self._items[entries]
-
-        # Where the item would lie if copied verbatim, and as much again on both sides for edits.
-        length, origin = np.diff(self._bounds)[items], at - self._places[entries]
-        starts = np.maximum(origin - length, bounds[texts])
-        ends = np.minimum(origin + 2 * length, bounds[texts + 1])
-        stretches = np.stack([texts, items, starts, ends])[:, np.lexsort((origin, items, texts))]
-        texts, items, starts, ends = stretches
-        apart = (np.diff(texts) != 0) | (np.diff(items) != 0) | (starts[1:] > ends[:-1])
-        merged = stretches[:, np.append(True, apart)]
-        merged[3] = ends[np.append(apart, True)]
-        return merged.T.tolist()
-
-
-def _choose_seeds(
-    grams: np.ndarray, items: np.ndarray, log_chances: np.ndarray, settings: LeakSettings
-) -> np.ndarray:
+        edges = np.searchsorted(at, bounds)
+        for text in np.flatnonzero(np.diff(edges)).tolist():
+            own, (first, stop) = at[edges[text] : edges[text + 1]], bounds[text : text + 2].tolist()
+            holders: dict[tuple[int, int], list[int]] = {}
+            for item, start, end in self._stretches(own - first, seeds[own], stop - first):
+                holders.setdefault((start, end), []).append(item)
+            for (start, end), items in sorted(holders.items()):
+                yield text, first + start, first + end, np.array(items)
+
+    def _stretches(self, at: np.ndarray, seeds: np.ndarray, n_words: int) -> list[list[int]]:
+        """Item, first word and end of the stretches of one text, which has these seeds ``at``."""
+        uses = self._starts[seeds + 1] - self._starts[seeds]
+        cuts = np.flatnonzero(np.diff(np.cumsum(uses) // _HITS_AT_ONCE)) + 1
+        starts = ends = np.zeros(0, np.int64)
+        for some in np.split(np.arange(len(at)), cuts):
+            entries = ranges(self._starts[seeds[some]], uses[some])
+            items = self._items[entries].astype(np.int64)
+            length = self._bounds[items + 1] - self._bounds[items]
+            origin = np.repeat(at[some], uses[some]) - self._places[entries]
+            # Where the item would lie if copied verbatim, and as much again on both sides for
+            # edits. Rounding outwards gives items that share a passage the same few stretches.
+            step = 1 << np.log2(length).astype(np.int64)
+            low = np.maximum((origin - length) // step * step, 0)
+            high = np.minimum((origin + 2 * length + step - 1) // step * step, n_words)
+            # Each item has its own range of numbers, so its stretches merge with no other's.
+            starts = np.sort(np.append(starts, items * (n_words + 1) + low))
+            ends = np.sort(np.append(ends, items * (n_words + 1) + high))
+            apart = starts[1:] > ends[:-1]
+            starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)]
+        return np.stack([*np.divmod(starts, n_words + 1), ends % (n_words + 1)], 1).tolist()
+
+
+def _choose_seeds(items: np.ndarray, log_chances: np.ndarray, settings: LeakSettings) -> np.ndarray:
     """Whether each n-gram, in the order of the items, is a seed of its item."""
-    _, codes = np.unique(grams, return_inverse=True)
-    holders = np.bincount(np.unique(codes << 32 | items) >> 32)[codes]
-    excess = np.maximum(holders - settings.max_seed_items, 0)
-    is_seed = (excess == 0) & (log_chances <= math.log(settings.max_seed_chance))
-    rarest_first = np.lexsort((log_chances, excess, items))
+    is_seed = log_chances <= math.log(settings.max_seed_chance)
+    rarest_first = np.lexsort((log_chances, items))
     ranks = np.arange(len(items)) - np.searchsorted(items, items)
     is_seed[rarest_first[ranks < settings.min_seeds]] = True
     return is_seed

@@ -1,12 +1,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
-from factmill.llm import jobs
-from factmill.llm.decontamination import GAP, MATCH, MISMATCH, align, find_leaks
+from factmill.llm import decontamination, jobs
+from factmill.llm.decontamination import GAP, MATCH, MISMATCH, LeakSettings, align, find_leaks
+from factmill.llm.words import Words
+from factmill.operators.sizing import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_DOCS,
@@ -36,6 +40,13 @@ def leaked_items(searched) -> dict[int, list]:
     return dict(tuples(searched.selectExpr("doc_id", "leaks.item_id").where("size(item_id) > 0")))
 
 
+def search_with_all_words_rare(items: list[str], texts: list[str]) -> list[list[dict]]:
+    words = Words.of_letters(pa.array(items))
+    ids, rare = pa.array([[no] for no in range(len(items))]), np.full(len(words.vocabulary), -20.0)
+    index = decontamination._SeedIndex(ids, words, rare, LeakSettings())
+    return index.search(pa.array(texts)).to_pylist()
+
+
 @given(WORDS, WORDS)
 def test_alignment_equals_the_full_matrix(item, passage):
     score, first, last = align(np.array(item), np.array(passage))
@@ -61,6 +72,66 @@ def test_edited_copies_are_found_with_the_items_in_several_parts(cramped_spark):
     assert leaked_items(searched) == {no: [no % 4] for no in range(40)}
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_a_passage_is_found_for_all_items_that_share_it(request, session):
+    spark, passage = request.getfixturevalue(session), prose(1000, 200)
+    if session == "cramped_spark":
+        # Two parts of ten items.
+        spark.conf.set(BROADCAST_LIMIT_SETTING, "120000")
+    items = [(no, f"{passage} {prose(2000 + no, 15)}") for no in range(20)]
+    rows = [(0, f"{prose(0, 50)} {passage}"), *((no, prose(no, 300)) for no in range(1, 20))]
+    searched = find_leaks(documents(spark, rows), frame(spark, ITEMS, items))
+    expected = [(0, no, 200 / 215, rows[0][1].index(passage), len(rows[0][1])) for no in range(20)]
+    assert tuples(searched.selectExpr("doc_id", "inline(leaks)")) == expected
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_excerpts_are_found_for_all_ids_of_a_text(request, session):
+    spark, text = request.getfixturevalue(session), prose(1000, 200)
+    if session == "cramped_spark":
+        # Two parts of about ten items.
+        spark.conf.set(BROADCAST_LIMIT_SETTING, "120000")
+    items = [*((no, text) for no in range(20)), (20, prose(1001, 30)), (None, prose(1001, 30))]
+    rows = [(no, " ".join(text.split()[25 * no : 25 * no + 25])) for no in range(8)]
+    rows += [(8, prose(1001, 30)), *((no, prose(no, 300)) for no in range(9, 30))]
+    searched = find_leaks(documents(spark, rows), frame(spark, ITEMS, items))
+    assert leaked_items(searched) == {no: list(range(20)) for no in range(8)} | {8: [None, 20]}
+
+
+@pytest.mark.parametrize("hits_at_once", [7, 10**6])
+def test_shared_work_gives_each_item_its_own_score(monkeypatch, hits_at_once):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
+    draw, passage = random.Random(2), prose(1000, 40)
+    items = [f"{prose(no, no % 4 * 3)} {passage} {prose(50 + no, no)}" for no in range(12)]
+    texts = []
+    for no, item in enumerate(items):
+        words = [word if draw.random() > no / 40 else "other" for word in item.split()]
+        texts.append(f"{prose(100 + no, 9 * no)} {' '.join(words)} {prose(200 + no, 20)}")
+
+    for text, leaks in zip(texts, search_with_all_words_rare(items, texts), strict=True):
+        scores = [best_local_score(item.split(), text.split()) for item in items]
+        assert {leak["item_id"]: leak["similarity"] for leak in leaks} == {
+            no: score / (MATCH * len(items[no].split()))
+            for no, score in enumerate(scores)
+            if score >= MATCH * LeakSettings.sure_words
+        }
+
+
+def test_a_shared_passage_is_not_aligned_anew_for_each_item(monkeypatch):
+    advance, n_rows = decontamination._advance, []
+
+    def counted(passage, above, run):
+        n_rows.append(len(run) // 8)
+        return advance(passage, above, run)
+
+    monkeypatch.setattr(decontamination, "_advance", counted)
+    passage = prose(1000, 400)
+    items = [f"{prose(no, no % 7)} {passage} {prose(2000 + no, no % 13)}" for no in range(100)]
+    (leaks,) = search_with_all_words_rare(items, [f"{prose(500, 900)} {passage} {prose(501, 900)}"])
+    assert len(leaks) == 100
+    assert sum(n_rows) < 100 * 400 / 4
+
+
 def test_an_item_in_a_third_of_the_corpus_needs_no_shuffle(spark):
     item = prose(1000, 15)
     rows = [(no, f"{prose(no, 20)} {item if no % 3 == 0 else ''}") for no in range(600)]
