@@ -19,15 +19,19 @@ from factmill.operators.sizing import computed_once, partition_by
 from factmill.operators.skew import salted_join, with_group_totals
 from factmill.sources.storage import materialize
 
+# Scripts that are written without spaces. The range spares most letters the look-up of theirs.
+_UNSPACED_CHARACTER = r"[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]]"
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 4) -> DataFrame:
     """Take every line out of ``text`` that has an earlier one within ``max_edits`` edits.
 
     An edit inserts, deletes or replaces a word. Lines end at a line feed, and words at spaces, tabs
-    and carriage returns. Lines of fewer than ``min_words`` words are compared only for equal words,
-    and blank lines always stay. Earlier means by ``doc_id``, nulls last, and then by position; it
-    does not matter whether the earlier line stays itself. A line of ``n`` words that shares a good
-    part of them with another costs about ``(2n) ** max_edits`` keys.
+    and carriage returns. In unspaced scripts (Han, kana and Thai), each character is a word. Lines
+    of fewer than ``min_words`` words, of which an edit would change too much, are compared only for
+    equal words, and blank lines always stay. Earlier means by ``doc_id``, nulls last, and then by
+    position; it does not matter whether the earlier line stays itself. A line of ``n`` words that
+    shares a good part of them with another costs about ``(2n) ** max_edits`` keys.
 
     Adds ``n_exact`` and ``n_near``, the numbers of lines removed. Every row stays, with an empty
     text if nothing is left, and a null text stays null. Different texts under one id are ordered
@@ -88,7 +92,9 @@ def _lines(text: Column | str) -> Column:
 def _single_spaced(line: Column) -> Column:
     """A line's words with one space between them, as nearly all lines have them already."""
     is_irregular = line.contains("  ") | line.contains("\t") | line.contains("\r")
-    return F.trim(F.when(is_irregular, F.regexp_replace(line, r"[ \t\r]+", " ")).otherwise(line))
+    is_unspaced = (F.octet_length(line) > F.length(line)) & line.rlike(_UNSPACED_CHARACTER)
+    spaced = F.regexp_replace(F.regexp_replace(line, _UNSPACED_CHARACTER, " $0 "), r"[ \t\r]+", " ")
+    return F.trim(F.when(is_irregular | is_unspaced, spaced).otherwise(line))
 
 
 def _line_id() -> Column:

@@ -86,5 +86,30 @@ def test_odd_rows_a_very_long_line_and_a_hot_variant(spark):
     assert keeps_clashing_columns(result)
 
 
+def test_lines_of_four_to_seven_words_are_near_repeats(spark):
+    rows = [(n, f"{prose(n, n)}\n{prose(n, n - 1)} other") for n in range(4, 8)]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert tuples(result, *COLUMNS) == [(n, prose(n, n), 0, 1) for n in range(4, 8)]
+
+
+def test_each_character_of_an_unspaced_script_is_a_word(spark):
+    # The sentences and their altered copies are made up for the test.
+    near = [
+        ("今天的天气非常好，我们去公园。", "今天的天气非常好，他们去公园。"),
+        ("きょうはとてもいいてんきです", "きょうはとてもいいてんきですね"),
+        ("コンピュータプログラム", "コンピュータプロラム"),
+        ("วันนี้อากาศดีมาก", "วันนี้อากาศดีมาด"),
+        ("𠮷野家使用Spark处理 数据", "𠮷野家使用Flink处理数据"),
+    ]
+    apart = [
+        ("明年春季学校开始招生", "明年秋季学校停止招生"),
+        ("достопримечательность", "достопримечательности"),
+    ]
+    rows = list(enumerate(map("\n".join, near + apart)))
+    expected = [(no, first, 0, 1) for no, (first, _) in enumerate(near)]
+    expected += [(*row, 0, 0) for row in rows[len(near) :]]
+    assert tuples(remove_repeated_lines(documents(spark, rows)), *COLUMNS) == expected
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
