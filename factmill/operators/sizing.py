@@ -38,6 +38,19 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
 
 
+def greatest_rows(rows: DataFrame, count: str, max_rows: int) -> Column:
+    """A condition that at most ``max_rows`` rows meet: those whose positive ``count`` is greatest.
+
+    It is read off a histogram with steps of about 6%, so the rows are never sorted.
+    """
+    steps = rows.groupBy(F.floor(16 * F.log(count))).agg(F.max(count), F.count("*")).collect()
+    for _, greatest, n_rows in sorted(steps, reverse=True):
+        max_rows -= n_rows
+        if max_rows < 0:
+            return F.col(count) > greatest
+    return F.lit(True)
+
+
 def as_constant(rows: DataFrame, max_rows: int) -> Column | None:
     """``rows`` as a constant array of structs, or None if there are more than ``max_rows``."""
     collected = rows.take(max_rows + 1)
