@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factmill.operators.sizing import broadcast_limit
+from factmill.operators.skew import with_running_totals
 from factmill.sources.storage import Folder, materialize
 from factmill.sources.tables import table_path
 
@@ -23,10 +27,10 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table, spread over all cores if it is one small file."""
-    docs = read_corpus(spark, data_dir, "documents")
-    stored = Folder(spark, table_path(data_dir, "documents"))
+def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of long texts, spread over all cores if it is one small file."""
+    docs = read_corpus(spark, data_dir, name)
+    stored = Folder(spark, table_path(data_dir, name))
     if stored.is_folder() or stored.size() > _ONE_SPLIT_BYTES:
         return docs
     return docs.repartition(spark.sparkContext.defaultParallelism)
@@ -75,6 +79,21 @@ def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     return rows.where(draw < share).orderBy(draw).limit(size)
 
 
+def broadcast_batches(rows: DataFrame, size: Column) -> Iterator[pa.Table]:
+    """Distinct ``rows`` in as many batches as it takes for the ``size`` of each to fit a broadcast.
+
+    There is always at least one. Rows that are equal in their first columns tend to share a batch.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if (rows.agg(F.sum(size)).first()[0] or 0) <= limit:
+        yield rows.toArrow()
+        return
+    placed = with_running_totals(rows, rows.columns, before=size)
+    placed = materialize(placed.withColumn("batch", F.floor(F.col("before") / limit)), "batches")
+    for (number,) in sorted(placed.select("batch").distinct().collect()):
+        yield placed.where(F.col("batch") == number).select(*rows.columns).toArrow()
+
+
 def settle(rows: DataFrame, name: str) -> DataFrame:
     """Store the result of a step that shuffled the corpus, and let its shuffle files go.
 

@@ -13,9 +13,12 @@ from factmill.llm.corpus import read_corpus, read_documents
 from factmill.llm.decontamination import find_leaks
 from factmill.llm.jaccard_join import similarity_classes
 from factmill.llm.line_dedup import remove_repeated_lines
+from factmill.llm.main_text import extract_main_text
 from factmill.llm.packing import assemble_sequences, cut_pieces, place_pieces
+from factmill.llm.ranked_search import LexicalIndex
 from factmill.llm.secret_scan import PATTERNS, RANDOM, SecretModel, labelled_strings
 from factmill.llm.sharding import stored_size, write_shards
+from factmill.llm.token_alignment import align_tokens
 from factmill.llm.token_counts import count_tokens
 from factmill.llm.tokenizing import TokenizerFile
 from factmill.llm.vector_search import nearest_by_inner_product, quantize
@@ -154,6 +157,38 @@ def build_sequences(
     return assemble_sequences(place_pieces(pieces, capacity))
 
 
+def align_tokenizers(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_a: str = "byte_bpe_50k.json",
+    tokenizer_b: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """How two tokenizers' tokens of each document align, with a digest of their groups.
+
+    A document without tokens has an empty digest.
+    """
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    a, b = map(TokenizerFile.read, (tokenizer_a, tokenizer_b))
+    aligned = align_tokens(read_documents(spark, data_dir), a, b, ["groups"], digest)
+    return aligned.select(*aligned.drop("groups").columns, F.col("groups").alias("groups_sha256"))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best by BM25."""
+    index = LexicalIndex.build(read_documents(spark, data_dir))
+    return index.search(read_corpus(spark, data_dir, "benchmark"), k)
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    extracted = extract_main_text(read_documents(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     """The fields of each struct joined by colons, and the structs by commas."""
     return F.array_join(

@@ -49,3 +49,41 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id,
 FROM (SELECT doc_id, min(via) AS component_id FROM reached GROUP BY doc_id)
 LEFT JOIN sizes USING (doc_id)
 """
+
+BEST_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM (SELECT DISTINCT item_id, text FROM benchmark)
+    UNION ALL
+    SELECT false, doc_id, text FROM documents
+), counts AS MATERIALIZED (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (SELECT is_item, id,
+                 unnest(regexp_extract_all(
+                     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                     '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+           sum(tf) OVER (PARTITION BY id) AS n_terms,
+           count(*) OVER (PARTITION BY term) AS df,
+           sum(tf) OVER () AS all_terms,
+           (SELECT count(DISTINCT id) FROM counts WHERE NOT is_item) AS n_docs
+    FROM counts WHERE NOT is_item
+), scored AS (
+    SELECT item.id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * postings.tf
+                  // (1000 * postings.tf + 20 * (50 + 50 * n_terms * n_docs // all_terms))))::BIGINT
+               AS score
+    FROM counts item JOIN postings USING (term)
+    WHERE item.is_item
+    GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 50
+"""

@@ -37,6 +37,9 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _SETTLED = r"!-~\x{a1}-\x{2af}\x{391}-\x{3a1}\x{3a3}-\x{4ff}\x{2010}-\x{2027}"
 _PLAIN_PRE_TOKEN = rf"\A [\n{_SETTLED}]*[{_SETTLED}]\z"
 _MAX_PLAIN_BYTES = 256
+# Byte-level files write visible bytes as themselves and number the others from 256.
+_VISIBLE_BYTES = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
+_HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 256))
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,15 @@ class TokenizerFile:
             raise ValueError(f"{path} is neither a .model nor a .json tokenizer")
         return cls(path.suffix, path.read_bytes())
 
-    def load(self) -> Tokenizer:
-        tokenizer = (_SentencePiece if self.suffix == ".model" else _JsonTokenizer)(self.content)
+    def load(self, plain_specials: bool = False) -> Tokenizer:
+        """With ``plain_specials``, the strings of special tokens in a text are ordinary text.
+
+        For sentencepiece they always are.
+        """
+        if self.suffix == ".model":
+            tokenizer = _SentencePiece(self.content)
+        else:
+            tokenizer = _JsonTokenizer(self.content, plain_specials)
         if not tokenizer.stops_at_spaces():
             raise ValueError("the tokenizer has tokens that span words, so texts cannot be cut")
         return tokenizer
@@ -74,6 +84,10 @@ class Tokenizer(ABC):
     def stops_at_spaces(self) -> bool:
         """Whether no token goes on from a visible character to a space."""
 
+    @abstractmethod
+    def spellings(self) -> list[bytes]:
+        """The bytes that each token id stands for."""
+
     @abstractmethod
     def _encode_each(self, pre_tokens: list[str]) -> list[list[int]]: ...
 
@@ -116,11 +130,20 @@ class Tokenizer(ABC):
 class _SentencePiece(Tokenizer):
     def __init__(self, content: bytes) -> None:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self._pieces = self._model.id_to_piece(list(range(len(self._model))))
         self.lead = " " if self._model.normalize("a").startswith(_SPACE_MARK) else ""
 
     def stops_at_spaces(self) -> bool:
-        pieces = self._model.id_to_piece(list(range(len(self._model))))
-        return not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        return not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in self._pieces)
+
+    def spellings(self) -> list[bytes]:
+        # A piece for a single byte is written like <0x0A>.
+        return [
+            bytes.fromhex(piece[3:-1])
+            if self._model.is_byte(token)
+            else piece.replace(_SPACE_MARK, " ").encode()
+            for token, piece in enumerate(self._pieces)
+        ]
 
     def _encode_each(self, pre_tokens: list[str]) -> list[list[int]]:
         # A word in front takes the lead, which a pre-token in the middle of a text does not get.
@@ -130,11 +153,12 @@ class _SentencePiece(Tokenizer):
 
 
 class _JsonTokenizer(Tokenizer):
-    def __init__(self, content: bytes) -> None:
+    def __init__(self, content: bytes, plain_specials: bool) -> None:
         self._spec = json.loads(content)
         self._model = tokenizers.Tokenizer.from_buffer(content)
         self._model.no_padding()
         self._model.no_truncation()
+        self._model.encode_special_tokens = plain_specials
         self._ranked = _RankedBytes.of(self._spec)
 
     def stops_at_spaces(self) -> bool:
@@ -144,6 +168,13 @@ class _JsonTokenizer(Tokenizer):
             " " in added["content"] or added["rstrip"] for added in self._spec["added_tokens"]
         )
 
+    def spellings(self) -> list[bytes]:
+        if (self._spec["pre_tokenizer"] or {}).get("type") != "ByteLevel":
+            raise ValueError("the tokenizer is not byte-level, so its tokens stand for no bytes")
+        spelled = {at: _byte_level(token) for token, at in self._spec["model"]["vocab"].items()}
+        spelled |= {added["id"]: added["content"].encode() for added in self._spec["added_tokens"]}
+        return [spelled.get(token, b"") for token in range(max(spelled) + 1)]
+
     def _encode_each(self, pre_tokens: list[str]) -> list[list[int]]:
         return [self._model.encode(own, add_special_tokens=False).ids for own in pre_tokens]
 
@@ -189,16 +220,12 @@ class _RankedBytes:
             or not cutter.get("use_regex", True)
         ):
             return None
-        # Byte-level files write visible bytes as themselves and number the others from 256.
-        visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-        hidden = dict(enumerate(sorted(set(range(256)) - set(visible)), 256))
         merged = ("".join(pair).replace(" ", "") for pair in model["merges"])
-        tokens = [*map(chr, [*visible, *hidden]), *merged]
+        tokens = [*map(chr, [*_VISIBLE_BYTES, *_HIDDEN_BYTES]), *merged]
         ids = [model["vocab"].get(token) for token in tokens]
         if None in ids or (np.diff(ids[256:]) <= 0).any():
             return None
-        spelled = (token.translate(hidden).encode("latin-1") for token in tokens)
-        return cls(dict(zip(spelled, ids)))
+        return cls(dict(zip(map(_byte_level, tokens), ids)))
 
     def encode(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """As ``Tokenizer.encode``, for pre-tokens that begin with a space and end visibly."""
@@ -206,3 +233,7 @@ class _RankedBytes:
         pool = self._encoding.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
         bounds = np.searchsorted(np.cumsum(self._widths[pool]), offsets, "right")
         return pool, bounds[:-1], np.diff(bounds)
+
+
+def _byte_level(token: str) -> bytes:
+    return token.translate(_HIDDEN_BYTES).encode("latin-1")

@@ -53,6 +53,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def edges_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some consecutive stretches with these lengths starts, and where all end."""
+    return np.append(0, np.cumsum(lengths, dtype=np.int64))
+
+
+def sums_between(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The sum of the whole ``values`` from each of the ``edges`` up to the next."""
+    return np.diff(edges_of(values)[edges])
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in rising order, and how often each occurs."""
     return np.unique(values, return_counts=True)
@@ -91,6 +101,12 @@ class Words:
         inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         return cls.at(data, offsets, *runs(inside, offsets))
 
+    @classmethod
+    def between_marks(cls, texts: pa.Array) -> Words:
+        """Runs of ASCII letters, digits and anything beyond ASCII, with A to Z in lower case."""
+        data, offsets = utf8(pc.ascii_lower(texts))
+        return cls.at(data, offsets, *runs(_WORD_BYTES[data], offsets))
+
     @classmethod
     def of_letters(cls, texts: pa.Array) -> Words:
         """Runs of letters and digits in lower case. In unspaced scripts, each character is one."""

@@ -54,9 +54,10 @@ def keeps_clashing_columns(result: DataFrame, *replaced: str) -> bool:
     return {value for row in result.select(*kept).distinct().collect() for value in row} == {"mine"}
 
 
-def by_sql(data_dir: str, table: str, statement: str) -> pa.Table:
+def by_sql(data_dir: str, tables: str, statement: str) -> pa.Table:
     connection = duckdb.connect(config={"threads": 2})
-    connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+    for table in tables.split():
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
     return connection.sql(statement).to_arrow_table()
 
 
