@@ -6,6 +6,7 @@ A matrix product over a block emits none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -44,11 +45,15 @@ def fitted_cosines(queries: pa.Table, corpus: pa.Table) -> np.ndarray:
 
 
 def weighted_terms(
-    terms: pa.ListArray, counts: pa.ListArray | None, idfs: pa.Table, unseen_idf: float
+    terms: pa.ListArray,
+    counts: pa.ListArray | None,
+    frequencies: Callable[[pa.Array], np.ndarray],
+    n_passages: int,
 ) -> tuple[np.ndarray, pa.RecordBatch]:
     """Per list and distinct term: the list's number, and ``term``, ``tf``, ``weight`` and ``norm``.
 
-    Without ``counts``, each entry of a list is one occurrence. ``idfs`` has ``term`` and ``idf``.
+    Without ``counts``, each entry of a list is one occurrence. ``frequencies`` says how many of
+    the ``n_passages`` hold each of some terms.
     """
     numbered = terms.flatten().dictionary_encode()
     width = max(1, len(numbered.dictionary))
@@ -59,8 +64,7 @@ def weighted_terms(
     cells, tf = np.unique(cells, return_counts=True)
     rows, codes = np.divmod(cells, width)
 
-    known = pc.index_in(numbered.dictionary, idfs["term"])
-    weights = tf * idfs["idf"].take(known).fill_null(unseen_idf).to_numpy()[codes]
+    weights = tf * np.log((n_passages + 1) / (frequencies(numbered.dictionary) + 1))[codes]
     norms = np.sqrt(np.bincount(rows, weights**2))
     columns = [numbered.dictionary.take(codes), tf.astype(np.int32), weights, norms[rows]]
     return rows, pa.record_batch(columns, ["term", "tf", "weight", "norm"])

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from factmill.functions import filings as filing
 from factmill.functions.text import heading_pieces, is_blank
-from factmill.operators.sizing import broadcast_if_small
+from factmill.operators.membership import rows_with_ids
 from factmill.sources.schemas import COMPANY_YEAR, SECTIONS
-from factmill.sources.storage import materialize
+from factmill.sources.storage import Folder
 from factmill.sources.versioned import VersionedTable
 
-# What an id takes in a broadcast hash table.
-_ID_BYTES = 32
+
+class IdentityClash(ValueError):
+    """Two documents would be stored under one id, so work on one could be taken for the other's."""
 
 
 def identify(filings: DataFrame) -> DataFrame:
@@ -57,25 +58,9 @@ def first_filings(filings: DataFrame) -> DataFrame:
     """The first filing of each company and year.
 
     The choice is made on the narrow columns, so the texts of a company that files very often
-    never meet in one task.
-    """
-    return _only(filings, filing_register(filings))
-
-
-def _only(filings: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The filings whose ``doc_id`` is chosen.
-
-    Their texts stay where they are if either the chosen ids or the others fit a broadcast.
+    never meet in one task. The texts are then picked out where they lie.
     """
-    marks = chosen.select("doc_id", F.lit(True).alias("is_chosen"))
-    marked = materialize(filings.select("doc_id").join(marks, "doc_id", "left"), "chosen-filings")
-    n_chosen, n_others = marked.agg(F.count("is_chosen"), F.count_if(F.isnull("is_chosen"))).first()
-    if n_chosen <= n_others:
-        ids, how = marked.where("is_chosen"), "left_semi"
-    else:
-        ids, how = marked.where(F.isnull("is_chosen")), "left_anti"
-    size = min(n_chosen, n_others) * _ID_BYTES
-    return filings.join(broadcast_if_small(ids.select("doc_id"), size), "doc_id", how)
+    return rows_with_ids(filings, filing_register(filings))
 
 
 def first_documents(filings: DataFrame) -> DataFrame:
@@ -137,11 +122,10 @@ def of_companies(passages: DataFrame, ciks: Collection[str] | None) -> DataFrame
     return chosen
 
 
-def reports(passages: DataFrame) -> DataFrame:
-    """One row per document of ``passages``, with the ``cik`` and ``doc_year`` of its first."""
-    return passages.groupBy("doc_id").agg(
-        F.min_by("cik", "chunk_id").alias("cik"), F.min_by("year", "chunk_id").alias("doc_year")
-    )
+def reports(passages: DataFrame, *more: Column) -> DataFrame:
+    """Per document: the ``cik`` and ``doc_year`` of its first passage, and ``more`` aggregates."""
+    cik, doc_year = (F.min_by(name, "chunk_id") for name in ("cik", "year"))
+    return passages.groupBy("doc_id").agg(cik.alias("cik"), doc_year.alias("doc_year"), *more)
 
 
 def annual_reports(passages: DataFrame) -> DataFrame:
@@ -159,7 +143,10 @@ def consecutive_reports(passages: DataFrame) -> DataFrame:
 
 
 class DocumentStore:
-    """Assembled documents, one per company and year. A stored document is never replaced."""
+    """Assembled documents, one per company and year, each under an id that is its alone.
+
+    A stored document is never replaced.
+    """
 
     _SCHEMA = (
         "entity string, doc_year int, doc_id long, company string, file_name string, text string, "
@@ -175,7 +162,8 @@ class DocumentStore:
         """Add the documents that are missing. Filings of stored ones are not assembled again.
 
         Unless it is given, ``load_no`` follows that of the last load that added any. ``wanted`` may
-        narrow the load to some companies and years.
+        narrow the load to some companies and years. If the filings have been renumbered so that a
+        missing one has the id of a stored one, this raises ``IdentityClash`` and adds nothing.
         """
         stored = self._table.rows()
         if load_no is None:
@@ -183,9 +171,22 @@ class DocumentStore:
         missing = filing_register(filings).join(stored, COMPANY_YEAR, "left_anti")
         if wanted is not None:
             missing = missing.join(wanted, COMPANY_YEAR, "left_semi")
-        added = assemble(_only(filings, missing)).where(F.col("problem").isNull())
-        self._table.commit(added.withColumn("load_no", F.lit(load_no)))
+        added = assemble(rows_with_ids(filings, missing)).where(F.col("problem").isNull())
+        self._add(added.withColumn("load_no", F.lit(load_no)))
 
     def documents(self) -> DataFrame:
         """The stored documents, with the ``load_no``, from 1, that added each."""
         return self._table.rows()
+
+    def size(self) -> int:
+        """The bytes that the store takes. It must have been loaded."""
+        return Folder(self._table.spark, self._table.path).size()
+
+    def _add(self, documents: DataFrame) -> None:
+        self._table.commit(documents, audit=self._require_own_ids)
+
+    def _require_own_ids(self, added: DataFrame) -> None:
+        ids = added.select("doc_id").union(self.documents().select("doc_id"))
+        shared = ids.groupBy("doc_id").count().where(F.col("count") > 1).first()
+        if shared is not None:
+            raise IdentityClash(f"{self._table.path} would hold two documents as {shared.doc_id}")

@@ -6,11 +6,12 @@ gives the word. Everything downstream treats the two alike.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from factmill.functions.arrays import let
 from factmill.functions.measures import idf
 from factmill.functions.text import tokens
 from factmill.functions.vectors import weighted_terms
+from factmill.operators.fingerprints import MappedFrequencies
 from factmill.operators.sizing import (
     ROW_BYTES,
     broadcast_if_small,
@@ -217,26 +219,33 @@ class TermModel:
         return self.weigh(postings(partition_by(rows, *key), text, buckets), key)
 
     def weigh_in_place(
-        self, rows: DataFrame, key: Sequence[str], buckets: int | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        buckets: int | None = None,
+        are_fitted: bool = False,
     ) -> DataFrame:
         """Replace ``text`` by one row per ``term``, with ``tf``, ``weight`` and ``norm``.
 
-        A vocabulary that fits goes to the texts, and nothing is shuffled or sorted. That takes
-        Arrow, as Spark has no hashed lookup inside a row. A larger one is joined by ``vectorize``.
+        The vocabulary goes to the texts, and nothing is shuffled or sorted. That takes Arrow, as
+        Spark has no hashed lookup inside a row. It is broadcast if it fits, and else mapped into
+        the executors' memory as fingerprints. If the rows ``are_fitted``, that is, among those that
+        the model counted, the terms of a single passage need no room there. Only a vocabulary that
+        is too large even so is joined, by ``vectorize``.
         """
-        if self.size > broadcast_limit(rows.sparkSession):
+        open_frequencies = self._frequencies_for_tasks(are_fitted)
+        if open_frequencies is None:
             weighted = self.vectorize(rows, key, buckets=buckets)
             return weighted.select(*rows.drop("text").columns, "term", "tf", "weight", "norm")
-        idfs = self.vocabulary.select("term", self.idf().alias("idf")).toArrow()
-        shared = rows.sparkSession.sparkContext.broadcast(idfs.combine_chunks())
-        others, unseen_idf = rows.drop("text"), math.log(self.n_passages + 1)
+        others, n_passages = rows.drop("text"), self.n_passages
         carried = others.columns
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            frequencies = open_frequencies()
             for batch in batches:
                 for block in pa.table(batch).to_batches(_BLOCK_TEXTS):
                     counts = None if buckets is None else block["tf"]
-                    texts, found = weighted_terms(block["term"], counts, shared.value, unseen_idf)
+                    texts, found = weighted_terms(block["term"], counts, frequencies, n_passages)
                     columns = [*block.select(carried).take(texts).columns, *found.columns]
                     yield pa.record_batch(columns, [*carried, *found.column_names])
 
@@ -252,6 +261,20 @@ class TermModel:
         """One row per ``text`` that has any weight, with ``terms``: ``(term, weight)``."""
         return vectors(self.vectorize(rows, key), key)
 
+    def _frequencies_for_tasks(self, only_own_terms: bool) -> Callable[[], Callable] | None:
+        """What gives a task a function from terms to their ``df``; None if they are too many."""
+        spark, frequencies = self.vocabulary.sparkSession, self.vocabulary.select("term", "df")
+        if self.size > broadcast_limit(spark):
+            mapped = MappedFrequencies.of(frequencies, implied_df=int(only_own_terms))
+            return mapped and mapped.open
+        shared = spark.sparkContext.broadcast(frequencies.toArrow().combine_chunks())
+
+        def look_up(terms: pa.Array) -> np.ndarray:
+            known = pc.index_in(terms, shared.value["term"])
+            return shared.value["df"].take(known).fill_null(0).to_numpy()
+
+        return lambda: look_up
+
 
 def with_norm(weighted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the Euclidean ``norm`` of each text's weights to all its rows."""

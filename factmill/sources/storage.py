@@ -10,7 +10,7 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from typing import Any
 
@@ -72,6 +72,15 @@ class Folder:
         finally:
             self._fs.delete(self._path, True)
 
+    @contextmanager
+    def created_until_done(self) -> Iterator[None]:
+        """Create a folder that did not exist, and remove it again unless the block fails."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self.create()
+        yield
+        self._fs.delete(self._path, True)
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file in the folder, or None if there is no such file."""
         file = self._jvm_path(self._path, name)
@@ -135,10 +144,14 @@ def output_root(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "overwrite",
+    options: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Make ``rows`` the content of the Parquet table at ``path`` and read them back."""
-    rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    rows.write.mode(mode).options(**options or {}).partitionBy(*partition_by).parquet(path)
     _LOG.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,12 +53,12 @@ class VersionedTable:
     ) -> None:
         self.spark = spark
         self.path = path
+        self.schema = schema
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
         self._shard = shard
         self._sharding = {} if shard is None else {"shard": shard}
-        self._row_schema = schema
-        self._schema = f"{schema}, version long" + ", shard int" * len(self._sharding)
+        self._stored_schema = f"{schema}, version long" + ", shard int" * len(self._sharding)
         self._partition_by = [*partition_by, *self._sharding]
         self._versions_per_snapshot = versions_per_snapshot
 
@@ -66,11 +66,19 @@ class VersionedTable:
         """The committed versions, ascending."""
         return sorted(self._folders())
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as ``version``, by default the next one, which takes a listing of all."""
+    def commit(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        audit: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Store ``rows`` as ``version``, by default the next one, which takes a listing of all.
+
+        ``audit`` sees the rows as they were written. If it raises, they never count.
+        """
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        self._write(rows, version)
+        self._write(rows, version, audit)
         if self.key and version > 0 and version % self._versions_per_snapshot == 0:
             self._snapshots.commit(self.current(), max(self.versions()))
 
@@ -111,8 +119,8 @@ class VersionedTable:
             if versions is None or version in versions
         ]
         if not folders:
-            return self.spark.createDataFrame([], self._schema).drop("shard").limit(0)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+            return self.spark.createDataFrame([], self._stored_schema).drop("shard").limit(0)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
         stored = reader.parquet(*folders)
         if shards is not None:
             stored = stored.where(F.col("shard").isin(shards))
@@ -138,15 +146,17 @@ class VersionedTable:
     @cached_property
     def _snapshots(self) -> VersionedTable:
         path = f"{self.path}_snapshots"
-        return VersionedTable(self.spark, path, self._row_schema, shard=self._shard)
+        return VersionedTable(self.spark, path, self.schema, shard=self._shard)
 
-    def _write(self, rows: DataFrame, version: int) -> None:
+    def _write(self, rows: DataFrame, version: int, audit: Callable | None = None) -> None:
         attempt = len(Folder(self.spark, self.path).glob(f"version={version}/attempt=*"))
         target = f"{self.path}/version={version}/attempt={attempt:06d}"
         rows = rows.select(*self.columns)
         if self._sharding:
             rows = rows.withColumns(self._sharding).hint("rebalance", "shard")
         rows.write.partitionBy(*self._partition_by).parquet(target)
+        if audit is not None:
+            audit(self.spark.read.schema(self.schema).parquet(target))
         mark_complete(self.spark, target)
         _LOG.info("committed version %d of %s", version, self.path)
 

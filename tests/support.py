@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -65,6 +66,25 @@ def stated(data_dir: str, name: str) -> pa.Table:
     return duck(data_dir).sql(definitions.sql(name)).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan moves."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def scanned(rows: DataFrame, metric: str) -> int:
+    """Run a filtered scan, and return a metric of the scan itself, such as ``numFiles``."""
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().collectLeaves().head().metrics().apply(metric).value()
+
+
 def json_lines(folder: Path) -> list[dict]:
     """The records of a folder of JSON Lines files."""
     lines = (line for file in folder.glob("*.json") for line in file.read_bytes().splitlines())
