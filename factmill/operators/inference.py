@@ -1,9 +1,9 @@
 """Extraction by a language model that the caller supplies.
 
-A call costs money and time, and Spark repeats whatever it has not stored. So replies are
-committed to a table as they come in, everything else reads them from there, and a task that is in
-the table is never sent again. The table remembers how its tasks were asked, and refuses a run that
-would ask them otherwise; ``refresh_by_model`` instead sends just the tasks that have changed.
+A call costs money and time, and Spark repeats whatever it has not stored. So each reply goes to a
+journal the moment it comes, replies are committed to a table in instalments, and everything else
+reads them from there. A reply is kept with a digest of the model, system message and prompt that
+it answers. It is reused only for its own task, and only while that digest stays the same.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 import time
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -27,6 +27,7 @@ from factmill.operators.retrieval import TOPIC
 from factmill.operators.sizing import broadcast_if_small
 from factmill.operators.tasks import WORDING, for_each_year, with_prompts
 from factmill.settings import CallPolicy
+from factmill.sources.journal import Journal, Lanes
 from factmill.sources.schemas import TASK
 from factmill.sources.storage import Folder, materialize, read_manifest, scratch_dir, write_manifest
 from factmill.sources.versioned import VersionedTable
@@ -34,6 +35,8 @@ from factmill.sources.versioned import VersionedTable
 # Takes a request (the task, ``system_msg``, ``prompt`` and ``attempt``) and returns the raw reply.
 Client = Callable[[Mapping[str, Any]], "str | None"]
 
+# What a run did about a task.
+COST = ["action", "calls", "old_ids"]
 _CALLS = (
     "doc_id long, obs_year int, variable string, ids string, attempts int, content string, "
     "last_failure string, request_digest string"
@@ -44,13 +47,14 @@ _CALLS = (
 class Model:
     """A language model. ``connect`` runs once in each Spark task and returns its client.
 
-    Stored replies are reused only under the same ``name``. ``task_data`` may hold further columns,
-    keyed by task, for the client to find in its requests.
+    Stored replies are reused only under the same ``name``. ``task_data`` may hold further columns
+    for the client to find in its requests. It names the tasks by their ``task_key``.
     """
 
     name: str
     connect: Callable[[], Client]
     task_data: DataFrame | None = None
+    task_key: Sequence[str] = tuple(TASK)
 
 
 class RateLimited(Exception):
@@ -66,7 +70,7 @@ class ModelUnusable(Exception):
 
 
 class StaleReplies(Exception):
-    """The stored replies answer other prompts than this run's, or come from another model."""
+    """The model or the settings have changed, so all stored replies would be paid for again."""
 
 
 def digest(rows: DataFrame) -> str:
@@ -85,21 +89,43 @@ def extract_by_model(
 ) -> DataFrame:
     """Add to each task its ``attempts``, parsed answer, ``tag``, context ``ids`` and ``error``.
 
-    Replies are kept at ``path``; if it has them all, ``contexts`` is not even computed. A task
-    whose attempts all fail gets an error and stops nothing. ``context_recipe`` names all that the
-    contexts depend on. If it, the model or the wording has changed, this raises ``StaleReplies``.
+    One current reply per task is kept at ``path``. A task's ``action`` is 'new', 'reused' if its
+    model, system message and prompt are those of its stored reply, and else 'changed'. Only new and
+    changed tasks are sent; ``calls`` counts their tries. ``old_ids`` are the ids of the context
+    that was stored before. A task whose attempts all fail gets an error and stops nothing.
+
+    ``context_recipe`` guards against paying for everything again by mistake. It names the settings
+    that the contexts depend on. If it, the model or the wording has changed since the first run,
+    this raises ``StaleReplies`` and sends nothing.
     """
-    calls = VersionedTable(tasks.sparkSession, path, _CALLS)
-    next_version = max(calls.versions(), default=-1) + 1
-    recipe = {"model": model.name, "wording": digest(variables.select(*WORDING))}
-    _claim(calls, recipe | dict(context_recipe or {}), is_empty=next_version == 0)
-    pending = tasks.select(*TASK).join(calls.rows(), TASK, "left_anti")
-    _send(pending, contexts, variables, model, policy, calls, next_version)
+    calls = VersionedTable(tasks.sparkSession, path, _CALLS, TASK)
+    journal = Journal(calls, [*TASK, "request_digest"], policy.journal_seconds)
+    version = journal.recover(max(calls.versions(), default=-1) + 1)
+    if context_recipe is not None:
+        recipe = {"model": model.name, "wording": digest(variables.select(*WORDING))}
+        _claim(calls, recipe | dict(context_recipe), version == 0 or calls.rows().isEmpty())
+
+    contexts, is_reused = contexts.select(*TOPIC, "ids", "context"), F.col("action") == "reused"
+    if version == 0:
+        planned = tasks.withColumns({"action": F.lit("new"), "old_ids": F.lit(None).cast("string")})
+    else:
+        contexts = materialize(contexts, "contexts")
+        planned = _plan(_requests(tasks.join(contexts, TOPIC), variables, model), calls)
+        # A prompt that does not show its context stays the same when that changes.
+        moved = planned.where(is_reused & (F.col("ids") != F.col("old_ids")))
+        if not moved.isEmpty():
+            calls.commit(calls.current().drop("ids").join(moved, TASK), version)
+            version += 1
+    _send(planned.where(~is_reused), contexts, variables, model, policy, journal, version)
+
     return (
-        _answers(calls.rows())
-        .join(tasks, TASK)
+        _answers(calls.current())
+        .join(planned.drop("ids"), TASK)
         .join(broadcast_if_small(variables.select("variable", "tag")), "variable")
-        .select(*tasks.columns, "attempts", *replies.ANSWER, "raw_value", "tag", "ids", "error")
+        .withColumn("calls", F.when(is_reused, 0).otherwise(F.col("attempts")))
+        .select(
+            *tasks.columns, "attempts", *replies.ANSWER, "raw_value", "tag", "ids", "error", *COST
+        )
     )
 
 
@@ -113,32 +139,12 @@ def refresh_by_model(
 ) -> DataFrame:
     """Keep one current answer per task of ``contexts`` at ``path``, and return these answers.
 
-    A task's ``action`` is 'new', 'reused' if its model, system message and prompt are those of its
-    stored answer, and else 'changed'. Only new and changed tasks are sent; ``calls`` counts their
-    tries. ``old_ids`` are the ids of the context that was stored before.
+    It is ``extract_by_model`` without the guard, so it follows any change of model or settings.
     """
-    calls = VersionedTable(contexts.sparkSession, path, _CALLS, TASK)
     contexts = materialize(contexts, "contexts")
-    asked = _requests(for_each_year(contexts, years), variables, model)
-    stored = calls.current().select(*TASK, "ids", "request_digest").toDF(*TASK, "old_ids", "old")
-    action = F.when(F.isnull("old"), "new").when(F.col("old") == F.col("request_digest"), "reused")
-    planned = asked.join(stored, TASK, "left").withColumn("action", action.otherwise("changed"))
-    planned = materialize(planned.select(*TASK, "action", "old_ids", "ids"), "refresh")
-
-    is_reused = F.col("action") == "reused"
-    # A prompt that does not show its context stays the same when that changes.
-    moved = planned.where(is_reused & (F.col("ids") != F.col("old_ids")))
-    if not moved.isEmpty():
-        calls.commit(calls.current().drop("ids").join(moved, TASK))
-    pending, first = planned.where(~is_reused).select(*TASK), max(calls.versions(), default=-1) + 1
-    _send(pending, contexts, variables, model, policy, calls, first)
-
-    return (
-        _answers(calls.current())
-        .join(planned.drop("ids"), TASK)
-        .withColumn("calls", F.when(is_reused, 0).otherwise(F.col("attempts")))
-        .select(*TASK, "action", "calls", "old_ids", "ids", *VALUE, "error")
-    )
+    tasks = for_each_year(contexts, years).select(*TASK)
+    answers = extract_by_model(tasks, contexts, variables, model, path, policy)
+    return answers.select(*TASK, *COST, "ids", *VALUE, "error")
 
 
 def _requests(tasks: DataFrame, variables: DataFrame, model: Model) -> DataFrame:
@@ -146,29 +152,40 @@ def _requests(tasks: DataFrame, variables: DataFrame, model: Model) -> DataFrame
     return with_prompts(tasks, variables).withColumn("request_digest", hashed)
 
 
+def _plan(requests: DataFrame, calls: VersionedTable) -> DataFrame:
+    """Replace each request's prompt by its ``action`` and ``old_ids``."""
+    stored = calls.current().select(*TASK, "ids", "request_digest").toDF(*TASK, "old_ids", "old")
+    action = F.when(F.isnull("old"), "new").when(F.col("old") == F.col("request_digest"), "reused")
+    compared = requests.drop("system_msg", "prompt").join(stored, TASK, "left")
+    planned = compared.withColumn("action", action.otherwise("changed"))
+    return materialize(planned.drop("request_digest", "old"), "planned-calls")
+
+
 def _send(
     pending: DataFrame,
     contexts: DataFrame,
     variables: DataFrame,
     model: Model,
     policy: CallPolicy,
-    calls: VersionedTable,
+    journal: Journal,
     first_version: int,
 ) -> None:
     """Ask the model for the ``pending`` tasks, and commit its replies in instalments."""
+    pending = pending.select(*dict.fromkeys([*TASK, *model.task_key]))
     n_commits = math.ceil(pending.count() / policy.tasks_per_commit)
     if model.task_data is not None:
-        pending = pending.join(model.task_data, TASK, "left")
-    contexts = contexts.select(*TOPIC, "ids", "context")
+        pending = pending.join(model.task_data, list(model.task_key), "left")
 
-    def answered(*sides: DataFrame) -> DataFrame:
-        # A context is shuffled once, and becomes its several prompts only where they are sent.
-        texts, open_tasks = (side.repartition(policy.max_in_flight, *TOPIC) for side in sides)
-        asked = _requests(texts.join(open_tasks.hint("merge"), TOPIC), variables, model)
-        return call_model(asked, model.connect, policy)
+    def answered() -> Iterator[DataFrame]:
+        instalments = zip(_instalments(contexts, n_commits), _instalments(pending, n_commits))
+        for version, sides in enumerate(instalments, first_version):
+            # A context is shuffled once, and becomes its several prompts only where they are sent.
+            texts, open_tasks = (side.repartition(policy.max_in_flight, *TOPIC) for side in sides)
+            asked = _requests(texts.join(open_tasks.hint("merge"), TOPIC), variables, model)
+            with journal.lanes(version) as lanes:
+                yield call_model(asked, model.connect, policy, lanes)
 
-    instalments = _instalments(contexts, n_commits), _instalments(pending, n_commits)
-    calls.commit_each(map(answered, *instalments), first_version)
+    journal.table.commit_each(answered(), first_version)
 
 
 def _answers(calls: DataFrame) -> DataFrame:
@@ -203,18 +220,26 @@ def _instalments(rows: DataFrame, count: int) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(part) if exists else rows.limit(0)
 
 
-def call_model(prompts: DataFrame, connect: Callable[[], Client], policy: CallPolicy) -> DataFrame:
+def call_model(
+    prompts: DataFrame, connect: Callable[[], Client], policy: CallPolicy, lanes: Lanes = Lanes()
+) -> DataFrame:
     """Send every prompt until its reply is JSON or the attempts run out. Write the result at once.
 
-    Each partition makes one call at a time, so their number bounds the calls in flight.
+    Each partition makes one call at a time, so their number bounds the calls in flight. If Spark
+    has to repeat a partition, the replies that are in its lane of the journal are not sent for
+    again.
     """
     schema = to_arrow_schema(StructType.fromDDL(_CALLS))
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = _paced(connect(), policy)
-        for batch in batches:
-            sent = [request | _ask(client, request, policy) for request in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(sent, schema)
+        client, kept = _paced(connect(), policy), schema.names
+
+        def send(request: dict[str, Any]) -> dict[str, Any]:
+            return {name: request.get(name) for name in kept} | _ask(client, request, policy)
+
+        with lanes.remembering(send) as answer:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(map(answer, batch.to_pylist())), schema)
 
     return prompts.coalesce(policy.max_in_flight).mapInArrow(send_partition, _CALLS)
 

@@ -74,8 +74,9 @@ class CallPolicy:
     """How a language model is called.
 
     The wait after the nth failed attempt is n times ``wait_seconds``. ``max_in_flight`` and
-    ``calls_per_minute`` hold for the whole cluster. Answers are stored about every
-    ``tasks_per_commit`` tasks, which bounds the calls that a stopped run has to pay for again.
+    ``calls_per_minute`` hold for the whole cluster. Answers are committed about every
+    ``tasks_per_commit`` tasks. Until then a journal keeps them, which each Spark task writes at
+    most every ``journal_seconds``: after every answer for 0, and never for infinity.
     """
 
     max_attempts: int = 3
@@ -83,12 +84,14 @@ class CallPolicy:
     max_in_flight: int = 8
     calls_per_minute: float | None = None
     tasks_per_commit: int = 10_000
+    journal_seconds: float = 0.0
 
     def __post_init__(self) -> None:
         _require(self.max_attempts >= 1, "max_attempts must be positive")
         _require(self.wait_seconds >= 0, "wait_seconds must not be negative")
         _require(self.max_in_flight >= 1, "max_in_flight must be positive")
         _require(self.tasks_per_commit >= 1, "tasks_per_commit must be positive")
+        _require(self.journal_seconds >= 0, "journal_seconds must not be negative")
         _require(
             self.calls_per_minute is None or self.calls_per_minute > 0,
             "calls_per_minute must be positive",
