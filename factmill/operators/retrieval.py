@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factmill.functions.arrays import comma_list
 from factmill.operators.documents import reports
 from factmill.operators.index import PassageIndex
+from factmill.operators.passage_buckets import is_by_document, with_texts
 from factmill.operators.ranking import by_score, top_k
 from factmill.operators.similarity import search_within_documents
 from factmill.operators.sizing import for_each, partition_by
 from factmill.operators.terms import count_terms
 from factmill.settings import HASH_BUCKETS, Retrieval
-from factmill.sources.schemas import PASSAGE, VARIABLE_QUERY
+from factmill.sources.schemas import VARIABLE_QUERY
 
 # What retrieval is done for. All observation years of a document share the result.
 TOPIC = ["doc_id", "variable"]
@@ -81,15 +84,32 @@ def topics(passages: DataFrame, variables: DataFrame) -> DataFrame:
     return for_each(reports(passages), variables)
 
 
-def context_parts(hits: DataFrame, passages: DataFrame, retrieval: Retrieval) -> DataFrame:
-    """The merged hits that make up each context, with their ``text``."""
-    chosen = merge_hits(hits, retrieval.context_chunks).select(*TOPIC, "merged_rank", "chunk_id")
-    return partition_by(chosen, *PASSAGE).join(passages.select(*PASSAGE, "text"), PASSAGE)
-
+def context_parts(
+    hits: DataFrame,
+    passages: DataFrame,
+    variables: DataFrame,
+    retrieval: Retrieval,
+    read: Callable[[DataFrame], DataFrame] = lambda parts: parts,
+) -> DataFrame:
+    """Every row of ``topics`` with the ``parts`` of its context, best first.
 
-def in_rank_order(*columns: Column | str) -> Column:
-    """Aggregate: a topic's context parts as an array of structs, best first."""
-    return F.sort_array(F.collect_list(F.struct("merged_rank", "chunk_id", *columns)))
+    A part has its ``merged_rank``, ``chunk_id`` and ``text``, and any columns that ``read`` adds
+    while the part is still where its passage lies. If the passages are in buckets by document, no
+    text leaves its task.
+    """
+    chosen = merge_hits(hits, retrieval.context_chunks).select(*TOPIC, "merged_rank", "chunk_id")
+    everything = for_each(reports(passages, F.min("chunk_id").alias("first_chunk")), variables)
+    columns = everything.drop("first_chunk").columns
+    # A topic without hits goes along with its first passage, so no join has to bring it back later.
+    wanted = everything.join(chosen, TOPIC, "left").select(
+        *columns, "merged_rank", F.coalesce("chunk_id", "first_chunk").alias("chunk_id")
+    )
+    is_hit = F.isnotnull("merged_rank")
+    parts = read(with_texts(wanted, passages).withColumn("text", F.when(is_hit, F.col("text"))))
+    part = F.struct("merged_rank", *parts.drop(*columns, "merged_rank").columns)
+    gathered = parts if is_by_document(passages) else partition_by(parts, *TOPIC)
+    in_order = F.sort_array(F.collect_list(F.when(is_hit, part)))
+    return gathered.groupBy(*columns).agg(in_order.alias("parts"))
 
 
 def context_text(parts: Column) -> Column:
@@ -104,12 +124,10 @@ def contexts(
     hits: DataFrame, passages: DataFrame, variables: DataFrame, retrieval: Retrieval = Retrieval()
 ) -> DataFrame:
     """The ``context``, its ``ids`` and ``n_parts`` for every row of ``topics``, hits or not."""
-    found = context_parts(hits, passages, retrieval).groupBy(*TOPIC)
-    everything = topics(passages, variables)
-    parts = F.col("parts")
-    return everything.join(found.agg(in_rank_order("text").alias("parts")), TOPIC, "left").select(
-        *everything.columns,
+    found, parts = context_parts(hits, passages, variables, retrieval), F.col("parts")
+    return found.select(
+        *found.drop("parts").columns,
         context_text(parts).alias("context"),
         comma_list(parts["chunk_id"]).alias("ids"),
-        F.coalesce(F.array_size(parts), F.lit(0)).alias("n_parts"),
+        F.size(parts).alias("n_parts"),
     )

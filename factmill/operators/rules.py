@@ -12,8 +12,8 @@ from factmill.functions.money import amounts, mentions_series, millions, year_se
 from factmill.functions.text import sentences
 from factmill.functions.values import needed_type
 from factmill.operators.labels import labels_of, with_mentions
-from factmill.operators.retrieval import TOPIC, context_parts, context_text, in_rank_order, topics
-from factmill.operators.sizing import broadcast_if_small, partition_by, with_packs
+from factmill.operators.retrieval import TOPIC, context_parts, context_text
+from factmill.operators.sizing import broadcast_if_small, with_packs
 from factmill.operators.tasks import for_each_year
 from factmill.settings import Retrieval
 from factmill.sources.schemas import PASSAGE, TASK
@@ -106,23 +106,17 @@ def extract_by_rule(
     is_categorical = F.col("kind") == "categorical"
     label_text = F.when(is_categorical, F.col("text"))
     rules = anchor_rules(variables).select("variable", F.struct("*").alias("rule"))
-    kinds = variables.select("variable", "kind")
-    read = (
-        context_parts(hits, passages, retrieval)
-        .join(broadcast_if_small(kinds), "variable")
-        .join(broadcast_if_small(rules), "variable", "left")
-        .withColumn("series", _series_in(F.col("text"), F.col("rule")))
-        .select(*TOPIC, "merged_rank", "chunk_id", "series", label_text.alias("text"))
-        .transform(partition_by, *TOPIC)
-        .groupBy(*TOPIC)
-        .agg(in_rank_order("text", "series").alias("parts"))
-    )
-    parts = F.col("parts")
-    everything = topics(passages, variables.select("variable", "kind", "tag"))
-    contexts = partition_by(everything, *TOPIC).join(read, TOPIC, "left")
+
+    def read(parts: DataFrame) -> DataFrame:
+        found = {"series": _series_in(F.col("text"), F.col("rule")), "text": label_text}
+        ruled = parts.join(broadcast_if_small(rules), "variable", "left")
+        return ruled.withColumns(found).drop("rule")
+
+    described, parts = variables.select("variable", "kind", "tag"), F.col("parts")
+    contexts = context_parts(hits, passages, described, retrieval, read)
     context = F.when(is_categorical, context_text(parts))
     findings = with_mentions(contexts, TOPIC, context, vocabulary).select(
-        *everything.columns,
+        *contexts.drop("parts").columns,
         comma_list(parts["chunk_id"]).alias("ids"),
         F.flatten(parts["series"]).alias("series"),
         labels_of("mentions", F.col("variable")).alias("labels"),

@@ -100,6 +100,16 @@ def partition_by(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(partition_count(rows.sparkSession), *key)
 
 
+def hash_layout(rows: DataFrame) -> tuple[list[str], int]:
+    """The columns by whose hash ``rows`` are partitioned, if any, and the number of partitions."""
+    layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning()
+    if layout.getClass().getSimpleName() != "HashPartitioning":
+        return [], layout.numPartitions()
+    keys = [layout.expressions().apply(at) for at in range(layout.expressions().size())]
+    are_columns = all(key.nodeName() == "AttributeReference" for key in keys)
+    return [key.name() for key in keys] if are_columns else [], layout.numPartitions()
+
+
 def union(first: DataFrame, second: DataFrame) -> DataFrame:
     """Unite two tables that may be partitioned alike.
 

@@ -12,11 +12,14 @@ from factmill.concurrency import together
 from factmill.functions.arrays import sum_of
 from factmill.functions.filings import filled_sections
 from factmill.operators import chunking, documents, requests
+from factmill.operators.passage_buckets import store_in_buckets
 from factmill.plans.inputs import Inputs
 from factmill.settings import Chunking, RunSettings
+from factmill.sources.bucketed import bucket_count
 from factmill.sources.json_files import read_filing_lines, read_truth_files, unmatched_files
 from factmill.sources.schemas import COMPANY_YEAR, PASSAGE
-from factmill.sources.storage import output_root, write_table
+from factmill.sources.storage import Folder, output_root, write_table
+from factmill.sources.tables import table_path
 
 SWEPT_CHUNKINGS = (
     Chunking(500, 50),
@@ -132,6 +135,13 @@ def build_chunk_table(
     return stored
 
 
+def bucket_passages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store ``passages.parquet`` anew in buckets. Jobs that read this table shuffle none of it."""
+    n_buckets = bucket_count(spark, Folder(spark, table_path(data_dir, "passages")).size())
+    path = table_path(output_root(spark, output_dir), "passages")
+    return store_in_buckets(Inputs(spark, data_dir).table("passages"), path, n_buckets)
+
+
 def chunk_documents(
     spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
 ) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.operators import retrieval, retrieval_quality
+from factmill.operators.index import PassageIndex
 from factmill.operators.sizing import broadcast_if_small
 from factmill.operators.truth import cited_passages
+from factmill.plans.ingest import bucket_passages
 from factmill.plans.inputs import Inputs
 from factmill.plans.search import cosine_scores
 from factmill.settings import RunSettings
@@ -40,6 +42,23 @@ def assemble_contexts(
     return contexts.drop("cik", "doc_year")
 
 
+def assemble_bucketed_contexts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = RunSettings(),
+) -> DataFrame:
+    """Store the passages in buckets by document, and build every context inside its bucket.
+
+    The result is that of ``assemble_contexts``, which works the same way on the stored table.
+    """
+    queries = Inputs(spark, data_dir).queries()
+    passages = bucket_passages(spark, data_dir, output_dir)
+    hits = retrieval.query_hits(PassageIndex.fit(passages), queries, settings.retrieval)
+    variables = queries.select("variable").distinct()
+    return retrieval.contexts(hits, passages, variables, settings.retrieval).drop("cik", "doc_year")
+
+
 def retrieval_summary(
     spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factmill.sources.bucketed import read_bucketed
 from factmill.sources.schemas import TABLES
 from factmill.sources.storage import Folder
 
@@ -21,9 +22,11 @@ def read_table(
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
     Jobs that do heavy work on each row pass ``spread_by``. A small table is then spread over all
-    cores by these columns. A large one has splits enough and is not moved.
+    cores by these columns. A large one has splits enough and is not moved, nor is one in buckets.
     """
     path = table_path(data_dir, name)
+    if (bucketed := read_bucketed(spark, path)) is not None:
+        return bucketed
     rows = spark.read.schema(TABLES[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread_by and Folder(spark, path).size() < _SMALL_TABLE_BYTES:
