@@ -16,6 +16,7 @@ from factmill.plans import (
     indexing,
     ingest,
     learning,
+    open_lists,
     retrieval,
     search,
 )
@@ -44,6 +45,7 @@ JOBS = jobs_of(
     search,
     retrieval,
     extraction,
+    open_lists,
     evaluation,
     companies,
     learning,

@@ -25,6 +25,7 @@ _PATH_OPTIONS = {
     "truth_dir": ("--truth", "folder of ground-truth JSON files"),
     "truth_map": ("--truth-map", "Parquet table that maps truth files to lines"),
     "index_dir": ("--index", "a stored index to search"),
+    "tagger_dir": ("--tagger", "a stored list tagger to read with"),
 }
 
 

@@ -27,10 +27,13 @@ _MARK = r":| ?[\x{2013}\x{2014}]| -+"
 _OPENER = rf"(?i:{_NARROWING}(?:,? (?:{_VERB})(?: as follows| the following)?[:,]?|{_MARK})|,)"
 _ONLY = rf"(?i:\b(?:one|single|only|sole) (?:\w+ ){{0,2}}){_ONE}(?: is|{_MARK}|,)"
 
+# Names count only if what follows them cannot be more of the list, since half a list is wrong.
+_LIST_END = r"(?: [a-z]+s| ?[\x{2013}\x{2014}][a-z ]*)?[.!?]?\z"
+
 # "We operate in three segments: Rail, Ports and Mail." The groups are the lead-in and the list.
 _NOUN_THEN_LIST = (
     rf"\A(.*?(?:{_SEVERAL}{_OPENER}|{_ONLY})) ?(?i:both )?({_NAME}(?:{_NEXT_NAME})*+)"
-    r"(?! (?:is|was|has|had|are|were|have|[a-z]+ed)\b)"
+    rf"(?={_LIST_END})"
 )
 # "Rail and Mail are our segments", or "through its Rail and Mail segments".
 _LIST_THEN_NOUN = (
@@ -53,6 +56,8 @@ _OFF_TOPIC = (
 )
 # "And" parts two names after a comma, or as the last one of a list without such a comma.
 _SERIAL_SEPARATOR = r"(?i)[,;] (?:and |as well as )?| as well as "
+# Of two with no comma between them, either could be the one.
+DOUBTFUL_AND = r"(?i)\A(?!.*[,;] and ).* and [^,;]* and "
 _LAST_AND = r"(?i)\A(?!.*[,;] and )(.*) and (?=[^,;]*\z)"
 
 
@@ -69,6 +74,12 @@ def subject_pattern(title: Column, phrases: Column) -> Column:
     return F.nullif(F.array_join(F.array_remove(F.array_distinct(stems), ""), "|"), F.lit(""))
 
 
+def is_off_topic(lead_in: Column, subject: Column) -> Column:
+    """Whether the words before a list say it is not the present top level of ``subject``."""
+    pattern = F.replace(F.lit(_OFF_TOPIC), F.lit("<subject>"), subject)
+    return F.regexp_like(F.regexp_replace(lead_in, _ASIDE, ""), pattern)
+
+
 def listed_names(sentence: Column, subject: Column) -> Column:
     """The names that a sentence lists as the top-level things of ``subject``, or null."""
 
@@ -77,7 +88,8 @@ def listed_names(sentence: Column, subject: Column) -> Column:
 
     def listed(text: Column, pattern: str) -> Column:
         lead_in, names = (F.get(F.regexp_extract_all(text, about(pattern), n), 0) for n in (1, 2))
-        return F.when(~F.regexp_like(lead_in, about(_OFF_TOPIC)), names)
+        is_doubtful = is_off_topic(lead_in, subject) | names.rlike(DOUBTFUL_AND)
+        return F.when(~is_doubtful, names)
 
     def read(text: Column) -> Column:
         names = F.coalesce(listed(text, _NOUN_THEN_LIST), listed(text, _LIST_THEN_NOUN))

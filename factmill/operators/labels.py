@@ -17,6 +17,7 @@ from factmill.sources.schemas import PASSAGE
 MAX_INLINE_LABELS = 1000
 # That join is on a label's opening characters, at most this many.
 _OPENING = 8
+_CUT = "\N{HORIZONTAL ELLIPSIS}"
 
 
 def clean_vocabulary(vocabulary: DataFrame) -> DataFrame:
@@ -84,7 +85,10 @@ def label_lists(
 
 
 def open_label_lists(contexts: DataFrame) -> DataFrame:
-    """Add ``labels`` and their ``source_text`` to contexts, without any vocabulary.
+    """Add ``labels`` and their ``source_text`` to contexts, without a vocabulary or any examples.
+
+    This reads only capitalised names in plain sentences. With labelled lists to learn from,
+    ``ListTagger`` reads far more.
 
     The subject is named by the variable's ``display_name`` ("divisions") and the ``phrases`` that
     it is searched by. The labels are the names in all sentences of the ``context`` that list the
@@ -98,9 +102,13 @@ def open_label_lists(contexts: DataFrame) -> DataFrame:
     def is_first_spelling(name: Column, at: Column) -> Column:
         return F.array_position(F.transform("names", F.lower), F.lower(name)) == at + 1
 
-    excerpts = F.array_distinct(sentences(F.regexp_replace("context", r"(?m)^Part [0-9]+: ", "")))
-    # A chunk may end in the middle of a list, and half a list is a wrong answer.
-    whole = F.filter(excerpts, lambda sentence: sentence.rlike(r"[.!?]\z"))
+    def whole_sentences(part: Column) -> Column:
+        # A chunk may end in the middle of a list, and half a list is a wrong answer.
+        ended = sentences(F.concat(strip(part), F.lit(f" {_CUT}")))
+        return F.filter(ended, lambda sentence: ~sentence.endswith(_CUT))
+
+    parts = F.split("context", r"(?m)^Part [0-9]+: ")
+    whole = F.array_distinct(F.flatten(F.transform(parts, whole_sentences)))
     listings = F.filter(F.transform(whole, listing), lambda found: F.size(found["names"]) > 0)
     has_any = F.size("listings") > 0
     return (

@@ -18,7 +18,8 @@ from factmill.operators.truth import ground_truth
 from factmill.session import prepare
 from factmill.settings import RunSettings
 from factmill.sources.schemas import PASSAGE, RUN_TASK
-from factmill.sources.tables import read_table
+from factmill.sources.storage import Folder
+from factmill.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,10 @@ class Inputs:
     def table(self, name: str, spread_by: list[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, spread_by)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an optional table."""
+        return Folder(self.spark, table_path(self.data_dir, name)).exists()
+
     def filings(self) -> DataFrame:
         return self.table("filings", ["doc_id"])
 

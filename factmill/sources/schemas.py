@@ -45,3 +45,6 @@ TABLES = {
     "documents": "doc_id long, text string",
     "benchmark": "item_id long, text string",
 }
+# A second corpus, of reports that each firm words in its own way. These tables are optional.
+TABLES["freeform_passages"] = TABLES["passages"]
+TABLES["freeform_annotations"] = TABLES["doc_annotations"]

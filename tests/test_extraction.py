@@ -1,11 +1,8 @@
 import pytest
 
 from factmill.operators.labels import label_lists, open_label_lists
-from factmill.plans.extraction import (
-    extract_open_label_lists,
-    extract_variables_by_rule,
-    suggest_new_labels,
-)
+from factmill.plans.extraction import extract_variables_by_rule
+from factmill.plans.open_lists import extract_open_label_lists, suggest_new_labels
 from factmill.settings import Retrieval, RunSettings
 from tests.odd_tables import LABEL_VOCAB, ODD_TABLES, PASSAGES, RESERVE
 from tests.support import assert_same_rows, frame, stated, tuples, write_tables
@@ -64,6 +61,10 @@ def test_open_lists_need_no_vocabulary(spark):
         "Our former segments were Tin and Zinc. The subsidiary's segments are Ice and Salt.": None,
         "The segments are Cut, Off and Unfinis": None,
         "Weak segments are a risk. Our towns are Alpha and Beta.": None,
+        "Our segments are Rail, Ports and Mail\nA line needs no full stop.": three,
+        "Our segments are U.S. Retail, International and eCommerce.": None,
+        "Our segments are Rail, which moves freight; Ports, which runs terminals; and Mail.": None,
+        "Our segments are Rail, Ports and Oil and Gas.": None,
         "": None,
     }
     phrases = ["lines we run", "primary activities"]
