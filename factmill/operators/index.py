@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.functions.text import tokens
+from factmill.operators.index_layout import Layout, block_bounds, slot
 from factmill.operators.sizing import ROW_BYTES
 from factmill.operators.skew import look_up
 from factmill.operators.terms import TermModel, postings, with_norm
 from factmill.sources.schemas import PASSAGE
-from factmill.sources.storage import read_manifest, write_manifest, write_table
+from factmill.sources.storage import read_manifest, write_manifest
 
-# Up to this many query terms are handed to the scan of a stored index as a filter.
-_MAX_PUSHED_TERMS = 1000
 # A stored index has one shard of terms for about this many postings.
 SHARD_POSTINGS = 50_000_000
 
@@ -29,7 +28,8 @@ class IndexNotBuilt(FileNotFoundError):
 class PassageIndex:
     """``postings`` has one row per passage and term: ``year``, ``tf``, ``weight`` and ``norm``.
 
-    An index for one use also knows its ``texts``, and a stored one its ``n_shards``.
+    An index for one use also knows its ``texts``. A stored one knows its ``n_shards`` and may have
+    ``bounds``; see ``index_layout``.
     """
 
     model: TermModel
@@ -37,6 +37,7 @@ class PassageIndex:
     buckets: int | None = None
     texts: DataFrame | None = None
     n_shards: int = 0
+    bounds: DataFrame | None = None
 
     @classmethod
     def fit(cls, passages: DataFrame, buckets: int | None = None) -> PassageIndex:
@@ -59,35 +60,37 @@ class PassageIndex:
         path: str,
         buckets: int | None = None,
         shard_postings: int = SHARD_POSTINGS,
+        with_bounds: bool = True,
     ) -> PassageIndex:
-        """Store an index at ``path``.
-
-        Each term lies in one shard, and files are sorted by term and year. So a search opens only
-        the shards of its terms, and skips most of their pages.
-        """
+        """Store an index at ``path``. Bounds cost another pass, and pay if it is searched often."""
         spark = passages.sparkSession
         write_manifest(spark, path, {"complete": False})
         model = TermModel.fit(passages, buckets, f"{path}/terms")
-        n_shards = 1 + model.n_postings // shard_postings
+        layout = Layout(1 + model.n_postings // shard_postings)
         texts = passages.select(*PASSAGE, "year", "text")
-        rows, folders = model.weigh_in_place(texts, PASSAGE, buckets), []
-        if n_shards > 1:
-            folders = ["shard"]
-            rows = rows.withColumn("shard", _shard(n_shards)).hint("rebalance", "shard")
-        by_term = rows.sortWithinPartitions(*folders, "term", "year")
-        stored = write_table(by_term, f"{path}/postings", folders)
-        write_manifest(spark, path, {"complete": True, "buckets": buckets, "shards": n_shards})
-        return cls(model, stored, buckets, n_shards=n_shards)
+        rows = model.weigh_in_place(texts, PASSAGE, buckets, are_fitted=True)
+        stored = layout.write(rows.withColumn("slot", slot()), f"{path}/postings", "slot")
+        tables = {"postings": stored}
+        if with_bounds:
+            bounds = block_bounds(stored, model.n_passages)
+            tables["bounds"] = layout.write(bounds, f"{path}/bounds", "block")
+        schemas = {name: table.schema.toDDL() for name, table in tables.items()}
+        facts = {"complete": True, "buckets": buckets, "shards": layout.n_shards, "tables": schemas}
+        write_manifest(spark, path, facts)
+        return cls(model, buckets=buckets, n_shards=layout.n_shards, **tables)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PassageIndex:
         """Open a stored index without fitting anything."""
         manifest = read_manifest(spark, path)
-        if not manifest.get("complete"):
+        if not manifest.get("complete") or "tables" not in manifest:
             raise IndexNotBuilt(f"no search index at {path}; build one before searching")
         model = TermModel.load(spark, f"{path}/terms")
-        stored = spark.read.parquet(f"{path}/postings")
-        return cls(model, stored, manifest["buckets"], n_shards=manifest["shards"])
+        tables = {
+            name: spark.read.schema(schema).parquet(f"{path}/{name}")
+            for name, schema in manifest["tables"].items()
+        }
+        return cls(model, buckets=manifest["buckets"], n_shards=manifest["shards"], **tables)
 
     def vectorize(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """The weighted postings of each ``query_text``. Queries never change the model."""
@@ -99,22 +102,15 @@ class PassageIndex:
         return cosine_join(self.relevant(queries, size), self.vectorize(queries, key), size)
 
     def relevant(self, queries: DataFrame, size: int) -> DataFrame:
-        """At least the postings of the queries' terms. ``size`` is their ``postings_size``."""
-        asked = postings(queries.select("query_text"), "query_text", self.buckets).select("term")
+        """At least the postings of the queries' terms and years, for their ``postings_size``."""
+        year = F.col("year") if "year" in queries.columns else F.lit(None).cast("int")
+        asked = queries.select("query_text", year.alias("year"))
+        asked = postings(asked, "query_text", self.buckets)
         if self.texts is not None:
-            return self._folded(asked, size)
-        return self._narrowed(asked) if self.n_shards else self.postings
-
-    def _narrowed(self, asked: DataFrame) -> DataFrame:
-        """The shards of the asked terms, with a filter on these terms if the scan can take it."""
-        stored = self.postings
-        if self.n_shards > 1:
-            shards = asked.agg(F.collect_set(_shard(self.n_shards))).first()[0]
-            stored = stored.where(F.col("shard").isin(shards))
-        terms = [row.term for row in asked.take(_MAX_PUSHED_TERMS + 1)]
-        if len(terms) > _MAX_PUSHED_TERMS:
-            return stored
-        return stored.where(F.col("term").isin(sorted(set(terms))))
+            return self._folded(asked.select("term"), size)
+        if self.n_shards:
+            return self.postings.where(Layout(self.n_shards).condition_for(asked))
+        return self.postings
 
     def _folded(self, asked: DataFrame, size: int) -> DataFrame:
         """Weigh the passages where they are read.
@@ -134,10 +130,6 @@ class PassageIndex:
         return with_norm(folded, PASSAGE).where(F.col("term") != no_term)
 
 
-def _shard(n_shards: int) -> Column:
-    return F.pmod(F.hash("term"), F.lit(n_shards))
-
-
 def postings_size(queries: DataFrame) -> int:
     """An upper bound, in bytes, for a table with one row per word of each ``query_text``."""
     other_bytes = F.octet_length(F.to_json(F.struct(*queries.drop("query_text").columns)))

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factmill.functions.measures import SCORE_DECIMALS, rounded
 from factmill.functions.text import tokens
 from factmill.operators.index import PassageIndex, cosine_join, match_terms, postings_size
+from factmill.operators.index_layout import MAX_PAGE_VALUES, Layout, block, is_among
 from factmill.operators.ranking import by_score, top_k
 from factmill.operators.similarity import nearest
 from factmill.operators.sizing import (
@@ -33,7 +34,10 @@ from factmill.sources.storage import materialize
 
 _SEARCH = ["search_id"]
 _HIT = ["search_id", "rank", *PASSAGE, "score"]
+_PAIR = ["search_id", "top_k", *PASSAGE]
 _LONG_QUERY_BLOCK = 1024
+# Scores tie when they are equal once rounded, so a floor under the last hit gives way by this much.
+_TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
 
 @dataclass(frozen=True)
@@ -206,54 +210,125 @@ def pruned_search(index: PassageIndex, searches: DataFrame) -> DataFrame:
 
     This is MaxScore (Turtle and Flood 1995). Each term's heaviest postings give a ``ceiling`` on
     what it adds to any score, and a ``floor`` under the last hit's. Terms whose ceilings together
-    stay below the floor, typically all common ones, bring in no passage and are looked up only for
-    the passages that the others bring. The bounds are true ones, so no hit is lost.
+    stay below the floor, typically all common ones, are *light*. They bring in no passage and are
+    looked up only for the passages that the others bring. The bounds are true ones, so no hit is
+    lost. An index that has stored its bounds spares reading most postings of the light terms.
     """
     wanted = _Searches.of(searches)
     size = postings_size(wanted.rows)
-    unit_weight = F.try_divide("weight", "norm")
-    impacts = index.relevant(wanted.rows, size).withColumn("impact", unit_weight)
-    impacts = impacts.where(F.col("impact") > 0).select(*PASSAGE, "year", "term", "impact")
+    asked = index.vectorize(wanted.rows, _SEARCH).withColumn("gain", F.try_divide("weight", "norm"))
+    asked = asked.where(F.col("gain") > 0).select(*_SEARCH, "year", "top_k", "term", "df", "gain")
+    scores = _max_scores if index.bounds is None else _block_max_scores
+    return wanted.best(scores(index, wanted, asked, size))
+
+
+def _max_scores(index: PassageIndex, wanted: _Searches, asked: DataFrame, size: int) -> DataFrame:
+    """The scores that matter, under bounds that are found in the postings of the asked terms."""
+    impacts = _impacts(index.relevant(wanted.rows, size))
     if not index.n_shards:
         impacts = materialize(impacts, "impacts")
-    asked = index.vectorize(wanted.rows, _SEARCH).withColumn("gain", unit_weight)
-    asked = asked.where(F.col("gain") > 0).select("search_id", "year", "top_k", "term", "gain")
-    part = F.col("impact") * F.col("gain")
+    bounded = inlined(_with_bounds(asked, impacts, F.xxhash64(*PASSAGE), wanted.max_k, size))
+    # Partitioned by passage once, contenders are found, completed and ranked in one stage.
+    impacts = partition_by(impacts, *PASSAGE)
+    contenders = _contenders(impacts, bounded.where("NOT is_light"), size).select(*_PAIR)
+    gains = bounded.select("search_id", "term", "gain")
+    return (
+        look_up(contenders.join(impacts, PASSAGE), gains, ["search_id", "term"], PASSAGE, size=size)
+        .groupBy(*_PAIR)
+        .agg(F.sum(_part()).alias("score"))
+    )
+
+
+def _block_max_scores(
+    index: PassageIndex, wanted: _Searches, asked: DataFrame, size: int
+) -> DataFrame:
+    """The scores that matter, under the index's block bounds (Ding and Suel 2011).
+
+    The bounds tell the light terms before any posting is read. The other terms' postings give the
+    contenders, and a higher floor. A contender stays if the bounds of its own blocks of the light
+    terms can lift it that high, and only for the few that stay are light postings fetched.
+    """
+    layout = Layout(index.n_shards)
+    bounds = index.bounds.where(layout.condition_for(asked))
+    bounded = inlined(_with_bounds(asked, bounds, F.col("block"), wanted.max_k, size))
+    leading, light = bounded.where("NOT is_light"), bounded.where("is_light")
+
+    impacts = _impacts(index.postings.where(layout.condition_for(leading)), "slot")
+    contenders = materialize(_contenders(impacts, leading, size, "slot"), "contenders")
+    leaders = top_k(contenders, _SEARCH, [F.desc("so_far")], wanted.max_k)
+    last = leaders.where(F.col("rank") == F.col("top_k")).select(*_SEARCH, "so_far")
+    last = last.toDF(*_SEARCH, "last")
+    contenders = (
+        look_up(contenders, last, _SEARCH, PASSAGE, "left", wanted.count * ROW_BYTES)
+        .withColumn("floor", F.greatest("floor", F.col("last") - _TIE_MARGIN))
+        .where(F.col("so_far") + F.col("light_reach") >= F.col("floor"))
+    )
+
+    # A block's number includes its year. No term has a bound twice, so no key of this join is hot.
+    gains = light.select(*_SEARCH, "term", "df", "gain")
+    ceilings = index.bounds.where(layout.condition_for(light)).select("term", "block", "impact")
+    finalists = (
+        look_up(contenders, gains, _SEARCH, PASSAGE, "left", size)
+        .withColumn("block", block(F.col("df")))
+        .join(ceilings, ["term", "block"], "left")
+        .groupBy(*_PAIR, "slot", "so_far", "floor")
+        .agg(F.coalesce(F.sum(_part()), F.lit(0.0)).alias("reach"))
+        .where(F.col("so_far") + F.col("reach") >= F.col("floor"))
+    )
+    finalists = materialize(finalists, "finalists")
+
+    unsettled, is_fetched = finalists.where(F.col("reach") > 0), layout.condition_for(light)
+    slots = [row.slot for row in unsettled.select("slot").take(MAX_PAGE_VALUES + 1)]
+    if len(slots) <= MAX_PAGE_VALUES:
+        is_fetched &= is_among("slot", set(slots))
+    fetched = _impacts(index.postings.where(is_fetched))
+    fetched = fetched.join(broadcast_if_small(unsettled.select(*_PAIR)), PASSAGE)
+    parts = look_up(fetched, gains, [*_SEARCH, "term"], PASSAGE, size=size).select(*_PAIR, _part())
+    parts = finalists.select(*_PAIR, "so_far").union(parts)
+    return parts.groupBy(*_PAIR).agg(F.sum("so_far").alias("score"))
 
+
+def _impacts(postings: DataFrame, *kept: str) -> DataFrame:
+    impacts = postings.withColumn("impact", F.try_divide("weight", "norm"))
+    return impacts.where(F.col("impact") > 0).select(*PASSAGE, *kept, "year", "term", "impact")
+
+
+def _part() -> Column:
+    """What a term adds to a score."""
+    return F.col("impact") * F.col("gain")
+
+
+def _with_bounds(
+    asked: DataFrame, impacts: DataFrame, spread: Column, max_k: int, size: int
+) -> DataFrame:
+    """The asked terms that occur, with ``is_light``, their search's ``floor`` and ``light_reach``.
+
+    No two ``impacts`` of a term are of one passage, and its greatest is among them.
+    """
     # The best posting of each of several lots is nearly as telling as the best few, without a sort.
-    lot = F.pmod(F.xxhash64(*PASSAGE), F.lit(2 * wanted.max_k)).alias("lot")
+    lot = F.pmod(spread, F.lit(2 * max_k)).alias("lot")
     heaviest = impacts.groupBy("term", "year", lot).agg(F.max("impact").alias("impact"))
-    parts = F.sort_array(F.collect_list(part), asc=False)
+    parts = F.sort_array(F.collect_list(_part()), asc=False)
     whole = Window.partitionBy("search_id")
-    # Scores tie when they are equal once rounded, so the floor gives way by that much.
-    floor = F.coalesce(F.max("last").over(whole), F.lit(0.0)) - 2 * 10.0**-SCORE_DECIMALS
-    is_light = F.col("reach") < F.col("floor")
-    light_reach = F.coalesce(F.max(F.when(is_light, F.col("reach"))).over(whole), F.lit(0.0))
-    bounded = (
+    light_reach = F.max(F.when(F.col("is_light"), F.col("reach"))).over(whole)
+    return (
         match_terms(heaviest, asked, size)
         .repartition("search_id")
         .groupBy(*asked.columns)
-        .agg(F.max(part).alias("ceiling"), F.get(parts, F.col("top_k") - 1).alias("last"))
-        .withColumn("floor", floor)
+        .agg(F.max(_part()).alias("ceiling"), F.get(parts, F.col("top_k") - 1).alias("last"))
+        .withColumn("floor", F.coalesce(F.max("last").over(whole), F.lit(0.0)) - _TIE_MARGIN)
         .withColumn("reach", F.sum("ceiling").over(whole.orderBy("ceiling", "term")))
-        .withColumn("needed", F.col("floor") - light_reach)
+        .withColumn("is_light", F.col("reach") < F.col("floor"))
+        .withColumn("light_reach", F.coalesce(light_reach, F.lit(0.0)))
+        .drop("ceiling", "last", "reach")
     )
-    bounded = inlined(bounded)
-    leading = bounded.where(~is_light)
 
-    pair = ["search_id", "top_k", *PASSAGE]
-    # Partitioned by passage once, contenders are found, completed and ranked in one stage.
-    impacts = partition_by(impacts, *PASSAGE)
-    contenders = (
+
+def _contenders(impacts: DataFrame, leading: DataFrame, size: int, *kept: str) -> DataFrame:
+    """The passages that the light terms could lift to the floor from their score ``so_far``."""
+    return (
         match_terms(impacts, leading, 2 * size)
-        .groupBy(*pair, "needed")
-        .agg(F.sum(part).alias("so_far"))
-        .where(F.col("so_far") >= F.col("needed"))
+        .groupBy(*_PAIR, *kept, "floor", "light_reach")
+        .agg(F.sum(_part()).alias("so_far"))
+        .where(F.col("so_far") + F.col("light_reach") >= F.col("floor"))
     )
-    gains = bounded.select("search_id", "term", "gain")
-    scores = (
-        look_up(contenders.join(impacts, PASSAGE), gains, ["search_id", "term"], PASSAGE, size=size)
-        .groupBy(*pair)
-        .agg(F.sum(part).alias("score"))
-    )
-    return wanted.best(scores)
