@@ -31,7 +31,7 @@ from factmill.llm.words import (
     tally,
     utf8,
 )
-from factmill.operators.sizing import broadcast_limit, greatest_rows
+from factmill.operators.sizing import ROW_BYTES, broadcast_limit, greatest_rows, union
 from factmill.sources.storage import materialize
 
 # The details of an alignment that can be asked for.
@@ -44,9 +44,8 @@ DETAILS = {
     "groups": "string",
 }
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
-_SUPPORT = ("n_best", "count_sum")
-# What the count of one id pair takes in a broadcast.
-_PAIR_BYTES = 17
+# A text has about a link for every second byte, so blocks are small to keep their arrays so.
+_BLOCK_BYTES = 768 << 10
 
 
 def count_linked_pairs(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFrame:
@@ -55,21 +54,9 @@ def count_linked_pairs(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> D
     ``is_best`` marks the pairs whose count is the highest of their ``a_id``, ties included. These
     are the natural map from one vocabulary to the other. Odd rows count as in ``align_tokens``.
     """
-    files = share(docs, (a, b))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, aligned in _aligned_blocks(batches, *files.value):
-            yield pa.record_batch([aligned.pairs, aligned.holders()], ["pair", "n_docs"])
-
-    counts = _texts(docs).mapInArrow(count, "pair long, n_docs long").groupBy("pair").sum("n_docs")
-    pairs = counts.toDF("pair", "n_docs").select(
-        F.shiftright("pair", 32).cast("int").alias("a_id"),
-        (F.col("pair") % 2**32).cast("int").alias("b_id"),
-        "n_docs",
-    )
-    # An id has no more partners than the other vocabulary has ids, however common it is.
-    highest = F.max("n_docs").over(Window.partitionBy("a_id"))
-    return pairs.withColumn("is_best", F.col("n_docs") == highest)
+    counts = _counted(_aligned(docs, a, b, details=[]))
+    b_id = (F.col("pair") % 2**32).cast("int").alias("b_id")
+    return counts.select(_a_id().alias("a_id"), b_id, "n_docs", "is_best")
 
 
 def align_tokens(
@@ -92,32 +79,27 @@ def align_tokens(
     are aligned whole. Every row counts as a document and gives a row, even if it is repeated or
     has no id, so an empty table gives none. Other columns are ignored, whatever their names.
 
-    The corpus is read twice and never shuffled. The counts of the commonest pairs are broadcast,
-    and only links of the pairs that do not fit, which are rare, are joined to theirs.
+    The texts are read once and never shuffled. The counts of the commonest pairs are broadcast,
+    and only links of the pairs that do not fit, which are rare, are shuffled to theirs.
     """
-    pair = F.shiftleft(F.col("a_id").cast("long"), 32) + F.col("b_id")
-    counts = count_linked_pairs(docs, a, b).select(pair.alias("pair"), "n_docs", "is_best")
-    counts = materialize(counts, "linked-pairs")
-    is_common = greatest_rows(counts, "n_docs", broadcast_limit(docs.sparkSession) // _PAIR_BYTES)
-    files, common = share(docs, (a, b)), share(docs, _PairCounts(counts.where(is_common).toArrow()))
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, aligned in _aligned_blocks(batches, *files.value):
-            asked = {name: getattr(aligned, name)() for name in details}
-            figures = aligned.sizes() | aligned.support(common.value)
-            yield pa.record_batch({"doc_id": doc_ids} | asked | figures)
-
-    schema = [
-        "doc_id long",
-        *(f"{name} {DETAILS[name]}" for name in details),
-        *(f"{name} long" for name in _SIZES + _SUPPORT),
-        "rare array<struct<pair: long, n: long>>",
-    ]
-    aligned = _texts(docs).mapInArrow(align, ", ".join(schema))
+    aligned = _aligned(docs, a, b, details)
     if condense is not None:
         aligned = aligned.withColumns({name: condense(F.col(name)) for name in details})
-    rare = counts.where(~is_common)
-    return (aligned if rare.isEmpty() else _with_rare_links(aligned, rare)).drop("rare")
+    stored = materialize(aligned.withColumn("row_no", F.monotonically_increasing_id()), "aligned")
+    counts = materialize(_counted(stored), "linked-pairs")
+
+    is_common = greatest_rows(counts, "n_docs", broadcast_limit(docs.sparkSession) // ROW_BYTES)
+    common, rare = F.broadcast(counts.where(is_common)), counts.where(~is_common)
+    held = stored.select("row_no", F.inline("pairs"))
+    counted = held.join(common, "pair")
+    if not rare.isEmpty():
+        counted = union(counted, held.join(common, "pair", "left_anti").join(rare, "pair"))
+    support = counted.groupBy("row_no").agg(
+        F.sum(F.col("n") * F.col("is_best").cast("long")).alias("n_best"),
+        F.sum(F.col("n") * F.col("n_docs")).alias("count_sum"),
+    )
+    supported = stored.drop("pairs").join(support.hint("shuffle_hash"), "row_no", "left")
+    return supported.drop("row_no").fillna(0, ["n_best", "count_sum"])
 
 
 def coalesce_intervals(a_edges: np.ndarray, b_edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,22 +118,37 @@ def coalesce_intervals(a_edges: np.ndarray, b_edges: np.ndarray) -> tuple[np.nda
     return latest[:, np.flatnonzero(opens) + 1], latest[:, ~opens]
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+def _aligned(
+    docs: DataFrame, a: TokenizerFile, b: TokenizerFile, details: Sequence[str]
+) -> DataFrame:
+    """Each row's id, details and sizes, and its ``pairs``: the ``n`` links of each id ``pair``."""
+    files = share(docs, (a, b))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, aligned in _aligned_blocks(batches, *files.value):
+            lists = {name: getattr(aligned, name)() for name in [*details, "pairs"]}
+            yield pa.record_batch({"doc_id": doc_ids} | lists | aligned.sizes())
+
+    schema = [
+        "doc_id long",
+        *(f"{name} {DETAILS[name]}" for name in details),
+        "pairs array<struct<pair: long, n: int>>",
+        *(f"{name} long" for name in _SIZES),
+    ]
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(align, ", ".join(schema))
 
 
-def _with_rare_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the support of each row's ``rare`` links to that of its others."""
-    stored = materialize(aligned.withColumn("row_no", F.monotonically_increasing_id()), "aligned")
-    best, total = F.col("n") * F.col("is_best").cast("long"), F.col("n") * F.col("n_docs")
-    more = (
-        stored.select("row_no", F.inline("rare"))
-        .join(counts, "pair")
-        .groupBy("row_no")
-        .agg(F.array(F.sum(best), F.sum(total)).alias("more"))
-    )
-    sums = {n: F.col(n) + F.coalesce(F.col("more")[at], F.lit(0)) for at, n in enumerate(_SUPPORT)}
-    return stored.join(more, "row_no", "left").withColumns(sums).select(*aligned.columns)
+def _counted(aligned: DataFrame) -> DataFrame:
+    pairs = aligned.select(F.explode("pairs.pair").alias("pair"))
+    counts = pairs.groupBy("pair").agg(F.count("*").alias("n_docs"))
+    # An id has no more partners than the other vocabulary has ids, however common it is.
+    highest = F.max("n_docs").over(Window.partitionBy(_a_id()))
+    return counts.withColumn("is_best", F.col("n_docs") == highest)
+
+
+def _a_id() -> Column:
+    return F.shiftright("pair", 32).cast("int")
 
 
 def _aligned_blocks(
@@ -162,7 +159,7 @@ def _aligned_blocks(
     spellings = [pa.array(tokenizer.spellings(), pa.large_binary()) for tokenizer in tokenizers]
     leader = max(tokenizers, key=lambda tokenizer: tokenizer.lead)
     for batch in batches:
-        for block in blocks(batch["text"]):
+        for block in blocks(batch["text"], _BLOCK_BYTES):
             words = leader.pre_tokens(batch["text"][block])
             sides = (_Tokens.of(words.vocabulary, *side) for side in zip(tokenizers, spellings))
             yield batch["doc_id"][block], _Alignment(words, *sides)
@@ -193,22 +190,6 @@ class _Tokens:
         return _Tokens(self.ids[stays], self.widths[stays], self.counts * is_kept, is_kept)
 
 
-class _PairCounts:
-    """The ``n_docs`` and ``is_best`` of some id pairs."""
-
-    def __init__(self, rows: pa.Table) -> None:
-        rows = rows.sort_by("pair")
-        # A last entry answers for all other pairs.
-        self._pairs = np.append(rows["pair"].to_numpy(), np.iinfo(np.int64).max)
-        self._n_docs = np.append(rows["n_docs"].to_numpy(), 0)
-        self._is_best = np.append(rows["is_best"].to_numpy(), False)
-
-    def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(self._pairs, pairs)
-        at[self._pairs[at] != pairs] = -1
-        return self._n_docs[at], self._is_best[at]
-
-
 class _Alignment:
     """The alignment of a block of texts, held as that of its distinct pre-tokens."""
 
@@ -226,28 +207,18 @@ class _Alignment:
         linked = a.ids[self._links[0]].astype(np.int64) << 32 | b.ids[self._links[1]]
         linked = pa.array(linked).dictionary_encode()
         # The distinct id pairs, and which of them each link is.
-        self.pairs, self._pair_of = linked.dictionary.to_numpy(), linked.indices.to_numpy()
+        self._pairs, self._pair_of = linked.dictionary.to_numpy(), linked.indices.to_numpy()
 
-    def holders(self) -> np.ndarray:
-        """How many of the texts hold each of the ``pairs``."""
-        _, held, _ = self._held(self._pair_of, self._n_links)
-        return np.bincount(held, minlength=len(self.pairs))
+    def pairs(self) -> pa.Array:
+        links = self._in_texts(self._n_links)
+        held, n = tally(self._owners(self._n_links) << 32 | self._pair_of[links])
+        fields = {"pair": self._pairs[held & 0xFFFFFFFF], "n": n.astype(np.int32)}
+        return lists_by_text(held >> 32, len(self._bounds) - 1, **fields)
 
     def sizes(self) -> dict[str, np.ndarray]:
         sizes = self._a.counts, self._b.counts, self._n_groups, self._n_links
         return dict(zip(_SIZES, map(self._per_text, sizes)))
 
-    def support(self, counts: _PairCounts) -> dict[str, np.ndarray | pa.Array]:
-        """The figures of the links whose pairs are in ``counts``, and the others as ``rare``."""
-        n_docs, is_best = (values[self._pair_of] for values in counts.look_up(self.pairs))
-        edges, is_rare = edges_of(self._n_links), n_docs == 0
-        texts, held, n = self._held(self._pair_of[is_rare], sums_between(is_rare, edges))
-        return {
-            "n_best": self._per_text(sums_between(is_best, edges)),
-            "count_sum": self._per_text(sums_between(n_docs, edges)),
-            "rare": lists_by_text(texts, len(self._bounds) - 1, pair=self.pairs[held], n=n),
-        }
-
     def a_ids(self) -> pa.Array:
         return self._ids(self._a)
 
@@ -276,11 +247,6 @@ class _Alignment:
         edges = edges_of(self._per_text(side.counts)).astype(np.int32)
         return pa.ListArray.from_arrays(edges, side.ids[self._in_texts(side.counts)])
 
-    def _held(self, pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each text, pair and number of its links there, given the ``pairs`` of the pre-tokens."""
-        held, n = tally(self._owners(counts) << 32 | pairs[self._in_texts(counts)])
-        return held >> 32, held & 0xFFFFFFFF, n
-
     def _per_text(self, counts: np.ndarray) -> np.ndarray:
         """How many things each text has, given the ``counts`` of each distinct pre-token."""
         return sums_between(counts[self._codes], self._bounds)

@@ -20,12 +20,12 @@ _UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def blocks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of about ``BLOCK_BYTES`` or one longer text."""
+def blocks(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Ranges of whole texts, each of about ``size`` or ``BLOCK_BYTES``, or one longer text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
-        limit = (ends[start - 1] if start else 0) + BLOCK_BYTES
+        limit = (ends[start - 1] if start else 0) + (size or BLOCK_BYTES)
         stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
         yield slice(start, stop)
         start = stop
@@ -163,6 +163,11 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return grams
 
 
+def extended(grams: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The ``gram_hashes`` of some n-grams with one more word each."""
+    return grams * _ODD_MULTIPLIER + hashes
+
+
 def matches(strings: pa.Array, pattern: str) -> np.ndarray:
     """Whether ``pattern`` occurs in each string."""
     return pc.match_substring_regex(strings, pattern).to_numpy(zero_copy_only=False)

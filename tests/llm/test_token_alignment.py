@@ -101,7 +101,7 @@ def test_odd_rows_align_alike_whatever_is_broadcast(request, session):
     docs = documents(request.getfixturevalue(session), awkward_docs())
     aligned = align_tokens(docs, TokenizerFile.read(A), TokenizerFile.read(B))
     assert in_order(aligned.toArrow().to_pylist()) == in_order(by_brute_force(awkward_docs())[0])
-    assert ("Exchange" in physical_plan(aligned)) == (session == "cramped_spark")
+    assert ("LeftAnti" in physical_plan(aligned)) == (session == "cramped_spark")
 
 
 def test_pairs_count_documents_and_mark_all_that_tie_for_best(spark):
