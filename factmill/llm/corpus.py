@@ -17,7 +17,8 @@ from factmill.operators.skew import with_running_totals
 from factmill.sources.storage import Folder, materialize
 from factmill.sources.tables import table_path
 
-_LAST_ID = 2**63 - 1
+# Stands for a null id where ids are ordered.
+LAST_ID = 2**63 - 1
 # A single file up to this size may be one row group, which one task would have to read alone.
 _ONE_SPLIT_BYTES = 256 << 20
 
@@ -45,7 +46,7 @@ def row_key() -> Column:
     """Tells documents apart even if their ids are null or repeated. Orders by id, nulls last."""
     doc_id = F.col("doc_id").cast("long")
     return F.struct(
-        F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"),
+        F.coalesce(doc_id, F.lit(LAST_ID)).alias("id"),
         F.xxhash64(F.col("text").cast("string"), doc_id.isNull()).alias("text_hash"),
     )
 

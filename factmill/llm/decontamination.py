@@ -1,18 +1,21 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
 It seeds and extends, as sequence search in biology does. Rare word n-grams of the items join them
-to passages of the corpus, and a Smith-Waterman alignment of the words scores each such pair. The
-seeds go to the documents, so an item that has leaked very often crowds no task. A seed counts
-however many items hold it; they share the work of aligning the words that they have in common.
+to passages of the corpus, and a Smith-Waterman alignment of the words scores each such pair. A seed
+starts at every word of an item and runs on until it is rare, so items of common words are covered
+as well as any. The seeds go to the documents, so an item that has leaked very often crowds no task.
+A seed counts however many items hold it; they share the work of aligning the words that they have
+in common.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +23,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.llm.corpus import row_key, share, unpack, whole_text, with_facts
+from factmill.llm.corpus import broadcast_batches, row_key, share, unpack, whole_text, with_facts
 from factmill.llm.words import (
     Words,
     blocks,
     by_block,
+    extended,
     gram_hashes,
     lists_by_text,
     positions_in,
     ranges,
 )
-from factmill.operators.sizing import ROW_BYTES, broadcast_limit
-from factmill.operators.skew import with_running_totals
+from factmill.operators.sizing import ROW_BYTES
 from factmill.sources.storage import materialize
 
+_LOG = logging.getLogger(__name__)
 # What a word scores in an alignment: if it is the same, another one, or on one side only.
 MATCH, MISMATCH, GAP = 2, -1, -1
 # An index takes at most about this many bytes for each byte of its items.
@@ -49,14 +53,14 @@ _LEAKS = "array<struct<item_id: long, similarity: double, start: long, end: long
 class LeakSettings:
     """What counts as a seed, and as a leak."""
 
+    # Seeds have at least this many words.
     seed_words: int = 3
     # An n-gram is rare if the corpus's word frequencies give it at most this chance at any one
     # place. Its own frequency would not do: that is highest for the items that have leaked most.
     max_seed_chance: float = 1e-7
-    # An item with fewer rare n-grams than this gets its rarest ones as seeds.
-    min_seeds: int = 4
     # A leak scores this share of a verbatim copy of its item, or as much as ``sure_words`` copied
-    # words. It never scores less than ``min_words`` do, so shorter items are not reported.
+    # words. It never scores less than ``min_words`` do. A shorter item must be copied whole, and be
+    # rare as a whole.
     min_similarity: float = 0.5
     sure_words: int = 20
     min_words: int = 6
@@ -69,7 +73,8 @@ def find_leaks(
 
     ``items`` has an ``item_id`` and a ``text``. A leak has that id, a ``similarity`` that is 1 for
     a verbatim copy, and a ``start`` and an exclusive ``end`` in code points; of equally good
-    passages the first counts. Case, punctuation and spacing are ignored.
+    passages the first counts. Case, punctuation and spacing are ignored. Every verbatim excerpt
+    that is long enough to be a leak is found. Only the ``unsearchable_items`` are not sought.
 
     Texts of any length are read whole. Null and empty ones, on either side, match nothing. Repeated
     items count once, a text under several ids is reported for each, and an item's id may be null.
@@ -78,19 +83,33 @@ def find_leaks(
     The corpus is read twice and not shuffled, unless the items are too many for one broadcast. It
     is then read for each part of them, and the leaks are joined to it once.
     """
-    distinct = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    size = F.octet_length("text").cast("long") * _INDEX_GROWTH + ROW_BYTES
-    if (distinct.agg(F.sum(size)).first()[0] or 0) <= broadcast_limit(docs.sparkSession):
-        return docs.withColumn("leaks", F.sort_array(_leaks_of(distinct.toArrow(), docs, settings)))
+    parts = _parts(items)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return docs.withColumn("leaks", F.sort_array(_leaks_of(first, docs, settings)))
 
     found = []
-    for part in _parts(distinct, size):
+    for part in chain([first, second], parts):
         leak = F.explode_outer(_leaks_of(part, docs, settings)).alias("leak")
         found.append(materialize(docs.select(row_key().alias("key"), leak).dropna(), "leaks"))
     leaks = reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set("leak").alias("leaks"))
     return unpack(with_facts(docs, leaks), leaks=F.sort_array(F.coalesce("leaks", F.array())))
 
 
+def unsearchable_items(
+    docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()
+) -> DataFrame:
+    """The ``item_id`` of each item that is not sought, as a text may hold it by mere chance.
+
+    These have fewer words than a seed, or fewer than ``min_words`` and are not rare in ``docs``.
+    """
+    found = []
+    for part in _parts(items):
+        ids = pa.table({"item_id": _index_of(part, docs, settings).unsearchable})
+        found.append(materialize(docs.sparkSession.createDataFrame(ids), "unsearchable"))
+    return reduce(DataFrame.union, found)
+
+
 def align(
     item: np.ndarray, passage: np.ndarray, advance: Callable | None = None
 ) -> tuple[int, int, int]:
@@ -135,21 +154,25 @@ def _advance(columns: bytes, above: bytes, run: bytes) -> tuple[bytes, tuple[int
     return row.tobytes(), best
 
 
-def _parts(items: DataFrame, size: Column) -> Iterator[pa.Table]:
-    """The items, in as many parts as it takes for the ``size`` of each to fit a broadcast."""
-    part = F.floor(F.col("before") / broadcast_limit(items.sparkSession))
-    placed = with_running_totals(items, ["text", "item_id"], before=size)
-    placed = materialize(placed.withColumn("part", part), "items")
-    for (number,) in sorted(placed.select("part").distinct().collect()):
-        yield placed.where(F.col("part") == number).toArrow()
+def _parts(items: DataFrame) -> Iterator[pa.Table]:
+    """The distinct items, in as many parts as it takes for the index of each to fit a broadcast."""
+    distinct = items.select(whole_text().alias("text"), F.col("item_id").cast("long")).distinct()
+    size = F.octet_length("text").cast("long") * _INDEX_GROWTH + ROW_BYTES
+    return broadcast_batches(distinct, size)
 
 
-def _leaks_of(items: pa.Table, docs: DataFrame, settings: LeakSettings) -> Column:
-    """The leaks of these items in each of ``docs``."""
+def _index_of(items: pa.Table, docs: DataFrame, settings: LeakSettings) -> _SeedIndex:
     by_text = items.group_by("text", use_threads=False).aggregate([("item_id", "list")])
     words = Words.of_letters(by_text["text"].combine_chunks())
     log_chances = _log_chances(docs.select(whole_text().alias("text")), words.vocabulary)
-    index = _SeedIndex(by_text["item_id_list"].combine_chunks(), words, log_chances, settings)
+    return _SeedIndex(by_text["item_id_list"].combine_chunks(), words, log_chances, settings)
+
+
+def _leaks_of(items: pa.Table, docs: DataFrame, settings: LeakSettings) -> Column:
+    """The leaks of these items in each of ``docs``."""
+    index = _index_of(items, docs, settings)
+    if len(index.unsearchable):
+        _LOG.warning("%d items are too short and common to be sought", len(index.unsearchable))
     shared = share(docs, index)
 
     @F.arrow_udf(_LEAKS)
@@ -181,7 +204,7 @@ def _log_chances(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 
 
 class _SeedIndex:
-    """The words of some items, and where each of their rare n-grams stands in them.
+    """The words of some items, and where each of their seeds stands in them.
 
     An item is a distinct text here, with the list of its ``ids``.
     """
@@ -192,21 +215,18 @@ class _SeedIndex:
         self._ids, self._n = ids, settings.seed_words
         self._words, self._bounds = words.hashes(), words.bounds
         enough = np.minimum(settings.min_similarity * words.counts, settings.sure_words)
-        self._needed = MATCH * np.maximum(enough, settings.min_words)
-
-        grams = gram_hashes(self._words, self._n)
-        items = words.owners()[: len(grams)]
-        fits = np.arange(len(grams)) + self._n <= words.bounds[items + 1]
-        at = np.flatnonzero(fits & (words.counts[items] >= settings.min_words))
-        grams, items = grams[at], items[at]
-        log_chance = sum(log_chances[words.codes[at + step]] for step in range(self._n))
-        chosen = _choose_seeds(items, log_chance, settings)
-
-        order = np.argsort(grams[chosen])
-        self._items = items[chosen][order].astype(np.int32)
-        self._places = (at[chosen][order] - words.bounds[self._items]).astype(np.int32)
-        self._seeds, starts = np.unique(grams[chosen][order], return_index=True)
-        self._starts = np.append(starts, len(order))
+        enough = np.minimum(np.maximum(enough, settings.min_words), words.counts)
+        self._needed = MATCH * enough
+
+        at, grams, openings = _choose_seeds(words, log_chances, np.ceil(enough), settings)
+        order = np.argsort(grams)
+        self._items = words.owners()[at[order]].astype(np.int32)
+        self._places = (at[order] - words.bounds[self._items]).astype(np.int32)
+        # The n-grams that are a seed or open a longer one, and where the uses of each start.
+        self._seeds = np.union1d(grams, openings)
+        self._opens_longer = np.isin(self._seeds, openings)
+        self._starts = np.append(np.searchsorted(grams[order], self._seeds), len(order))
+        self.unsearchable = ids.filter(np.bincount(self._items, minlength=len(ids)) == 0).flatten()
 
     def search(self, texts: pa.Array) -> pa.Array:
         """A list of leaks for each text."""
@@ -245,18 +265,33 @@ class _SeedIndex:
         self, hashes: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[int, int, int, np.ndarray]]:
         """Text, first word and end of each stretch around seeds, and the items that it may hold."""
-        seeds = positions_in(gram_hashes(hashes, self._n), self._seeds)
-        at = np.flatnonzero(seeds >= 0)
-        at = at[at + self._n <= bounds[np.searchsorted(bounds, at, "right")]]
+        at, seeds = self._seeds_in(hashes, bounds)
         edges = np.searchsorted(at, bounds)
         for text in np.flatnonzero(np.diff(edges)).tolist():
-            own, (first, stop) = at[edges[text] : edges[text + 1]], bounds[text : text + 2].tolist()
+            own, (first, stop) = slice(*edges[text : text + 2]), bounds[text : text + 2].tolist()
             holders: dict[tuple[int, int], list[int]] = {}
-            for item, start, end in self._stretches(own - first, seeds[own], stop - first):
+            for item, start, end in self._stretches(at[own] - first, seeds[own], stop - first):
                 holders.setdefault((start, end), []).append(item)
             for (start, end), items in sorted(holders.items()):
                 yield text, first + start, first + end, np.array(items)
 
+    def _seeds_in(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where seeds start among the words of some texts, in rising order, and which they are."""
+        seeds = positions_in(gram_hashes(hashes, self._n), self._seeds)
+        at = np.flatnonzero(seeds >= 0)
+        found, seeds, length = [np.zeros((2, 0), np.int64)], seeds[at], self._n
+        while len(at):
+            room = bounds[np.searchsorted(bounds, at, "right")] - at
+            is_used = self._starts[seeds + 1] > self._starts[seeds]
+            found.append(np.stack([at, seeds])[:, is_used & (room >= length)])
+            goes_on = self._opens_longer[seeds] & (room > length)
+            longer = extended(self._seeds[seeds[goes_on]], hashes[at[goes_on] + length])
+            seeds = np.searchsorted(self._seeds[:-1], longer)
+            is_known = self._seeds[seeds] == longer
+            at, seeds, length = at[goes_on][is_known], seeds[is_known], length + 1
+        found = np.hstack(found)
+        return found[:, np.argsort(found[0], kind="stable")]
+
     def _stretches(self, at: np.ndarray, seeds: np.ndarray, n_words: int) -> list[list[int]]:
         """Item, first word and end of the stretches of one text, which has these seeds ``at``."""
         uses = self._starts[seeds + 1] - self._starts[seeds]
@@ -280,10 +315,27 @@ class _SeedIndex:
         return np.stack([*np.divmod(starts, n_words + 1), ends % (n_words + 1)], 1).tolist()
 
 
-def _choose_seeds(items: np.ndarray, log_chances: np.ndarray, settings: LeakSettings) -> np.ndarray:
-    """Whether each n-gram, in the order of the items, is a seed of its item."""
-    is_seed = log_chances <= math.log(settings.max_seed_chance)
-    rarest_first = np.lexsort((log_chances, items))
-    ranks = np.arange(len(items)) - np.searchsorted(items, items)
-    is_seed[rarest_first[ranks < settings.min_seeds]] = True
-    return is_seed
+def _choose_seeds(
+    words: Words, log_chances: np.ndarray, leak_words: np.ndarray, settings: LeakSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word and the hash of every seed, and the hashes of the n-grams that open one.
+
+    A seed ends once it is rare. It also ends once it has the ``leak_words`` of its item, so that
+    every excerpt that is a leak holds one. The only seed of a short item is all of it.
+    """
+    hashes, owners, chances = words.hashes(), words.owners(), log_chances[words.codes]
+    at, grams, log_chance = np.arange(len(hashes)), hashes, chances
+    starts, seeds, openings, length = [at[:0]], [grams[:0]], [grams[:0]], 1
+    while len(at):
+        items, is_long_enough = owners[at], length >= settings.seed_words
+        is_rare = log_chance <= math.log(settings.max_seed_chance)
+        is_leak, is_short = length >= leak_words[items], words.counts[items] < settings.min_words
+        is_seed = is_long_enough & np.where(is_short, is_rare & is_leak, is_rare | is_leak)
+        goes_on = ~is_seed & (at + length < words.bounds[items + 1])
+        starts.append(at[is_seed])
+        seeds.append(grams[is_seed])
+        openings.append(grams[goes_on & is_long_enough])
+        at = at[goes_on]
+        grams = extended(grams[goes_on], hashes[at + length])
+        log_chance, length = log_chance[goes_on] + chances[at + length], length + 1
+    return np.concatenate(starts), np.concatenate(seeds), np.concatenate(openings)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factmill.functions.arrays import count_where
 from factmill.llm import stages
 from factmill.llm.corpus import read_corpus, read_documents
-from factmill.llm.decontamination import find_leaks
+from factmill.llm.decontamination import find_leaks, unsearchable_items
 from factmill.llm.jaccard_join import similarity_classes
 from factmill.llm.line_dedup import remove_repeated_lines
 from factmill.llm.main_text import extract_main_text
@@ -21,6 +21,7 @@ from factmill.llm.sharding import stored_size, write_shards
 from factmill.llm.token_alignment import align_tokens
 from factmill.llm.token_counts import count_tokens
 from factmill.llm.tokenizing import TokenizerFile
+from factmill.llm.url_filter import Rule, UrlModel
 from factmill.llm.vector_search import nearest_by_inner_product, quantize
 from factmill.sources.storage import output_root
 
@@ -96,6 +97,15 @@ def shard_documents(
     )
 
 
+def judge_page_urls(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = ()) -> DataFrame:
+    """Allow or block every page: by the ``rules``, and else as learnt from ``url_labels``.
+
+    That table has a ``url`` and a boolean ``blocked``.
+    """
+    model = UrlModel.fit(read_corpus(spark, data_dir, "url_labels"))
+    return model.judge(read_corpus(spark, data_dir, "pages").select("page_id", "url"), rules)
+
+
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that came before, but for one word at most."""
     return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -139,6 +149,12 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def list_unsearchable_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that are too short and common for a match to show a leak."""
+    items = read_corpus(spark, data_dir, "benchmark")
+    return unsearchable_items(read_documents(spark, data_dir), items)
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packing list of all documents."""
     return stages.pack(spark, read_documents(spark, data_dir), data_dir)

@@ -8,7 +8,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from factmill.llm import decontamination, jobs
-from factmill.llm.decontamination import GAP, MATCH, MISMATCH, LeakSettings, align, find_leaks
+from factmill.llm.decontamination import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    LeakSettings,
+    align,
+    find_leaks,
+    unsearchable_items,
+)
 from factmill.llm.words import Words
 from factmill.operators.sizing import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import (
@@ -143,7 +151,7 @@ def test_an_item_in_a_third_of_the_corpus_needs_no_shuffle(spark):
 def test_odd_rows_on_both_sides(spark):
     question, unspaced, long_item = prose(1000, 30), "今天的天气非常好我们去公园", prose(1001, 3000)
     items = [(1, question), (1, question), (None, unspaced), (3, long_item), (4, None), (5, "")]
-    items.append((6, " ".join(LONG_TEXT.split()[:5])))
+    items.append((6, " ".join(LONG_TEXT.split()[:2])))
     excerpt = " ".join(long_item.split()[2000:2025])
     text = f"é🙂 {LONG_TEXT} {question} and {question}。{unspaced}。 {excerpt}"
     searched = find_leaks(documents(spark, [*ODD_DOCS, (9, text)]), frame(spark, ITEMS, items))
@@ -156,6 +164,47 @@ def test_odd_rows_on_both_sides(spark):
     assert keeps_clashing_columns(searched, "leaks")
 
 
+@pytest.mark.parametrize(
+    "alphabet", [[*map(chr, range(0x3042, 0x3070))], [f"{n} " for n in range(100)], ["0 ", "1 "]]
+)
+def test_every_excerpt_of_items_of_common_words_is_found(spark, alphabet):
+    draw = random.Random(5)
+    items = [draw.choices(alphabet, k=200) for _ in range(10)]
+    rows = []
+    for no in range(100):
+        excerpt = items[no % 10][(at := draw.randrange(181)) : at + LeakSettings.sure_words]
+        rows.append((no, "".join(draw.choices(alphabet, k=no) + excerpt)))
+    asked = frame(spark, ITEMS, enumerate(map("".join, items)))
+    found = leaked_items(find_leaks(documents(spark, rows), asked))
+    assert all(no % 10 in found[no] for no in range(100))
+
+
+def test_edited_copies_of_common_words_are_found_as_by_aligning_all(spark):
+    draw, alphabet = random.Random(6), list(map(str, range(60)))
+    items, texts = [draw.choices(alphabet, k=50) for _ in range(3)], []
+    for no in range(90):
+        edited = [w if draw.random() > no / 250 else draw.choice(alphabet) for w in items[no % 3]]
+        texts.append(draw.choices(alphabet, k=20) + edited)
+    expected = {
+        (no, item_id)
+        for no, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if best_local_score(item, text) >= MATCH * LeakSettings.sure_words
+    }
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    searched = find_leaks(docs, frame(spark, ITEMS, enumerate(map(" ".join, items))))
+    found = set(tuples(searched.selectExpr("doc_id", "explode(leaks.item_id)")))
+    assert found <= expected and len(found) >= 0.9 * len(expected) > 50
+
+
+def test_short_items_are_matched_whole_or_reported(spark):
+    items = [(1, "Who painted the Night Watch?"), (2, "of the of"), (3, "Night Watch"), (4, None)]
+    rows = [(1, "who painted the night watch"), (2, "Who painted the night"), (3, "of the " * 500)]
+    docs, asked = documents(spark, rows), frame(spark, ITEMS, items)
+    assert leaked_items(find_leaks(docs, asked)) == {1: [1]}
+    assert tuples(unsearchable_items(docs, asked)) == [(2,), (3,), (4,)]
+
+
 def test_empty_tables(spark):
     for items in ([], [(1, None)]):
         searched = find_leaks(documents(spark, ODD_DOCS[:3]), frame(spark, ITEMS, items))
