@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from itertools import groupby
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factmill.llm.corpus import LAST_ID, broadcast_batches, share
 from factmill.operators.ranking import top_k
-from factmill.operators.sizing import partition_by, partition_count
+from factmill.operators.sizing import ROW_BYTES, partition_by, partition_count
 from factmill.sources.storage import materialize
 
 # Components in one block of vectors, and pairs of query and candidate that are scored at once.
@@ -27,16 +29,21 @@ _PAIRS_AT_ONCE = 1 << 20
 _DIMENSIONS_AT_ONCE = 16
 # Once no more than this share of the pairs survives, listing them beats multiplying matrices.
 _SPARSE_SHARE = 1 / 16
-# Below this squared norm, every inner product fits a long.
+# Below this squared norm, every inner product fits a long. Larger vectors are multiplied in
+# unbounded integers, and a score beyond a long is held as the greatest one, with its sign.
 _MAX_SQUARED_NORM = 2.0**62
+_BEYOND_LONG = 2**63 - 1
+_FOUND = "query long, query_id long, row long, vec_id long, score long"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component ``x``; null where no long can hold that."""
+    """``floor(scale * x)`` for each component ``x``, as a double; null where it is not finite."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        # Doubles that are too large for a long are whole already.
+        floored = F.when(F.abs(scaled) < 2.0**62, F.floor(scaled).cast("double")).otherwise(scaled)
+        return F.when(F.abs(scaled) < float("inf"), floored)
 
     return F.transform(vector, whole)
 
@@ -46,60 +53,64 @@ def nearest_by_inner_product(
 ) -> DataFrame:
     """Each query's ``k`` best candidates, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have a ``vec_id`` and a ``vector`` of whole numbers. A query is never matched with
-    its own id, ties go to the smaller id, and a query with fewer candidates gets them all. Shorter
-    vectors count as padded with zeros. Rows take no part if the id, the vector or a component is
-    null, or if the norm is 2 ** 31 or more. Of several rows with one id the greatest vector counts.
+    Both tables have a ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored.
+    Every row is a candidate but the query's own, which is one that equals it in id and vector. Ties
+    go to the smaller id, null ids last, and a query with fewer candidates gets them all, so an
+    empty table gives no rows. A repeated query counts once, and different vectors under one id are
+    ranked each by itself. Shorter vectors count as padded with zeros. Rows take no part only if the
+    vector or a component is null. It is an error if a score that is to be returned does not fit a
+    long.
 
-    Every block of queries meets every block of candidates, and no task holds more than one of each.
+    The candidates are stored in blocks once. The queries go to them in batches that fit a
+    broadcast.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    tasks = partition_count(queries.sparkSession)
-    asking, n_asking = _pack(queries, block_values, 1)
-    stored, n_stored = _pack(candidates, block_values, tasks)
-    # A task takes one block of queries through a stripe of candidate blocks, keeping its best.
-    n_stripes = min(n_stored, -(-tasks // n_asking))
-
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    asking = asking.toDF("asked", "query_ids", "queries").withColumn("stripe", each(n_stripes))
-    stored = stored.withColumns({"asked": each(n_asking), "stripe": F.col("block") % n_stripes})
-    tile = ["asked", "stripe"]
-    tiles = partition_by(stored, *tile).join(partition_by(asking, *tile).hint("merge"), tile)
-    found = tiles.mapInArrow(
-        lambda batches: _search_tiles(batches, k), "query_id long, vec_id long, score long"
+    # Of identical rows, no more than these can be a query's own or among its best.
+    blocks = _pack(_rows(candidates, max_copies=k + 1), block_values)
+    size = F.size("vector").cast("long") * 8 + ROW_BYTES
+    batches = broadcast_batches(_rows(queries, max_copies=1), size)
+    return reduce(DataFrame.union, [materialize(_search(b, blocks, k), "nearest") for b in batches])
+
+
+def _rows(vectors: DataFrame, max_copies: int) -> DataFrame:
+    """The usable vectors, each with a ``row`` of its own, which is odd if its id is null."""
+    vec_id, copy = F.col("vec_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
+    row = F.shiftleft(F.xxhash64(vec_id, "vector", "copy"), 1) + vec_id.isNull().cast("int")
+    return (
+        vectors.select(vec_id.cast("long"), "vector")
+        .where(F.forall("vector", F.isnotnull))
+        .groupBy("vec_id", "vector")
+        .agg(F.least(F.count("*"), F.lit(max_copies)).alias("copies"))
+        .select("*", copy)
+        .select(row.alias("row"), F.coalesce(vec_id, F.lit(LAST_ID)).alias("vec_id"), "vector")
     )
-    best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
-
-
-def _pack(vectors: DataFrame, block_values: int, min_blocks: int) -> tuple[DataFrame, int]:
-    """Rows of a ``block`` number, its ``ids`` and its ``columns``, and how many there can be."""
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = materialize(
-        vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .where(F.col("vec_id").isNotNull() & (squares < _MAX_SQUARED_NORM))
-        .groupBy("vec_id")
-        .agg(F.max("vector").alias("vector")),
-        "vectors",
-    )
-    count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_blocks = max(min_blocks, -(-count * (width or 1) // block_values))
-
-    def transpose(rows: pa.Table) -> pa.Table:
-        lists = rows["vector"].combine_chunks()
-        values, lengths = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy()
-        narrowest = np.min_scalar_type(-int(np.abs(values).max(initial=0)) - 1)
-        matrix = np.zeros((len(lists), max(lengths.max(), 1)), narrowest)
-        matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-        ids, columns = _dump(rows["vec_id"].to_numpy()), _dump(np.ascontiguousarray(matrix.T))
-        return pa.table({"block": rows["block"][:1], "ids": [ids], "columns": [columns]})
-
-    dealt = usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+
+
+def _pack(rows: DataFrame, block_values: int) -> DataFrame:
+    """Stored blocks of about ``block_values`` components: ``ids``, ``columns`` and ``rows``."""
+    rows = materialize(rows, "vectors")
+    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_blocks = max(partition_count(rows.sparkSession), -(-count * (width or 1) // block_values))
+
+    def transpose(block: pa.Table) -> pa.Table:
+        return pa.table([[_dump(array)] for array in _arrays(block)], ["ids", "columns", "rows"])
+
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n_blocks)))
     grouped = partition_by(dealt, "block").groupBy("block")
-    return grouped.applyInArrow(transpose, "block long, ids binary, columns binary"), n_blocks
+    blocks = grouped.applyInArrow(transpose, "ids binary, columns binary, rows binary")
+    return materialize(blocks, "vector-blocks")
+
+
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of some rows, their vectors as the columns of a matrix, and their ``row``."""
+    lists = rows["vector"].combine_chunks()
+    values, lengths = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy()
+    largest = int(np.abs(values.astype(float)).max(initial=0))
+    narrowest = np.min_scalar_type(-largest - 1) if largest < 2**31 else values.dtype
+    matrix = np.zeros((len(lists), lengths.max(initial=1)), narrowest)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return rows["vec_id"].to_numpy(), np.ascontiguousarray(matrix.T), rows["row"].to_numpy()
 
 
 def _dump(array: np.ndarray) -> bytes:
@@ -107,40 +118,73 @@ def _dump(array: np.ndarray) -> bytes:
     return buffer.getvalue()
 
 
-def _load(tile: pa.RecordBatch, name: str) -> np.ndarray:
-    return np.load(io.BytesIO(tile[name][0].as_py()))
+def _search(queries: pa.Table, blocks: DataFrame, k: int) -> DataFrame:
+    shared = share(blocks, _arrays(queries))
+
+    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = BlockSearch(*shared.value, k=k)
+        for batch in batches:
+            for block in zip(*batch.columns):
+                search.visit(*(np.load(io.BytesIO(stored.as_py())) for stored in block))
+        yield pa.record_batch(search.results(), ["query", "query_id", "row", "vec_id", "score"])
 
+    def given(id_column: str, row: str) -> Column:
+        return F.when(F.col(row) % 2 == 0, F.col(id_column)).alias(id_column)
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    tiles = (batch[at : at + 1] for batch in batches for at in range(len(batch)))
-    for _, stripe in groupby(tiles, lambda tile: tile["asked"][0].as_py()):
-        search = None
-        for tile in stripe:
-            search = search or BlockSearch(_load(tile, "query_ids"), _load(tile, "queries"), k)
-            search.visit(_load(tile, "ids"), _load(tile, "columns"))
-        yield pa.record_batch(search.results(), ["query_id", "vec_id", "score"])
+    found = blocks.mapInArrow(search_blocks, _FOUND)
+    found = found.select("query", given("query_id", "query"), given("vec_id", "row"), "score")
+    best = top_k(found, ["query"], [F.desc("score"), F.asc_nulls_last("vec_id")], k)
+    score = F.when(F.abs("score") == _BEYOND_LONG, F.raise_error("a score does not fit a long"))
+    return best.select("query_id", "rank", "vec_id", score.otherwise(F.col("score")).alias("score"))
 
 
 class BlockSearch:
-    """The best candidates so far of a block of queries. Matrices have a row per dimension."""
+    """The best candidates so far of a batch of queries. Matrices have a row per dimension."""
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
-        self._query_ids, self._queries, self._k = query_ids, queries, k
-        # Rows of query number, candidate id and score.
-        self._best = np.zeros((3, 0), np.int64)
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, rows: np.ndarray, k: int) -> None:
+        self._query_ids, self._queries, self._query_rows, self._k = ids, queries, rows, k
+        self._is_huge = _is_huge(queries)
+        # Rows of query number, and the candidate's row, id and score.
+        self._best = np.zeros((4, 0), np.int64)
         # Each query is known to have k candidates that score this much.
-        self._floors = np.full(len(query_ids), -np.inf)
+        self._floors = np.full(len(ids), -np.inf)
         # How many products of components have been taken.
         self.work = 0
 
     def results(self) -> list[np.ndarray]:
-        query, ids, scores = self._best
-        return [self._query_ids[query], ids, scores]
+        """Of each hit: the query's row and id, the candidate's row and id, and the score."""
+        query, *hits = self._best
+        return [self._query_rows[query], self._query_ids[query], *hits]
 
-    def visit(self, ids: np.ndarray, columns: np.ndarray) -> None:
+    def visit(self, ids: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> None:
         """Take in one block of candidates."""
+        found, is_huge = [self._best], _is_huge(columns)
+        for query, at, scores in chain(
+            self._bounded(np.flatnonzero(~self._is_huge), columns, np.flatnonzero(~is_huge)),
+            self._unbounded(np.flatnonzero(~self._is_huge), columns, np.flatnonzero(is_huge)),
+            self._unbounded(np.flatnonzero(self._is_huge), columns, np.arange(len(ids))),
+        ):
+            hits = np.stack([query, rows[at], ids[at], scores.astype(np.int64)])
+            found.append(self._top(hits[:, rows[at] != self._query_rows[query]]))
+        self._best = query, _, _, scores = self._top(np.concatenate(found, axis=1))
+        is_last = _ranks(query) == self._k - 1
+        np.maximum.at(self._floors, query[is_last], scores[is_last])
+
+    def _unbounded(self, asking: np.ndarray, columns: np.ndarray, at: np.ndarray) -> Iterator:
+        """Query, candidate and score of each pair of a query ``asking`` and a column ``at``."""
+        width, whole = min(len(columns), len(self._queries)), np.frompyfunc(int, 1, 1)
+        columns = whole(columns[:width, at])
+        for query in asking if len(at) else ():
+            scores = whole(self._queries[:width, query]) @ columns
+            yield np.full(len(at), query), at, np.clip(scores, -_BEYOND_LONG, _BEYOND_LONG)
+
+    def _bounded(self, asking: np.ndarray, columns: np.ndarray, at: np.ndarray) -> Iterator:
+        """The same for vectors of ordinary size, but only of pairs that may be among the best."""
+        if not len(asking) or not len(at):
+            return
         width = min(len(columns), len(self._queries))
-        queries, columns = self._queries[:width].astype(float), columns[:width].astype(float)
+        queries = self._queries[:width, asking].astype(float)
+        columns = columns[:width, at].astype(float)
         # The dimensions that hold the most mass go first, so that the bounds shrink fastest.
         order = np.argsort(-(queries**2).sum(axis=1) * (columns**2).sum(axis=1))
         queries, columns = queries[order], columns[order]
@@ -149,17 +193,13 @@ class BlockSearch:
         if greatest >= 2**52:
             queries, columns = queries.astype(np.int64), columns.astype(np.int64)
 
-        found, step = [self._best], max(1, _PAIRS_AT_ONCE // len(ids))
-        for first in range(0, len(self._query_ids), step):
+        step = max(1, _PAIRS_AT_ONCE // len(at))
+        for first in range(0, len(asking), step):
             some = slice(first, first + step)
             # Bounds are in floating point, so they get some slack for rounding.
-            bounds = query_rests[1:, some], rests[1:], self._floors[some], 1e-9 * greatest
+            bounds = query_rests[1:, some], rests[1:], self._floors[asking[some]], 1e-9 * greatest
             query, row, scores = self._survivors(queries[:, some], columns, *bounds)
-            hits = np.stack([query + first, ids[row], scores.astype(np.int64)])
-            found.append(self._top(hits[:, hits[1] != self._query_ids[hits[0]]]))
-        self._best = query, _, scores = self._top(np.concatenate(found, axis=1))
-        is_last = _ranks(query) == self._k - 1
-        np.maximum.at(self._floors, query[is_last], scores[is_last])
+            yield asking[query + first], at[row], scores
 
     def _survivors(
         self,
@@ -197,11 +237,15 @@ class BlockSearch:
         return query, row, scores
 
     def _top(self, hits: np.ndarray) -> np.ndarray:
-        query, ids, scores = hits
-        hits = hits[:, np.lexsort((ids, -scores, query))]
+        query, rows, ids, scores = hits
+        hits = hits[:, np.lexsort((rows & 1, ids, -scores, query))]
         return hits[:, _ranks(hits[0]) < self._k]
 
 
+def _is_huge(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("dn,dn->n", matrix, matrix, dtype=float) >= _MAX_SQUARED_NORM
+
+
 def _ranks(groups: np.ndarray) -> np.ndarray:
     """The place of each element among the equal ones of a sorted array."""
     return np.arange(len(groups)) - np.searchsorted(groups, groups)

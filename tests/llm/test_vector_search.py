@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from factmill.llm import jobs
 from factmill.llm.statements import NEAREST_EMBEDDINGS_SQL
@@ -15,12 +16,11 @@ VECTORS = "vec_id long, vector array<long>"
 def by_scoring_all(queries, candidates, k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scored = [
-            (-sum(a * b for a, b in zip(query, vector)), vec_id)
-            for vec_id, vector in candidates
-            if vec_id != query_id
-        ]
-        found += [(query_id, no, i, -score) for no, (score, i) in enumerate(sorted(scored)[:k], 1)]
+        others = list(candidates)
+        others.remove((query_id, query))
+        scored = [(-sum(a * b for a, b in zip(query, own)), i is None, i) for i, own in others]
+        best = enumerate(sorted(scored)[:k], 1)
+        found += [(query_id, rank, i, -score) for rank, (score, _, i) in best]
     return sorted(found)
 
 
@@ -38,30 +38,39 @@ def test_bounds_save_most_of_the_work_on_clustered_vectors():
     centres = draw.normal(size=(100, 128)) * 0.96 ** np.arange(128)
     ids = np.arange(3000)
     vectors = (100 * (centres[ids % 100] + draw.normal(0, 0.02, (3000, 128)))).astype(int)
-    search = BlockSearch(ids[:20], vectors[:20].T, k=3)
+    search = BlockSearch(ids[:20], vectors[:20].T, ids[:20], k=3)
     for block in np.split(ids, 3):
-        search.visit(block, vectors[block].T)
+        search.visit(block, vectors[block].T, block)
 
     rows = list(enumerate(vectors.tolist()))
     expected = [(query, i, score) for query, _, i, score in by_scoring_all(rows[:20], rows, 3)]
-    assert list(zip(*search.results())) == expected
+    assert [(query, i, score) for query, _, i, _, score in zip(*search.results())] == expected
     assert search.work < 0.25 * 20 * vectors.size
 
 
 def test_odd_rows(spark):
     usable = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30 - 1, -(2**30)]), (4, []), (5, [1, 1])]
-    odd = [(5, [1, 1]), (5, [0, 9]), (None, [1, 1]), (6, None), (7, [1, None]), (8, [2**31, 0])]
-    vectors = with_clashing_columns(frame(spark, VECTORS, usable + odd))
-    found = nearest_by_inner_product(vectors, vectors, 9)
-    assert tuples(found) == by_scoring_all(usable, usable, 9)
+    usable += [(8, [2**32 + 1, 0]), (5, [1, 1]), (5, [0, 9]), (None, [1, 1]), (2**63 - 1, [1, 1])]
+    vectors = with_clashing_columns(frame(spark, VECTORS, [*usable, (6, None), (7, [1, None])]))
+    queries = frame(spark, VECTORS, [*usable[:7], (6, None)])
+    found = nearest_by_inner_product(queries, vectors, 11)
+    assert tuples(found) == by_scoring_all(usable[:6], usable, 11)
     assert nearest_by_inner_product(vectors.limit(0), vectors, 2).count() == 0
     assert nearest_by_inner_product(vectors, vectors.limit(0), 2).count() == 0
 
 
+def test_only_a_returned_score_has_to_fit_a_long(spark):
+    rows = [(0, [1.0, 0.0]), (1, [3.0, 1e40]), (2, [-1e40, 0.0])]
+    vectors = frame(spark, "vec_id long, vector array<double>", rows)
+    assert tuples(nearest_by_inner_product(vectors.limit(1), vectors, 1)) == [(0, 1, 1, 3)]
+    with pytest.raises(Exception, match="does not fit a long"):
+        nearest_by_inner_product(vectors.limit(1), vectors, 2)
+
+
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
-    values = [0.5, -0.001, math.nan, -math.inf, None, 1e30]
+    values = [0.5, -0.001, math.nan, -math.inf, None, 2.0**100]
     quantized = frame(spark, "x array<float>", [(values,)]).select(quantize("x", 256))
-    assert quantized.first()[0] == [128, -1, None, None, None, None]
+    assert quantized.first()[0] == [128, -1, None, None, None, 2.0**108]
 
 
 def test_the_job_equals_its_sql(spark, sample_dir):
