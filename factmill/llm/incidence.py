@@ -28,7 +28,7 @@ _ANSWERS = "block int, band int, heights binary"
 _KEY = pa.struct({"id": pa.int64(), "text_hash": pa.int64()})
 _ROWS = (
     "key struct<id: long, text_hash: long>, doc_id long, size long, digest binary, "
-    "leading array<long>, shingles binary"
+    "reach long, leading array<long>, shingles binary"
 )
 
 
@@ -59,9 +59,10 @@ def incidence_rows(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """One row per distinct ``key``: its ``doc_id``, and the ``size`` and ``digest`` of its set.
 
     A row that may have a similar one also has its ``shingles``, and those of its ``leading``
-    columns that it shares. The texts are shuffled once, into blocks. Each block sends its own count
-    of each n-gram to that column's band and gets the corpus's count back, so even an n-gram that
-    every document holds travels only once per block.
+    columns that it shares. No set that is larger than its ``reach`` can be similar. The texts are
+    shuffled once, into blocks. Each block sends its own count of each n-gram to that column's band
+    and gets the corpus's count back, so even an n-gram that every document holds travels only once
+    per block.
     """
     texts = docs.select(
         row_key().alias("key"), F.col("doc_id").cast("long"), whole_text().alias("text")
@@ -134,6 +135,8 @@ def _describe(shingles: Shingles, heights: np.ndarray, threshold: Fraction) -> d
     sizes = np.diff(shingles.bounds)
     n_leading = sizes + -sizes * threshold.numerator // threshold.denominator + 1
     n_own = np.diff(np.append(0, np.cumsum(heights == 0))[shingles.bounds])
+    # Sets overlap in ``t / (1 + t)`` of their two sizes, and never in an n-gram that is one's own.
+    reach = (sizes - n_own) * threshold.denominator // threshold.numerator - n_own
     digests, leading, stored = [], [None] * len(sizes), [None] * len(sizes)
     for row, (start, end) in enumerate(zip(shingles.bounds, shingles.bounds[1:])):
         own = shingles.hashes[start:end]
@@ -145,6 +148,7 @@ def _describe(shingles: Shingles, heights: np.ndarray, threshold: Fraction) -> d
     return {
         "size": pa.array(sizes, pa.int64()),
         "digest": pa.array(digests, pa.binary()),
+        "reach": pa.array(reach, pa.int64()),
         "leading": pa.array(leading, pa.list_(pa.int64())),
         "shingles": pa.array(stored, pa.binary()),
     }

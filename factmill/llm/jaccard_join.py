@@ -53,6 +53,7 @@ def similarity_classes(
 
     There is a result for every row. Those without words or without an id link with nothing. Rows
     equal in id and text count as one document. Different texts under one id are linked separately.
+    An empty table gives no rows.
     """
     classes = _classes(docs, n, threshold, block_rows)
     return docs.select(row_key().alias("key")).join(classes, "key").drop("key", "stays")
@@ -155,8 +156,7 @@ def _id_of(node: Column) -> Column:
 
 def _multiply(rows: DataFrame, sets: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
     """Per ``node`` and tile, the ``n`` documents that it links with and a ``root`` it reaches."""
-    entries = rows.join(sets, "node").select("node", "size", F.explode("leading").alias("column"))
-    entries = materialize(with_group_totals(entries, ["column"], ["node"], [], 2), "leading")
+    entries = materialize(_leading_entries(rows.join(sets, "node")), "leading")
     homes = materialize(_homes(entries, block_rows).join(sets, "node"), "homes")
     housed = rows.join(broadcast_if_small(homes), "node")
     blocks = materialize(_blocks(housed, bound, block_rows), "blocks")
@@ -178,6 +178,18 @@ def _multiply(rows: DataFrame, sets: DataFrame, bound: Fraction, block_rows: int
     return multiplied.union(known.select("node", "root", F.col("total") - F.col("copies")))
 
 
+def _leading_entries(rows: DataFrame) -> DataFrame:
+    """Each ``node`` and leading ``column`` in which the rows' sizes leave it a possible partner.
+
+    Pages of one template that each have too much text of their own drop out here, before any pair.
+    """
+    entries = rows.select("node", "size", "reach", F.explode("leading").alias("column"))
+    extremes = [F.min("size").alias("least_size"), F.max("reach").alias("most_reach")]
+    compared = with_group_totals(entries, ["column"], ["node"], extremes, min_rows=2)
+    is_open = (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach"))
+    return compared.where(is_open).drop("least_size", "most_reach")
+
+
 def _blocks(housed: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
     """The ``rows`` of each ``block``. Its ``unit`` is itself, or the clique that it is part of."""
 
@@ -238,14 +250,12 @@ def _homes(entries: DataFrame, block_rows: int) -> DataFrame:
 
 def _unit_pairs(entries: DataFrame, bound: Fraction) -> DataFrame:
     """The pairs of different units that share a leading column in rows of compatible sizes."""
-    held = entries.groupBy("column", "unit").agg(F.min("size"), F.max("size"))
-    left = held.toDF("column", "left_unit", "left_min", "left_max")
-    right = held.toDF("column", "right_unit", "right_min", "right_max")
-    smallest, largest = F.greatest("left_min", "right_min"), F.least("left_max", "right_max")
+    held = entries.groupBy("column", "unit").agg(F.min("size"), F.max("reach"))
+    left = held.toDF("column", "left_unit", "left_size", "left_reach")
+    right = held.toDF("column", "right_unit", "right_size", "right_reach")
     return (
-        left.join(right, "column")
-        .where(F.col("left_unit") < F.col("right_unit"))
-        .where(smallest * bound.numerator <= largest * bound.denominator)
+        salted_join(left, right, ["column"], ["left_unit"])
+        .where("left_unit < right_unit AND left_size <= right_reach AND right_size <= left_reach")
         .select("left_unit", "right_unit")
         .distinct()
     )

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from factmill.llm import jaccard_join, jobs
+from factmill.llm.incidence import incidence_rows
 from factmill.llm.jaccard_join import drop_near_duplicates, overlaps, similarity_classes
 from factmill.llm.statements import SIMILARITY_CLASSES_SQL
 from tests.llm.corpora import (
@@ -111,3 +112,15 @@ def test_no_documents(spark):
 def test_the_job_equals_its_sql(spark, sample_dir):
     expected = by_sql(sample_dir, "documents", SIMILARITY_CLASSES_SQL)
     assert_same_rows(jobs.link_similar_documents(spark, sample_dir), expected)
+
+
+def test_pages_of_one_template_are_ruled_out_before_any_pair_is_formed(spark):
+    template = prose(0, 186)
+    rows = [(n, f"{template} {prose(n, 16)}") for n in range(1, 200)]
+    described = incidence_rows(documents(spark, rows), 3, Fraction(9, 10))
+    assert described.where("leading IS NOT NULL").count() == len(rows)
+    assert jaccard_join._leading_entries(described.withColumnRenamed("doc_id", "node")).isEmpty()
+
+    rows = rows[:30] + [(300 + n, f"{template} {prose(300 + n, n)}") for n in range(25)]
+    expected = by_comparing_all_pairs(rows, 3, Fraction(9, 10))
+    assert tuples(similarity_classes(documents(spark, rows), 3, 0.9, block_rows=8)) == expected
