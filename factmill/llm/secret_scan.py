@@ -10,12 +10,14 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pydoc_data.topics import topics
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factmill.functions.arrays import literal_array
 from factmill.llm.corpus import bounded_sample, share, whole_text
 from factmill.llm.words import (
     by_block,
@@ -127,14 +129,16 @@ class SecretModel:
 def labelled_strings(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     """Samples for ``SecretModel.fit`` where nobody has labelled any, from ``max_documents`` texts.
 
-    Phrases of the corpus, written the ways that programs write names, are the ordinary strings.
-    Digests of them, written the ways that services write keys, are the random ones.
+    Phrases of the corpus and of programmers' English, written the ways that programs write names,
+    are the ordinary strings. So the samples serve even if the corpus is empty or has no Latin
+    letters. Digests of them, written the ways that services write keys, are the random ones.
     """
     three_words = r"(?<![A-Za-z0-9])[A-Za-z]++(?: [A-Za-z]++){2}(?![0-9])"
     texts = docs.select("doc_id", whole_text().alias("text"))
     phrases = (
         bounded_sample(texts, max_documents, "doc_id", "text")
         .select(F.explode(F.regexp_extract_all("text", F.lit(three_words), 0)).alias("phrase"))
+        .union(_programming_phrases(docs.sparkSession))
         .distinct()
     )
     phrase, digest = F.col("phrase"), F.sha2("phrase", 256)
@@ -171,6 +175,14 @@ def labelled_strings(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     return materialize(phrases.select(F.inline(F.array(name, key))), "labelled-strings")
 
 
+def _programming_phrases(spark: SparkSession, count: int = 30_000) -> DataFrame:
+    """Phrases of three words each, drawn from the language reference that comes with Python."""
+    words = sorted(set(re.findall("[a-z]{2,}", " ".join(topics.values()).lower())))
+    listed = literal_array(words, "string")
+    drawn = (listed[F.pmod(F.hash("id", F.lit(place)), F.lit(len(words)))] for place in range(3))
+    return spark.range(count).select(F.concat_ws(" ", *drawn))
+
+
 def _pattern_matches(texts: pa.Array) -> np.ndarray:
     """A row of text, start, end and kind for each match. Python sees only texts that have one."""
     found = []

@@ -2,7 +2,9 @@ import hashlib
 import random
 import re
 import string
+from pathlib import Path
 
+import pyspark
 import pytest
 
 from factmill.llm import jobs
@@ -60,6 +62,17 @@ def test_unseen_keys_are_found_and_unseen_names_are_not(spark, sample_dir, model
     assert sum(map(bool, found[len(keys) :])) <= 0.01 * len(names)
 
 
+def test_real_names_are_told_from_keys_whatever_the_corpus_is_written_in(spark, model):
+    sources = (file.read_text() for file in Path(pyspark.__file__).parent.rglob("*.py"))
+    names = {name for source in sources for name in re.findall(r"(?:def|class) (\w{20,})", source)}
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(200)]
+    cyrillic = documents(spark, [(1, "Это текст без латинских букв.")])
+    for fitted in (model, SecretModel.fit(labelled_strings(cyrillic))):
+        in_names, in_keys = secrets_of(fitted, spark, [" ".join(names), " ".join(keys)])
+        assert len(in_names) <= 0.01 * len(names) and len(in_keys) >= 0.97 * len(keys)
+
+
 def test_a_match_is_not_reported_again_by_the_models(spark, model):
     text = 'token = "9f86d081884c7d659a2feaa0c55ad015"'
     assert secrets_of(model, spark, [text]) == [[("assign", 0, 41), ("hex", 9, 41)]]
