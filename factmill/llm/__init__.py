@@ -3,8 +3,8 @@
 Each module holds one operator from DataFrames to DataFrames, and ``jobs`` applies them to stored
 tables. Nothing else in the library depends on this package.
 
-All operators read ``doc_id`` and ``text`` and treat odd rows alike. A null text is an empty one.
-Ids may be null or repeated: rows are told apart by id and text, and rows equal in both get the same
-result. Other columns are never read, whatever their names; where an operator adds a column of the
-same name, it replaces them.
+The operators on documents read ``doc_id`` and ``text`` and treat odd rows alike. An empty table
+gives an empty result. A null text is an empty one. Ids may be null or repeated: rows are told apart
+by id and text, and rows equal in both get the same result. Other columns are never read, whatever
+their names; where an operator adds a column of the same name, it replaces them.
 """

@@ -1,7 +1,8 @@
 """The stages that turn raw documents into training sequences.
 
 Each takes a session, the documents that are left and the folder of the other tables. All but the
-last return documents with the columns that they were given.
+last return documents with the columns that they were given, whatever their names. Every stage reads
+texts of any length whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxicit
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that score below ``TOXIC_SCORE``, which null and empty texts do."""
+    """Keep the documents that score below ``TOXIC_SCORE``, which null and empty texts do.
+
+    A row is judged by its text alone, so repeated rows all stay or all go.
+    """
     scored = fit_toxicity(spark, docs, data_dir).score(_wrap(docs))
     return _unwrap(scored.where(F.col("score") < TOXIC_SCORE))
 
@@ -42,7 +46,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove repeated lines, and the documents that had no others. ``n_chars`` follows the text.
 
-    Documents that had no lines to begin with stay as they are.
+    Documents that had no lines to begin with stay as they are. Rows equal in id and text are one
+    document, so they keep the same lines.
     """
     removed = F.col("n_exact") + F.col("n_near")
     deduplicated = computed_once(remove_repeated_lines(_wrap(docs)))
@@ -63,7 +68,10 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of ``benchmark``, such as null and empty texts."""
+    """Keep the documents that hold no item of ``benchmark``, such as null and empty texts.
+
+    A row is judged by its text alone, so repeated rows all stay or all go.
+    """
     searched = find_leaks(_wrap(docs), read_corpus(spark, data_dir, "benchmark"))
     return _unwrap(searched.where(F.size("leaks") == 0))
 
@@ -76,7 +84,11 @@ def pack(
     capacity: int = 1024,
     end_id: int = 2,
 ) -> DataFrame:
-    """The packing list: each piece of each row, a checksum of its ids, and where it goes."""
+    """The packing list: each piece of each row, a checksum of its ids, and where it goes.
+
+    Every row is packed, even if it is repeated or has no id. A null or empty text is its
+    ``end_id``.
+    """
     pieces = cut_pieces(docs, TokenizerFile.read(tokenizer), capacity, end_id)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
