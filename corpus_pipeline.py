@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.llm import stages
 from factmill.llm.corpus import read_documents
-from factmill.sources.storage import output_root, scratch_scope, write_table
+from factmill.llm.stage_store import StageStore
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -20,10 +22,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the ``documents`` in ``sf_dir`` through all stages, and return the packing list.
 
-    Each stage's result is written to a new Parquet table of its name, which the next one reads.
+    Each stage's result is written to a Parquet table of its name, which the next one reads. A run
+    into the folder of a stopped one goes on after the last stage that was complete.
     """
-    root, rows = output_root(spark, output_dir), read_documents(spark, sf_dir)
+    store, rows = StageStore(spark, sf_dir, output_dir), read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            rows = write_table(stage(spark, rows, sf_dir), f"{root}/{name}", mode="errorifexists")
+        rows = store.result_of(name, partial(stage, spark, rows, sf_dir))
     return rows
