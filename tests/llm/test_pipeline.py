@@ -54,3 +54,19 @@ def test_documents_keep_their_columns_and_follow_their_texts(stored):
 
 def test_no_documents(spark, tmp_path):
     assert [len(table) for table in run(spark, tmp_path, []).values()] == [0] * 5
+
+
+def test_a_stopped_run_goes_on_but_only_with_the_same_input(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(spark, docs, data_dir):
+        started.append(len(started))
+        return docs.where("raise_error('stopped') IS NULL") if len(started) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Exception, match="stopped"):
+        run(spark, tmp_path, [(1, "text")])
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == 1
+    assert len(started) == 3
+    with pytest.raises(FileExistsError, match="other input"):
+        run(spark, tmp_path, [(1, "a longer text")])
