@@ -45,9 +45,9 @@ class Layout:
         """Store rows that have a ``term`` and a ``year``, sorted by term and one more column."""
         folders = ["year"]
         if self.n_shards > 1:
-            folders = ["shard", "year"]
-            rows = rows.withColumn("shard", self._shard()).hint("rebalance", *folders)
-        ordered = rows.sortWithinPartitions(*folders, "term", within_term)
+            folders, rows = ["shard", "year"], rows.withColumn("shard", self._shard())
+        gathered = rows.hint("rebalance", *folders)
+        ordered = gathered.sortWithinPartitions(*folders, "term", within_term)
         return write_table(ordered, path, folders, options=_SHORT_PAGES)
 
     def condition_for(self, asked: DataFrame) -> Column:

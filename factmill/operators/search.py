@@ -36,6 +36,7 @@ _SEARCH = ["search_id"]
 _HIT = ["search_id", "rank", *PASSAGE, "score"]
 _PAIR = ["search_id", "top_k", *PASSAGE]
 _LONG_QUERY_BLOCK = 1024
+_LONG_LIST = 4
 # Scores tie when they are equal once rounded, so a floor under the last hit gives way by this much.
 _TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
@@ -209,10 +210,10 @@ def pruned_search(index: PassageIndex, searches: DataFrame) -> DataFrame:
     """Cosine search that scores only the passages that can reach a search's last hit.
 
     This is MaxScore (Turtle and Flood 1995). Each term's heaviest postings give a ``ceiling`` on
-    what it adds to any score, and a ``floor`` under the last hit's. Terms whose ceilings together
-    stay below the floor, typically all common ones, are *light*. They bring in no passage and are
-    looked up only for the passages that the others bring. The bounds are true ones, so no hit is
-    lost. An index that has stored its bounds spares reading most postings of the light terms.
+    what it adds to any score, and a ``floor`` under the last hit's. Common terms whose ceilings
+    together stay below the floor are *light*. They bring in no passage and are looked up only for
+    the passages that the others bring. The bounds are true ones, so no hit is lost. An index that
+    has stored its bounds spares reading most postings of the light terms.
     """
     wanted = _Searches.of(searches)
     size = postings_size(wanted.rows)
@@ -310,6 +311,8 @@ def _with_bounds(
     heaviest = impacts.groupBy("term", "year", lot).agg(F.max("impact").alias("impact"))
     parts = F.sort_array(F.collect_list(_part()), asc=False)
     whole = Window.partitionBy("search_id")
+    # A list that is hardly longer than the shortest costs less to read than to look up.
+    is_long = F.col("df") > _LONG_LIST * F.min("df").over(whole)
     light_reach = F.max(F.when(F.col("is_light"), F.col("reach"))).over(whole)
     return (
         match_terms(heaviest, asked, size)
@@ -317,6 +320,7 @@ def _with_bounds(
         .groupBy(*asked.columns)
         .agg(F.max(_part()).alias("ceiling"), F.get(parts, F.col("top_k") - 1).alias("last"))
         .withColumn("floor", F.coalesce(F.max("last").over(whole), F.lit(0.0)) - _TIE_MARGIN)
+        .withColumn("ceiling", F.when(is_long, F.col("ceiling")).otherwise(float("inf")))
         .withColumn("reach", F.sum("ceiling").over(whole.orderBy("ceiling", "term")))
         .withColumn("is_light", F.col("reach") < F.col("floor"))
         .withColumn("light_reach", F.coalesce(light_reach, F.lit(0.0)))
