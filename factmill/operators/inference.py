@@ -41,6 +41,8 @@ _CALLS = (
     "doc_id long, obs_year int, variable string, ids string, attempts int, content string, "
     "last_failure string, request_digest string"
 )
+# Prompts that a task holds as Python objects at a time.
+_PROMPTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -239,7 +241,8 @@ def call_model(
 
         with lanes.remembering(send) as answer:
             for batch in batches:
-                yield pa.RecordBatch.from_pylist(list(map(answer, batch.to_pylist())), schema)
+                for some in pa.table(batch).to_batches(_PROMPTS_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist(list(map(answer, some.to_pylist())), schema)
 
     return prompts.coalesce(policy.max_in_flight).mapInArrow(send_partition, _CALLS)
 
