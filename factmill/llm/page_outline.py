@@ -21,11 +21,16 @@ _FURNITURE = ADVERTS | set(
     "form search newsletter subscribe signup "
     "comment comments reply replies respond disqus".split()
 )
-# Tags, and words in names, that mark the article itself.
-_CONTENT = set("article main content post entry story".split())
+# The furniture that often has a headline or an article of its own.
+_SELF_CONTAINED = set("header masthead banner aside footer comment comments".split())
+# Tags, and words in names, that mark the article itself, and also the region around it.
+_ARTICLE = {"article", "post", "entry", "story"}
+_CONTENT = _ARTICLE | {"main", "content"}
 _NUMBER = re.compile("[0-9]+")
 # A list or container is a menu if more than this share of its text is in links.
 _MENU_SHARE = 0.7
+# A headline may stand this many blocks above its article, beyond a byline or a date.
+_HEADLINE_REACH = 3
 # The start of a longer path is replaced by its hash.
 _MAX_PATH = 160
 
@@ -38,7 +43,8 @@ class _Tally:
     prose: int = 0
     has_links: bool = False
     has_main: bool = False
-    has_landmark: bool = False
+    has_headline: bool = False
+    has_content: bool = False
     # Without furniture: in links, outside links, and outside both links and subheadings.
     linked: int = 0
     plain: int = 0
@@ -89,8 +95,8 @@ class Outline:
         blocks = [block for block in self._blocks if block.box in kept]
         article = [block for block in blocks if block.box in inside]
         if article and all(block.box.tag != "h1" for block in article):
-            above = blocks[: blocks.index(article[0])][-1:]
-            article = [block for block in above if block.box.tag == "h1"] + article
+            above = blocks[: blocks.index(article[0])][-_HEADLINE_REACH:]
+            article = [block for block in above if block.box.tag == "h1"][-1:] + article
         return "\n\n".join(block.text for block in article)
 
     def _furniture(self, boxes: list[Box]) -> set[Box]:
@@ -108,7 +114,8 @@ class Outline:
         for box in reversed(boxes[1:]):
             own, outer = self._tallies[box], self._tallies[box.parent]
             # A layout is often named for its sidebar, and some pages are one big form.
-            is_wrapper = own.has_main or own.has_landmark and 2 * own.prose > page_prose
+            has_article = own.has_headline + own.has_content > _has(box, _SELF_CONTAINED)
+            is_wrapper = own.has_main or has_article and 2 * own.prose > page_prose
             if _is_marked(box) and not is_wrapper or _is_menu(box, own):
                 furniture.add(box)
             else:
@@ -120,7 +127,8 @@ class Outline:
             outer.prose += own.prose
             outer.has_links |= own.has_links
             outer.has_main |= own.has_main or box.tag == "main"
-            outer.has_landmark |= own.has_landmark or box is first_content or box.tag == "h1"
+            outer.has_headline |= own.has_headline or box.tag == "h1"
+            outer.has_content |= own.has_content or box is first_content
         return furniture
 
     def _scores(self) -> dict[str, int]:
@@ -148,7 +156,9 @@ def _has(box: Box, marks: set[str]) -> bool:
 def _is_marked(box: Box) -> bool:
     """Whether a box is marked as furniture. An article's own header is part of the article."""
     marks = _FURNITURE & {box.tag, *box.words}
-    return bool(marks) and not (marks == {"header"} and box.parent.tag == "article")
+    if marks == {"header"}:
+        return box.tag in CONTAINERS and not _has(box, _ARTICLE) and not _has(box.parent, _ARTICLE)
+    return bool(marks)
 
 
 def _is_menu(box: Box, own: _Tally) -> bool:
@@ -178,11 +188,15 @@ def _generalised_paths(
     Numbers in names are masked, so that the pages of one template agree. Containers that then look
     alike but are not, such as two nameless ones, are told apart by their place: ``div[2/3]``.
     """
+    placed = set(containers)
+    for box in reversed(boxes):
+        if box in placed:
+            placed.add(box.parent)
     steps, kinds = {boxes[0]: ("body", 1)}, defaultdict(dict)
     for box in boxes:
         if box.parent in steps and box not in furniture:
             step = ".".join([box.tag, *(_NUMBER.sub("#", name) for name in box.names)])
-            is_own_kind = not box.names and box.tag != "article" and box in containers
+            is_own_kind = not box.names and box.tag != "article" and box in placed
             known = kinds[box.parent, step]
             steps[box] = step, known.setdefault(box if is_own_kind else box.names, len(known) + 1)
     paths = {}

@@ -85,6 +85,11 @@ def site_pages() -> list[tuple]:
         ("<article><b><p>a</b></div></span><p>b</article>", "a\n\nb"),
         ("<h1>Title</h1><div class=x><p>the first<p>two</div>", "Title\n\nthe first\n\ntwo"),
         ("<div class=x><div>a long paragraph</div><div>b</div></div>", "a long paragraph\n\nb"),
+        ("<header><h1>Site</h1><p>a very long motto</header><div>text</div>", "text"),
+        ("<div>text</div><div id=comments><article>a very long comment</article></div>", "text"),
+        ("<nav><a href=/>left open</a><article><h1>Title</h1>text</article>", "Title\n\ntext"),
+        ("<h1>T</h1><div class=by>me</div><div class=x><h2 class=header>Section", "T\n\nSection"),
+        ("<table><tr><td>a<p>b<tr><td>the text<p>goes on<tr><td>c</table>", "the text\n\ngoes on"),
         ("<nav>Home</nav><footer>All rights reserved</footer>", ""),
         ("<p>cut <a href='/x", "cut"),
         ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;<!-- open", "\ufffdA"),
