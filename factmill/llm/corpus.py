@@ -16,11 +16,13 @@ from factmill.operators.sizing import broadcast_limit
 from factmill.operators.skew import with_running_totals
 from factmill.sources.storage import Folder, materialize
 from factmill.sources.tables import table_path
+from factmill.sources.task_files import TaskFolder
 
 # Stands for a null id where ids are ordered.
 LAST_ID = 2**63 - 1
 # A single file up to this size may be one row group, which one task would have to read alone.
 _ONE_SPLIT_BYTES = 256 << 20
+_ALIGNMENT = 64
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,6 +115,31 @@ def share(docs: DataFrame, model: object) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(_WithCode(model))
 
 
+@dataclass(frozen=True)
+class MappedModel:
+    """A model whose arrays lie in a shared file, which tasks map into memory and do not copy."""
+
+    folder: TaskFolder
+    name: str
+    # The pickled rest of the model, and the start and the length of each array in the file.
+    frame: bytes
+    extents: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, model: object, folder: TaskFolder) -> MappedModel:
+        arrays, extents, content = [], [], bytearray()
+        frame = cloudpickle.dumps(model, protocol=5, buffer_callback=arrays.append)
+        for array in arrays:
+            extents.append((len(content), array.raw().nbytes))
+            content += array.raw()
+            content += bytes(-len(content) % _ALIGNMENT)
+        return cls(folder, folder.add(content, ".bin"), frame, extents)
+
+    def open(self) -> object:
+        content = self.folder.memory_map(self.name).read_buffer()
+        return pickle.loads(self.frame, buffers=[content.slice(*at) for at in self.extents])
+
+
 @dataclass(frozen=True)
 class _WithCode:
     """Unpickles as ``value``. A broadcast by itself would only name the value's class."""

@@ -14,7 +14,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from itertools import chain, pairwise
 
 import numpy as np
@@ -23,7 +23,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.llm.corpus import broadcast_batches, row_key, share, unpack, whole_text, with_facts
+from factmill.llm.corpus import (
+    MappedModel,
+    broadcast_batches,
+    row_key,
+    share,
+    unpack,
+    whole_text,
+    with_facts,
+)
 from factmill.llm.words import (
     Words,
     blocks,
@@ -35,7 +43,8 @@ from factmill.llm.words import (
     ranges,
 )
 from factmill.operators.sizing import ROW_BYTES
-from factmill.sources.storage import materialize
+from factmill.sources.storage import materialize, scratch_dir
+from factmill.sources.task_files import TaskFolder
 
 _LOG = logging.getLogger(__name__)
 # What a word scores in an alignment: if it is the same, another one, or on one side only.
@@ -80,17 +89,25 @@ def find_leaks(
     items count once, a text under several ids is reported for each, and an item's id may be null.
     Every document is searched by itself, so there is one result for each row.
 
-    The corpus is read twice and not shuffled, unless the items are too many for one broadcast. It
-    is then read for each part of them, and the leaks are joined to it once.
+    The corpus is read twice and not shuffled. Items that are too many for one broadcast are indexed
+    in parts, which the tasks map from shared storage. Only if tasks cannot reach that is the corpus
+    read for each part, and joined to its leaks.
     """
-    parts = _parts(items)
+    parts, spark = _parts(items), docs.sparkSession
     first, second = next(parts), next(parts, None)
     if second is None:
-        return docs.withColumn("leaks", F.sort_array(_leaks_of(first, docs, settings)))
+        shared = share(docs, _index_of(first, _weighted_texts(docs), settings))
+        return docs.withColumn("leaks", _leaks(lambda: [shared.value]))
+
+    counts = _word_counts(docs)
+    indexes = (_index_of(part, counts, settings) for part in chain([first, second], parts))
+    if folder := TaskFolder.of(spark, scratch_dir(spark, "seeds")):
+        stored = [MappedModel.of(index, folder) for index in indexes]
+        return docs.withColumn("leaks", _leaks(lambda: [index.open() for index in stored]))
 
     found = []
-    for part in chain([first, second], parts):
-        leak = F.explode_outer(_leaks_of(part, docs, settings)).alias("leak")
+    for shared in (share(docs, index) for index in indexes):
+        leak = F.explode_outer(_leaks(lambda: [shared.value])).alias("leak")
         found.append(materialize(docs.select(row_key().alias("key"), leak).dropna(), "leaks"))
     leaks = reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set("leak").alias("leaks"))
     return unpack(with_facts(docs, leaks), leaks=F.sort_array(F.coalesce("leaks", F.array())))
@@ -103,9 +120,9 @@ def unsearchable_items(
 
     These have fewer words than a seed, or fewer than ``min_words`` and are not rare in ``docs``.
     """
-    found = []
+    found, counts = [], _word_counts(docs)
     for part in _parts(items):
-        ids = pa.table({"item_id": _index_of(part, docs, settings).unsearchable})
+        ids = pa.table({"item_id": _index_of(part, counts, settings).unsearchable})
         found.append(materialize(docs.sparkSession.createDataFrame(ids), "unsearchable"))
     return reduce(DataFrame.union, found)
 
@@ -161,29 +178,60 @@ def _parts(items: DataFrame) -> Iterator[pa.Table]:
     return broadcast_batches(distinct, size)
 
 
-def _index_of(items: pa.Table, docs: DataFrame, settings: LeakSettings) -> _SeedIndex:
+def _index_of(items: pa.Table, texts: DataFrame, settings: LeakSettings) -> _SeedIndex:
     by_text = items.group_by("text", use_threads=False).aggregate([("item_id", "list")])
     words = Words.of_letters(by_text["text"].combine_chunks())
-    log_chances = _log_chances(docs.select(whole_text().alias("text")), words.vocabulary)
-    return _SeedIndex(by_text["item_id_list"].combine_chunks(), words, log_chances, settings)
-
-
-def _leaks_of(items: pa.Table, docs: DataFrame, settings: LeakSettings) -> Column:
-    """The leaks of these items in each of ``docs``."""
-    index = _index_of(items, docs, settings)
+    log_chances = _log_chances(texts, words.vocabulary)
+    index = _SeedIndex(by_text["item_id_list"].combine_chunks(), words, log_chances, settings)
     if len(index.unsearchable):
         _LOG.warning("%d items are too short and common to be sought", len(index.unsearchable))
-    shared = share(docs, index)
+    return index
+
+
+def _leaks(open_indexes: Callable[[], list[_SeedIndex]]) -> Column:
+    """The leaks in each document, of the items of the indexes that a task gets by this function."""
 
     @F.arrow_udf(_LEAKS)
-    def leaks(texts: pa.Array) -> pa.Array:
-        return by_block(texts, shared.value.search)
+    def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        search = partial(_search, open_indexes())
+        for texts in batches:
+            yield by_block(texts, search)
+
+    return F.sort_array(leaks(whole_text()))
+
+
+def _search(indexes: list[_SeedIndex], texts: pa.Array) -> pa.Array:
+    """A list of leaks for each text."""
+    words = Words.of_letters(texts)
+    hashes = words.hashes()
+    found = pa.concat_batches([index.leaks(words, hashes) for index in indexes]).sort_by("text")
+    owners, *fields = found.columns
+    return lists_by_text(owners.to_numpy(), len(texts), **dict(zip(found.schema.names[1:], fields)))
+
 
-    return leaks(whole_text())
+def _weighted_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(whole_text().alias("text"), F.lit(1).alias("n"))
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """Each word of the corpus as a ``text`` of its own, with its count ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                words = Words.of_letters(batch["text"][block])
+                spellings = words.vocabulary.cast(pa.string())
+                yield pa.record_batch({"text": spellings, "n": np.bincount(words.codes)})
+
+    counts = _weighted_texts(docs).mapInArrow(count, "text string, n long").groupBy("text")
+    return materialize(counts.agg(F.sum("n").alias("n")), "word-counts")
 
 
 def _log_chances(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The log of each word's share of all words of the corpus, with one added to its count."""
+    """The log of each word's share of all words, with one added to its count.
+
+    Each ``text`` counts ``n`` times.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +241,8 @@ def _log_chances(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
             for block in blocks(batch["text"]):
                 words = Words.of_letters(batch["text"][block])
                 known = positions_in(words.vocabulary, shared.value)
-                np.add.at(counts, known, np.bincount(words.codes, minlength=len(known)))
+                times = np.repeat(batch["n"][block].to_numpy(), words.counts)
+                np.add.at(counts, known, np.bincount(words.codes, times).astype(np.int64))
         seen = np.flatnonzero(counts)
         yield pa.record_batch([seen, counts[seen]], ["word", "n"])
 
@@ -228,10 +277,8 @@ class _SeedIndex:
         self._starts = np.append(np.searchsorted(grams[order], self._seeds), len(order))
         self.unsearchable = ids.filter(np.bincount(self._items, minlength=len(ids)) == 0).flatten()
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """A list of leaks for each text."""
-        words = Words.of_letters(texts)
-        hashes = words.hashes()
+    def leaks(self, words: Words, hashes: np.ndarray) -> pa.RecordBatch:
+        """The leaks among the words of some texts, each with the number of its ``text``."""
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         aligned: dict[tuple[bytes, bytes], list[tuple[int, ...]]] = {}
         for text, start, end, items in self._passages(hashes, words.bounds):
@@ -250,8 +297,8 @@ class _SeedIndex:
         owners, items, scores, first, last = found.repeat(ids.value_lengths().to_numpy(), 0).T
         start, end = words.spans(first, last)
         similarity = scores / (MATCH * np.diff(self._bounds)[items])
-        fields = {"item_id": ids.flatten(), "similarity": similarity}
-        return lists_by_text(owners, len(texts), **fields, start=start, end=end)
+        fields = {"text": owners, "item_id": ids.flatten(), "similarity": similarity}
+        return pa.record_batch(fields | {"start": start, "end": end})
 
     def _leaks_in(self, passage: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, ...]]:
         """Item, score, first and last word for each of these items that the passage holds."""

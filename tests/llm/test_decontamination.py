@@ -52,7 +52,7 @@ def search_with_all_words_rare(items: list[str], texts: list[str]) -> list[list[
     words = Words.of_letters(pa.array(items))
     ids, rare = pa.array([[no] for no in range(len(items))]), np.full(len(words.vocabulary), -20.0)
     index = decontamination._SeedIndex(ids, words, rare, LeakSettings())
-    return index.search(pa.array(texts)).to_pylist()
+    return decontamination._search([index], pa.array(texts)).to_pylist()
 
 
 @given(WORDS, WORDS)
@@ -62,7 +62,10 @@ def test_alignment_equals_the_full_matrix(item, passage):
     assert score == best_local_score(item, passage[first : last + 1])
 
 
-def test_edited_copies_are_found_with_the_items_in_several_parts(cramped_spark):
+@pytest.mark.parametrize("is_mapped", [True, False])
+def test_edited_copies_are_found_with_items_in_several_parts(cramped_spark, monkeypatch, is_mapped):
+    if not is_mapped:
+        monkeypatch.setattr(decontamination.TaskFolder, "of", lambda *_: None)
     draw, template = random.Random(1), prose(99, 12)
     items = [(n, f"{template} {prose(1000 + n, 36)}") for n in range(4)]
     rows = []
@@ -78,6 +81,7 @@ def test_edited_copies_are_found_with_the_items_in_several_parts(cramped_spark):
 
     searched = find_leaks(documents(cramped_spark, rows), frame(cramped_spark, ITEMS, items))
     assert leaked_items(searched) == {no: [no % 4] for no in range(40)}
+    assert ("Exchange" not in physical_plan(searched)) == is_mapped
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
