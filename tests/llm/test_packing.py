@@ -37,6 +37,20 @@ def test_a_plan_holds_every_piece_once(counts, n_groups):
     assert held == counts
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=9))
+def test_a_plan_is_within_one_sequence_of_the_best_of_all(lengths):
+    def fewest(left: list[int], fills: list[int]) -> int:
+        if not left:
+            return len(fills)
+        first, *rest = left
+        joined = ([*fills[:at], fill + first, *fills[at + 1 :]] for at, fill in enumerate(fills))
+        return min(fewest(rest, own) for own in [*joined, [*fills, first]] if max(own) <= 60)
+
+    planned = sum(batch.count for batch in plan_sequences(Counter(lengths), 60))
+    assert 0 <= planned - fewest(lengths, []) <= 1
+
+
 def test_configurations_beat_best_fit_alone():
     # Best fit by falling length needs 11 sequences for every 9 here.
     counts = {510: 6000, 270: 6000, 260: 6000, 230: 12000}

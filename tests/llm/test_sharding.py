@@ -64,3 +64,24 @@ def test_the_job_balances_bytes(spark, sample_dir):
     sizes = np.bincount(listed["shard"].to_numpy(), listed["size"].to_numpy())
     assert len(sizes) == 16
     assert np.abs(sizes - sizes.mean()).max() <= max(map(len, texts.values())) + 1
+
+
+def test_shards_and_slots_equal_a_plain_sort_along_the_curve(spark, tmp_path):
+    draw, schema = random.Random(4), "doc_id long, text string, x int, y int"
+    rows = [(n, "t" * (n % 47), draw.randrange(9), draw.randrange(70)) for n in range(300)]
+    docs = frame(spark, schema, rows)
+    ties = dict(tuples(docs.select("doc_id", F.xxhash64("doc_id", "text"))))
+
+    def cells(values: list[int]) -> list[int]:
+        middles = (sum(v < own for v in values) + values.count(own) / 2 for own in values)
+        return [int(256 * middle / len(values)) for middle in middles]
+
+    _, texts, *axes = map(list, zip(*rows))
+    curve, sizes = hilbert_index(np.array([*map(cells, axes)]), 8), [len(t) + 1 for t in texts]
+    expected, filled, before = [], defaultdict(int), 0
+    for n in sorted(ties, key=lambda n: (curve[n], ties[n] % 2**64)):
+        shard = int(4 * (before + sizes[n] / 2) / sum(sizes))
+        expected.append((n, shard, filled[shard]))
+        filled[shard], before = filled[shard] + 1, before + sizes[n]
+    shards = write_shards(docs, f"{tmp_path}/shards", ["x", "y"], 4, file_bytes=500)
+    assert tuples(shards, "doc_id", "shard", "slot") == sorted(expected)

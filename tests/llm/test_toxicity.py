@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import pytest
 from hypothesis import given
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from factmill.llm import jobs
 from factmill.llm.toxicity import ToxicityModel, ToxicitySettings, maximal_segments
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, documents, keeps_clashing_columns, prose
-from tests.support import frame, read_records, tuples
+from tests.support import assert_same_rows, frame, read_records, tuples
 
 LABELS = "doc_id long, toxic int"
 # Insults made up for the test.
@@ -79,3 +80,14 @@ def test_held_out_accuracy(spark, sample_dir):
     caught, missed, wronged = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     assert caught >= 0.7 * (caught + missed)
     assert wronged <= 0.02 * len(outcomes)
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    flipped = [
+        (row["doc_id"], row["toxic"] ^ (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1))
+        for row in read_records(sample_dir, "labels")
+    ]
+    frame(spark, LABELS, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    scores = (jobs.score_toxicity(spark, folder) for folder in (str(tmp_path), sample_dir))
+    assert_same_rows(*scores)

@@ -1,6 +1,8 @@
+import math
 import random
 import re
 import string
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -9,6 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from factmill.llm import jobs, url_filter
 from factmill.llm.boosting import BoostedTrees, BoostingSettings
 from factmill.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel
 from tests.llm.corpora import WORDS, keeps_clashing_columns, physical_plan, with_clashing_columns
@@ -100,3 +103,37 @@ def test_rules_and_odd_urls(spark, blank_model):
     assert sorted(found, key=str) == sorted(cases, key=str)
     assert keeps_clashing_columns(judged)
     assert blank_model.judge(pages.limit(0)).count() == 0
+
+
+def test_the_features_of_a_url(spark):
+    def entropy(text: str) -> float:
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    url, host = "https://A-1.shop.example/en//item7/?q=1&r;s#x?y", "a-1.shop.example"
+    expected = {
+        "url_length": len(url),
+        "host_length": len(host),
+        "host_depth": 3,
+        "path_depth": 2,
+        "host_hyphens": 1,
+        "url_digit_ratio": 3 / len(url),
+        "host_digit_ratio": 1 / len(host),
+        "url_entropy": entropy(url),
+        "host_entropy": entropy(host),
+        "n_parameters": 3,
+        "query_length": len("q=1&r;s"),
+    }
+    described = url_filter._describe(frame(spark, "url string", [(url,)]))
+    assert described.select(*expected).first().asDict() == pytest.approx(expected)
+
+
+def test_the_job_learns_from_a_table_and_judges_hosts_it_has_not_seen(spark, tmp_path):
+    known = labelled_urls(11, 1500)
+    hosts = {url.split("/")[2] for url, _ in known}
+    unseen = [row for row in labelled_urls(12, 1500) if row[0].split("/")[2] not in hosts]
+    frame(spark, LABELLED, known).write.parquet(f"{tmp_path}/url_labels.parquet")
+    pages = frame(spark, "page_id long, url string", enumerate(url for url, _ in unseen))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    judged = tuples(jobs.judge_page_urls(spark, str(tmp_path)), "page_id", "verdict")
+    right = [(verdict == BLOCK) == unseen[page_id][1] for page_id, verdict in judged]
+    assert len(right) > 300 and sum(right) >= 0.95 * len(right)
