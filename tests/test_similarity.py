@@ -123,10 +123,14 @@ def assert_good_peers(found, passages: list[dict]) -> None:
         chosen[doc_id].append((-round(score, 6), peer))
     assert all(len(listed) <= 5 and listed == sorted(set(listed)) for listed in chosen.values())
 
-    best = [
-        sum(sorted(dot(own, vectors[b]) for b in vectors if companies[a] != companies[b])[-5:])
-        for a, own in vectors.items()
-    ]
+    best, n_wanted, n_found = [], 0, 0
+    for a, own in vectors.items():
+        scores = (dot(own, vectors[b]) for b in vectors if companies[a] != companies[b])
+        top = sorted(filter(None, scores))[-5:]
+        best.append(sum(top))
+        n_wanted += len(top)
+        n_found += sum(-score >= round(top[0], 6) for score, _ in chosen.get(a, []))
+    assert n_found >= 0.9 * n_wanted
     assert -sum(score for listed in chosen.values() for score, _ in listed) >= 0.8 * sum(best)
     assert len(chosen) >= 0.95 * sum(total > 0 for total in best)
 
