@@ -1,9 +1,9 @@
-"""Keeping the rows with chosen ids without moving the rows, however many ids there are."""
+"""Picking and marking rows by their ids without moving the rows, however many ids there are."""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factmill.operators.sizing import broadcast_limit
+from factmill.operators.skew import salted_join
 from factmill.sources.mapped_table import MappedTable
 from factmill.sources.storage import materialize
 
@@ -85,6 +86,36 @@ def rows_with_ids(rows: DataFrame, chosen: DataFrame, key: str = "doc_id") -> Da
     return probed.where(is_of_fewer if fewer is kept else ~is_of_fewer).select(*rows.columns)
 
 
+def with_value(
+    rows: DataFrame,
+    key: str,
+    name: str,
+    entries: DataFrame,
+    count: int,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add as ``name`` the value of each row's ``key``, or null.
+
+    ``entries`` are ``count`` rows of a distinct key and a value of 0 or more, both whole numbers.
+    They are broadcast or mapped. Only if neither fits do the rows move, salted by ``spread_by``.
+    """
+    entries = entries.select(*(entries[at].cast("long") for at in range(2)))
+    if count * _ID_BYTES <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(entries.toDF(key, name)), key, "left")
+    table = MappedTable.build(entries.toDF("key", "value"), count)
+    if table is None:
+        return salted_join(rows, entries.toDF(key, name), [key], spread_by or [key], "left")
+
+    @F.arrow_udf("long")
+    def value_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        look_up = table.open(default=-1)
+        for keys in batches:
+            values = look_up(keys.to_numpy())
+            yield pa.array(values, mask=values < 0)
+
+    return rows.withColumn(name, value_of(F.col(key).cast("long")))
+
+
 def _tell_apart(
     rows: DataFrame, key: str, members: _Ids, others: _Ids, depth: int = 0
 ) -> tuple[DataFrame, Column]:
@@ -93,32 +124,15 @@ def _tell_apart(
     All ids are known, so a Bloom filter's mistakes can be listed beforehand. Telling those from the
     members is the same problem again, but over a hundred times smaller.
     """
-    if not members.fit_a_broadcast():
-        if bloom := BloomFilter.of(members.rows, members.count, depth):
-            tried, passes = bloom.probe(others.rows, F.col(key))
-            mistakes = materialize(tried.where(passes).select(key), "bloom-mistakes")
-            rows, passes = bloom.probe(rows, F.col(key))
-            listed = _Ids(mistakes, mistakes.count())
-            rows, is_mistake = _tell_apart(rows, key, listed, members, depth + 1)
-            return rows, passes & ~is_mistake
-        entries = members.rows.select(F.col(key).cast("long").alias("key"), F.lit(1).alias("value"))
-        if table := MappedTable.build(entries, members.count):
-            return rows, _is_in(table, F.col(key).cast("long"))
-
-    mark = f"_is_listed_{depth}"
-    marks = members.rows.withColumn(mark, F.lit(True))
-    marks = F.broadcast(marks) if members.fit_a_broadcast() else marks
-    return rows.join(marks, key, "left"), F.isnotnull(mark)
-
-
-def _is_in(table: MappedTable, key: Column) -> Column:
-    @F.arrow_udf("boolean")
-    def is_listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        look_up = table.open(default=0)
-        for keys in batches:
-            yield pa.array(look_up(keys.to_numpy()) == 1)
-
-    return is_listed(key)
+    bloom = not members.fit_a_broadcast() and BloomFilter.of(members.rows, members.count, depth)
+    if not bloom:
+        mark, entries = f"_listed_{depth}", members.rows.select(key, F.lit(1))
+        return with_value(rows, key, mark, entries, members.count), F.isnotnull(mark)
+    tried, passes = bloom.probe(others.rows, F.col(key))
+    mistakes = materialize(tried.where(passes).select(key), "bloom-mistakes")
+    rows, passes = bloom.probe(rows, F.col(key))
+    rows, is_mistake = _tell_apart(rows, key, _Ids(mistakes, mistakes.count()), members, depth + 1)
+    return rows, passes & ~is_mistake
 
 
 def _block_and_bits(row_id: Column, n_blocks: int, seed: int) -> tuple[Column, dict[str, Column]]:

@@ -22,6 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny plans, so compiling them costs more than running them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Likewise, huge memory pages take longer to get than such short tasks gain from them.
+        "spark.executorEnv.NUMPY_MADVISE_HUGEPAGE": "0",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
