@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from factmill.concurrency import together
 from factmill.functions.arrays import literal_array
 from factmill.llm.corpus import unpack
+from factmill.operators.membership import with_value
 from factmill.operators.sizing import partition_by, partition_count
 from factmill.operators.skew import with_running_totals
 from factmill.sources.storage import materialize, write_table
@@ -26,6 +27,8 @@ from factmill.sources.storage import materialize, write_table
 _CURVE_BITS = 32
 _TIE_BITS = 31
 _MAX_AXIS_BITS = 8
+# Equal texts stay together up to this share of a shard.
+_GROUP_SHARE = 1 / 50
 
 
 def stored_size() -> Column:
@@ -42,14 +45,16 @@ def write_shards(
 ) -> DataFrame:
     """Write the documents to ``path/shard=N/run=M`` in curve order, and return the new table.
 
-    Shards differ from the mean size by no more than the largest document. Each is cut into runs of
-    at most about ``file_bytes``, a file each, and ``slot`` numbers its rows from 0 without gaps.
-    The cuts are found on keys alone, so the texts are shuffled and written once.
+    Shards differ from the mean size by no more than the largest document, or else a fiftieth. Each
+    is cut into runs of at most about ``file_bytes``, a file each, and ``slot`` numbers its rows
+    from 0 without gaps. The cuts are found on keys alone, so the texts are shuffled and written
+    once.
 
-    ``dimensions`` may be strings, numbers or times, and nulls in them come first. Rows that tie in
-    all of them are ordered by a hash of id and text, so a hot source or a group of copies spreads
-    over as many files as it needs. Only rows that are repeated, id included, stay together and
-    count as one document. An empty table gives no files.
+    Equal texts lie side by side in one shard, at the place of the first of them, unless they would
+    upset that balance. ``dimensions`` may be strings, numbers or times, and nulls in them come
+    first. Rows that tie in all of them are ordered by a hash of id and text, so a hot source or a
+    heavy group of copies spreads over as many files as it needs. Rows that are repeated, id
+    included, always stay together and count as one document. An empty table gives no files.
     """
     if n_shards < 1 or not 1 <= len(dimensions) <= _CURVE_BITS:
         raise ValueError(f"sharding needs a shard or more, and 1 to {_CURVE_BITS} dimensions")
@@ -61,12 +66,21 @@ def write_shards(
         return pa.array(hilbert_index(np.stack([axis.to_numpy() for axis in axes]), bits))
 
     tie = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _TIE_BITS)
-    place = (F.shiftleft(curve(*cells), _TIE_BITS) + tie).alias("place")
-    runs = _Runs.cut(docs.select(place, stored_size().alias("size")), n_shards, file_bytes)
-
-    located = docs.select(F.struct("*").alias("row"), place).withColumn("at", runs.locate("place"))
-    in_run = Window.partitionBy("shard", "run").orderBy("place")
-    numbered = partition_by(located.select("row", "place", "at.*"), "shard", "run").withColumn(
+    own_place = F.shiftleft(curve(*cells), _TIE_BITS) + tie
+    keys = F.xxhash64("text").alias("key"), own_place.alias("own")
+    sizes = materialize(docs.select(*keys, stored_size().alias("size")), "sizes")
+    groups = materialize(_light_groups(sizes, n_shards), "groups")
+    n_groups = groups.count()
+
+    def placed(rows: DataFrame) -> DataFrame:
+        grouped = with_value(rows, "key", "first", groups, n_groups, spread_by=["own"])
+        return grouped.withColumn("place", F.coalesce("first", "own"))
+
+    runs = _Runs.cut(placed(sizes), n_shards, file_bytes)
+    located = placed(docs.select(F.struct("*").alias("row"), *keys))
+    located = located.withColumn("at", runs.locate("place")).select("row", "place", "own", "at.*")
+    in_run = Window.partitionBy("shard", "run").orderBy("place", "own")
+    numbered = partition_by(located, "shard", "run").withColumn(
         "slot", F.col("first_slot") + F.row_number().over(in_run) - 1
     )
     added = {name: F.col(name) for name in ("shard", "run", "slot")}
@@ -97,6 +111,15 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
+def _light_groups(sizes: DataFrame, n_shards: int) -> DataFrame:
+    """The ``key`` and the first place of each group of equal texts that is to stay together."""
+    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    heaviest = max(largest, _GROUP_SHARE * total / n_shards) if total else 0
+    groups = sizes.groupBy("key").agg(F.min("own"), F.count("*"), F.sum("size"))
+    is_light = (F.col("n") > 1) & (F.col("size") <= heaviest)
+    return groups.toDF("key", "first", "n", "size").where(is_light).select("key", "first")
+
+
 def _cell(docs: DataFrame, name: str, bits: int) -> Column:
     """Quantise a column into ``2 ** bits`` ordered cells of about equally many rows."""
     counts = docs.groupBy(F.col(name).alias("value")).count().dropna()

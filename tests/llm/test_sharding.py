@@ -68,7 +68,8 @@ def test_the_job_balances_bytes(spark, sample_dir):
 
 def test_shards_and_slots_equal_a_plain_sort_along_the_curve(spark, tmp_path):
     draw, schema = random.Random(4), "doc_id long, text string, x int, y int"
-    rows = [(n, "t" * (n % 47), draw.randrange(9), draw.randrange(70)) for n in range(300)]
+    texts = [f"{n % 250} " + "t" * (n % 250 % 47) for n in range(300)] + ["a heavy group"] * 100
+    rows = [(n, text, draw.randrange(9), draw.randrange(70)) for n, text in enumerate(texts)]
     docs = frame(spark, schema, rows)
     ties = dict(tuples(docs.select("doc_id", F.xxhash64("doc_id", "text"))))
 
@@ -78,10 +79,15 @@ def test_shards_and_slots_equal_a_plain_sort_along_the_curve(spark, tmp_path):
 
     _, texts, *axes = map(list, zip(*rows))
     curve, sizes = hilbert_index(np.array([*map(cells, axes)]), 8), [len(t) + 1 for t in texts]
-    expected, filled, before = [], defaultdict(int), 0
+    units, heaviest = defaultdict(list), max(*sizes, sum(sizes) / 4 / 50)
     for n in sorted(ties, key=lambda n: (curve[n], ties[n] % 2**64)):
-        shard = int(4 * (before + sizes[n] / 2) / sum(sizes))
-        expected.append((n, shard, filled[shard]))
-        filled[shard], before = filled[shard] + 1, before + sizes[n]
+        units[texts[n] if texts.count(texts[n]) * sizes[n] <= heaviest else n].append(n)
+    in_shards, before = defaultdict(list), 0
+    for unit in units.values():
+        size = len(unit) * sizes[unit[0]]
+        in_shards[int(4 * (before + size / 2) / sum(sizes))] += unit
+        before += size
+    expected = [(n, shard, slot) for shard, own in in_shards.items() for slot, n in enumerate(own)]
+    assert len(units) < len(rows) and len({shard for n, shard, _ in expected if n >= 300}) == 4
     shards = write_shards(docs, f"{tmp_path}/shards", ["x", "y"], 4, file_bytes=500)
     assert tuples(shards, "doc_id", "shard", "slot") == sorted(expected)
