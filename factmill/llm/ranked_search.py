@@ -100,7 +100,7 @@ class LexicalIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         items = items.select(whole_text().alias("text"), F.col("item_id").cast("long")).distinct()
-        size = F.octet_length("text").cast("long") * _QUERY_GROWTH + ROW_BYTES
+        size = F.octet_length("text").cast("long") * _QUERY_GROWTH + ROW_BYTES + 8 * k
         ranked = (self._search(batch, k, scoring) for batch in broadcast_batches(items, size))
         return reduce(DataFrame.union, [materialize(hits, "hits") for hits in ranked])
 
