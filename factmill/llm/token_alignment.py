@@ -25,11 +25,11 @@ from factmill.llm.words import (
     Words,
     blocks,
     edges_of,
+    joined,
     lists_by_text,
     ranges,
     sums_between,
     tally,
-    utf8,
 )
 from factmill.operators.sizing import ROW_BYTES, broadcast_limit, greatest_rows, union
 from factmill.sources.storage import materialize
@@ -180,7 +180,7 @@ class _Tokens:
         pool, starts, counts = tokenizer.encode(pre_tokens)
         ids = pool[ranges(starts, counts)].astype(np.int32)
         pieces = spellings.take(ids).view(pa.large_string())
-        is_spelled = pc.equal(_joined(pieces, edges_of(counts)), pre_tokens)
+        is_spelled = pc.equal(joined(pieces, edges_of(counts)), pre_tokens)
         widths = pc.binary_length(pieces).to_numpy()
         return cls(ids, widths, counts, is_spelled.to_numpy(zero_copy_only=False))
 
@@ -239,8 +239,8 @@ class _Alignment:
             return pc.binary_join(pa.ListArray.from_arrays(edges, pc.cast(ids, pa.string())), ",")
 
         a, b = map(written, (self._a.ids, self._b.ids), self._firsts)
-        groups = _joined(pc.binary_join_element_wise(";", a, "|", b, ""), edges_of(self._n_groups))
-        groups = _joined(groups.take(self._codes), self._bounds)
+        groups = joined(pc.binary_join_element_wise(";", a, "|", b, ""), edges_of(self._n_groups))
+        groups = joined(groups.take(self._codes), self._bounds)
         return pc.binary_replace_slice(groups, 0, 1, "").cast(pa.string())
 
     def _ids(self, side: _Tokens) -> pa.Array:
@@ -258,10 +258,3 @@ class _Alignment:
     def _owners(self, counts: np.ndarray) -> np.ndarray:
         """The text of each of those things."""
         return np.repeat(np.arange(len(self._bounds) - 1), self._per_text(counts))
-
-
-def _joined(strings: pa.Array, edges: np.ndarray) -> pa.Array:
-    """The strings from each of the ``edges`` up to the next as one, without copying them."""
-    data, offsets = utf8(strings)
-    buffers = pa.py_buffer(offsets[edges]), pa.py_buffer(data)
-    return pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers)

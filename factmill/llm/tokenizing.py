@@ -21,7 +21,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from factmill.llm.words import Words, matches, ranges, utf8
+from factmill.llm.words import Words, joined, matches, ranges, utf8
 
 # How sentencepiece writes a space.
 _SPACE_MARK = "▁"
@@ -37,10 +37,14 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _SETTLED = r"!-~\x{a1}-\x{2af}\x{391}-\x{3a1}\x{3a3}-\x{4ff}\x{2010}-\x{2027}"
 _PLAIN_PRE_TOKEN = rf"\A [\n{_SETTLED}]*[{_SETTLED}]\z"
 _MAX_PLAIN_BYTES = 256
+# Sentencepiece is fastest on texts of about this many words.
+_ROW_PRE_TOKENS = 32
 # Byte-level files write visible bytes as themselves and number the others from 256.
 _VISIBLE_BYTES = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 256))
 
+_Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -91,6 +95,10 @@ class Tokenizer(ABC):
     @abstractmethod
     def _encode_each(self, pre_tokens: list[str]) -> list[list[int]]: ...
 
+    @abstractmethod
+    def _in_a_row(self, pre_tokens: pa.Array) -> _Encoded:
+        """As ``encode``, for plain pre-tokens, of which many fit one call of the library."""
+
     def pre_tokens(self, texts: pa.Array) -> Words:
         if self.lead:
             led = pc.binary_replace_slice(texts, 0, 0, self.lead)
@@ -107,12 +115,14 @@ class Tokenizer(ABC):
         edges = np.flatnonzero(is_start)
         return Words.at(data, offsets, edges[:-1], edges[1:])
 
-    def encode(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, pre_tokens: pa.Array) -> _Encoded:
         """A pool of token ids, and the start and the length of each pre-token's ids in it."""
-        encoded = self._encode_each(pre_tokens.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        pool = np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())
-        return pool, np.cumsum(lengths) - lengths, lengths
+        is_plain = self._are_plain(pre_tokens)
+        starts, lengths = np.zeros((2, len(pre_tokens)), np.int64)
+        pool, starts[is_plain], lengths[is_plain] = self._in_a_row(pre_tokens.filter(is_plain))
+        rest, starts[~is_plain], lengths[~is_plain] = self._one_by_one(pre_tokens.filter(~is_plain))
+        starts[~is_plain] += len(pool)
+        return np.concatenate([pool, rest]), starts, lengths
 
     def count(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of tokens of each pre-token."""
@@ -126,12 +136,24 @@ class Tokenizer(ABC):
         offsets = np.append(0, np.cumsum(lengths))[words.bounds]
         return pool[ranges(starts[words.codes], lengths)], offsets
 
+    def _are_plain(self, pre_tokens: pa.Array) -> np.ndarray:
+        """Which pre-tokens begin with a space and end visibly, so any two can be neighbours."""
+        is_short = pc.binary_length(pre_tokens).to_numpy() <= _MAX_PLAIN_BYTES
+        return is_short & matches(pre_tokens, _PLAIN_PRE_TOKEN)
+
+    def _one_by_one(self, pre_tokens: pa.Array) -> _Encoded:
+        encoded = self._encode_each(pre_tokens.to_numpy(zero_copy_only=False).tolist())
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        pool = np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())
+        return pool, np.cumsum(lengths) - lengths, lengths
+
 
 class _SentencePiece(Tokenizer):
     def __init__(self, content: bytes) -> None:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         self._pieces = self._model.id_to_piece(list(range(len(self._model))))
         self.lead = " " if self._model.normalize("a").startswith(_SPACE_MARK) else ""
+        self._spelled = pa.array(self.spellings(), pa.large_binary()).view(pa.large_string())
 
     def stops_at_spaces(self) -> bool:
         return not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in self._pieces)
@@ -151,6 +173,16 @@ class _SentencePiece(Tokenizer):
         skipped = len(self._model.encode(guard))
         return [self._model.encode(guard + pre_token)[skipped:] for pre_token in pre_tokens]
 
+    def _in_a_row(self, pre_tokens: pa.Array) -> _Encoded:
+        edges = np.append(np.arange(0, len(pre_tokens), _ROW_PRE_TOKENS), len(pre_tokens))
+        pool, _, _ = self._one_by_one(joined(pre_tokens, edges))
+        (spelled, ends), (data, offsets) = utf8(self._spelled.take(pool)), utf8(pre_tokens)
+        # The tokens can be told apart by their bytes only if the model leaves the text as it is.
+        if not np.array_equal(spelled, data):
+            return self._one_by_one(pre_tokens)
+        bounds = np.searchsorted(ends, offsets)
+        return pool, bounds[:-1], np.diff(bounds)
+
 
 class _JsonTokenizer(Tokenizer):
     def __init__(self, content: bytes, plain_specials: bool) -> None:
@@ -178,19 +210,15 @@ class _JsonTokenizer(Tokenizer):
     def _encode_each(self, pre_tokens: list[str]) -> list[list[int]]:
         return [self._model.encode(own, add_special_tokens=False).ids for own in pre_tokens]
 
-    def encode(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if self._ranked is None:
-            return super().encode(pre_tokens)
-        is_plain = matches(pre_tokens, _PLAIN_PRE_TOKEN)
-        is_plain &= pc.binary_length(pre_tokens).to_numpy() <= _MAX_PLAIN_BYTES
+    def _are_plain(self, pre_tokens: pa.Array) -> np.ndarray:
+        is_plain = super()._are_plain(pre_tokens)
         for added in self._spec["added_tokens"]:
             holds_it = pc.match_substring(pre_tokens, added["content"])
             is_plain &= ~holds_it.to_numpy(zero_copy_only=False)
-        starts, lengths = np.zeros((2, len(pre_tokens)), np.int64)
-        pool, starts[is_plain], lengths[is_plain] = self._ranked.encode(pre_tokens.filter(is_plain))
-        rest, starts[~is_plain], lengths[~is_plain] = super().encode(pre_tokens.filter(~is_plain))
-        starts[~is_plain] += len(pool)
-        return np.concatenate([pool, rest]), starts, lengths
+        return is_plain
+
+    def _in_a_row(self, pre_tokens: pa.Array) -> _Encoded:
+        return self._ranked.encode(pre_tokens) if self._ranked else self._one_by_one(pre_tokens)
 
 
 class _RankedBytes:
@@ -227,7 +255,7 @@ class _RankedBytes:
             return None
         return cls(dict(zip(map(_byte_level, tokens), ids)))
 
-    def encode(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, pre_tokens: pa.Array) -> _Encoded:
         """As ``Tokenizer.encode``, for pre-tokens that begin with a space and end visibly."""
         data, offsets = utf8(pre_tokens)
         pool = self._encoding.encode_to_numpy(data.tobytes().decode(), disallowed_special=())

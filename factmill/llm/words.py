@@ -46,6 +46,13 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def joined(strings: pa.Array, edges: np.ndarray) -> pa.Array:
+    """The strings from each of the ``edges`` up to the next as one, without copying them."""
+    data, offsets = utf8(strings)
+    buffers = pa.py_buffer(offsets[edges]), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All the numbers of the ranges with these starts and lengths, one range after another."""
     numbers = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
