@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.functions.text import tokens
-from factmill.operators.index_layout import Layout, block_bounds, slot
+from factmill.operators.index_layout import Layout
 from factmill.operators.sizing import ROW_BYTES
 from factmill.operators.skew import look_up
 from factmill.operators.terms import TermModel, postings, with_norm
@@ -69,11 +69,10 @@ class PassageIndex:
         layout = Layout(1 + model.n_postings // shard_postings)
         texts = passages.select(*PASSAGE, "year", "text")
         rows = model.weigh_in_place(texts, PASSAGE, buckets, are_fitted=True)
-        stored = layout.write(rows.withColumn("slot", slot()), f"{path}/postings", "slot")
+        stored = layout.write_postings(rows, f"{path}/postings")
         tables = {"postings": stored}
         if with_bounds:
-            bounds = block_bounds(stored, model.n_passages)
-            tables["bounds"] = layout.write(bounds, f"{path}/bounds", "block")
+            tables["bounds"] = layout.write_bounds(stored, model.n_passages, f"{path}/bounds")
         schemas = {name: table.schema.toDDL() for name, table in tables.items()}
         facts = {"complete": True, "buckets": buckets, "shards": layout.n_shards, "tables": schemas}
         write_manifest(spark, path, facts)
@@ -109,7 +108,7 @@ class PassageIndex:
         if self.texts is not None:
             return self._folded(asked.select("term"), size)
         if self.n_shards:
-            return self.postings.where(Layout(self.n_shards).condition_for(asked))
+            return Layout(self.n_shards).narrowed(self.postings, asked)
         return self.postings
 
     def _folded(self, asked: DataFrame, size: int) -> DataFrame:

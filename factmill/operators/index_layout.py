@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from factmill.sources.schemas import PASSAGE
 from factmill.sources.storage import write_table
 
-# Up to this many terms, and as many slots, are compared with each page's least and greatest value.
+# A scan compares up to this many terms, and as many slots, with each page's range of values.
 MAX_PAGE_VALUES = 100
 # Up to this many terms are handed to the scan at all, and up to so many folders are picked by name.
 _MAX_PUSHED_TERMS = 1000
@@ -41,43 +41,50 @@ class Layout:
 
     n_shards: int
 
-    def write(self, rows: DataFrame, path: str, within_term: str) -> DataFrame:
-        """Store rows that have a ``term`` and a ``year``, sorted by term and one more column."""
-        folders = ["year"]
-        if self.n_shards > 1:
-            folders, rows = ["shard", "year"], rows.withColumn("shard", self._shard())
-        gathered = rows.hint("rebalance", *folders)
-        ordered = gathered.sortWithinPartitions(*folders, "term", within_term)
-        return write_table(ordered, path, folders, options=_SHORT_PAGES)
+    def write_postings(self, postings: DataFrame, path: str) -> DataFrame:
+        return self._write(postings.withColumn("slot", _slot()), path, ["year"], "slot")
 
-    def condition_for(self, asked: DataFrame) -> Column:
-        """A condition that narrows a scan, but keeps all rows of the asked ``term`` and ``year``.
+    def write_bounds(self, postings: DataFrame, n_passages: int, path: str) -> DataFrame:
+        """Store the greatest ``impact`` in each ``block`` of each ``term`` and ``year``."""
+        # A posting's weight tells its term's frequency, which saves a join with the vocabulary.
+        df = F.round((n_passages + 1) / F.exp(F.col("weight") / F.col("tf"))) - 1
+        blocks = postings.where("weight > 0").groupBy("term", "year", block(df).alias("block"))
+        bounds = blocks.agg(F.max(F.col("weight") / F.col("norm")).alias("impact"))
+        return self._write(bounds, path, [], "block")
 
-        A null year asks for every year.
-        """
+    def narrowed(self, table: DataFrame, asked: DataFrame) -> DataFrame:
+        """At least the stored rows of each asked ``term`` and ``year``; of all years for null."""
         asked = asked.select("term", "year", self._shard().alias("shard"))
         found = asked.take(_MAX_PUSHED_TERMS + 1)
-        if len(found) <= _MAX_PUSHED_TERMS:
-            return self._is_in_folders(found) & is_among("term", {row.term for row in found})
-        found = asked.drop("term").distinct().take(_MAX_PICKED_FOLDERS + 1)
-        return self._is_in_folders(found) if len(found) <= _MAX_PICKED_FOLDERS else F.lit(True)
+        if len(found) > _MAX_PUSHED_TERMS:
+            found = asked.drop("term").distinct().take(_MAX_PICKED_FOLDERS + 1)
+            return table if len(found) > _MAX_PICKED_FOLDERS else table.where(self._holds(found))
+
+        terms, scans = [term for _, term in sorted({(row.shard, row.term) for row in found})], []
+        for first in range(0, len(terms) or 1, MAX_PAGE_VALUES):
+            some = set(terms[first : first + MAX_PAGE_VALUES])
+            folders = self._holds([row for row in found if row.term in some])
+            scans.append(table.where(folders & is_among("term", some)))
+        return reduce(DataFrame.union, scans)
+
+    def _write(self, rows: DataFrame, path: str, folders: list[str], within_term: str) -> DataFrame:
+        if self.n_shards > 1:
+            folders, rows = ["shard", *folders], rows.withColumn("shard", self._shard())
+        gathered = rows.hint("rebalance", *folders or ["term"])
+        ordered = gathered.sortWithinPartitions(*folders, "term", within_term)
+        return write_table(ordered, path, folders, options=_SHORT_PAGES)
 
     def _shard(self) -> Column:
         return F.pmod(F.hash("term"), F.lit(self.n_shards))
 
-    def _is_in_folders(self, asked: list[Row]) -> Column:
+    def _holds(self, asked: list[Row]) -> Column:
+        """Whether a folder is of an asked shard and year."""
         shard = "shard" if self.n_shards > 1 else "0"
         whole = (row.shard for row in asked if row.year is None)
         dated = (row.year * self.n_shards + row.shard for row in asked if row.year is not None)
         return _is_in(shard, whole) | _is_in(f"year * {self.n_shards}L + {shard}", dated)
 
 
-def slot() -> Column:
-    """A passage's place in the order of postings. Several passages may share one."""
-    year = F.coalesce("year", F.lit(0)).cast("long")
-    return F.shiftleft(year, _SLOT_BITS) + F.pmod(F.xxhash64(*PASSAGE), F.lit(2**_SLOT_BITS))
-
-
 def block(df: Column) -> Column:
     """The block that holds ``slot`` among the postings of a term with this document frequency."""
     doublings = F.floor(F.log2(F.greatest(df / _BLOCKS_DOUBLE_FROM, F.lit(1))))
@@ -85,27 +92,22 @@ def block(df: Column) -> Column:
     return F.call_function("shiftright", F.col("slot"), low_bits)
 
 
-def block_bounds(postings: DataFrame, n_passages: int) -> DataFrame:
-    """The greatest ``impact`` in each ``block`` of each ``term`` and ``year``."""
-    # A posting's weight tells its term's frequency, which saves a join with the vocabulary.
-    df = F.round((n_passages + 1) / F.exp(F.col("weight") / F.col("tf"))) - 1
-    blocks = postings.where(F.col("weight") > 0).groupBy("term", "year", block(df).alias("block"))
-    return blocks.agg(F.max(F.col("weight") / F.col("norm")).alias("impact"))
-
-
 def is_among(name: str, values: Collection) -> Column:
-    """Whether a column has one of these values, put so that Parquet can skip pages if they are few.
+    """Whether a column has one of a few values, put so that Parquet can skip pages.
 
-    Spark hands it a list of up to ten values one by one, and of a longer one in effect only the
-    span.
+    Spark hands it up to ten values one by one, and of a longer list in effect only the span.
     """
     ordered = sorted(values)
-    if not 0 < len(ordered) <= MAX_PAGE_VALUES:
-        return F.col(name).isin(ordered)
-    tens = (ordered[at : at + 10] for at in range(0, len(ordered), 10))
+    tens = (ordered[at : at + 10] for at in range(0, len(ordered) or 1, 10))
     return reduce(operator.or_, map(F.col(name).isin, tens))
 
 
+def _slot() -> Column:
+    """A passage's place in the order of postings. Several passages may share one."""
+    year = F.coalesce("year", F.lit(0)).cast("long")
+    return F.shiftleft(year, _SLOT_BITS) + F.pmod(F.xxhash64(*PASSAGE), F.lit(2**_SLOT_BITS))
+
+
 def _is_in(expression: str, numbers: Iterable[int]) -> Column:
     listed = ", ".join(map(str, sorted(set(numbers))))
     return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)

@@ -250,11 +250,11 @@ def _block_max_scores(
     terms can lift it that high, and only for the few that stay are light postings fetched.
     """
     layout = Layout(index.n_shards)
-    bounds = index.bounds.where(layout.condition_for(asked))
+    bounds = layout.narrowed(index.bounds, asked)
     bounded = inlined(_with_bounds(asked, bounds, F.col("block"), wanted.max_k, size))
     leading, light = bounded.where("NOT is_light"), bounded.where("is_light")
 
-    impacts = _impacts(index.postings.where(layout.condition_for(leading)), "slot")
+    impacts = _impacts(layout.narrowed(index.postings, leading), "slot")
     contenders = materialize(_contenders(impacts, leading, size, "slot"), "contenders")
     leaders = top_k(contenders, _SEARCH, [F.desc("so_far")], wanted.max_k)
     last = leaders.where(F.col("rank") == F.col("top_k")).select(*_SEARCH, "so_far")
@@ -267,7 +267,7 @@ def _block_max_scores(
 
     # A block's number includes its year. No term has a bound twice, so no key of this join is hot.
     gains = light.select(*_SEARCH, "term", "df", "gain")
-    ceilings = index.bounds.where(layout.condition_for(light)).select("term", "block", "impact")
+    ceilings = layout.narrowed(index.bounds, light).select("term", "block", "impact")
     finalists = (
         look_up(contenders, gains, _SEARCH, PASSAGE, "left", size)
         .withColumn("block", block(F.col("df")))
@@ -278,12 +278,11 @@ def _block_max_scores(
     )
     finalists = materialize(finalists, "finalists")
 
-    unsettled, is_fetched = finalists.where(F.col("reach") > 0), layout.condition_for(light)
+    unsettled, fetched = finalists.where("reach > 0"), layout.narrowed(index.postings, light)
     slots = [row.slot for row in unsettled.select("slot").take(MAX_PAGE_VALUES + 1)]
     if len(slots) <= MAX_PAGE_VALUES:
-        is_fetched &= is_among("slot", set(slots))
-    fetched = _impacts(index.postings.where(is_fetched))
-    fetched = fetched.join(broadcast_if_small(unsettled.select(*_PAIR)), PASSAGE)
+        fetched = fetched.where(is_among("slot", set(slots)))
+    fetched = _impacts(fetched).join(broadcast_if_small(unsettled.select(*_PAIR)), PASSAGE)
     parts = look_up(fetched, gains, [*_SEARCH, "term"], PASSAGE, size=size).select(*_PAIR, _part())
     parts = finalists.select(*_PAIR, "so_far").union(parts)
     return parts.groupBy(*_PAIR).agg(F.sum("so_far").alias("score"))

@@ -79,10 +79,12 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
 
 
 def scanned(rows: DataFrame, metric: str) -> int:
-    """Run a filtered scan, and return a metric of the scan itself, such as ``numFiles``."""
+    """Run filtered scans, and add up a metric of the scans themselves, such as ``numFiles``."""
     execution = rows.select("*")._jdf.queryExecution()
     execution.toRdd().count()
-    return execution.executedPlan().collectLeaves().head().metrics().apply(metric).value()
+    scans = execution.executedPlan().collectLeaves()
+    metrics = (scans.apply(at).metrics() for at in range(scans.size()))
+    return sum(own.apply(metric).value() for own in metrics if own.contains(metric))
 
 
 def json_lines(folder: Path) -> list[dict]:
