@@ -83,8 +83,8 @@ def gradients(
     lists, variants = [own for own in examples if own.is_own], Variants(examples, draw)
 
     for _ in range(_REGRESSION_PASSES):
-        look_alikes = list(map(variants.look_alike, lists))
-        for batch in _batches(examples + look_alikes, _REGRESSION_BATCH, draw):
+        varied = [*map(variants.shortened, lists), *map(variants.look_alike, lists)]
+        for batch in _batches(examples + varied, _REGRESSION_BATCH, draw):
             yield from _regression_gradients(weights, batch, subjects, draw)
     complete = list(filter(Example.seems_complete, lists))
     for _ in range(_CRF_PASSES):

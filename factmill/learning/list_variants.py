@@ -58,6 +58,15 @@ class Variants:
             changed += (" " if changed.endswith(".") else "\n") + self._any(self._others)
         return example._replace(text=changed, spans=moved)
 
+    def shortened(self, example: Example) -> Example:
+        """The same list with one of the inner words of its lead-in left out."""
+        inner = list(re.finditer(r" [a-z]+(?= \w+\W+\w)", example.text[: example.spans[0][0]]))
+        if not inner:
+            return example
+        start, end = inner[self._draw.integers(len(inner))].span()
+        moved = [(first - end + start, last - end + start) for first, last in example.spans]
+        return example._replace(text=example.text[:start] + example.text[end:], spans=moved)
+
     def look_alike(self, example: Example) -> Example:
         """The list's names after the opening of some other statement, which makes them no list."""
         words = self._any(self._others).split()

@@ -129,7 +129,7 @@ def test_a_subject_that_nobody_labelled_is_read_right_or_not_at_all(spark, learn
         "word " * 20_000: None,
     }
     found, expected = read(spark, learnt[0], *([text] for text in cases)), list(cases.values())
-    assert found == {n: expected[n] for n in found} and len(found) >= 4
+    assert found == {n: expected[n] for n in found} and len(found) >= 6
 
 
 def test_a_list_is_read_across_the_seam_of_two_passages(spark, learnt):
