@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from factmill.llm.corpus import unpack, whole_text
+from factmill.llm.corpus import share, unpack, whole_text
 from factmill.llm.packing_plan import Batch, plan_sequences
 from factmill.llm.tokenizing import TokenizerFile
 from factmill.llm.words import blocks, ranges
@@ -22,6 +22,8 @@ from factmill.operators.skew import with_running_totals
 from factmill.sources.storage import materialize
 
 _ID = np.dtype("<u4")
+# Larger blocks repeat few more pre-tokens, and their arrays need fresh memory pages each time.
+_BLOCK_BYTES = 2 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int) -> DataFrame:
@@ -33,11 +35,12 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id:
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    shared = share(docs, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = tokenizer.load()
+        loaded = shared.value.loaded
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], _BLOCK_BYTES):
                 ids, offsets = loaded.ids(batch["text"][block])
                 ids = np.insert(ids, offsets[1:], end_id).astype(_ID, copy=False)
                 yield _pieces(batch["doc_id"][block], ids, np.diff(offsets) + 1, capacity)

@@ -11,6 +11,7 @@ import json
 import os
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -31,8 +32,9 @@ _WIDE_SPACES = [
     for character in map(chr, range(0x80, 0x3001))
     if character.isspace() or character in ("\u180e", _SPACE_MARK)
 ]
-# How byte-level BPE splits a text before it merges bytes.
-_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE splits a text before it merges bytes. In plain pre-tokens a run of white space
+# ends in a line feed, so `$` does the work of the usual look-ahead and spares the backtracking.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?m:$)|\s+"
 # Alphabets and punctuation whose classes are the same in all versions of Unicode in use.
 _SETTLED = r"!-~\x{a1}-\x{2af}\x{391}-\x{3a1}\x{3a3}-\x{4ff}\x{2010}-\x{2027}"
 _PLAIN_PRE_TOKEN = rf"\A [\n{_SETTLED}]*[{_SETTLED}]\z"
@@ -77,6 +79,11 @@ class TokenizerFile:
             raise ValueError("the tokenizer has tokens that span words, so texts cannot be cut")
         return tokenizer
 
+    @cached_property
+    def loaded(self) -> Tokenizer:
+        """As ``load``, but only once: for a broadcast file, once for all tasks of a worker."""
+        return self.load()
+
 
 class Tokenizer(ABC):
     """Gives what its library gives for whole texts, without begin, end or padding tokens."""

@@ -1,6 +1,7 @@
 import os
 import random
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -40,6 +41,13 @@ def test_pre_tokens_give_the_ids_of_the_whole_text(name):
         assert ids[start:end].tolist() == library(name)(text), repr(text)
 
 
+def test_every_short_mix_of_spaces_and_line_feeds():
+    texts = ["".join(characters) for characters in product("a.\n ", repeat=7)]
+    ids, offsets = TokenizerFile.read(BYTES).loaded.ids(pa.array(texts))
+    for text, start, end in zip(texts, offsets, offsets[1:]):
+        assert ids[start:end].tolist() == library(BYTES)(text), repr(text)
+
+
 @pytest.mark.parametrize("name, n_common", [(PIECES, 0), (PIECES, 600), (BYTES, 10_000)])
 def test_odd_rows_count_alike_whatever_is_broadcast(spark, name, n_common):
     counted = count_tokens(documents(spark, ODD_DOCS), TokenizerFile.read(name), n_common)
