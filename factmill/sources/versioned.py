@@ -113,19 +113,25 @@ class VersionedTable:
         self, versions: Collection[int] | None = None, shards: Collection[int] | None = None
     ) -> DataFrame:
         """The rows of all commits, or of the given ones, with the ``version`` that wrote them."""
-        folders = [
-            folder
-            for version, folder in self._folders().items()
-            if versions is None or version in versions
-        ]
-        if not folders:
-            return self.spark.createDataFrame([], self._stored_schema).drop("shard").limit(0)
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        stored = reader.parquet(*folders)
+        stored = self._read(versions)
         if shards is not None:
             stored = stored.where(F.col("shard").isin(shards))
         return stored.select(*self.columns, "version")
 
+    def history_of(self, spans: DataFrame) -> DataFrame:
+        """The ``history`` of the keys in ``spans``, for a caller that knows where it lies.
+
+        Each key comes with the ``first`` and the ``last`` version that may hold its rows, and only
+        its own shard of those commits is opened. The table must be sharded.
+        """
+        stretches = spans.select(self._shard.alias("shard"), "first", "last").distinct()
+        places = stretches.withColumn("version", F.explode(F.sequence("first", "last")))
+        wanted = dict(places.groupBy("version").agg(F.collect_set("shard")).collect())
+        names = [f"{version}/{shard}" for version, shards in wanted.items() for shard in shards]
+        stored = self._read(wanted).where(F.concat_ws("/", "version", "shard").isin(names))
+        keys = spans.drop("first", "last") if wanted else None
+        return _matching(stored.select(*self.columns, "version"), keys)
+
     def rows(
         self, versions: Collection[int] | None = None, among: DataFrame | None = None
     ) -> DataFrame:
@@ -148,6 +154,17 @@ class VersionedTable:
         path = f"{self.path}_snapshots"
         return VersionedTable(self.spark, path, self.schema, shard=self._shard)
 
+    def _read(self, versions: Collection[int] | None) -> DataFrame:
+        folders = [
+            folder
+            for version, folder in self._folders().items()
+            if versions is None or version in versions
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], self._stored_schema).limit(0)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        return reader.parquet(*folders)
+
     def _write(self, rows: DataFrame, version: int, audit: Callable | None = None) -> None:
         attempt = len(Folder(self.spark, self.path).glob(f"version={version}/attempt=*"))
         target = f"{self.path}/version={version}/attempt={attempt:06d}"

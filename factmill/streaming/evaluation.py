@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 from factmill.functions.measures import share
 from factmill.functions.values import VALUE
 from factmill.operators import truth
-from factmill.operators.replies import resolve
+from factmill.operators.replies import parse
 from factmill.operators.scoring import judge
 from factmill.settings import MatchBounds
 from factmill.sources.schemas import RUN_TASK
 from factmill.sources.storage import materialize
-from factmill.streaming.job import DEFAULT_SHARDS, StreamJob, cached
+from factmill.sources.versioned import greatest_per_key
+from factmill.streaming.job import DEFAULT_SHARDS, StreamJob, arrival, cached
+
+_FAILED = "extraction_failed"
 
 
 class RunAccuracy(StreamJob):
     """Keeps each task's current verdict in ``verdicts`` and each run's accuracy in ``runs``.
 
     A successful retry, or an earlier attempt that arrives late, replaces a task's verdict. A batch
-    reads only the shards that hold its own tasks, and adds what it changes to the runs' totals.
+    adds the difference to the runs' totals. The state says in which batches a task was first seen
+    and first answered, so new tasks, retries and repeats read no stored verdict. Only an answer
+    that overturns another does, in its own shard of the commits since the first answer.
     """
 
     def __init__(
@@ -41,7 +46,7 @@ class RunAccuracy(StreamJob):
         self._verdicts = self._table(
             "verdicts",
             "run_id long, doc_id long, obs_year int, variable string, is_match boolean, "
-            "error string",
+            "error string, first_seen long, first_answered long",
             RUN_TASK,
             self._shard_by(["run_id", "doc_id"], n_shards),
         )
@@ -52,16 +57,31 @@ class RunAccuracy(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return resolve(stream).select(*RUN_TASK, *VALUE)
+        failed = F.col("status") == "failed"
+        reply = F.struct(failed.alias("failed"), "attempt", "reply_id", "arrival", *VALUE)
+        return (
+            parse(stream)
+            .withColumn("arrival", arrival())
+            .groupBy(*RUN_TASK)
+            .agg(
+                F.min(reply).alias("deciding"),
+                F.min("arrival").alias("first_seen"),
+                F.min(F.when(~failed, F.col("arrival"))).alias("first_answered"),
+            )
+            .select(*RUN_TASK, "deciding.*", "first_seen", "first_answered")
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._verdicts.commit(judge(batch, self._expected, self._variables, self._bounds), batch_id)
+        is_answered_now = (F.col("arrival") == batch_id) & ~F.col("failed")
+        changed = batch.where((F.col("first_seen") == batch_id) | is_answered_now)
+        judged = judge(changed, self._expected, self._variables, self._bounds)
+        self._verdicts.commit(judged, batch_id)
         fresh = self._verdicts.rows([batch_id])
-        replaced = self._verdicts.current(among=fresh.select(*RUN_TASK), before=batch_id)
+        replaced = self._replaced_by(fresh, batch_id)
         so_far = self._runs.current(among=fresh.select("run_id").distinct(), before=batch_id)
 
         def counted(verdicts: DataFrame, sign: int) -> DataFrame:
-            tests = F.lit(True), F.col("is_match"), F.col("error").eqNullSafe("extraction_failed")
+            tests = F.lit(True), F.col("is_match"), F.col("error").eqNullSafe(_FAILED)
             return verdicts.select("run_id", *(sign * test.cast("long") for test in tests))
 
         counts = ["total", "matches", "n_failed"]
@@ -73,6 +93,18 @@ class RunAccuracy(StreamJob):
     def result(self) -> DataFrame:
         return self._runs.current()
 
+    def _replaced_by(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """The verdicts that the tasks of ``fresh`` had before this batch."""
+        known, answered = fresh.where(F.col("first_seen") < batch_id), F.col("first_answered")
+        failures = known.where(answered == batch_id).withColumns(
+            {"is_match": F.lit(False), "error": F.lit(_FAILED)}
+        )
+        spans = known.where(answered < batch_id).select(
+            *RUN_TASK, answered.alias("first"), F.lit(batch_id - 1).alias("last")
+        )
+        overturned = greatest_per_key(self._verdicts.history_of(spans), RUN_TASK, ["version"])
+        return failures.unionByName(overturned.drop("version"))
+
 
 class CallHealth(StreamJob):
     """Keeps calls, retries, errors and latency per model and UTC hour in ``hours``."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.functions.filings import entity
@@ -19,7 +19,7 @@ from factmill.operators.rules import anchor_sentences, pair_years
 from factmill.operators.skew import salted_join
 from factmill.settings import DEFAULT_YEAR, Chunking
 from factmill.sources.schemas import COMPANY_YEAR, SECTIONS
-from factmill.streaming.job import DEFAULT_SHARDS, StreamJob, cached
+from factmill.streaming.job import DEFAULT_SHARDS, StreamJob, arrival, cached
 
 
 class FilingChunks(StreamJob):
@@ -122,8 +122,9 @@ class RequestFulfilment(StreamJob):
     """Matches run requests to filings as both arrive. A request waits for up to ``patience``.
 
     Only the earliest filing of a company and year can serve a request, so that is all the state
-    kept of filings. Requests wait in a table that is sharded by company and year, and a batch reads
-    only the shards that it touches. An outcome is provisional: a late filing revises it.
+    kept of filings, and a new request is decided from it. An outcome is provisional: a late filing
+    revises it. For that, requests wait in a table that is sharded by company and year. The state
+    says which commits hold them, and they are read only when a new earliest filing can serve one.
     """
 
     def __init__(
@@ -141,12 +142,6 @@ class RequestFulfilment(StreamJob):
             "request_id long, entity string, doc_year int, requested_at timestamp",
             shard=shard,
         )
-        self._earliest = self._table(
-            "earliest_filings",
-            "entity string, doc_year int, doc_id long, landed_at timestamp",
-            COMPANY_YEAR,
-            shard,
-        )
         self._outcomes = self._table(
             "outcomes",
             "request_id long, status string, doc_id long, wait_seconds long",
@@ -160,30 +155,46 @@ class RequestFulfilment(StreamJob):
             F.coalesce("year", F.lit(DEFAULT_YEAR)).alias("doc_year"),
             "requested_at",
         )
-        earliest = (
-            identify(filings)
-            .where(F.col("doc_year").isNotNull())
+        landed = identify(filings).where(F.col("doc_year").isNotNull())
+        filing = F.when(F.isnotnull("doc_id"), F.struct("landed_at", "doc_id", "arrival"))
+        companies = (
+            landed.select(*COMPANY_YEAR, "doc_id", "landed_at")
+            .unionByName(wishes, allowMissingColumns=True)
+            .withColumn("arrival", arrival())
+            .withColumn("asked_in", F.when(F.isnotnull("request_id"), F.col("arrival")))
             .groupBy(*COMPANY_YEAR)
-            .agg(F.min(F.struct("landed_at", "doc_id")).alias("earliest"))
-            .select(*COMPANY_YEAR, "earliest.*")
+            .agg(
+                F.min(filing).alias("earliest"),
+                F.min("asked_in").alias("first"),
+                F.max("asked_in").alias("last"),
+                F.max("requested_at").alias("requested_at"),
+            )
+            .select(*COMPANY_YEAR, "earliest.*", "first", "last", "requested_at")
         )
-        return earliest.unionByName(wishes, allowMissingColumns=True)
+        return companies.unionByName(wishes, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_request = F.col("request_id").isNotNull()
         with cached(batch):
-            self._earliest.commit(batch.where(~is_request), batch_id)
             self._requests.commit(batch.where(is_request), batch_id)
-        changed = self._earliest.rows([batch_id]).select(*COMPANY_YEAR)
-        revived = self._requests.rows(range(batch_id), among=changed)
-        undecided = self._requests.rows([batch_id]).unionByName(revived)
-        self._outcomes.commit(self._decide(undecided), batch_id)
+            companies = batch.where(~is_request)
+            revived = self._revived_by(companies, batch_id)
+            undecided = self._requests.rows([batch_id]).unionByName(revived)
+            self._outcomes.commit(self._decide(undecided, companies), batch_id)
+
+    def _revived_by(self, companies: DataFrame, batch_id: int) -> DataFrame:
+        """The requests of earlier batches whose outcome a filing of this one may change."""
+        is_news = (F.col("arrival") == batch_id) & (_wait_micros() <= self._patience_micros)
+        spans = companies.where(is_news & (F.col("first") < batch_id)).select(
+            *COMPANY_YEAR, "first", F.least("last", F.lit(batch_id - 1)).alias("last")
+        )
+        return self._requests.history_of(spans).drop("version")
 
-    def _decide(self, requests: DataFrame) -> DataFrame:
-        wait = F.unix_micros("landed_at") - F.unix_micros("requested_at")
+    def _decide(self, requests: DataFrame, companies: DataFrame) -> DataFrame:
+        wait = _wait_micros()
         is_served = wait <= self._patience_micros
         status = F.when(wait <= 0, "ready").when(is_served, "waited").otherwise("expired")
-        earliest = self._earliest.current(among=requests.select(*COMPANY_YEAR).distinct())
+        earliest = companies.select(*COMPANY_YEAR, "doc_id", "landed_at")
         return salted_join(requests, earliest, COMPANY_YEAR, ["request_id"], "left").select(
             "request_id",
             status.alias("status"),
@@ -193,3 +204,7 @@ class RequestFulfilment(StreamJob):
 
     def result(self) -> DataFrame:
         return self._outcomes.current()
+
+
+def _wait_micros() -> Column:
+    return F.unix_micros("landed_at") - F.unix_micros("requested_at")

@@ -7,6 +7,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,20 @@ from factmill.sources.versioned import VersionedTable
 DEFAULT_SHARDS = 16
 
 
+def arrival() -> Column:
+    """The id of the micro-batch that brings a row, which a repeated batch keeps.
+
+    Aggregated into the state, it tells what a batch has changed and which commits hold the rest.
+    """
+
+    @F.arrow_udf("long")
+    def batch_id(rows: pa.Array) -> pa.Array:
+        number = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        return pa.repeat(pa.scalar(number, pa.int64()), len(rows))
+
+    return batch_id(F.lit(0))
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
     """Compute a micro-batch once while it is used several times."""
