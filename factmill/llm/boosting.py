@@ -7,17 +7,15 @@ neither a feature vector nor a call into a model object.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A split or a leaf in MLlib's description of a tree, which lists them root first, low side first.
-_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<leaf>\S+)")
 # Every level of every tree is a pass over the rows, so smaller tasks would be mostly overhead.
 _TASK_ROWS = 100_000
 
@@ -70,7 +68,7 @@ class BoostedTrees:
         ).fit(assembler.transform(examples))
         # MLlib's margin is half the log-odds.
         trees = (
-            f"{2 * weight!r}D * {_subtree(_NODE.finditer(tree.toDebugString), features)}"
+            f"{2 * weight!r}D * {_subtree(tree._java_obj.rootNode(), features)}"
             for tree, weight in zip(model.trees, model.treeWeights)
         )
         return cls(" + ".join(trees))
@@ -80,10 +78,10 @@ class BoostedTrees:
         return 1 / (1 + F.exp(-F.expr(self.log_odds)))
 
 
-def _subtree(nodes: Iterator[re.Match], features: Sequence[str]) -> str:
-    """The SQL of the next node and of all below it."""
-    node = next(nodes)
-    if node["leaf"]:
-        return f"({node['leaf']}D)"
-    low, high = _subtree(nodes, features), _subtree(nodes, features)
-    return f"IF(`{features[int(node['feature'])]}` <= {node['threshold']}D, {low}, {high})"
+def _subtree(node: JavaObject, features: Sequence[str]) -> str:
+    """The SQL of one of MLlib's tree nodes and of all below it."""
+    if node.getClass().getSimpleName() == "LeafNode":
+        return f"({node.prediction()!r}D)"
+    split = node.split()
+    low, high = _subtree(node.leftChild(), features), _subtree(node.rightChild(), features)
+    return f"IF(`{features[split.featureIndex()]}` <= {split.threshold()!r}D, {low}, {high})"
