@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 
@@ -49,6 +50,29 @@ def test_the_scan_finds_all_maximal_segments(scores):
     assert found == best_segments(scores)
 
 
+def plain_score(model: ToxicityModel, text: str) -> float:
+    """The score of a text, word by word and with all its segments tried."""
+    lexicon, chance, words = model.lexicon, model.chance, text.split()
+    known = dict(zip(lexicon.terms.to_pylist(), lexicon.log_odds.tolist()))
+    forms = ([word, *(f"{n}:{word[:n]}" for n in (4, 5, 6))] for word in words)
+    log_odds = [max(known.get(term, float(lexicon.ordinary)) for term in own) for own in forms]
+    p_values = [
+        -math.expm1(-len(words) * chance.rate * math.exp(-chance.decay * (total - chance.floor)))
+        for _, _, total in best_segments(log_odds)
+    ]
+    counted = [p for p in p_values if p <= chance.significance] or [min(p_values, default=1.0)]
+    evidence = -sum(map(math.log, counted))
+    return math.exp(-math.exp(-model.intercept - model.slope * evidence))
+
+
+def test_scores_equal_those_of_a_plain_version(spark, model):
+    texts = [insulting(n) if n % 3 else prose(n, 60) for n in range(700, 730)]
+    texts += ["", "zlurp", f"{prose(1, 40)} fnordy", f"grobnak {prose(2, 150)} zlurp"]
+    scored = tuples(model.score(documents(spark, enumerate(texts))), "text", "score")
+    assert dict(scored) == pytest.approx({text: plain_score(model, text) for text in texts})
+    assert len({round(score, 4) for _, score in scored}) > 2
+
+
 def test_separate_passages_deep_in_a_long_text(spark, model):
     first, second = "Grobnak, you ZLURP", "fnordy zlurp grobnak"
     text = f"é {LONG_TEXT} {first} {prose(1, 5000)} {second} {prose(2, 10)}"
