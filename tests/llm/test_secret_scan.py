@@ -1,7 +1,9 @@
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
 from pathlib import Path
 
 import pyspark
@@ -96,3 +98,37 @@ def test_the_job_digests_the_matches(spark, sample_dir):
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
     result = jobs.scan_secrets(spark, sample_dir)
     assert tuples(result, *result.columns[:5]) == sorted(expected)
+
+
+def plain_markov_model(values: list[str]):
+    """The log-likelihood of a string, each character given two and backed off to fewer."""
+
+    def steps(value: str) -> list[tuple[str, str]]:
+        return [(f"^^{value}"[at : at + 2], character) for at, character in enumerate(value)]
+
+    seen = [(before[cut:], c) for value in values for before, c in steps(value) for cut in range(3)]
+    pairs, contexts = Counter(seen), Counter(context for context, _ in seen)
+
+    def chance(context: str, character: str) -> float:
+        shorter = chance(context[1:], character) if context else 1 / 67
+        return (pairs[context, character] + 30 * shorter) / (contexts[context] + 30)
+
+    return lambda value: sum(math.log(chance(*step)) for step in steps(value))
+
+
+def test_the_likelihood_ratio_equals_that_of_plain_models(spark):
+    draw = random.Random(5)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=24)) for _ in range(300)]
+    parts = "read write table column index value".split()
+    names = ["_".join(draw.choices(parts, k=5)) for _ in range(300)]
+    samples = [(key, True) for key in keys[25:]] + [(name, False) for name in names[25:]]
+    fitted = SecretModel.fit(frame(spark, "value string, random boolean", samples))
+
+    as_key, as_name = plain_markov_model(keys[25:]), plain_markov_model(names[25:])
+    blends = [keys[n][:n] + names[n][n:] for n in range(25)]
+    ratios = [(as_key(blend) - as_name(blend)) / len(blend) for blend in blends]
+    middle = sorted(ratios)[12]
+    for bound in (middle - 1e-4, middle + 1e-4, 1.0):
+        scanned = fitted.scan(documents(spark, enumerate(blends)), min_log_ratio=bound)
+        flagged = tuples(scanned.where("size(secrets) > 0"), "doc_id")
+        assert flagged == [(n,) for n, ratio in enumerate(ratios) if ratio >= bound]
