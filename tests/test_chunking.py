@@ -1,8 +1,9 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factmill.functions.chunks import cut_text
+from factmill.functions.chunks import cut_batch, cut_text
 from factmill.operators.chunking import chunk, offsets
 from factmill.settings import Chunking
 from tests.support import frame, tuples
@@ -67,3 +68,18 @@ def test_offsets_run_on_across_blocks(spark):
     rows = [(1, chunk_id, "ab") for chunk_id in (0, 1, 2, 7, 8, 30)] + [(2, 5, ""), (2, 9, "é")]
     found = offsets(frame(spark, "doc_id long, chunk_id long, text string", rows), block_size=2)
     assert [row[-1] for row in tuples(found)] == [0, 2, 4, 6, 8, 10, 0, 0]
+
+
+def test_the_chunks_of_a_large_batch_come_in_small_blocks():
+    texts = ["年 word. " * 500_000, None, "", *["short text. " * 400] * 500]
+    documents = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    blocks = list(cut_batch(documents, Chunking()))
+    assert max(block.nbytes for block in blocks) < 2 << 20
+
+    expected = []
+    for doc_id, text in enumerate(texts):
+        start = 0
+        for chunk_id, part in enumerate(cut_text(text or "", Chunking())):
+            expected.append((doc_id, chunk_id, part, start))
+            start += len(part)
+    assert tuples(pa.Table.from_batches(blocks)) == expected
