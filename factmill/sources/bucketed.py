@@ -7,6 +7,7 @@ describes them itself, and the table has a name in the catalog just while it is
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,13 +18,15 @@ from factmill.sources.storage import Folder
 
 # Readers of Parquet pass over files whose names start with an underscore.
 _DESCRIPTION = "_buckets.json"
-_BUCKET_BYTES = 64 << 20
+# A bucket is scored by one task, in which its postings and scores take many times these bytes.
+_BUCKET_BYTES = 8 << 20
 
 
 def bucket_count(spark: SparkSession, stored_bytes: int) -> int:
     """Enough buckets to keep every core busy, and each small enough for one task."""
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(most, max(spark.sparkContext.defaultParallelism, stored_bytes // _BUCKET_BYTES))
+    cores = spark.sparkContext.defaultParallelism
+    return min(most, cores * max(1, math.ceil(stored_bytes / cores / _BUCKET_BYTES)))
 
 
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], n_buckets: int) -> DataFrame:

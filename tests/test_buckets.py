@@ -5,6 +5,7 @@ from factmill.operators.sizing import hash_layout
 from factmill.plans.ingest import bucket_passages
 from factmill.plans.inputs import Inputs
 from factmill.plans.retrieval import assemble_contexts
+from factmill.sources.bucketed import bucket_count
 from factmill.sources.schemas import PASSAGE
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_same_rows, shuffled_columns, stated, write_tables
@@ -52,3 +53,8 @@ def test_an_oversized_document_is_spread_over_the_buckets(session, odd_dir, with
 def test_an_existing_table_is_never_replaced(spark, odd_dir):
     with pytest.raises(FileExistsError):
         bucket_passages(spark, odd_dir, odd_dir)
+
+
+@pytest.mark.parametrize("megabytes", [0, 200, 1500])
+def test_buckets_stay_small_enough_to_be_scored_by_one_task(spark, megabytes):
+    assert megabytes / bucket_count(spark, megabytes << 20) <= 8
