@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factmill.functions.text import tokens
 from factmill.operators.index_layout import Layout
-from factmill.operators.sizing import ROW_BYTES
+from factmill.operators.sizing import ROW_BYTES, hash_layout, partition_count
 from factmill.operators.skew import look_up
 from factmill.operators.terms import TermModel, postings, with_norm
 from factmill.sources.schemas import PASSAGE
@@ -18,6 +18,8 @@ from factmill.sources.storage import read_manifest, write_manifest
 
 # A stored index has one shard of terms for about this many postings.
 SHARD_POSTINGS = 50_000_000
+# A task holds the scores of all its passages, so it gets about this many passages at most.
+_TASK_PASSAGES = 60_000
 
 
 class IndexNotBuilt(FileNotFoundError):
@@ -126,6 +128,9 @@ class PassageIndex:
             .groupBy(*PASSAGE, "year", F.coalesce("asked", no_term).alias("term"))
             .agg(F.sqrt(F.sum(weight * weight)).alias("weight"))
         )
+        n_tasks = self.model.n_passages // _TASK_PASSAGES
+        if n_tasks > 1 and n_tasks > hash_layout(self.texts)[1]:
+            folded = folded.repartition(max(n_tasks, partition_count(asked.sparkSession)), *PASSAGE)
         return with_norm(folded, PASSAGE).where(F.col("term") != no_term)
 
 

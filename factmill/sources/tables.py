@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.sources.bucketed import read_bucketed
@@ -10,6 +12,8 @@ from factmill.sources.storage import Folder
 
 # Parquet splits only at row groups, of which a table below this size may have very few.
 _SMALL_TABLE_BYTES = 1 << 30
+# Stored bytes for one task. A passage's postings and scores take some fifty times its stored size.
+_TASK_BYTES = {"passages": 4 << 20}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,13 +26,15 @@ def read_table(
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
     Jobs that do heavy work on each row pass ``spread_by``. A small table is then spread over all
-    cores by these columns. A large one has splits enough and is not moved, nor is one in buckets.
+    cores by these columns, and passages over as many tasks as keep each small. A large table has
+    splits enough and is not moved, nor is one in buckets.
     """
     path = table_path(data_dir, name)
     if (bucketed := read_bucketed(spark, path)) is not None:
         return bucketed
     rows = spark.read.schema(TABLES[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and Folder(spark, path).size() < _SMALL_TABLE_BYTES:
-        return rows.repartition(cores, *spread_by)
+    if spread_by and (size := Folder(spark, path).size()) < _SMALL_TABLE_BYTES:
+        tasks_per_core = math.ceil(size / cores / _TASK_BYTES.get(name, math.inf))
+        return rows.repartition(cores * max(1, tasks_per_core), *spread_by)
     return rows
