@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.functions.text import tokens
 from factmill.operators.index_layout import Layout
-from factmill.operators.sizing import ROW_BYTES, hash_layout, partition_count
+from factmill.operators.sizing import ROW_BYTES, broadcast_limit, hash_layout, partition_count
 from factmill.operators.skew import look_up
-from factmill.operators.terms import TermModel, postings, with_norm
+from factmill.operators.terms import TermModel, postings, with_norm, word_postings
 from factmill.sources.schemas import PASSAGE
 from factmill.sources.storage import read_manifest, write_manifest
 
@@ -20,6 +21,8 @@ from factmill.sources.storage import read_manifest, write_manifest
 SHARD_POSTINGS = 50_000_000
 # A task holds the scores of all its passages, so it gets about this many passages at most.
 _TASK_PASSAGES = 60_000
+# Up to this many queries get two sums each in a passage's row. Spark compiles 100 columns at most.
+_FEW_QUERIES = 48
 
 
 class IndexNotBuilt(FileNotFoundError):
@@ -99,8 +102,11 @@ class PassageIndex:
 
     def scores(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """Every positive cosine of a ``query_text`` and a passage; see ``cosine_join``."""
-        size = postings_size(queries)
-        return cosine_join(self.relevant(queries, size), self.vectorize(queries, key), size)
+        size, asked = postings_size(queries), self.vectorize(queries, key)
+        has_words = self.texts is not None and self.buckets is None
+        if has_words and (slots := _slots(queries, size)) is not None:
+            return self._side_by_side(asked, slots)
+        return cosine_join(self.relevant(queries, size), asked, size)
 
     def relevant(self, queries: DataFrame, size: int) -> DataFrame:
         """At least the postings of the queries' terms and years, for their ``postings_size``."""
@@ -128,10 +134,85 @@ class PassageIndex:
             .groupBy(*PASSAGE, "year", F.coalesce("asked", no_term).alias("term"))
             .agg(F.sqrt(F.sum(weight * weight)).alias("weight"))
         )
+        return with_norm(self._in_small_tasks(folded), PASSAGE).where(F.col("term") != no_term)
+
+    def _side_by_side(self, asked: DataFrame, slots: DataFrame) -> DataFrame:
+        """The rows of ``cosine_join`` for a few queries, from one aggregation by passage.
+
+        A term brings its weight in every query along. So a task holds one row of sums for each
+        passage, and none for a passage's terms or for its pairs with the queries.
+        """
+        n_slots, own = slots.count(), slots.schema["query"].dataType.names
+
+        def by_slot(value: Column) -> Column:
+            return F.array(*(F.sum(F.when(F.col("slot") == at, value)) for at in range(n_slots)))
+
+        unit_weight = F.try_divide("weight", "norm")
+        terms = (
+            asked.withColumn("query", F.struct(*own))
+            .join(F.broadcast(slots), "query")
+            .groupBy("term")
+            .agg(by_slot(unit_weight).alias("weights"), by_slot(F.lit(1)).alias("uses"))
+        )
+        return (
+            self._sums(terms, n_slots)
+            .select("*", F.posexplode_outer("dots").alias("slot", "dot"))
+            .where(F.col("dot") > 0)
+            .join(F.broadcast(slots), "slot")
+            .select(
+                "query.*",
+                *PASSAGE,
+                F.try_divide("dot", "norm").alias("score"),
+                F.get("uses", "slot").cast("int").alias("n_shared"),
+            )
+        )
+
+    def _sums(self, terms: DataFrame, n_slots: int) -> DataFrame:
+        """A passage's ``norm``, and by slot its ``dots`` with the ``terms`` and their ``uses``."""
+
+        def summed(name: str, factor: Column) -> Column:
+            return F.array(*(F.sum(F.get(name, slot) * factor) for slot in range(n_slots)))
+
+        weight = F.col("weight")
+        return self._in_small_tasks(
+            self.model.with_df(word_postings(self.texts.drop("year")))
+            .withColumn("weight", F.col("tf") * self.model.idf())
+            .join(F.broadcast(terms), "term", "left")
+            .groupBy(*PASSAGE)
+            .agg(
+                # Copies of a passage add to all its sums alike. Their number cancels that out.
+                F.sqrt(F.sum(weight * weight) * F.count_if("is_last")).alias("norm"),
+                F.count_if("is_last").alias("n_copies"),
+                summed("weights", weight).alias("dots"),
+                summed("uses", F.lit(1)).alias("uses"),
+            )
+            .withColumn("uses", F.transform("uses", lambda n: n / F.col("n_copies")))
+            .drop("n_copies")
+        )
+
+    def _in_small_tasks(self, rows: DataFrame) -> DataFrame:
+        """Deal out rows that lie with their ``texts``, unless those are spread widely enough."""
         n_tasks = self.model.n_passages // _TASK_PASSAGES
-        if n_tasks > 1 and n_tasks > hash_layout(self.texts)[1]:
-            folded = folded.repartition(max(n_tasks, partition_count(asked.sparkSession)), *PASSAGE)
-        return with_norm(folded, PASSAGE).where(F.col("term") != no_term)
+        return self._dealt(rows) if n_tasks > 1 and n_tasks > hash_layout(self.texts)[1] else rows
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        n_tasks = self.model.n_passages // _TASK_PASSAGES
+        return rows.repartition(max(n_tasks, partition_count(rows.sparkSession)), *PASSAGE)
+
+
+def _slots(queries: DataFrame, size: int) -> DataFrame | None:
+    """A ``slot`` from 0 for each ``query``, if they are few and all see every year; else None."""
+    spark = queries.sparkSession
+    # A term's row, of ROW_BYTES at the least, grows by two numbers for each slot.
+    widened = size * (1 + 16 * _FEW_QUERIES // ROW_BYTES)
+    if "year" in queries.columns or widened > broadcast_limit(spark):
+        return None
+    own = queries.select(F.struct(*queries.drop("query_text").columns).alias("query"))
+    table = own.distinct().limit(_FEW_QUERIES + 1).toArrow()
+    if not 0 < len(table) <= _FEW_QUERIES:
+        return None
+    numbers = pa.array(range(len(table)), pa.int32())
+    return spark.createDataFrame(table.append_column("slot", numbers))
 
 
 def postings_size(queries: DataFrame) -> int:

@@ -79,7 +79,11 @@ def postings(rows: DataFrame, text: str = "text", buckets: int | None = None) ->
     """Replace the column ``text`` by one row per distinct ``term`` with its count ``tf``."""
     if buckets is not None:
         return explode_terms(count_terms(rows, text, buckets))
+    return word_postings(rows, text).drop("is_last")
 
+
+def word_postings(rows: DataFrame, text: str = "text") -> DataFrame:
+    """The ``postings`` of unhashed words. Of each text's rows, exactly one ``is_last``."""
     # This is the hottest loop of every search, so it avoids lambdas, which Spark interprets. It
     # keeps the last of each run of sorted words and looks back for the run's length. That search
     # would be quadratic in a very long text, whose runs are therefore counted beforehand.
@@ -97,7 +101,8 @@ def postings(rows: DataFrame, text: str = "text", buckets: int | None = None) ->
         .select(*others, F.coalesce("counted.term", words).alias("tokens"), "counted.tf")
         .select("*", F.posexplode_outer(words).alias("at", "term"))
         .where(differs(1))
-        .select(*others, "term", F.coalesce(F.get("tf", at), tf).alias("tf"))
+        .withColumn("is_last", at == F.size(words) - 1)
+        .select(*others, "term", F.coalesce(F.get("tf", at), tf).alias("tf"), "is_last")
     )
 
 
@@ -233,7 +238,7 @@ class TermModel:
         the model counted, the terms of a single passage need no room there. Only a vocabulary that
         is too large even so is joined, by ``vectorize``.
         """
-        open_frequencies = self._frequencies_for_tasks(are_fitted)
+        open_frequencies = self.frequencies_for_tasks(are_fitted)
         if open_frequencies is None:
             weighted = self.vectorize(rows, key, buckets=buckets)
             return weighted.select(*rows.drop("text").columns, "term", "tf", "weight", "norm")
@@ -261,7 +266,7 @@ class TermModel:
         """One row per ``text`` that has any weight, with ``terms``: ``(term, weight)``."""
         return vectors(self.vectorize(rows, key), key)
 
-    def _frequencies_for_tasks(self, only_own_terms: bool) -> Callable[[], Callable] | None:
+    def frequencies_for_tasks(self, only_own_terms: bool) -> Callable[[], Callable] | None:
         """What gives a task a function from terms to their ``df``; None if they are too many."""
         spark, frequencies = self.vocabulary.sparkSession, self.vocabulary.select("term", "df")
         if self.size > broadcast_limit(spark):

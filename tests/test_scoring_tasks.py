@@ -1,13 +1,15 @@
 """A task scores a bounded number of passages, however many there are."""
 
+import re
+
 from factmill.operators import index
 from factmill.operators.sizing import hash_layout
 from factmill.plans.inputs import Inputs
 from factmill.plans.retrieval import top_k_per_query
 from factmill.sources import tables
-from factmill.sources.schemas import PASSAGE
+from factmill.sources.schemas import PASSAGE, VARIABLE_QUERY
 from factmill.sources.storage import Folder
-from tests.support import assert_same_rows, physical_plan, stated
+from tests.support import assert_same_rows, frame, physical_plan, stated
 
 
 def test_more_passages_are_spread_over_more_tasks(spark, odd_dir, monkeypatch):
@@ -21,3 +23,25 @@ def test_passages_that_are_not_spread_are_scored_in_small_tasks(spark, odd_dir,
     hits, n_tasks = top_k_per_query(spark, odd_dir), Inputs(spark, odd_dir).passages().count() // 2
     assert f", {n_tasks}), REPARTITION_BY_NUM" in physical_plan(hits)
     assert_same_rows(hits, stated(odd_dir, "top_k_per_query"))
+
+
+def test_a_task_keeps_one_row_of_sums_for_each_passage(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    scores = index.PassageIndex.fit(inputs.passages()).scores(inputs.queries(), VARIABLE_QUERY)
+    plan = re.sub(r"#\d+L?", "", physical_plan(scores))
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\], functions", plan)
+    assert {key for key in keys if "doc_id" in key} == {"doc_id, chunk_id"}
+    assert "Sort [doc_id" not in plan
+
+
+def test_few_queries_score_as_many_do(spark, monkeypatch):
+    texts = ["all a a b", "all b c", "all", "all " + "a c d " * 1000]
+    rows = [(1, n, 2006, text) for n, text in enumerate(texts)] + [(None, None, None, "all a")]
+    passages = frame(spark, "doc_id long, chunk_id long, year int, text string", rows + rows[:1])
+    asked = [("x", "a all new"), ("y", "b"), ("y", "b c"), (None, "c"), ("z", "all"), ("e", None)]
+    queries = frame(spark, "name string, query_text string", asked)
+    fitted = index.PassageIndex.fit(passages)
+    few = fitted.scores(queries, ["name"]).toArrow()
+    monkeypatch.setattr(index, "_FEW_QUERIES", 0)
+    assert len(few) == 8
+    assert_same_rows(few, fitted.scores(queries, ["name"]))
