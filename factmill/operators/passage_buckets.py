@@ -34,12 +34,16 @@ def is_by_document(passages: DataFrame) -> bool:
     return hash_layout(passages)[0] == BY_DOCUMENT
 
 
-def with_texts(rows: DataFrame, passages: DataFrame) -> DataFrame:
-    """Add the ``text`` of the passage that each row names. The rows go to the passages' buckets."""
+def with_texts(rows: DataFrame, passages: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Add the ``text`` of the passage that each row names. The rows go to the passages' buckets.
+
+    Without buckets both meet in ``n_tasks`` partitions, by default the session's number.
+    """
     texts = passages.select(*PASSAGE, "text")
     key, n_buckets = hash_layout(texts)
     if key not in (BY_DOCUMENT, PASSAGE):
-        return rows.repartition(partition_count(rows.sparkSession), *PASSAGE).join(texts, PASSAGE)
+        n_tasks = n_tasks or partition_count(rows.sparkSession)
+        return rows.repartition(n_tasks, *PASSAGE).join(texts, PASSAGE)
     dealt = rows.repartition(n_buckets, *key).hint("shuffle_hash")
     if key == PASSAGE:
         return dealt.join(texts, PASSAGE)

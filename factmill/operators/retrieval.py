@@ -10,24 +10,55 @@ from pyspark.sql import functions as F
 from factmill.functions.arrays import comma_list
 from factmill.operators.documents import reports
 from factmill.operators.index import PassageIndex
-from factmill.operators.passage_buckets import is_by_document, with_texts
+from factmill.operators.passage_buckets import SMALL_DOCUMENT, is_by_document, with_texts
 from factmill.operators.ranking import by_score, top_k
 from factmill.operators.similarity import search_within_documents
-from factmill.operators.sizing import for_each, partition_by
+from factmill.operators.sizing import for_each, hash_layout, partition_by, partition_count
 from factmill.operators.terms import count_terms
 from factmill.settings import HASH_BUCKETS, Retrieval
 from factmill.sources.schemas import VARIABLE_QUERY
 
 # What retrieval is done for. All observation years of a document share the result.
 TOPIC = ["doc_id", "variable"]
+# A task ranks about this many scores at most, and looks through about this many passages' texts.
+_TASK_SCORES = 500_000
+_TASK_TEXTS = 50_000
 
 
 def query_hits(
     index: PassageIndex, queries: DataFrame, retrieval: Retrieval = Retrieval()
 ) -> DataFrame:
-    """Each query's best passages in each document, by corpus-wide weights, with their ``rank``."""
+    """Each query's best passages in each document, by corpus-wide weights, with their ``rank``.
+
+    If the session has too few partitions for the corpus, the hits come by ``TOPIC`` in as many as
+    keep each task small. The steps that merge and read them keep that number.
+    """
+
+    def best(rows: DataFrame, *part: str) -> DataFrame:
+        group = ["doc_id", *VARIABLE_QUERY, *part]
+        return top_k(rows, group, by_score("chunk_id"), retrieval.top_k)
+
     scores = index.scores(queries, VARIABLE_QUERY).drop("n_shared")
-    return top_k(scores, ["doc_id", *VARIABLE_QUERY], by_score("chunk_id"), retrieval.top_k)
+    n_passages = index.model.n_passages
+    n_tasks = max(n_passages * queries.count() // _TASK_SCORES, n_passages // _TASK_TEXTS)
+    if n_tasks <= partition_count(queries.sparkSession):
+        return best(scores)
+    if is_by_document(scores):
+        return best(scores).repartition(n_tasks, *TOPIC)
+    if index.texts is None or _has_large_document(index.texts):
+        # Salted parts are cut first, so that the scores of a document never all meet in one task.
+        salted = scores.withColumn("salt", F.pmod(F.xxhash64("chunk_id"), F.lit(n_tasks)))
+        scores = best(salted.repartition(n_tasks, *TOPIC, "salt"), "salt").drop("salt", "rank")
+    return best(scores.repartition(n_tasks, *TOPIC))
+
+
+def _has_large_document(passages: DataFrame) -> bool:
+    return not passages.groupBy("doc_id").count().where(F.col("count") > SMALL_DOCUMENT).isEmpty()
+
+
+def _by_topic(hits: DataFrame) -> DataFrame:
+    """Hits partitioned by ``TOPIC``. Those that are so already stay where they lie."""
+    return hits if hash_layout(hits)[0] == TOPIC else partition_by(hits, *TOPIC)
 
 
 def query_hits_per_document(
@@ -55,7 +86,7 @@ def with_merged_rank(hits: DataFrame) -> DataFrame:
     )
     # A topic has at most top_k hits per query, so one shuffle serves both windows without skew.
     return (
-        partition_by(hits, *TOPIC)
+        _by_topic(hits)
         .withColumn("is_first", F.col("query_ord") == first_query)
         .withColumn("merged_rank", F.when(F.col("is_first"), F.row_number().over(merged_order)))
         .drop("is_first")
@@ -104,9 +135,11 @@ def context_parts(
         *columns, "merged_rank", F.coalesce("chunk_id", "first_chunk").alias("chunk_id")
     )
     is_hit = F.isnotnull("merged_rank")
-    parts = read(with_texts(wanted, passages).withColumn("text", F.when(is_hit, F.col("text"))))
+    n_tasks = max(hash_layout(hits)[1], partition_count(hits.sparkSession))
+    fetched = with_texts(wanted, passages, n_tasks)
+    parts = read(fetched.withColumn("text", F.when(is_hit, F.col("text"))))
     part = F.struct("merged_rank", *parts.drop(*columns, "merged_rank").columns)
-    gathered = parts if is_by_document(passages) else partition_by(parts, *TOPIC)
+    gathered = parts if is_by_document(passages) else parts.repartition(n_tasks, *TOPIC)
     in_order = F.sort_array(F.collect_list(F.when(is_hit, part)))
     return gathered.groupBy(*columns).agg(in_order.alias("parts"))
 
