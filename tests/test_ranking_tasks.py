@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, run_job, stated, write_tables
 SESSION_PARTITIONS = 2
 RETRIEVING_JOBS = [
     "compare_merge_rules",
+    "detect_restatements",
 ]
 
 
