@@ -14,6 +14,7 @@ SESSION_PARTITIONS = 2
 RETRIEVING_JOBS = [
     "compare_merge_rules",
     "detect_restatements",
+    "explain_rule_misses",
 ]
 
 
