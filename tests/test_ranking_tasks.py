@@ -16,6 +16,7 @@ RETRIEVING_JOBS = [
     "detect_restatements",
     "explain_rule_misses",
     "extract_variables_by_rule",
+    "upsert_fact_table",
 ]
 
 
