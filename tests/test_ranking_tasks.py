@@ -17,6 +17,7 @@ RETRIEVING_JOBS = [
     "explain_rule_misses",
     "extract_variables_by_rule",
     "upsert_fact_table",
+    "query_contribution",
 ]
 
 
