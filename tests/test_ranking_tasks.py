@@ -18,6 +18,7 @@ RETRIEVING_JOBS = [
     "extract_variables_by_rule",
     "upsert_fact_table",
     "query_contribution",
+    "retrieval_recall",
 ]
 
 
