@@ -19,6 +19,7 @@ RETRIEVING_JOBS = [
     "upsert_fact_table",
     "query_contribution",
     "retrieval_recall",
+    "retrieval_summary",
 ]
 
 
