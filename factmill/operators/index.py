@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from factmill.functions.text import tokens
 from factmill.operators.index_layout import Layout
-from factmill.operators.sizing import ROW_BYTES, broadcast_limit, hash_layout, partition_count
+from factmill.operators.sizing import (
+    ROW_BYTES,
+    broadcast_limit,
+    hash_layout,
+    partition_count,
+    union,
+)
 from factmill.operators.skew import look_up
 from factmill.operators.terms import TermModel, postings, with_norm, word_postings
 from factmill.sources.schemas import PASSAGE
@@ -168,26 +174,44 @@ class PassageIndex:
         )
 
     def _sums(self, terms: DataFrame, n_slots: int) -> DataFrame:
-        """A passage's ``norm``, and by slot its ``dots`` with the ``terms`` and their ``uses``."""
+        """A passage's ``norm``, and by slot its ``dots`` with the ``terms`` and their ``uses``.
 
-        def summed(name: str, factor: Column) -> Column:
+        A task holds the sums of all the passages that it meets, so rows are dealt out before they
+        are added up.
+        """
+
+        def summed(name: str, factor: Column | int = 1) -> Column:
             return F.array(*(F.sum(F.get(name, slot) * factor) for slot in range(n_slots)))
 
-        weight = F.col("weight")
-        return self._in_small_tasks(
-            self.model.with_df(word_postings(self.texts.drop("year")))
-            .withColumn("weight", F.col("tf") * self.model.idf())
-            .join(F.broadcast(terms), "term", "left")
-            .groupBy(*PASSAGE)
-            .agg(
-                # Copies of a passage add to all its sums alike. Their number cancels that out.
-                F.sqrt(F.sum(weight * weight) * F.count_if("is_last")).alias("norm"),
-                F.count_if("is_last").alias("n_copies"),
-                summed("weights", weight).alias("dots"),
-                summed("uses", F.lit(1)).alias("uses"),
+        def add_up(counts: DataFrame) -> DataFrame:
+            weight = F.col("weight")
+            return (
+                counts.withColumn("weight", F.col("tf") * self.model.idf())
+                .join(F.broadcast(terms), "term", "left")
+                .groupBy(*PASSAGE)
+                .agg(
+                    F.sum(weight * weight).alias("squares"),
+                    F.count_if("is_last").alias("n_copies"),
+                    summed("weights", weight).alias("dots"),
+                    summed("uses").alias("uses"),
+                )
+            )
+
+        texts = self._in_small_tasks(self.texts.drop("year"))
+        in_place, shuffled = self.model.split_with_df(word_postings(texts))
+        sums = add_up(in_place)
+        if shuffled is not None:
+            shares = self._dealt(union(sums, add_up(self._dealt(shuffled))))
+            sums = shares.groupBy(*PASSAGE).agg(
+                *(F.sum(name).alias(name) for name in ("squares", "n_copies")),
+                *(summed(name).alias(name) for name in ("dots", "uses")),
             )
-            .withColumn("uses", F.transform("uses", lambda n: n / F.col("n_copies")))
-            .drop("n_copies")
+        # Copies of a passage add to all its sums alike. Their number cancels that out.
+        return sums.select(
+            *PASSAGE,
+            F.sqrt(F.col("squares") * F.col("n_copies")).alias("norm"),
+            "dots",
+            F.transform("uses", lambda n: n / F.col("n_copies")).alias("uses"),
         )
 
     def _in_small_tasks(self, rows: DataFrame) -> DataFrame:

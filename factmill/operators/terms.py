@@ -182,20 +182,12 @@ class TermModel:
         cover most rows and are the ones that would skew a join. Only the rows of rare terms are
         shuffled. If ``rows`` are partitioned by the ``key`` of their text, they stay so.
         """
-        frequencies = self.vocabulary.select("term", "df")
-        limit = broadcast_limit(rows.sparkSession)
-        if self.size <= limit:
-            found = rows.join(broadcast_if_small(frequencies, self.size), "term", "left")
-            return found.fillna({"df": 0})
-
-        # Fewer than n terms can each have more than an nth of all postings.
-        is_common = F.col("df") > self.n_postings / max(1, limit // (2 * ROW_BYTES))
-        common = broadcast_if_small(frequencies.where(is_common))
-        uncommon, rare = rows.join(common, "term", "left_anti"), frequencies.where(~is_common)
-        if not key:
-            found = union(rows.join(common, "term"), uncommon.join(rare, "term", "left"))
-            return found.fillna({"df": 0})
+        if not key or self.size <= broadcast_limit(rows.sparkSession):
+            in_place, shuffled = self.split_with_df(rows)
+            return in_place if shuffled is None else union(in_place, shuffled)
 
+        common, rare = self._common_and_rare(rows.sparkSession)
+        uncommon = rows.join(common, "term", "left_anti")
         looked_up = (
             partition_by(uncommon.select(*key, "term").join(rare, "term"), *key)
             .groupBy(*key)
@@ -205,6 +197,21 @@ class TermModel:
         found = rows.join(common, "term", "left").join(looked_up, list(key), "left")
         return found.withColumn("df", df).drop("rare_dfs")
 
+    def split_with_df(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ``with_df`` that stay where they lie, and those shuffled by term, if any."""
+        if self.size <= broadcast_limit(rows.sparkSession):
+            frequencies = broadcast_if_small(self.vocabulary.select("term", "df"), self.size)
+            return rows.join(frequencies, "term", "left").fillna({"df": 0}), None
+        common, rare = self._common_and_rare(rows.sparkSession)
+        uncommon = rows.join(common, "term", "left_anti")
+        return rows.join(common, "term"), uncommon.join(rare, "term", "left").fillna({"df": 0})
+
+    def _common_and_rare(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        frequencies, limit = self.vocabulary.select("term", "df"), broadcast_limit(spark)
+        # Fewer than n terms can each have more than an nth of all postings.
+        is_common = F.col("df") > self.n_postings / max(1, limit // (2 * ROW_BYTES))
+        return broadcast_if_small(frequencies.where(is_common)), frequencies.where(~is_common)
+
     def weigh(self, counts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``df``, ``weight`` and the ``norm`` of each text to its ``(term, tf)`` rows.
 

@@ -1,9 +1,13 @@
 """A task scores a bounded number of passages, however many there are."""
 
 import re
+from dataclasses import replace
+
+import pytest
 
 from factmill.operators import index
 from factmill.operators.sizing import hash_layout
+from factmill.operators.terms import TermModel
 from factmill.plans.inputs import Inputs
 from factmill.plans.retrieval import top_k_per_query
 from factmill.sources import tables
@@ -25,6 +29,26 @@ def test_passages_that_are_not_spread_are_scored_in_small_tasks(spark, odd_dir,
     assert_same_rows(hits, stated(odd_dir, "top_k_per_query"))
 
 
+@pytest.mark.parametrize("vocabulary_fits", [True, False])
+def test_passages_are_dealt_out_before_they_are_summed(
+    spark, odd_dir, monkeypatch, vocabulary_fits
+):
+    inputs, expected = Inputs(spark, odd_dir), stated(odd_dir, "cosine_scores")
+    passages = inputs.table("passages")
+    model = TermModel.fit(passages)
+    if not vocabulary_fits:
+        # With these totals, the terms of up to two passages are too rare for the broadcast.
+        model = replace(model, size=1 << 40, n_postings=1 << 20)
+    monkeypatch.setattr(index, "_TASK_PASSAGES", model.n_passages // 5)
+    doubled = index.PassageIndex.under(model, passages.union(passages))
+    scores = doubled.scores(inputs.queries(), VARIABLE_QUERY)
+
+    plan = re.sub(r"#\d+L?", "", physical_plan(scores))
+    widths = re.findall(r"Exchange hashpartitioning\(doc_id, chunk_id, (\d+)\)", plan)
+    assert set(map(int, widths)) == {model.n_passages // index._TASK_PASSAGES}
+    assert_same_rows(scores.select(expected.column_names), expected)
+
+
 def test_a_task_keeps_one_row_of_sums_for_each_passage(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     scores = index.PassageIndex.fit(inputs.passages()).scores(inputs.queries(), VARIABLE_QUERY)
